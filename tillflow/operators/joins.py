@@ -1,0 +1,26 @@
+"""Joins that stay balanced when one key holds a large share of the rows."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_KEY_HASH = "_key_hash"
+
+
+def skew_join(
+    many: DataFrame, few: DataFrame, on: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join in which `many` may have hot keys.
+
+    Adaptive execution splits an oversized join partition over several tasks, but only if both
+    sides come straight from a shuffle. A side that was just grouped by the join key does not:
+    Spark reuses its partitioning, and the hot key stays in one task. Adding the key's hash to
+    the condition changes no match but gives both sides a shuffle of their own. Spark still
+    broadcasts `few` when it measures it to be small.
+    """
+    keys = [on] if isinstance(on, str) else list(on)
+    left, right = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (many, few))
+    return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)

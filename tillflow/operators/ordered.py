@@ -1,0 +1,122 @@
+"""Running aggregates, previous rows and as-of joins that never sort a whole key in one task.
+
+A window partitioned by key alone gives all rows of a hot device or buyer to a single task. Here
+each key is cut into chunks along its order. One summary row per chunk carries the aggregate of
+all earlier chunks into it, and the chunks are then scanned in parallel.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillflow.functions.times import MINUTE_MS, floor_div
+
+# How much of an order one chunk covers: ten minutes of time, or so many distinct numbers.
+TIME_CHUNK_MS = 10 * MINUTE_MS
+NUMBER_CHUNK = 1 << 16
+
+
+def running(
+    rows: DataFrame,
+    aggregate: Callable[[str], Column],
+    value: Column,
+    name: str,
+    *,
+    keys: Sequence[str],
+    order: Sequence[str],
+    chunk: int,
+    include_current: bool = True,
+) -> DataFrame:
+    """Add `name`: the sum, minimum or maximum of `value` over the key's rows up to this one.
+
+    The first `order` column is a non-null integer, cut into chunks of width `chunk`.
+    Null is a key like any other.
+    """
+    chunked = rows.withColumns({"_chunk": floor_div(order[0], chunk), "_value": value})
+    earlier_chunks = (
+        Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    )
+    carried = (
+        chunked.groupBy(*keys, "_chunk")
+        .agg(aggregate("_value").alias("_value"))
+        .withColumn("_value", aggregate("_value").over(earlier_chunks))
+        .where(F.col("_value").isNotNull())
+    )
+    # A carried row has null in the order columns, which puts it at the head of its chunk.
+    so_far = (
+        Window.partitionBy(*keys, "_chunk")
+        .orderBy(*order)
+        .rowsBetween(Window.unboundedPreceding, 0 if include_current else -1)
+    )
+    return (
+        chunked.unionByName(carried, allowMissingColumns=True)
+        .withColumn(name, aggregate("_value").over(so_far))
+        .where(F.col(order[0]).isNotNull())
+        .drop("_chunk", "_value")
+    )
+
+
+def numbered(rows: DataFrame, rank: Column, key: str, name: str) -> DataFrame:
+    """Number rows from 1 by an integer `rank`, without sorting them in one task.
+
+    Ties are ordered by a hash of the unique column `key`, which spreads a large tie over chunks.
+    """
+    spread = 64
+    position = rank.cast("bigint") * spread + F.pmod(F.xxhash64(key), F.lit(spread))
+    placed = rows.withColumn("_position", position)
+    counted = running(placed, F.sum, F.lit(1), name, keys=[], order=["_position", key], chunk=1)
+    return counted.drop("_position")
+
+
+def with_previous(
+    rows: DataFrame,
+    columns: Sequence[str],
+    *,
+    keys: Sequence[str],
+    order: Sequence[str],
+    chunk: int,
+) -> DataFrame:
+    """Add the struct `previous`, with `columns` of the key's row just before; null for the first.
+
+    The order must tell a key's rows apart.
+    """
+    row = F.struct(*order, *columns)
+    return running(
+        rows, F.max, row, "previous", keys=keys, order=order, chunk=chunk, include_current=False
+    )
+
+
+def as_of_join(
+    rows: DataFrame,
+    history: DataFrame,
+    name: str,
+    *,
+    keys: Sequence[str],
+    at: Column,
+    since: Column,
+    tie_break: Sequence[str],
+    columns: Sequence[str] = (),
+    chunk: int = TIME_CHUNK_MS,
+) -> DataFrame:
+    """Give each row the `history` entry of its key that was in force at its time.
+
+    That is the entry with the highest `since` at or before the row's `at`, then the highest
+    `tie_break`; both times are non-null integers in one unit. The struct `name` holds `since`,
+    the tie-break and `columns`. It is null without such an entry, and null keys never match.
+    No pairs are formed, so the work is linear however long a key's history is.
+    """
+    entries = history.dropna(subset=list(keys)).select(
+        *keys,
+        since.alias("_time"),
+        F.lit(False).alias("_is_row"),
+        F.struct(since.alias("since"), *tie_break, *columns).alias("_entry"),
+    )
+    probes = rows.withColumns({"_time": at, "_is_row": F.lit(True)})
+    timeline = probes.unionByName(entries, allowMissingColumns=True)
+    matched = running(
+        timeline, F.max, F.col("_entry"), name, keys=keys, order=["_time", "_is_row"], chunk=chunk
+    )
+    return matched.where("_is_row").select(*rows.columns, name)

@@ -1,0 +1,56 @@
+"""Exact percentiles of groups that are too large to sort or hold in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from tillflow.functions.times import floor_div
+from tillflow.operators.ordered import NUMBER_CHUNK
+
+
+def exact_percentiles(
+    rows: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    percents: Mapping[str, int],
+    *,
+    weight: str | None = None,
+    chunk: int = NUMBER_CHUNK,
+) -> DataFrame:
+    """Per key, the number of rows `n` and one column per entry of `percents`.
+
+    Percent p is the non-null integer `value` at place ceil(p * n / 100) in ascending order;
+    0 gives the lowest. A row counts `weight` times, if given. Counts per range of `chunk` values
+    show which range holds a wanted place, and only that range's distinct values are put in order.
+    """
+
+    def place(percent: int) -> Column:
+        return F.greatest(F.lit(1), floor_div(F.col("n") * percent + 99, 100))
+
+    counts = (
+        rows.groupBy(*keys, value)
+        .agg(F.sum(weight or F.lit(1)).alias("_count"))
+        .select(F.struct(*keys).alias("_key"), floor_div(value, chunk).alias("_range"), "*")
+    )
+    group = Window.partitionBy("_key")
+    ranges = (
+        counts.groupBy("_key", "_range")
+        .agg(F.sum("_count").alias("_size"))
+        .withColumn("n", F.sum("_size").over(group))
+        .withColumn("_below", F.sum("_size").over(group.orderBy("_range")) - F.col("_size"))
+    )
+    places = F.array(*[place(percent) - F.col("_below") for percent in percents.values()])
+    wanted = ranges.where(F.exists(places, lambda inside: inside.between(1, F.col("_size"))))
+    in_range = Window.partitionBy("_key", "_range").orderBy(value)
+    placed = counts.join(wanted, ["_key", "_range"]).withColumn(
+        "_reached", F.col("_below") + F.sum("_count").over(in_range)
+    )
+    return placed.groupBy(*keys, "n").agg(
+        *[
+            F.min(F.when(F.col("_reached") >= place(percent), F.col(value))).alias(name)
+            for name, percent in percents.items()
+        ]
+    )

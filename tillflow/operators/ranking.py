@@ -1,0 +1,31 @@
+"""The first rows of each key.
+
+A filter on `row_number` makes Spark cut every group down inside each input partition, before
+the shuffle. A key that holds a third of all rows therefore sends only a few rows per task.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], places: int, *order: Column | str
+) -> DataFrame:
+    """Each key's first `places` rows in the given order, numbered from 1 in `place`."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("place", place).where(F.col("place") <= places)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], *order: Column | str) -> DataFrame:
+    """Each key's first row in the given order."""
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+def latest_messages(messages: DataFrame, key: str = "id") -> DataFrame:
+    """The last write of each database row, however often and in whatever order it was sent."""
+    return first_per_key(messages, [key], F.desc("msg_id"), F.desc("row_no"))
