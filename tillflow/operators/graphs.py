@@ -107,42 +107,3 @@ def find_roots(nodes: DataFrame) -> DataFrame:
         F.when(F.col("rooted"), F.col("ancestor")).alias("root"),
         F.when(F.col("rooted"), F.col("depth")).cast("int").alias("depth"),
     )
-
-
-def page_rank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, steps_per_pass: int = 6
-) -> DataFrame:
-    """The long-run share of a random walk over edges (`source`, `target`, `weight`).
-
-    The walker follows an edge with probability `damping` and otherwise, or at a dead end, jumps
-    to any node. Returns `node` and `score`, once a pass moves the scores by less than `tolerance`
-    in total.
-    """
-    edges = materialize(edges)
-    ends = edges.select(F.col("source").alias("node"), "weight").union(
-        edges.select("target", F.lit(0))
-    )
-    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
-    chance = (damping * F.col("weight") / F.col("outflow")).alias("chance")
-    leaving = skew_join(edges.withColumnRenamed("source", "node"), nodes, "node")
-    moves = materialize(leaving.select("node", "target", chance))
-
-    size = nodes.count()
-    scores = nodes.withColumns({"score": F.lit(1.0), "before": F.lit(0.0)})
-    if size == 0:
-        return scores.select("node", "score")
-    jump_chance = F.when(F.col("outflow") > 0, 1 - damping).otherwise(1.0)
-    while True:
-        total, jumping = scores.agg(F.sum("score"), F.sum(F.col("score") * jump_chance)).first()
-        shares = scores.withColumn("score", F.col("score") / total)
-        if shares.agg(F.sum(F.abs(F.col("score") - F.col("before")))).first()[0] < tolerance:
-            return shares.select("node", "score")
-        landings = nodes.select("node", F.lit(jumping / total / size).alias("score"))
-        walked = shares.select("node", "score")
-        for _ in range(steps_per_pass):
-            flows = skew_join(moves, walked, "node").select(
-                "target", F.col("score") * F.col("chance")
-            )
-            walked = landings.union(flows).groupBy("node").agg(F.sum("score").alias("score"))
-        previous = shares.select("node", "outflow", F.col("score").alias("before"))
-        scores = materialize(walked.join(previous, "node"))

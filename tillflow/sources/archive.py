@@ -10,10 +10,8 @@ from tillflow.sources.schemas import text_columns
 
 LOG_FIELDS = ("mid", "uid", "appid", "area", "os", "ch", "vs", "evid", "pgid", "npgid", "itemid")
 
-_ARCHIVED = f"""
-    request_id bigint, log struct<type string, {text_columns(LOG_FIELDS)}, ts bigint>,
-    log_date date, batch_id bigint
-"""
+_LINE = f"request_id bigint, log struct<type string, {text_columns(LOG_FIELDS)}, ts bigint>"
+_FILES = "value string, log_date date, batch_id bigint"
 
 
 def archive_logs(logs: DataFrame, path: str, batch_id: int) -> None:
@@ -36,5 +34,6 @@ def archive_logs(logs: DataFrame, path: str, batch_id: int) -> None:
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Archived logs with their known fields as text. A filter on `log_date` prunes folders."""
-    lines = spark.read.schema(_ARCHIVED).json(Folder(spark, path).create().path)
-    return lines.select("request_id", "log.*", "log_date").withColumnRenamed("type", "log_type")
+    lines = spark.read.schema(_FILES).text(Folder(spark, path).create().path)
+    logs = lines.select(F.inline(F.array(F.from_json("value", _LINE))), "log_date")
+    return logs.select("request_id", "log.*", "log_date").withColumnRenamed("type", "log_type")

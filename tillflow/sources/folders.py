@@ -10,6 +10,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
+
 
 class Folder:
     """A location reached through Hadoop's file system API: HDFS, an object store or local disk."""
@@ -49,8 +51,8 @@ class Folder:
 
     @contextmanager
     def staging(self) -> Iterator[Folder]:
-        """A new subfolder, removed once the block has succeeded and kept if it fails."""
-        stage = (self / uuid.uuid4().hex).create()
+        """A place for a new subfolder, removed after the block, but kept if that fails."""
+        stage = self / uuid.uuid4().hex
         yield stage
         self._files.delete(stage._location, True)
 
@@ -81,13 +83,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared_root(spark)).temporary(f"tillflow-{purpose}").path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write rows to shared scratch space and read them back.
+def materialize(rows: DataFrame, scratch: Folder | None = None) -> DataFrame:
+    """Write rows to shared scratch space, or to a new folder in `scratch`, and read them back.
 
     This cuts the lineage in a way that survives lost executors, and it gives the optimizer the
     true size of the rows when it chooses how to join them.
     """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "step")
-    rows.write.mode("append").parquet(path)
+    spark = scratch.spark if scratch else rows.sparkSession
+    path = (scratch / uuid.uuid4().hex).path if scratch else scratch_folder(spark, "step")
+    rows.write.mode("append").options(**NO_SUCCESS_FILE).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -18,20 +18,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.operators.joins import skew_join
 from tillflow.operators.ranking import first_per_key
 from tillflow.sources.tables import Table
 
-HASH_PARTITIONS = 8
 INITIAL_LOAD = -1
 
-_BUCKET = "key_bucket"
+_ONLY_PARTITION = "part"
 
 
 @dataclass(frozen=True)
 class KeyedTable(ABC):
     """A table with one current row per partition and key.
 
-    Without `partition_by` the files are partitioned by a hash of the key. Keys are never null.
+    Without `partition_by`, all files lie in one folder. Keys are never null, and files are sorted
+    by them, so a first key that grows with time lets a lookup skip the older files.
     """
 
     spark: SparkSession
@@ -50,9 +51,10 @@ class KeyedTable(ABC):
     @cached_property
     def versions(self) -> Table:
         """The underlying files, superseded rows included."""
-        bucket = [] if self.partition_by else [f"{_BUCKET} int"]
-        schema = ", ".join([self.schema, *self._bookkeeping, *bucket])
-        return Table(self.spark, self.path, schema, self.partition_by or _BUCKET, self.keys)
+        partition = self.partition_by or _ONLY_PARTITION
+        added = [] if self.partition_by else [f"{partition} string"]
+        schema = ", ".join([self.schema, *self._bookkeeping, *added])
+        return Table(self.spark, self.path, schema, partition, self.keys)
 
     @property
     def identity(self) -> list[str]:
@@ -74,8 +76,12 @@ class KeyedTable(ABC):
     def lookup(self, wanted: DataFrame) -> DataFrame:
         """For the table's writer: the current rows that match `wanted` on identity columns."""
         self.versions.finish_rewrites()
-        matching = self.versions.read_matching(self._placed(wanted))
-        return self._current(matching).select(self.columns)
+        return self._current(self.versions.read_matching(wanted)).select(self.columns)
+
+    def search(self, wanted: DataFrame) -> DataFrame:
+        """Like `lookup`, for any columns: finds the keys that ever matched, then checks them."""
+        ever_matched = self.versions.read_matching(wanted).select(self.identity)
+        return skew_join(self.lookup(ever_matched), wanted, wanted.columns, "left_semi")
 
     def compact(self, partitions: Iterable[object] | None = None) -> None:
         """Rewrite partitions with only their current rows, in few files."""
@@ -88,12 +94,9 @@ class KeyedTable(ABC):
 
     def _append(self, versions: DataFrame) -> None:
         self.versions.finish_rewrites()
-        self.versions.append(self._placed(versions))
-
-    def _placed(self, rows: DataFrame) -> DataFrame:
-        if self.partition_by or self.keys[0] not in rows.columns:
-            return rows
-        return rows.withColumn(_BUCKET, F.pmod(F.hash(self.keys[0]), F.lit(HASH_PARTITIONS)))
+        if not self.partition_by:
+            versions = versions.withColumn(_ONLY_PARTITION, F.lit("all"))
+        self.versions.append(versions)
 
 
 @dataclass(frozen=True, kw_only=True)

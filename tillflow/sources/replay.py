@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.sources.folders import Folder
+from tillflow.concurrency import together
+from tillflow.sources.folders import NO_SUCCESS_FILE, Folder
 
 SLICES = 3
 
@@ -42,6 +43,9 @@ class Replay:
     def run(self, consume: Callable[[], None], slices: int = SLICES) -> None:
         """Land the slices in turn, and call `consume` after each."""
         for in_slice in time_slices(self.tables, self.clock, slices):
-            for table, inbox in zip(self.tables, self.inboxes, strict=True):
-                table.where(in_slice).write.mode("append").parquet(inbox)
+            landings = [
+                partial(table.where(in_slice).write.options(**NO_SUCCESS_FILE).parquet, inbox, "append")
+                for table, inbox in zip(self.tables, self.inboxes, strict=True)
+            ]
+            together(self.tables[0].sparkSession, *landings)
             consume()

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.sources.folders import Folder
+from tillflow.operators.joins import skew_join
+from tillflow.sources.folders import NO_SUCCESS_FILE, Folder
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024
 
@@ -65,18 +66,19 @@ class Table:
         If `wanted` has the partition column, only its partitions are read. If it has the first
         sort column, only the row groups within its range are.
         """
+        if not self.folder.exists():
+            return self.empty
         extent = []
         if self.partition_by in wanted.columns:
             extent.append(F.collect_set(F.col(self.partition_by).cast("string")).alias("parts"))
         if self.sort_by and self.sort_by[0] in wanted.columns:
             extent += [F.min(self.sort_by[0]).alias("low"), F.max(self.sort_by[0]).alias("high")]
-        if not self.folder.exists():
-            return self.empty
         bounds = wanted.agg(*extent).first().asDict() if extent else {}
         rows = self.read(bounds.get("parts"))
         if "low" in bounds:
             rows = rows.where(F.col(self.sort_by[0]).between(bounds["low"], bounds["high"]))
-        return rows.join(wanted, wanted.columns, "left_semi").select(self.empty.columns)
+        matching = skew_join(rows, wanted.distinct(), wanted.columns, "left_semi")
+        return matching.to(self.empty.schema)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. No rows leave no file behind."""
@@ -144,7 +146,7 @@ class Table:
         if not paths:
             return self.empty
         reader = self.spark.read.schema(self.empty.schema).option("basePath", root)
-        return reader.parquet(*paths).select(self.empty.columns)
+        return reader.parquet(*paths).to(self.empty.schema)
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", scope)
@@ -154,11 +156,11 @@ class Table:
         # The union puts the write in the table's session: the one of a stateful stream has
         # adaptive execution off, which `rebalance` needs to split a huge partition over tasks.
         return (
-            self.empty.union(rows.select(self.empty.columns).to(self.empty.schema))
+            self.empty.union(rows.to(self.empty.schema))
             .hint("rebalance", self.partition_by)
             .sortWithinPartitions(self.partition_by, *self.sort_by)
             .write.partitionBy(self.partition_by)
-            .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+            .options(**NO_SUCCESS_FILE)
         )
 
 

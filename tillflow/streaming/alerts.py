@@ -8,11 +8,12 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.concurrency import together
 from tillflow.functions.times import MINUTE_MS, date_of_ms, floor_to
 from tillflow.operators.alerts import LIVE_RULE, CouponRule, coupon_alerts
 from tillflow.sources.feeds import EVENTS, Source
 from tillflow.sources.keyed_tables import KeyedTable, RevisedTable
-from tillflow.streaming.job import StreamJob, cached
+from tillflow.streaming.job import Batch, StreamJob
 
 _DEVICE_MINUTE = "log_date date, minute bigint, mid string"
 
@@ -62,19 +63,26 @@ class CouponAlertJob(StreamJob):
         events = EVENTS.stream(self.spark, self.source).dropna(subset=["mid", "ts"])
         return events.select("log_id", "mid", "uid", "evid", "itemid", "ts")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Write the alerts that the batch raises, changes or clears, then keep its events."""
-        events, alerts = self.events.for_batch(batch_id), self.table.for_batch(batch_id)
+    def process(self, batch: Batch) -> None:
+        """Keep the batch's events, with how often each came, and revise the alerts."""
+        counted = batch.rows.groupBy(batch.rows.columns).agg(F.count("*").alias("copies"))
+        deliveries = _with_minute(counted).withColumn("delivered_in", F.lit(batch.id))
+        together(
+            self.spark,
+            lambda: self.events.for_batch(batch.id).put(deliveries),
+            lambda: self._revise_alerts(batch),
+        )
+
+    def _revise_alerts(self, batch: Batch) -> None:
+        """Write the alerts that the batch raises, changes or clears, and nothing else."""
+        events, alerts = self.events.for_batch(batch.id), self.table.for_batch(batch.id)
         ts, minute, window_ms = F.col("ts"), F.col("minute"), self.rule.window_ms
-        with cached(_device_minutes(batch, ts, ts + window_ms)) as affected:
-            earlier = events.lookup(_device_minutes(affected, minute - window_ms, minute))
-            repeated = earlier.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-            with cached(batch.unionByName(repeated.select(batch.columns))) as context:
-                raised = _with_minute(coupon_alerts(context, self.rule))
-                current = raised.join(affected, alerts.identity, "left_semi")
-                alerts.revise(alerts.lookup(affected), current)
-        counted = batch.groupBy(batch.columns).agg(F.count("*").alias("copies"))
-        events.put(_with_minute(counted).withColumn("delivered_in", F.lit(batch_id)))
+        affected = batch.keep(_device_minutes(batch.rows, ts, ts + window_ms))
+        earlier = events.lookup(_device_minutes(affected, minute - window_ms, minute))
+        repeated = earlier.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+        context = batch.keep(repeated.select(batch.rows.columns)).union(batch.rows)
+        raised = _with_minute(coupon_alerts(context, self.rule))
+        alerts.revise(alerts.lookup(affected), raised.join(affected, alerts.identity, "left_semi"))
 
 
 def _with_minute(rows: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.concurrency import together
 from tillflow.functions.values import read_money, read_time
 from tillflow.operators.changes import DATABASE, order_images, row_states
 from tillflow.operators.orders import PAID, UNPAID
@@ -15,7 +16,7 @@ from tillflow.operators.users import PROFILE_FIELDS, typed_users
 from tillflow.sources import schemas
 from tillflow.sources.feeds import USERS, Source
 from tillflow.sources.keyed_tables import KeyedTable, RankedTable, RevisedTable
-from tillflow.streaming.job import StreamJob, cached
+from tillflow.streaming.job import Batch, StreamJob
 
 
 @dataclass
@@ -51,9 +52,9 @@ class UserTableJob(StreamJob):
             .select("user_id", "latest.*", "first_seen_at")
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: Batch) -> None:
         """Upsert the changed users."""
-        self.table.for_batch(batch_id).put(batch)
+        self.table.for_batch(batch.id).put(batch.rows)
 
 
 @dataclass
@@ -92,9 +93,9 @@ class MirrorJob(StreamJob):
         entries = self.spark.readStream.schema(schemas.CHANGE_ENTRIES).parquet(self.source)
         return row_states(entries, self.database)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: Batch) -> None:
         """Merge the batch's last change of each row."""
-        self.table.put(batch)
+        self.table.put(batch.rows)
 
 
 @dataclass
@@ -138,30 +139,33 @@ class UnpaidOrdersJob(StreamJob):
         """All change entries: any of them, a heartbeat too, moves the clock."""
         return self.spark.readStream.schema(schemas.CHANGE_ENTRIES).parquet(self.source)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: Batch) -> None:
         """Judge the orders that the batch changes, and those whose deadline it passes."""
-        overdue, watched, clock = (table.for_batch(batch_id) for table in self.keyed_tables())
-        ticks = batch.select(F.lit(None).alias("job"), F.unix_micros("executed_at"))
+        overdue, watched, clock = (table.for_batch(batch.id) for table in self.keyed_tables())
+        ticks = batch.rows.select(F.lit(None).alias("job"), F.unix_micros("executed_at"))
         stored_tick = F.when(F.isnotnull("job"), F.col("micros"))
         times = clock.read().union(ticks).agg(F.max(stored_tick), F.max("micros")).first()
         before, now = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in times)
 
         deadline, paid_at = F.col("inserted.expire_time"), F.col("paid_at")
-        news = _inserts_and_payments(batch, self.database)
+        news = batch.keep(_inserts_and_payments(batch.rows, self.database))
         expiring = watched.versions.read().where((deadline >= before) & (deadline < now))
-        with cached(news.select("order_id").union(expiring.select("order_id"))) as ids:
-            known = watched.lookup(ids).unionByName(news).groupBy("order_id")
-            earliest = [F.min(name).alias(name) for name in ("inserted", "paid_at")]
-            with cached(known.agg(*earliest)) as orders:
-                missed = orders.where(
-                    (F.col("inserted.order_status") == UNPAID)
-                    & (deadline < now)
-                    & (paid_at.isNull() | (paid_at > deadline))
-                )
-                overdue.revise(overdue.lookup(ids), missed.select("*", "inserted.*"))
-                watched.put(orders)
+        known = watched.lookup(news.select("order_id").union(expiring.select("order_id")))
+        earliest = [F.min(name).alias(name) for name in ("inserted", "paid_at")]
+        orders = batch.keep(known.unionByName(news).groupBy("order_id").agg(*earliest))
+        missed = orders.where(
+            (F.col("inserted.order_status") == UNPAID)
+            & (deadline < now)
+            & (paid_at.isNull() | (paid_at > deadline))
+        )
+        listed = overdue.lookup(orders.select("order_id"))
         tick = [F.lit(self.name).alias("job"), F.unix_micros(now).alias("micros")]
-        clock.put(self.spark.range(1, numPartitions=1).select(tick))
+        together(
+            self.spark,
+            lambda: overdue.revise(listed, missed.select("*", "inserted.*")),
+            lambda: watched.put(orders),
+            lambda: clock.put(self.spark.range(1, numPartitions=1).select(tick)),
+        )
 
 
 def _inserts_and_payments(entries: DataFrame, database: str) -> DataFrame:

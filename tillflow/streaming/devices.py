@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.concurrency import together
 from tillflow.functions.sketches import distinct_sketch
 from tillflow.functions.times import date_of_ms
 from tillflow.operators.devices import device_startups
@@ -16,7 +17,7 @@ from tillflow.sources.feeds import EVENTS, STARTUPS, Source
 from tillflow.sources.keyed_tables import KeyedTable, RevisedTable
 from tillflow.sources.serving import daily_active_table
 from tillflow.sources.tables import Quarantine
-from tillflow.streaming.job import StreamJob
+from tillflow.streaming.job import Batch, StreamJob
 
 
 @dataclass
@@ -43,10 +44,14 @@ class DailyActiveJob(StreamJob):
         """Startups as they arrive."""
         return STARTUPS.stream(self.spark, self.source)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: Batch) -> None:
         """Set aside startups without a device or time, and upsert the others."""
-        self.quarantine.put(batch.where(F.isnull("mid") | F.isnull("ts")), batch_id)
-        self.table.upsert(device_startups(batch))
+        unusable = batch.rows.where(F.isnull("mid") | F.isnull("ts"))
+        together(
+            self.spark,
+            lambda: self.quarantine.put(unusable, batch.id),
+            lambda: self.table.upsert(device_startups(batch.rows)),
+        )
 
 
 @dataclass
@@ -95,9 +100,9 @@ class DeviceRegistryJob(StreamJob):
             F.size("days").alias("active_days"),
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: Batch) -> None:
         """Upsert the changed devices."""
-        self.table.for_batch(batch_id).put(batch)
+        self.table.for_batch(batch.id).put(batch.rows)
 
 
 @dataclass
@@ -135,6 +140,6 @@ class HourlyAudienceJob(StreamJob):
             )
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: Batch) -> None:
         """Upsert the changed hours."""
-        self.table.for_batch(batch_id).put(batch)
+        self.table.for_batch(batch.id).put(batch.rows)

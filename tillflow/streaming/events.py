@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.concurrency import together
 from tillflow.functions.times import MINUTE_MS, date_of_ms, floor_to, window_starts
 from tillflow.operators.logs import CLICK, with_log_time
 from tillflow.operators.ranking import top_per_key
@@ -15,7 +16,7 @@ from tillflow.sources.feeds import EVENTS, Source
 from tillflow.sources.keyed_tables import KeyedTable, RevisedTable
 from tillflow.sources.schemas import text_columns
 from tillflow.sources.tables import Table
-from tillflow.streaming.job import StreamJob, cached
+from tillflow.streaming.job import Batch, StreamJob
 
 
 @dataclass
@@ -43,9 +44,9 @@ class EventTableJob(StreamJob):
         """Events with their date and hour."""
         return with_log_time(EVENTS.stream(self.spark, self.source).where(F.isnotnull("ts")))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: Batch) -> None:
         """Append the events that the table lacks."""
-        self.table.insert_missing(batch, ["log_id"])
+        self.table.insert_missing(batch.rows, ["log_id"])
 
 
 def seen_logs_table(job: StreamJob) -> RevisedTable:
@@ -54,9 +55,9 @@ def seen_logs_table(job: StreamJob) -> RevisedTable:
     return RevisedTable(job.spark, path, schema, keys=["log_id"], partition_by="log_date")
 
 
-def unseen_logs(batch: DataFrame, seen: RevisedTable) -> DataFrame:
+def unseen_logs(logs: DataFrame, seen: RevisedTable) -> DataFrame:
     """The batch's logs that no earlier batch delivered, each once, with their `log_date`."""
-    dated = batch.withColumn("log_date", date_of_ms("ts"))
+    dated = logs.withColumn("log_date", date_of_ms("ts"))
     repeats = seen.lookup(dated.select(seen.identity))
     return dated.distinct().join(repeats, seen.identity, "left_anti")
 
@@ -107,9 +108,14 @@ class TrendingItemsJob(StreamJob):
         clicks = EVENTS.stream(self.spark, self.source).where(F.col("evid") == CLICK)
         return clicks.select("log_id", "itemid", "ts").dropna()
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Count the new clicks and rank their windows. Counts only grow, so no place is lost."""
-        seen, counts = self.seen.for_batch(batch_id), self.counts.for_batch(batch_id)
+    def process(self, batch: Batch) -> None:
+        """Count the clicks that no earlier batch delivered."""
+        seen = self.seen.for_batch(batch.id)
+        fresh = batch.keep(unseen_logs(batch.rows, seen))
+        together(self.spark, lambda: seen.put(fresh), lambda: self._count_and_rank(fresh, batch))
+
+    def _count_and_rank(self, clicks: DataFrame, batch: Batch) -> None:
+        """Add clicks to their steps and rank their windows. Counts only grow: no place is lost."""
         slide_ms = self.slide_minutes * MINUTE_MS
         window_ms = self.steps_per_window * slide_ms
         start, step = F.col("start_ms"), F.col("step")
@@ -117,20 +123,19 @@ class TrendingItemsJob(StreamJob):
         steps_of_window = F.explode(F.sequence(start, start + window_ms - 1, F.lit(slide_ms)))
         total = F.sum("clicks").alias("clicks")
 
-        with cached(unseen_logs(batch, seen)) as fresh:
-            added = fresh.withColumns({"step": floor_to("ts", slide_ms), "clicks": F.lit(1)})
-            stored = counts.lookup(added.select(counts.identity))
-            counts.put(stored.union(added.select(counts.columns)).groupBy(counts.identity).agg(total))
-
-            windows = added.select(windows_of_step.alias("start_ms")).distinct()
-            steps = windows.select(steps_of_window.alias("step"))
-            totals = (
-                self.counts.lookup(steps.withColumn("log_date", date_of_ms(step)))
-                .withColumn("start_ms", windows_of_step)
-                .groupBy("start_ms", "itemid")
-                .agg(total)
-            )
-            ranked = top_per_key(totals, ["start_ms"], self.places, F.desc("clicks"), "itemid")
-            touched = ranked.join(windows, "start_ms", "left_semi")
-            self.table.for_batch(batch_id).put(touched.withColumn("log_date", date_of_ms(start)))
-            seen.put(fresh)
+        counts = self.counts.for_batch(batch.id)
+        added = clicks.withColumns({"step": floor_to("ts", slide_ms), "clicks": F.lit(1)})
+        stored = counts.lookup(added.select(counts.identity))
+        counts.put(stored.union(added.select(counts.columns)).groupBy(counts.identity).agg(total))
+
+        windows = added.select(windows_of_step.alias("start_ms")).distinct()
+        steps = windows.select(steps_of_window.alias("step"))
+        totals = (
+            self.counts.lookup(steps.withColumn("log_date", date_of_ms(step)))
+            .withColumn("start_ms", windows_of_step)
+            .groupBy("start_ms", "itemid")
+            .agg(total)
+        )
+        ranked = top_per_key(totals, ["start_ms"], self.places, F.desc("clicks"), "itemid")
+        touched = ranked.join(windows, "start_ms", "left_semi")
+        self.table.for_batch(batch.id).put(touched.withColumn("log_date", date_of_ms(start)))

@@ -3,28 +3,31 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.sources.folders import Folder
+from tillflow.sources.folders import Folder, materialize, shared_root
 from tillflow.sources.keyed_tables import KeyedTable
 
 BATCH_INTERVAL = "5 seconds"
 PREVIEW_ROWS = 10
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows that a micro-batch uses several times, for the length of the block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
+@dataclass(frozen=True)
+class Batch:
+    """One micro-batch: its rows, its number, and scratch space that goes away with it."""
+
+    rows: DataFrame
+    id: int
+    scratch: Folder
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Compute a step's result once, for the later steps of this batch."""
+        return materialize(rows, self.scratch)
 
 
 @dataclass
@@ -53,16 +56,16 @@ class StreamJob(ABC):
         """The streaming rows that the job consumes."""
 
     @abstractmethod
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: Batch) -> None:
         """Write the effects of one micro-batch."""
 
     def keyed_tables(self) -> Sequence[KeyedTable]:
         """The tables that the job must compact."""
         return ()
 
-    def shown(self, batch: DataFrame) -> DataFrame:
-        """What a preview prints of a batch."""
-        return batch.drop("consignee_tel")
+    def shown(self, rows: DataFrame) -> DataFrame:
+        """What a preview prints of a batch's rows."""
+        return rows.drop("consignee_tel")
 
     def start(self, interval: str | None = BATCH_INTERVAL) -> StreamingQuery:
         """Start or resume. Without an interval, the query stops when it has read all there is."""
@@ -71,7 +74,7 @@ class StreamJob(ABC):
         return (
             self.stream()
             .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self._run_batch)
+            .foreachBatch(self.run_batch)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
             .start()
@@ -81,15 +84,23 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, then stop."""
         catch_up(self)
 
-    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+    def run_batch(self, rows: DataFrame, batch_id: int) -> None:
+        """Handle one micro-batch of `stream`. An empty one writes nothing."""
         if batch_id and batch_id % self.compact_every == 0:
             for table in self.keyed_tables():
                 if crowded := table.versions.fragmented_partitions(self.compact_every):
                     table.for_batch(batch_id).compact(crowded)
-        with cached(batch):
+        rows.persist()
+        try:
+            # Counting fills the cache before several writes use it, and commits all of the state.
+            if rows.count() == 0:
+                return
             if self.preview:
-                self.shown(batch).show(PREVIEW_ROWS)
-            self.process(batch, batch_id)
+                self.shown(rows).show(PREVIEW_ROWS)
+            with Folder(self.spark, shared_root(self.spark)).staging() as scratch:
+                self.process(Batch(rows, batch_id, scratch))
+        finally:
+            rows.unpersist()
 
     def _claim_output(self) -> None:
         """Refuse a new checkpoint for a used output: its batch ids would pass for replays."""

@@ -8,22 +8,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.concurrency import together
 from tillflow.functions.values import money_sum
-from tillflow.operators.joins import skew_join
-from tillflow.operators.orders import (
-    current_orders,
-    first_orders,
-    flag_orders,
-    rejected_orders,
-    supersede,
-)
+from tillflow.operators.orders import current_orders, flag_orders, rejected_orders, supersede
 from tillflow.sources.feeds import ORDERS, Source
 from tillflow.sources.keyed_tables import KeyedTable, RevisedTable
 from tillflow.sources.serving import order_table
 from tillflow.sources.tables import Quarantine
-from tillflow.streaming.job import StreamJob, cached
+from tillflow.streaming.job import Batch, StreamJob
 
-_FIRST_ORDER = ["user_id", "id", "create_time", "create_date"]
+# Sorting these columns as a struct puts a buyer's first order first.
+_PLACING = ["create_time", "id", "create_date"]
 
 
 @dataclass
@@ -58,43 +53,67 @@ class OrderJob(StreamJob):
         """Order messages as they arrive."""
         return ORDERS.stream(self.spark, self.source)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Upsert the batch's orders, and the stored ones that gain or lose the flag by them."""
-        self.quarantine.put(rejected_orders(batch), batch_id)
-        orders, buyers = self.table.for_batch(batch_id), self.buyers.for_batch(batch_id)
-        stored = orders.lookup(batch.select("id")).select(*_FIRST_ORDER, "msg_id", "row_no")
-        both_buyers = F.explode(F.array("user_id", "replaced.user_id")).alias("user_id")
-        with (
-            cached(supersede(current_orders(batch), stored)) as accepted,
-            cached(buyers.lookup(accepted.select(both_buyers))) as old_firsts,
-            cached(_new_firsts(accepted, old_firsts, orders)) as firsts,
-        ):
-            flipped = _in_only_one(old_firsts, firsts).join(accepted, "id", "left_anti")
-            changed = accepted.unionByName(orders.lookup(flipped), allowMissingColumns=True)
-            moved = accepted.where(F.col("replaced.create_date") != F.col("create_date"))
-            orders.put(flag_orders(changed, firsts), deleted=moved.select("replaced.*"))
-            buyers.revise(old_firsts, firsts)
-
-
-def _new_firsts(accepted: DataFrame, old_firsts: DataFrame, orders: RevisedTable) -> DataFrame:
-    """The first order of every buyer whom the accepted orders name or used to name."""
-    rivals = old_firsts
-    resent = accepted.select("id", F.struct("user_id", "create_time").alias("now"))
-    unsettled = old_firsts.join(resent, "id").where(
-        F.col("now") != F.struct("user_id", "create_time")
-    )
-    # Only when a resend gives a first order another buyer or time is the history needed.
-    if not unsettled.isEmpty():
-        history = skew_join(orders.read(), unsettled.select("user_id"), "user_id", "left_semi")
-        rivals = rivals.unionByName(history.select(_FIRST_ORDER))
-    untouched = rivals.join(accepted, "id", "left_anti")
-    return first_orders(untouched.unionByName(accepted.select(_FIRST_ORDER)))
+    def process(self, batch: Batch) -> None:
+        """Set aside the unusable messages and upsert the others."""
+        together(
+            self.spark,
+            lambda: self.quarantine.put(rejected_orders(batch.rows), batch.id),
+            lambda: self._upsert(batch),
+        )
 
+    def _upsert(self, batch: Batch) -> None:
+        """Write the batch's orders, and the stored ones that gain or lose the flag by them."""
+        orders, buyers = self.table.for_batch(batch.id), self.buyers.for_batch(batch.id)
+        stored = orders.lookup(batch.rows.select("id"))
+        earlier_messages = stored.select("user_id", *_PLACING, "msg_id", "row_no")
+        accepted = batch.keep(supersede(current_orders(batch.rows), earlier_messages))
+        firsts = _first_orders_before_and_after(batch, accepted, orders, buyers)
+
+        changed = firsts.where("NOT before <=> after")
+        flipped = changed.select(F.inline(F.array("before", "after"))).select(orders.identity)
+        bystanders = orders.lookup(flipped).join(accepted, "id", "left_anti")
+        flagged = flag_orders(
+            accepted.unionByName(bystanders, allowMissingColumns=True), firsts.select("after.id")
+        )
+        moved = accepted.where("replaced.create_date <> create_date").select("replaced.*")
+        together(
+            self.spark,
+            lambda: orders.put(flagged, deleted=moved),
+            lambda: buyers.put(
+                changed.where("after IS NOT NULL").select("user_id", "after.*"),
+                deleted=changed.where("after IS NULL"),
+            ),
+        )
 
-def _in_only_one(old_firsts: DataFrame, firsts: DataFrame) -> DataFrame:
-    """The date and id of the orders that are first in one of the two but not in the other."""
-    mentions = old_firsts.unionByName(firsts).groupBy("create_date", "id").count()
-    return mentions.where(F.col("count") == 1).drop("count")
+
+def _first_orders_before_and_after(
+    batch: Batch, accepted: DataFrame, orders: RevisedTable, buyers: RevisedTable
+) -> DataFrame:
+    """The first order `before` and `after` the batch, of each buyer it names or used to name."""
+    placing = F.struct(*_PLACING)
+    named = accepted.select(F.explode(F.array("user_id", "replaced.user_id")).alias("user_id"))
+    withdrawn = accepted.where(
+        "replaced.create_time <> create_time OR NOT replaced.user_id <=> user_id"
+    ).select("replaced.id", F.lit(True).alias("withdrawn"))
+
+    def earliest(standing: DataFrame, rivals: DataFrame) -> DataFrame:
+        offers = rivals.where("user_id IS NOT NULL").select("user_id", placing.alias("after"))
+        per_buyer = standing.unionByName(offers, allowMissingColumns=True).groupBy("user_id")
+        lowest = [F.min(name).alias(name) for name in ("before", "after", "withdrawn")]
+        return batch.keep(per_buyer.agg(*lowest))
+
+    holders = (
+        buyers.lookup(named)
+        .join(withdrawn, "id", "left")
+        .withColumns({"before": placing, "after": F.when(F.isnull("withdrawn"), placing)})
+    )
+    firsts = earliest(holders, accepted)
+    # Only when a resend gives a first order another buyer or time is the history needed.
+    unsettled = firsts.where("withdrawn")
+    if unsettled.isEmpty():
+        return firsts
+    history = orders.search(unsettled.select("user_id")).join(accepted, "id", "left_anti")
+    return earliest(firsts, history)
 
 
 @dataclass
@@ -133,25 +152,25 @@ class HourlyRevenueJob(StreamJob):
         """Order messages as they arrive."""
         return ORDERS.stream(self.spark, self.source)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: Batch) -> None:
         """Adjust the hours that the batch touches; one that is left without orders is deleted."""
-        ledger, hours = self.ledger.for_batch(batch_id), self.table.for_batch(batch_id)
-        incoming = current_orders(batch).select(ledger.columns)
-        with cached(supersede(incoming, ledger.lookup(batch.select("id")))) as accepted:
-            withdrawn = accepted.where(F.isnotnull("replaced")).select("replaced.*")
-            differences = _contributions(accepted, 1).union(_contributions(withdrawn, -1))
-            old = hours.lookup(differences.select(hours.identity))
-            new = (
-                old.unionByName(differences)
-                .groupBy(hours.identity)
-                .agg(
-                    F.sum("orders").alias("orders"),
-                    F.when(F.sum("priced_orders") > 0, money_sum("revenue")).alias("revenue"),
-                    F.sum("priced_orders").alias("priced_orders"),
-                )
+        ledger, hours = self.ledger.for_batch(batch.id), self.table.for_batch(batch.id)
+        incoming = current_orders(batch.rows).select(ledger.columns)
+        accepted = batch.keep(supersede(incoming, ledger.lookup(batch.rows.select("id"))))
+        withdrawn = accepted.where(F.isnotnull("replaced")).select("replaced.*")
+        differences = _contributions(accepted, 1).union(_contributions(withdrawn, -1))
+        old = hours.lookup(differences.select(hours.identity))
+        new = (
+            old.unionByName(differences)
+            .groupBy(hours.identity)
+            .agg(
+                F.sum("orders").alias("orders"),
+                F.when(F.sum("priced_orders") > 0, money_sum("revenue")).alias("revenue"),
+                F.sum("priced_orders").alias("priced_orders"),
             )
-            hours.revise(old, new.where(F.col("orders") > 0))
-            ledger.put(accepted)
+            .where(F.col("orders") > 0)
+        )
+        together(self.spark, lambda: hours.revise(old, new), lambda: ledger.put(accepted))
 
 
 def _contributions(orders: DataFrame, sign: int) -> DataFrame:

@@ -7,13 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.concurrency import together
 from tillflow.operators.changes import DATABASE, route_changes
 from tillflow.operators.logs import REJECTED, stamp_logs
 from tillflow.sources import schemas
 from tillflow.sources.archive import archive_logs
 from tillflow.sources.tables import Quarantine
 from tillflow.sources.topics import Topics
-from tillflow.streaming.job import StreamJob
+from tillflow.streaming.job import Batch, StreamJob
 
 
 @dataclass
@@ -36,11 +37,10 @@ class LogRouter(StreamJob):
         """Stamped requests with their topic."""
         return stamp_logs(self.spark.readStream.schema(schemas.REQUESTS).parquet(self.source))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Archive before publishing, so that every published log can be reloaded."""
-        logs = batch.where(F.col("topic") != REJECTED)
-        self.quarantine.put(batch.where(F.col("topic") == REJECTED), batch_id)
-        archive_logs(logs, self.archive, batch_id)
+    def process(self, batch: Batch) -> None:
+        """Quarantine, archive and publish; each of the three is safe to repeat."""
+        rejected = F.col("topic") == REJECTED
+        logs = batch.rows.where(~rejected)
         records = logs.select(
             "topic",
             F.col("request_id").alias("msg_id"),
@@ -48,7 +48,12 @@ class LogRouter(StreamJob):
             F.col("received_at").alias("arrived_at"),
             F.col("payload").alias("value"),
         )
-        self.topics.publish(records, f"{self.name}-{batch_id}")
+        together(
+            self.spark,
+            lambda: self.quarantine.put(batch.rows.where(rejected), batch.id),
+            lambda: archive_logs(logs, self.archive, batch.id),
+            lambda: self.topics.publish(records, f"{self.name}-{batch.id}"),
+        )
 
 
 @dataclass
@@ -66,6 +71,6 @@ class ChangeRouter(StreamJob):
         entries = self.spark.readStream.schema(schemas.CHANGE_ENTRIES).parquet(self.source)
         return route_changes(entries, self.database)
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: Batch) -> None:
         """Publish the batch as one delivery."""
-        self.topics.publish(batch, f"{self.name}-{batch_id}")
+        self.topics.publish(batch.rows, f"{self.name}-{batch.id}")

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.concurrency import together
 from tillflow.operators.joins import skew_join
 from tillflow.operators.orders import rejected_orders, typed_orders
 from tillflow.operators.ranking import first_per_key
@@ -23,7 +24,7 @@ from tillflow.sources.feeds import LINES, ORDERS, USERS, Source
 from tillflow.sources.folders import Folder
 from tillflow.sources.keyed_tables import KeyedTable, RankedTable, RevisedTable
 from tillflow.sources.tables import Quarantine, Table
-from tillflow.streaming.job import StreamJob, cached
+from tillflow.streaming.job import Batch, StreamJob
 
 _SALE = """
     order_detail_id string, order_id string, order_status string, create_time timestamp,
@@ -88,8 +89,8 @@ def _side_by_side(**streams: DataFrame) -> DataFrame:
     return first.unionByName(second, allowMissingColumns=True)
 
 
-def _rows_of(batch: DataFrame, name: str) -> DataFrame:
-    return batch.where(F.isnotnull(name)).select(f"{name}.*")
+def _rows_of(both: DataFrame, name: str) -> DataFrame:
+    return both.where(F.isnotnull(name)).select(f"{name}.*")
 
 
 @dataclass
@@ -113,16 +114,20 @@ class SaleDetailJob(ArrivalJoinJob):
         pairs = self._pairs(messages).select(self.table.columns)
         return _side_by_side(sale=pairs, rejected=rejected_orders(messages))
 
-    def shown(self, batch: DataFrame) -> DataFrame:
+    def shown(self, rows: DataFrame) -> DataFrame:
         """A preview shows the batch's sales."""
-        return _rows_of(batch, "sale")
+        return _rows_of(rows, "sale")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: Batch) -> None:
         """Upsert the pairs that beat the stored one; a resend may move a sale to another date."""
-        self.quarantine.put(_rows_of(batch, "rejected"), batch_id)
-        table, pairs = self.table.for_batch(batch_id), _rows_of(batch, "sale")
-        with cached(table.lookup(pairs.select("order_detail_id"))) as stored:
-            table.revise(stored, _best_pairs(stored.unionByName(pairs)))
+        table, both = self.table.for_batch(batch.id), batch.keep(batch.rows)
+        pairs = _rows_of(both, "sale")
+        stored = table.lookup(pairs.select("order_detail_id"))
+        together(
+            self.spark,
+            lambda: self.quarantine.put(_rows_of(both, "rejected"), batch.id),
+            lambda: table.revise(stored, _best_pairs(stored.unionByName(pairs))),
+        )
 
 
 @dataclass
@@ -155,18 +160,16 @@ class EnrichedSalesJob(ArrivalJoinJob):
         sales = pairs.select([name for name in self.table.columns if name in pairs.columns])
         return _side_by_side(sale=sales, user=typed_users(USERS.stream(self.spark, self.users)))
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: Batch) -> None:
         """Keep the new profiles, then describe the new sales and any that were waiting for them."""
-        table, pairs = self.table.for_batch(batch_id), _rows_of(batch, "sale")
-        new_profiles = _rows_of(batch, "user")
+        table, both = self.table.for_batch(batch.id), batch.keep(batch.rows)
+        pairs, new_profiles = _rows_of(both, "sale"), _rows_of(both, "user")
         self.profiles.put(new_profiles)
         ids = pairs.select("order_detail_id").union(_outdated(table, new_profiles))
-        with (
-            cached(table.lookup(ids)) as stored,
-            cached(_best_pairs(stored.select(pairs.columns).union(pairs))) as sales,
-        ):
-            profiles = self.profiles.lookup(sales.select("user_id"))
-            table.revise(stored, describe_buyers(with_profile_at(sales, profiles, "matched_at")))
+        stored = batch.keep(table.lookup(ids))
+        sales = batch.keep(_best_pairs(stored.select(pairs.columns).union(pairs)))
+        profiles = self.profiles.lookup(sales.select("user_id"))
+        table.revise(stored, describe_buyers(with_profile_at(sales, profiles, "matched_at")))
 
 
 def _outdated(sales: RevisedTable, new_profiles: DataFrame) -> DataFrame:
@@ -211,7 +214,9 @@ class JoinTimeoutJob(ArrivalJoinJob):
         heartbeats = reader.parquet(self._heartbeats.create().path)
 
         def waiting(messages: DataFrame, side: str, *ids: str) -> DataFrame:
-            tagged = messages.withColumn(side, F.struct("msg_id", "row_no", "arrived_at"))
+            # Saved state must keep its schema, so the column is nullable with or without heartbeats.
+            position = F.when(F.isnotnull("msg_id"), F.array("msg_id", "row_no"))
+            tagged = messages.withColumn(side, position)
             paced = tagged.unionByName(heartbeats, allowMissingColumns=True)
             return self._watermarked(paced, side, side, *ids)
 
@@ -224,15 +229,18 @@ class JoinTimeoutJob(ArrivalJoinJob):
             "full_outer",
         )
         alone = joined.where(F.isnull("order") != F.isnull("line"))
-        return alone.withColumn("message", F.coalesce("order", "line")).select(
+        position = F.coalesce("order", "line")
+        return alone.select(
             F.when(F.isnull("line"), "order").otherwise("line").alias("side"),
+            position[0].alias("msg_id"),
             F.coalesce("id", "order_id").alias("order_id"),
             "order_detail_id",
-            "message.*",
+            F.coalesce("order_arrived_at", "line_arrived_at").alias("arrived_at"),
+            position[1].alias("row_no"),
         )
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: Batch) -> None:
         """Report lone lines, and the orders of which no copy in the join found a line."""
-        messages = batch.groupBy(batch.columns).count()
+        messages = batch.rows.groupBy(batch.rows.columns).count()
         lone = messages.where((F.col("side") == "line") | (F.col("count") >= ORDER_COPIES))
         self.table.insert_missing(lone, ["msg_id", "row_no"])

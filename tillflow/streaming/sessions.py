@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.concurrency import together
 from tillflow.functions.times import MINUTE_MS, date_of_ms, floor_div
 from tillflow.functions.values import count_total
 from tillflow.operators.joins import skew_join
@@ -15,7 +16,7 @@ from tillflow.operators.logs import CART, CLICK, COUPON
 from tillflow.sources.feeds import EVENTS, Source
 from tillflow.sources.keyed_tables import KeyedTable, RevisedTable
 from tillflow.streaming.events import seen_logs_table, unseen_logs
-from tillflow.streaming.job import StreamJob, cached
+from tillflow.streaming.job import Batch, StreamJob
 
 _COUNTED_EVENTS = {"clicks": CLICK, "carts": CART, "coupons": COUPON}
 _SESSION = ["mid", "session_start"]
@@ -62,19 +63,20 @@ class SessionJob(StreamJob):
         events = EVENTS.stream(self.spark, self.source).dropna(subset=["mid", "ts"])
         return events.select("log_id", "mid", "uid", "evid", "ts")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: Batch) -> None:
         """Open, extend and join sessions with the batch's new events."""
-        seen, sessions = self.seen.for_batch(batch_id), self.table.for_batch(batch_id)
-        members = self.members.for_batch(batch_id)
+        seen, sessions = self.seen.for_batch(batch.id), self.table.for_batch(batch.id)
+        members = self.members.for_batch(batch.id)
         gap_ms = self.gap_minutes * MINUTE_MS
-        with (
-            cached(unseen_logs(batch, seen).withColumn("slot", floor_div("ts", gap_ms))) as fresh,
-            cached(_linked(_nearby(sessions, fresh, gap_ms), _pieces(fresh), gap_ms)) as parts,
-            cached(_joining_accounts(members, parts, fresh)) as joining,
-        ):
-            sessions.revise(parts.where(F.isnull("slot")), _merged(parts, joining))
-            members.put(joining)
-            seen.put(fresh)
+        fresh = batch.keep(unseen_logs(batch.rows, seen)).withColumn("slot", floor_div("ts", gap_ms))
+        parts = batch.keep(_linked(_nearby(sessions, fresh, gap_ms), _pieces(fresh), gap_ms))
+        joining = _joining_accounts(batch, members, parts, fresh)
+        together(
+            self.spark,
+            lambda: sessions.revise(parts.where(F.isnull("slot")), _merged(parts, joining)),
+            lambda: members.put(joining),
+            lambda: seen.put(fresh),
+        )
 
 
 def _pieces(events: DataFrame) -> DataFrame:
@@ -111,7 +113,9 @@ def _linked(stored: DataFrame, pieces: DataFrame, gap_ms: int) -> DataFrame:
     )
 
 
-def _joining_accounts(members: RevisedTable, parts: DataFrame, events: DataFrame) -> DataFrame:
+def _joining_accounts(
+    batch: Batch, members: RevisedTable, parts: DataFrame, events: DataFrame
+) -> DataFrame:
     """Member rows for the accounts that are new to a session.
 
     They come from new events and from stored sessions that were absorbed by an earlier start.
@@ -122,14 +126,14 @@ def _joining_accounts(members: RevisedTable, parts: DataFrame, events: DataFrame
     former_members = members.lookup(absorbed.select(start_date, "start_ts", "mid"))
     inherited = skew_join(former_members, absorbed, ["mid", "start_ts"])
     active = skew_join(events.where(F.isnotnull("uid")), parts, ["mid", "slot"])
-    candidates = (
+    candidates = batch.keep(
         inherited.select(*_SESSION, "uid")
         .union(active.select(*_SESSION, "uid"))
         .distinct()
         .toDF("mid", "start_ts", "uid")
         .select("*", start_date)
     )
-    return candidates.join(members.lookup(candidates), members.identity, "left_anti")
+    return batch.keep(candidates.join(members.lookup(candidates), members.identity, "left_anti"))
 
 
 def _merged(parts: DataFrame, joining: DataFrame) -> DataFrame:

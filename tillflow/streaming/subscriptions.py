@@ -13,7 +13,7 @@ from tillflow.functions.times import date_of
 from tillflow.sources.folders import Folder
 from tillflow.sources.keyed_tables import KeyedTable, RevisedTable
 from tillflow.sources.topics import Topics
-from tillflow.streaming.job import BATCH_INTERVAL, StreamJob
+from tillflow.streaming.job import BATCH_INTERVAL, Batch, StreamJob
 
 _SUBSCRIBED = "_SUBSCRIBED"
 
@@ -68,10 +68,10 @@ class TopicMonitor(StreamJob):
         """The arrival time of every message."""
         return self.topics.stream(self.spark, self.topic).select("arrived_at")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def process(self, batch: Batch) -> None:
         """Add the batch to the counts of its days."""
-        table = self.table.for_batch(batch_id)
-        received = batch.select(
+        table = self.table.for_batch(batch.id)
+        received = batch.rows.select(
             F.lit(self.topic), date_of("arrived_at"), F.lit(1), "arrived_at", "arrived_at"
         )
         stored = table.read()
