@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+from pyarrow import Table
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from pyarrow import Table
 
 from tillflow.functions.times import epoch_ms
 from tillflow.plans.expected import with_common_tables
@@ -74,6 +75,29 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence]) -
     assert len(actual) == len(expected)
 
 
+def data_files(folder: Path) -> set[Path]:
+    """All Parquet files under a folder."""
+    return set(folder.rglob("part-*.parquet"))
+
+
+def plan_text(result: DataFrame) -> str:
+    """The physical plan; after an action, as adaptive execution finally ran it."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of the block."""
+    before = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 class ShopData:
     """A folder of shop tables, queried through DuckDB."""
 

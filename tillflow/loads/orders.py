@@ -8,15 +8,30 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.changes import DATABASE, route_changes
-from tillflow.operators.orders import current_orders, mark_new_buyers, rejected_orders
+from tillflow.operators.orders import (
+    current_orders,
+    first_orders,
+    flag_orders,
+    mark_new_buyers,
+    rejected_orders,
+)
 from tillflow.operators.sales import current_lines, sale_details, typed_lines
 from tillflow.operators.users import current_users
 from tillflow.sources.feeds import LINES, ORDERS, USERS
 from tillflow.sources.folders import materialize
 from tillflow.sources.keyed_tables import RankedTable, RevisedTable
+from tillflow.sources.serving import buyer_table, order_table, sale_table
 from tillflow.sources.tables import Table, save_table
 
 
+def load_order_table(orders: DataFrame, root: str) -> None:
+    """Fill the order and buyer tables from current orders, so that the stream can take over."""
+    spark = orders.sparkSession
+    buyers = buyer_table(spark, root)
+    buyers.put(first_orders(orders))
+    order_table(spark, root).put(flag_orders(orders, buyers.read()))
+
+
 def known_buyers_table(spark: SparkSession, path: str) -> RevisedTable:
     """The set of users who have ever ordered."""
     return RevisedTable(spark, path, "user_id string", keys=["user_id"])
@@ -70,4 +85,6 @@ def rebuild_sale_details(entries: DataFrame, root: str, database: str = DATABASE
     save_table(dropped, f"{root}/quarantine/images", "topic")
 
     sales = sale_details(current_orders(orders), current_lines(lines), current_users(users))
-    return save_table(sales, f"{root}/sale_details", "dt")
+    table = sale_table(entries.sparkSession, root)
+    table.replace(sales)
+    return table

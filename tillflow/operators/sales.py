@@ -17,21 +17,6 @@ from tillflow.operators.ranking import latest_messages
 MAX_WAIT_SECONDS = 300
 ORDER_COPIES = 2
 
-SALE_DETAIL_COLUMNS = [
-    "order_detail_id",
-    "order_id",
-    "order_status",
-    "create_time",
-    "user_id",
-    "sku_id",
-    "user_gender",
-    "user_age",
-    "user_level",
-    "sku_price",
-    "sku_name",
-    "dt",
-]
-
 
 def typed_lines(messages: DataFrame) -> DataFrame:
     """Line messages that have an id, with typed price and quantity and their product."""
@@ -109,8 +94,8 @@ def describe_buyers(sales: DataFrame) -> DataFrame:
 
 
 def sale_details(orders: DataFrame, lines: DataFrame, users: DataFrame) -> DataFrame:
-    """The wide sale table: each line with its order and its buyer."""
-    return with_buyers(join_sales(orders, lines), users).select(SALE_DETAIL_COLUMNS)
+    """Each line with its order and its buyer."""
+    return with_buyers(join_sales(orders, lines), users)
 
 
 def join_on_arrival(

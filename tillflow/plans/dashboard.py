@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.functions.times import parse_day
-from tillflow.operators.sales import sale_details
 from tillflow.plans.shop import REPORT_DAY, Shop
 from tillflow.reports import search
 from tillflow.reports.dashboard import HOURLY_METRICS, Dashboard
@@ -18,14 +17,11 @@ KEYWORD = "Smart phone"
 
 
 def _loaded_dashboard(shop: Shop) -> Dashboard:
-    dashboard = Dashboard(shop.spark, scratch_folder(shop.spark, "dashboard"))
-    dashboard.load(shop.startups(), shop.orders())
-    return dashboard
+    return shop.load_dashboard(scratch_folder(shop.spark, "dashboard"))
 
 
 def _saved_sale_details(shop: Shop) -> Table:
-    sales = sale_details(shop.orders(), shop.lines(), shop.users())
-    return save_table(sales, scratch_folder(shop.spark, "sales"), "dt")
+    return shop.load_sale_details(scratch_folder(shop.spark, "sales"))
 
 
 def dashboard_totals(spark: SparkSession, data_dir: str, day: str = REPORT_DAY) -> DataFrame:

@@ -6,11 +6,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.concurrency import together
+from tillflow.loads.orders import load_order_table
+from tillflow.operators.devices import device_startups
 from tillflow.operators.orders import current_orders
-from tillflow.operators.sales import current_lines, join_sales
+from tillflow.operators.sales import current_lines, join_sales, sale_details
 from tillflow.operators.users import current_users
+from tillflow.reports.dashboard import Dashboard
 from tillflow.sources import schemas
 from tillflow.sources.feeds import EVENTS, LINES, ORDERS, STARTUPS, USERS
+from tillflow.sources.serving import daily_active_table, sale_table
+from tillflow.sources.tables import Table
 
 # The day that dashboards show, and from which models predict, unless told otherwise.
 REPORT_DAY = "2019-03-04"
@@ -79,6 +85,21 @@ class Shop:
         """One row per line of a known order."""
         return join_sales(self.orders(), self.lines())
 
+    def load_dashboard(self, root: str) -> Dashboard:
+        """Fill the daily-active and order tables under a root."""
+        together(
+            self.spark,
+            lambda: daily_active_table(self.spark, root).put(device_startups(self.startups())),
+            lambda: load_order_table(self.orders(), root),
+        )
+        return Dashboard(self.spark, root)
+
+    def load_sale_details(self, root: str) -> Table:
+        """Write the wide sale table under a root, replacing an earlier run's."""
+        table = sale_table(self.spark, root)
+        table.replace(sale_details(self.orders(), self.lines(), self.users()))
+        return table
+
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 

@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import HOURS, parse_day
 from tillflow.functions.values import MONEY, money_sum, money_total
-from tillflow.operators.devices import device_startups
-from tillflow.operators.orders import first_orders, flag_orders
 from tillflow.sources.serving import daily_active_table, order_table
 
 HOURLY_METRICS = ("dau", "order_amount")
@@ -28,11 +26,6 @@ class Dashboard:
         self.daily_active = daily_active_table(spark, root)
         self.orders = order_table(spark, root)
 
-    def load(self, startups: DataFrame, orders: DataFrame) -> None:
-        """Fill both tables from past startups and current orders, before the streams take over."""
-        self.daily_active.put(device_startups(startups))
-        self.orders.put(flag_orders(orders, first_orders(orders)))
-
     def active_devices(self, day: date | str) -> DataFrame:
         """One `value`: the number of devices that started the app on the date."""
         return self.daily_active.read([parse_day(day)]).agg(F.count("*").alias("value"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from tillflow.sources.keyed_tables import RankedTable, RevisedTable
+from tillflow.sources.tables import Table
 
 _DAILY_ACTIVE = """
     log_date date, mid string, uid string, appid string, area string, os string, ch string,
@@ -20,6 +21,12 @@ _ORDERS = """
     msg_id bigint, row_no int
 """
 
+_SALE_DETAILS = """
+    order_detail_id string, order_id string, order_status string, create_time timestamp,
+    user_id string, sku_id string, user_gender string, user_age int, user_level string,
+    sku_price decimal(18,2), sku_name string, dt date
+"""
+
 
 def daily_active_table(spark: SparkSession, root: str) -> RankedTable:
     """Each device's first startup of each day, partitioned by date."""
@@ -36,3 +43,14 @@ def daily_active_table(spark: SparkSession, root: str) -> RankedTable:
 def order_table(spark: SparkSession, root: str) -> RevisedTable:
     """Orders with masked phones and first-order flags, partitioned by date of creation."""
     return RevisedTable(spark, f"{root}/orders", _ORDERS, keys=["id"], partition_by="create_date")
+
+
+def buyer_table(spark: SparkSession, root: str) -> RevisedTable:
+    """Every buyer with the order that carries their flag."""
+    schema = "user_id string, id string, create_time timestamp, create_date date"
+    return RevisedTable(spark, f"{root}/buyers", schema, keys=["user_id"])
+
+
+def sale_table(spark: SparkSession, root: str) -> Table:
+    """Each order line with its order and buyer, partitioned by the order's date."""
+    return Table(spark, f"{root}/sale_details", _SALE_DETAILS, partition_by="dt")

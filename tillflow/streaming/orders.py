@@ -13,7 +13,7 @@ from tillflow.functions.values import money_sum
 from tillflow.operators.orders import current_orders, flag_orders, rejected_orders, supersede
 from tillflow.sources.feeds import ORDERS, Source
 from tillflow.sources.keyed_tables import KeyedTable, RevisedTable
-from tillflow.sources.serving import order_table
+from tillflow.sources.serving import buyer_table, order_table
 from tillflow.sources.tables import Quarantine
 from tillflow.streaming.job import Batch, StreamJob
 
@@ -36,12 +36,7 @@ class OrderJob(StreamJob):
 
     def __post_init__(self) -> None:
         self.table = order_table(self.spark, self.output)
-        self.buyers = RevisedTable(
-            self.spark,
-            f"{self.output}/buyers",
-            "user_id string, id string, create_time timestamp, create_date date",
-            keys=["user_id"],
-        )
+        self.buyers = buyer_table(self.spark, self.output)
         rejected = f"{ORDERS.schema}, row_no int, reason string"
         self.quarantine = Quarantine(self.spark, self.output, "orders", rejected)
 

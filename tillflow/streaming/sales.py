@@ -100,7 +100,7 @@ class SaleDetailJob(ArrivalJoinJob):
     name = "sale_details"
 
     def __post_init__(self) -> None:
-        self.table = self._sale_table("sale_details", _SALE)
+        self.table = self._sale_table("matched_sales", _SALE)
         rejected = f"{ORDERS.schema}, row_no int, reason string"
         self.quarantine = Quarantine(self.spark, self.output, "sale_orders", rejected)
 
