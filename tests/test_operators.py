@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, rows
 from tillflow.operators.alerts import CouponRule
 from tillflow.operators.baskets import frequent_sets, top_partners
+from tillflow.operators.joins import skew_join
 from tillflow.operators.ordered import as_of_join, numbered, running, with_previous
 from tillflow.operators.percentiles import exact_percentiles
 from tillflow.plans.sales import frequent_sku_sets
@@ -29,6 +30,12 @@ def readings(seed: int, count: int) -> list[tuple]:
     ]
 
 
+def test_keys_of_different_widths_still_join(spark):
+    narrow = frame(spark, "key int", [(1,), (2,), (None,)])
+    wide = frame(spark, "key bigint", [(1,), (2**40,), (None,)])
+    assert rows(skew_join(narrow, wide, "key")) == rows(skew_join(wide, narrow, "key")) == [(1,)]
+
+
 def test_running_sums_and_previous_rows_cross_chunks(spark):
     data = readings(1, 200)
     layout = {"keys": ["key"], "order": ["time", "id"], "chunk": 7}

@@ -22,5 +22,8 @@ def skew_join(
     broadcasts `few` when it measures it to be small.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    left, right = (side.withColumn(_KEY_HASH, F.xxhash64(*keys)) for side in (many, few))
+    # Equal numbers of different widths hash differently, so both sides hash the same types.
+    types = dict(many.dtypes)
+    key_hash = F.xxhash64(*[F.col(key).try_cast(types[key]) for key in keys])
+    left, right = (side.withColumn(_KEY_HASH, key_hash) for side in (many, few))
     return left.join(right, [*keys, _KEY_HASH], how).drop(_KEY_HASH)
