@@ -9,9 +9,10 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, rows, settings
+from tests.support import frame, rows
 from tillflow.functions import json_objects, people, text, times, values
 from tillflow.functions.images import IMAGE, image_value, tidy_image
+from tillflow.session import changed_settings
 
 
 @pytest.fixture
@@ -50,7 +51,7 @@ def apply(spark):
 )
 def test_readers_accept_only_the_exact_form(spark, apply, ansi, reader, good, bad):
     refused = [*bad, "", None]
-    with settings(spark, {"spark.sql.ansi.enabled": ansi}):
+    with changed_settings(spark, {"spark.sql.ansi.enabled": ansi}):
         assert apply(reader, [*good, *refused]) == [*good.values()] + [None] * len(refused)
 
 

@@ -131,7 +131,7 @@ def test_bundle_candidates_match_a_depth_first_search(spark, large_shop):
 
 @pytest.mark.parametrize("large_basket", [0, 4, 100])
 def test_top_partners_do_not_depend_on_which_baskets_count_as_large(spark, large_basket):
-    baskets = random_baskets(7, [1, 2, 3, 4] * 15 + [25, 30, 38], items=40)
+    baskets = random_baskets(7, [1, 2, 3, 4] * 25 + [25, 30, 38], items=40)
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
 
     expected = []

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import plan_text, rows, settings
+from tests.support import plan_text, rows
 from tillflow.operators.joins import skew_join
 from tillflow.operators.ordered import running
 from tillflow.operators.ranking import first_per_key
 from tillflow.plans import abuse, audience, sales
+from tillflow.session import changed_settings
 
 ROWS = 120_000
 
@@ -41,14 +42,14 @@ def largest_task_share(result: DataFrame, column: str) -> float:
 
 def test_a_hot_key_is_split_when_joined_with_a_freshly_grouped_side(spark, skewed):
     latest = skewed.groupBy("key").agg(F.max("id").alias("latest"))
-    with settings(spark, AS_IF_HUGE):
+    with changed_settings(spark, AS_IF_HUGE):
         assert largest_task_share(skewed.join(latest, "key"), "id") > 0.33
         assert largest_task_share(skew_join(skewed, latest, "key"), "id") < 0.1
 
 
 def test_a_running_total_spreads_a_hot_key_over_tasks(spark, skewed):
     totals = running(skewed, F.sum, F.lit(1), "total", keys=["key"], order=["id"], chunk=500)
-    with settings(spark, AS_IF_HUGE):
+    with changed_settings(spark, AS_IF_HUGE):
         assert largest_task_share(totals, "total") < 0.1
 
 
@@ -69,5 +70,6 @@ def test_reports_read_only_the_columns_that_they_use(spark, rough_shop):
 
 
 def test_event_filters_reach_the_scan(spark, rough_shop):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        assert "EqualTo(evid,coupon)" in plan_text(abuse.coupon_alert_windows(spark, rough_shop.folder))
+    with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = plan_text(abuse.coupon_alert_windows(spark, rough_shop.folder))
+    assert "In(evid, [clickItem,coupon])" in plan

@@ -1,4 +1,4 @@
-"""Running independent Spark actions at the same time."""
+"""Keeping all of a cluster's cores busy."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> None:
@@ -19,3 +19,9 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> None:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     for action in running:
         action.result()
+
+
+def spread(rows: DataFrame) -> DataFrame:
+    """Rows read from fewer files than there are cores, dealt out evenly; any others as they are."""
+    few_files = len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
+    return rows.hint("rebalance") if few_files else rows

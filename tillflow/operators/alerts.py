@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import MINUTE_MS, SECOND_MS, floor_div, floor_to, window_starts
+from tillflow.functions.times import MINUTE_MS, SECOND_MS, floor_div, floor_to
 from tillflow.operators.joins import skew_join
 from tillflow.operators.logs import CLICK, COUPON
 from tillflow.operators.ordered import as_of_join
 from tillflow.operators.ranking import first_per_key
 
+RULE_COLUMNS = ["log_id", "mid", "uid", "evid", "itemid", "ts"]
+
 
 @dataclass(frozen=True)
 class CouponRule:
@@ -48,87 +49,87 @@ def alert_id(ts: Column | str) -> Column:
     return F.concat(F.col("mid"), F.lit("_"), floor_div(ts, MINUTE_MS).cast("string"))
 
 
-def _suspect_blocks(events: DataFrame, rule: CouponRule) -> DataFrame:
-    """The (mid, block) pairs near enough coupon accounts.
+def count_copies(events: DataFrame) -> DataFrame:
+    """The `RULE_COLUMNS` of each event once, with the number of its `copies`."""
+    return events.groupBy(RULE_COLUMNS).agg(F.count("*").alias("copies"))
 
-    Blocks are as long as a window, so every window lies within two neighbouring ones.
-    """
-    claims = events.where((F.col("evid") == COUPON) & F.col("uid").isNotNull())
-    pairs = (
-        claims.withColumn("first_block", F.explode(F.array(F.col("block") - 1, "block")))
-        .groupBy("mid", "first_block")
-        .agg(F.count_distinct("uid").alias("accounts"))
-        .where(F.col("accounts") >= rule.min_accounts)
-    )
-    both_blocks = F.array("first_block", F.col("first_block") + 1)
-    return pairs.select("mid", F.explode(both_blocks).alias("block"))
 
-
-def _click_free_windows(events: DataFrame, rule: CouponRule) -> DataFrame:
-    """The (mid, window_start) pairs with enough claims and no click, from counts per slot."""
-    slot = floor_to("ts", math.gcd(rule.window_ms, rule.slide_ms))
-    slots = (
-        events.where(F.col("evid").isin(COUPON, CLICK))
-        .groupBy("mid", slot.alias("slot"))
-        .agg(F.count("*").alias("claims"), F.bool_or(F.col("evid") == CLICK).alias("clicked"))
-    )
-    starts = window_starts(F.col("slot"), rule.window_ms, rule.slide_ms)
+def _suspect_cores(events: DataFrame, min_accounts: int) -> DataFrame:
+    """Each device's blocks without a click that, with their neighbours, have enough claimants."""
+    block, is_click = F.col("block"), F.col("evid") == CLICK
+    cores = F.when(is_click, F.array(block)).otherwise(F.array(block - 1, block, block + 1))
     return (
-        slots.withColumn("window_start", F.explode(starts))
-        .groupBy("mid", "window_start")
-        .agg(F.sum("claims").alias("claims"), F.bool_or("clicked").alias("clicked"))
-        .where(~F.col("clicked") & (F.col("claims") >= rule.min_accounts))
-        .select("mid", "window_start")
+        events.where(F.col("evid").isin(COUPON, CLICK))
+        .withColumn("core", F.explode(cores))
+        .groupBy("mid", "core")
+        .agg(
+            F.count_distinct(F.when(~is_click, F.col("uid"))).alias("accounts"),
+            F.bool_or(is_click).alias("clicked"),
+        )
+        .where(~F.col("clicked") & (F.col("accounts") >= min_accounts))
+        .select("mid", "core")
     )
 
 
 def alert_windows(events: DataFrame, rule: CouponRule, *summaries: Column) -> DataFrame:
     """One row per device and alerting window, with its coupon `uids` and `item_ids`.
 
-    `summaries` are further aggregates over the window's events.
+    `events` are plain events or `count_copies` of them. `summaries` are further aggregates over
+    the window's distinct events and their `copies`.
 
     Copying every event into all its windows would multiply the shuffle by window / slide and
     gather lists for the busiest devices, which never alert because somebody always clicks. So
-    two passes over mere counts first find the few windows that can alert, and only those
-    windows meet their events.
+    time is cut into blocks of half a window. Every window covers one whole block, its core, and
+    reaches no further than the two next to it. Mere counts per block rule out almost all cores,
+    and only the events around the remaining ones are put into windows.
     """
-    blocked = events.where(F.col("mid").isNotNull()).withColumn(
-        "block", floor_div("ts", rule.window_ms)
+    block_ms = rule.window_ms // 2
+    ts, core, evid = F.col("ts"), F.col("core"), F.col("evid")
+    blocked = events.where(F.isnotnull("mid")).withColumn("block", floor_div(ts, block_ms))
+    surroundings = _suspect_cores(blocked, rule.min_accounts).withColumn(
+        "block", F.explode(F.array(core - 1, core, core + 1))
     )
-    suspect = skew_join(blocked, _suspect_blocks(blocked, rule), ["mid", "block"], "left_semi")
-    start = F.col("window_start")
-    end = start + rule.window_ms
-    blocks = F.sequence(floor_div(start, rule.window_ms), floor_div(end - 1, rule.window_ms))
-    candidates = _click_free_windows(suspect, rule).withColumn("block", F.explode(blocks))
+    nearby = (
+        skew_join(blocked, surroundings, ["mid", "block"])
+        .groupBy("core", *RULE_COLUMNS)
+        .agg(F.sum("copies" if "copies" in events.columns else F.lit(1)).alias("copies"))
+    )
+    after = floor_to(F.greatest(ts - rule.window_ms, (core - 1) * block_ms), rule.slide_ms)
+    last = floor_to(F.least(ts, core * block_ms), rule.slide_ms)
+    starts = F.when(after < last, F.sequence(after + rule.slide_ms, last, F.lit(rule.slide_ms)))
 
     def of_coupons(column: str) -> Column:
-        return F.sort_array(F.collect_set(F.when(F.col("evid") == COUPON, F.col(column))))
+        return F.sort_array(F.collect_set(F.when(evid == COUPON, F.col(column))))
 
     return (
-        skew_join(blocked, candidates, ["mid", "block"])
-        .where((F.col("ts") >= start) & (F.col("ts") < end))
-        .groupBy("mid", "window_start", end.alias("window_end"))
-        .agg(of_coupons("uid").alias("uids"), of_coupons("itemid").alias("item_ids"), *summaries)
-        .where(F.size("uids") >= rule.min_accounts)
+        nearby.withColumn("window_start", F.explode(starts))
+        .withColumn("window_end", F.col("window_start") + rule.window_ms)
+        .groupBy("mid", "window_start", "window_end")
+        .agg(
+            F.count_if(evid == CLICK).alias("clicks"),
+            of_coupons("uid").alias("uids"),
+            of_coupons("itemid").alias("item_ids"),
+            *summaries,
+        )
+        .where((F.col("clicks") == 0) & (F.size("uids") >= rule.min_accounts))
+        .drop("clicks")
     )
 
 
-def coupon_alerts(events: DataFrame, rule: CouponRule = LIVE_RULE) -> DataFrame:
-    """The last alert of each device and minute, with the window's event types in order.
+def throttle_alerts(alerts: DataFrame) -> DataFrame:
+    """The alert with the highest `ts` of each device and minute, named by its `alert_id`."""
+    named = alerts.select(alert_id("ts").alias("alert_id"), "*")
+    return first_per_key(named, ["alert_id"], F.desc("ts"))
 
-    An alert's `ts` is the end of its window.
-    """
-    step = F.when(F.col("evid").isNotNull(), F.struct("ts", "log_id", "evid"))
-    trail = F.sort_array(F.collect_list(step))["evid"].alias("events")
-    alerts = alert_windows(events, rule, trail).select(
-        alert_id("window_end").alias("alert_id"),
-        "mid",
-        "uids",
-        "item_ids",
-        "events",
-        F.col("window_end").alias("ts"),
-    )
-    return first_per_key(alerts, ["alert_id"], F.desc("ts"))
+
+def coupon_alerts(events: DataFrame, rule: CouponRule = LIVE_RULE) -> DataFrame:
+    """Throttled alerts, each with its window's end as `ts` and all its event types in order."""
+    step = F.when(F.isnotnull("evid"), F.struct("ts", "log_id", "evid", "copies"))
+    steps = F.sort_array(F.collect_list(step))
+    trail = F.transform(steps, lambda s: F.array_repeat(s["evid"], s["copies"].cast("int")))
+    windows = alert_windows(events, rule, F.flatten(trail).alias("events"))
+    ts = F.col("window_end").alias("ts")
+    return throttle_alerts(windows.select("mid", "uids", "item_ids", "events", ts))
 
 
 def blind_claims(startups: DataFrame, events: DataFrame) -> DataFrame:

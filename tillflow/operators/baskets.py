@@ -11,8 +11,9 @@ from tillflow.operators.joins import skew_join
 from tillflow.operators.ranking import top_per_key
 from tillflow.sources.folders import materialize
 
-# Pairs are listed only within baskets of at most this many items.
+# Baskets of more items than this are large; the largest get one bit each of a 64-bit mask.
 LARGE_BASKET = 64
+MASKED_BASKETS = 64
 MIN_SHARED_BASKETS = 2
 
 
@@ -70,53 +71,70 @@ def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
     return sets.select(F.array_append("items", F.col("item")).alias("items"), "baskets")
 
 
-def _small_basket_pairs(contents: DataFrame) -> DataFrame:
-    """Count the ordered pairs of bounded baskets."""
-    baskets = contents.groupBy("basket").agg(F.collect_list("item").alias("items"))
-    return (
-        baskets.withColumn("item", F.explode("items"))
-        .select("item", F.explode("items").alias("partner"))
-        .groupBy("item", "partner")
-        .agg(F.count("*").alias("in_small"))
+def _largest_baskets(contents: DataFrame, min_size: int, count: int) -> DataFrame:
+    """At most `count` baskets of more than `min_size` items, each with a `bit` of its own."""
+    sizes = contents.groupBy("basket").count().where(F.col("count") > min_size)
+    largest = sizes.orderBy(F.desc("count"), "basket").limit(count)
+    listed = largest.agg(_sorted_list("basket").alias("baskets"))
+    numbered = listed.select(F.posexplode("baskets").alias("number", "basket"))
+    return numbered.select("basket", F.expr("shiftleft(1L, number)").alias("bit"))
+
+
+def _listed_pairs(contents: DataFrame) -> DataFrame:
+    """How many of the baskets hold each `item` with each `partner`.
+
+    Equal baskets are merged first, each pair is listed in one direction only, and pairs are
+    summed within their task. So what is shuffled is bounded by the catalogue, not by the orders.
+    """
+    later_items = F.slice("items", F.col("index") + 2, F.size("items"))
+    pairs = (
+        contents.groupBy("basket")
+        .agg(_sorted_list("item").alias("items"))
+        .where(F.size("items") >= 2)
+        .groupBy("items")
+        .count()
+        .select("*", F.posexplode("items").alias("index", "a"))
+        .withColumn("b", F.explode(later_items))
+        .groupBy("a", "b")
+        .agg(F.sum("count").alias("listed"))
     )
+    return pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("item", "partner"), "listed")
 
 
-def _large_basket_candidates(memberships: DataFrame, places: int) -> DataFrame:
-    """The pairs that could take a place through large baskets alone.
+def _masked_candidates(masks: DataFrame, places: int) -> DataFrame:
+    """The pairs that could take a place through the masked baskets alone.
 
-    Items in the very same large baskets tie, and ties go to the lowest item. So only the lowest
-    few of each such class can win a place without the help of a small basket.
+    Items with the same mask tie, and ties go to the lowest item. So only the lowest few of each
+    mask can win a place without the help of another basket.
     """
-    repeated = memberships.where(F.size("large") >= MIN_SHARED_BASKETS)
-    contenders = top_per_key(repeated, ["large"], places + 1, "item")
-    # Two items that share enough baskets share one that is among the last few of neither.
-    early = F.slice("large", 1, F.size("large") - (MIN_SHARED_BASKETS - 1))
-    items = repeated.select("item", F.explode(early).alias("basket"))
-    partners = contenders.select(F.col("item").alias("partner"), F.explode(early).alias("basket"))
-    return skew_join(items, partners, "basket").select("item", "partner", F.lit(0))
+    repeated = masks.where(F.bit_count("mask") >= MIN_SHARED_BASKETS)
+    contenders = top_per_key(repeated, ["mask"], places + 1, "item")
+    all_bits = F.lit(list(range(MASKED_BASKETS)))
+    basket = F.explode(F.filter(all_bits, lambda bit: F.bit_get("mask", bit) == 1)).alias("basket")
+    partners = contenders.select(F.col("item").alias("partner"), basket)
+    sharing = skew_join(repeated.select("item", basket), partners, "basket")
+    return sharing.where("item <> partner").select("item", "partner", F.lit(0).alias("listed"))
 
 
 def top_partners(contents: DataFrame, places: int, large_basket: int = LARGE_BASKET) -> DataFrame:
     """For each `item`, the `partner`s that share the most `baskets` with it, at least two.
 
-    `place` runs from 1 to `places`, ties going to the lowest partner. Large baskets count in
-    full, but their pairs are not listed: each item keeps the ids of its large baskets, and a
-    candidate pair adds the size of the two lists' intersection.
+    `place` runs from 1 to `places`, ties going to the lowest partner. The largest baskets count
+    in full, but their pairs are not listed: each item has a mask of those that it is in, and a
+    candidate pair adds the bits that its two masks share.
     """
-    common = _common_contents(contents, MIN_SHARED_BASKETS)
-    sizes = common.groupBy("basket").agg((F.count("*") > large_basket).alias("is_large"))
-    sized = materialize(skew_join(common, sizes, "basket"))
-    memberships = sized.where("is_large").groupBy("item").agg(_sorted_list("basket").alias("large"))
+    common = materialize(_common_contents(contents, MIN_SHARED_BASKETS))
+    largest = F.broadcast(materialize(_largest_baskets(common, large_basket, MASKED_BASKETS)))
+    masks = common.join(largest, "basket").groupBy("item").agg(F.bit_or("bit").alias("mask"))
     candidates = (
-        _small_basket_pairs(sized.where("NOT is_large"))
-        .union(_large_basket_candidates(memberships, places))
-        .where(F.col("item") != F.col("partner"))
+        _listed_pairs(common.join(largest, "basket", "left_anti"))
+        .unionByName(_masked_candidates(masks, places))
         .groupBy("item", "partner")
-        .agg(F.sum("in_small").alias("in_small"))
+        .agg(F.sum("listed").alias("listed"))
     )
-    with_own = skew_join(candidates, memberships, "item", "left")
-    with_both = skew_join(with_own, memberships.toDF("partner", "partner_large"), "partner", "left")
-    in_large = F.coalesce(F.array_size(F.array_intersect("large", "partner_large")), F.lit(0))
-    pairs = with_both.select("item", "partner", (F.col("in_small") + in_large).alias("baskets"))
+    with_own = skew_join(candidates, masks, "item", "left")
+    with_both = skew_join(with_own, masks.toDF("partner", "partner_mask"), "partner", "left")
+    masked = F.coalesce(F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask"))), F.lit(0))
+    pairs = with_both.select("item", "partner", (F.col("listed") + masked).alias("baskets"))
     shared = pairs.where(F.col("baskets") >= MIN_SHARED_BASKETS)
     return top_per_key(shared, ["item"], places, F.desc("baskets"), "partner")

@@ -26,20 +26,19 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of the undirected edges (`a`, `b`) with some node of its component.
 
-    Returns `node` and `component`. Each pass merges every node into the neighbour with the lowest
-    hash, reseeded per pass, so the graph shrinks by a constant factor whatever its shape
-    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020).
+    Returns `node` and `component`. In each pass every node picks the neighbour with the lowest
+    hash, reseeded per pass, and nodes with the same pick merge. That shrinks a graph of any shape
+    by a constant factor (Bögeholz, Brand and Todor, "In-database connected component analysis",
+    2020). Only in every second pass may a node pick itself; in the others all leaves of a hub
+    merge at once.
     """
     merges = []
     edges = materialize(edges.select("a", "b").distinct())
     for seed in count():
-        a_leads = F.xxhash64("a", F.lit(seed)) <= F.xxhash64("b", F.lit(seed))
-        ends = edges.select(
-            F.explode(F.array("a", "b")).alias("node"),
-            F.when(a_leads, F.col("a")).otherwise(F.col("b")).alias("leader"),
-        )
-        lowest = F.min_by("leader", F.xxhash64("leader", F.lit(seed)))
-        leaders = materialize(ends.groupBy("node").agg(lowest.alias("leader")))
+        choices = [("a", "b"), ("b", "a")] + ([("a", "a"), ("b", "b")] if seed % 2 else [])
+        offers = [F.struct(F.col(n).alias("node"), F.col(to).alias("leader")) for n, to in choices]
+        lowest = F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader")
+        leaders = materialize(edges.select(F.inline(F.array(offers))).groupBy("node").agg(lowest))
         merges.append(leaders)
         merged = _relabel(_relabel(edges, "a", leaders), "b", leaders).where("a <> b")
         edges = materialize(

@@ -33,21 +33,22 @@ def exact_percentiles(
     counts = (
         rows.groupBy(*keys, value)
         .agg(F.sum(weight or F.lit(1)).alias("_count"))
-        .select(F.struct(*keys).alias("_key"), floor_div(value, chunk).alias("_range"), "*")
+        .withColumn("_range", F.struct(F.struct(*keys).alias("key"), floor_div(value, chunk)))
     )
-    group = Window.partitionBy("_key")
+    group = Window.partitionBy("_range.key")
     ranges = (
-        counts.groupBy("_key", "_range")
+        counts.groupBy("_range")
         .agg(F.sum("_count").alias("_size"))
-        .withColumn("n", F.sum("_size").over(group))
-        .withColumn("_below", F.sum("_size").over(group.orderBy("_range")) - F.col("_size"))
+        .select(
+            "*",
+            F.sum("_size").over(group).alias("n"),
+            (F.sum("_size").over(group.orderBy("_range")) - F.col("_size")).alias("_below"),
+        )
     )
     places = F.array(*[place(percent) - F.col("_below") for percent in percents.values()])
     wanted = ranges.where(F.exists(places, lambda inside: inside.between(1, F.col("_size"))))
-    in_range = Window.partitionBy("_key", "_range").orderBy(value)
-    placed = counts.join(wanted, ["_key", "_range"]).withColumn(
-        "_reached", F.col("_below") + F.sum("_count").over(in_range)
-    )
+    reached = F.col("_below") + F.sum("_count").over(Window.partitionBy("_range").orderBy(value))
+    placed = counts.join(wanted, "_range").withColumn("_reached", reached)
     return placed.groupBy(*keys, "n").agg(
         *[
             F.min(F.when(F.col("_reached") >= place(percent), F.col(value))).alias(name)

@@ -10,7 +10,7 @@ from tillflow.operators.bloom import build_filter, screen
 from tillflow.operators.orders import typed_orders
 from tillflow.plans.shop import REPORT_DAY, Shop
 from tillflow.reports import estimates
-from tillflow.sources.folders import materialize, scratch_folder
+from tillflow.sources.folders import scratch_folder
 from tillflow.sources.tables import save_table
 
 
@@ -50,6 +50,7 @@ def approx_known_buyer_filter(
     """The buyers from the cutoff on, screened by a stored Bloom filter of all earlier buyers."""
     orders = typed_orders(Shop(spark, data_dir).order_messages()).where(F.isnotnull("user_id"))
     earlier = F.col("arrived_at") < parse_instant(cutoff)
-    known = materialize(build_filter(orders.where(earlier), "user_id"))
+    stored_at = f"{scratch_folder(spark, 'buyers')}/filter"
+    build_filter(orders.where(earlier), "user_id").write.parquet(stored_at)
     incoming = orders.where(~earlier).groupBy("user_id").agg(F.count_distinct("id").alias("orders"))
-    return screen(incoming, "user_id", known, "maybe_known")
+    return screen(incoming, "user_id", spark.read.parquet(stored_at), "maybe_known")

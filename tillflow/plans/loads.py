@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.concurrency import spread
 from tillflow.functions.times import parse_instant
 from tillflow.loads.devices import (
     admit_unseen,
@@ -44,7 +45,7 @@ def _split(rows: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
 def log_archive_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed startups and events, reloaded from the JSON archive of the stamped requests."""
     root = scratch_folder(spark, "archive")
-    stamped = stamp_logs(Shop(spark, data_dir).requests())
+    stamped = stamp_logs(spread(Shop(spark, data_dir).requests()))
     archive_logs(stamped.where(F.col("topic") != REJECTED), f"{root}/archive", batch_id=0)
     tables = reload_archive(spark, f"{root}/archive", root)
     return reduce(DataFrame.union, [table.read() for table in tables])
@@ -100,7 +101,7 @@ def keyed_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = coupons.withColumn("doc_id", alert_id("ts"))
     schema = "log_id bigint, mid string, uid string, itemid string, ts bigint"
     store = DocumentStore(spark, scratch_folder(spark, "documents"), schema)
-    for bulk_id, in_bulk in enumerate(time_slices([coupons])):
+    for bulk_id, in_bulk in enumerate(time_slices(coupons)):
         store.write(documents.where(in_bulk), bulk_id, order=["arrived_at", "log_id"])
     return store.read()
 

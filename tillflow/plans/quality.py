@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.concurrency import spread
 from tillflow.plans.shop import Shop
 from tillflow.reports import change_audit, log_quality, order_quality
 from tillflow.sources.folders import scratch_folder
@@ -12,12 +13,12 @@ from tillflow.sources.tables import save_table
 
 def log_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON fields and types that clients really send, and since when, to catch drift."""
-    return log_quality.field_profile(Shop(spark, data_dir).requests())
+    return log_quality.field_profile(spread(Shop(spark, data_dir).requests()))
 
 
 def client_clock_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each device's clock is from the collector's."""
-    return log_quality.clock_offsets(Shop(spark, data_dir).requests())
+    return log_quality.clock_offsets(spread(Shop(spark, data_dir).requests()))
 
 
 def log_delivery_health(spark: SparkSession, data_dir: str) -> DataFrame:

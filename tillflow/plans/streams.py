@@ -24,7 +24,8 @@ def _replayed(job_type: type[Job], *tables: DataFrame, clock: str = "arrived_at"
     spark = tables[0].sparkSession
     root = scratch_folder(spark, job_type.name)
     replay = Replay(root, *tables, clock=clock)
-    job = Application(spark, root).add(job_type, *replay.inboxes)
+    application = Application(spark, root)
+    job = application.add(job_type, *replay.inboxes, state_partitions=replay.state_partitions())
     replay.run(job.catch_up)
     return job
 
@@ -43,7 +44,8 @@ def order_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def coupon_alert_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per device and minute in which three accounts took coupons without a click."""
-    return _replayed(CouponAlertJob, Shop(spark, data_dir).events()).alerts()
+    job = _replayed(CouponAlertJob, Shop(spark, data_dir).events())
+    return job.table.read().drop("log_date")
 
 
 def sale_detail_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ MIN_PHONE_DIGITS = 7
 
 def back_test(events: DataFrame, rule: CouponRule) -> DataFrame:
     """Every window that a rule would have alerted on, with its number of distinct events."""
-    return alert_windows(events, rule, F.count_distinct("log_id").alias("event_count"))
+    return alert_windows(events, rule, F.count("*").alias("event_count"))
 
 
 def orders_after_alerts(

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from tillflow.functions.sketches import distinct_sketch
 from tillflow.operators.devices import device_startups
 from tillflow.operators.joins import skew_join
-from tillflow.operators.ordered import numbered
 from tillflow.sources.folders import materialize
 
 REACH_SPANS_DAYS = (1, 7, 30)
@@ -97,18 +96,19 @@ def audience_overlap(events: DataFrame, skus: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(distinct_sketch("uid").alias("sketch"))
     )
-    listed = numbered(audiences, F.lit(0), "category", "number").select(
-        "number", F.struct("category", "sketch").alias("audience")
+    later_names = F.filter("names", lambda name: name > F.col("category_a"))
+    pairs = (
+        audiences.toDF("category_a", "sketch_a")
+        .withColumn("names", audiences.agg(F.collect_list("category")).scalar())
+        .select("category_a", "sketch_a", F.explode(later_names).alias("category_b"))
+        .join(audiences.toDF("category_b", "sketch_b"), "category_b")
     )
-    lower_numbers = F.explode(F.sequence(F.lit(0), F.col("number") - 1))
-    pairs = listed.withColumn("number", lower_numbers).join(listed.toDF("number", "other"), "number")
-    a, b = F.least("audience", "other"), F.greatest("audience", "other")
     users_a, users_b = F.col("users_a"), F.col("users_b")
     both = F.least(users_a + users_b - F.col("users_either"), users_a, users_b)
     return pairs.select(
-        a["category"].alias("category_a"),
-        b["category"].alias("category_b"),
-        F.hll_sketch_estimate(a["sketch"]).alias("users_a"),
-        F.hll_sketch_estimate(b["sketch"]).alias("users_b"),
-        F.hll_sketch_estimate(F.hll_union(a["sketch"], b["sketch"])).alias("users_either"),
+        "category_a",
+        "category_b",
+        F.hll_sketch_estimate("sketch_a").alias("users_a"),
+        F.hll_sketch_estimate("sketch_b").alias("users_b"),
+        F.hll_sketch_estimate(F.hll_union("sketch_a", "sketch_b")).alias("users_either"),
     ).withColumn("users_both", F.greatest(both, F.lit(0)))

@@ -34,6 +34,9 @@ def archive_logs(logs: DataFrame, path: str, batch_id: int) -> None:
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """Archived logs with their known fields as text. A filter on `log_date` prunes folders."""
-    lines = spark.read.schema(_FILES).text(Folder(spark, path).create().path)
+    if any(name.startswith("log_date=") for name in Folder(spark, path).names()):
+        lines = spark.read.schema(_FILES).text(path)
+    else:
+        lines = spark.createDataFrame([], _FILES)
     logs = lines.select(F.inline(F.array(F.from_json("value", _LINE))), "log_date")
     return logs.select("request_id", "log.*", "log_date").withColumnRenamed("type", "log_type")

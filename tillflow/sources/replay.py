@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.concurrency import together
+from tillflow.concurrency import spread, together
 from tillflow.sources.folders import NO_SUCCESS_FILE, Folder
 
 SLICES = 3
+ROWS_PER_STATE_PARTITION = 20_000
 
 
-def time_slices(
-    tables: Sequence[DataFrame], clock: str = "arrived_at", slices: int = SLICES
-) -> list[Column]:
-    """Conditions that cut tables by a non-null timestamp into consecutive, similar-sized parts."""
-    moments = reduce(DataFrame.union, [table.select(clock) for table in tables])
+def time_slices(rows: DataFrame, clock: str = "arrived_at", slices: int = SLICES) -> list[Column]:
+    """Conditions that cut rows by a non-null timestamp into consecutive parts of similar size."""
     fractions = [n / slices for n in range(slices)]
-    quantiles = moments.agg(F.percentile_approx(F.unix_micros(clock), fractions, 100)).first()[0]
+    quantiles = rows.agg(F.percentile_approx(F.unix_micros(clock), fractions, 100)).first()[0]
     cuts = [F.timestamp_micros(F.lit(cut)) for cut in sorted(set(quantiles or []))[1:]]
     before = [F.lit(False), *[F.col(clock) < cut for cut in cuts], F.lit(True)]
     return [due & ~past for past, due in pairwise(before)]
@@ -35,17 +33,33 @@ class Replay:
     """
 
     def __init__(self, root: str, *tables: DataFrame, clock: str = "arrived_at"):
+        self.spark = tables[0].sparkSession
         self.tables = tables
         self.clock = clock
-        folder = Folder(tables[0].sparkSession, root)
+        folder = Folder(self.spark, root)
         self.inboxes = [(folder / f"inbox-{n}").create().path for n in range(len(tables))]
 
+    def state_partitions(self) -> int:
+        """The session's shuffle partitions, or fewer if the tables could not fill them.
+
+        Every state partition writes files in every batch, however few rows it has.
+        """
+        needed = self._moments().count() // ROWS_PER_STATE_PARTITION + 1
+        return min(needed, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
+
     def run(self, consume: Callable[[], None], slices: int = SLICES) -> None:
         """Land the slices in turn, and call `consume` after each."""
-        for in_slice in time_slices(self.tables, self.clock, slices):
+        for in_slice in time_slices(self._moments(), self.clock, slices):
             landings = [
-                partial(table.where(in_slice).write.options(**NO_SUCCESS_FILE).parquet, inbox, "append")
+                partial(_land, table.where(in_slice), inbox)
                 for table, inbox in zip(self.tables, self.inboxes, strict=True)
             ]
-            together(self.tables[0].sparkSession, *landings)
+            together(self.spark, *landings)
             consume()
+
+    def _moments(self) -> DataFrame:
+        return reduce(DataFrame.union, [table.select(self.clock) for table in self.tables])
+
+
+def _land(rows: DataFrame, inbox: str) -> None:
+    spread(rows).write.mode("append").options(**NO_SUCCESS_FILE).parquet(inbox)

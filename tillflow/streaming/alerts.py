@@ -10,13 +10,18 @@ from pyspark.sql import functions as F
 
 from tillflow.concurrency import together
 from tillflow.functions.times import MINUTE_MS, date_of_ms, floor_to
-from tillflow.operators.alerts import LIVE_RULE, CouponRule, coupon_alerts
+from tillflow.operators.alerts import (
+    LIVE_RULE,
+    RULE_COLUMNS,
+    CouponRule,
+    alert_id,
+    count_copies,
+    coupon_alerts,
+)
 from tillflow.sources.feeds import EVENTS, Source
 from tillflow.sources.keyed_tables import KeyedTable, RevisedTable
 from tillflow.streaming.job import Batch, StreamJob
 
-_DEVICE_MINUTE = "log_date date, minute bigint, mid string"
-
 
 @dataclass
 class CouponAlertJob(StreamJob):
@@ -36,17 +41,17 @@ class CouponAlertJob(StreamJob):
         self.events = RevisedTable(
             self.spark,
             f"{self.output}/alert_events",
-            f"""{_DEVICE_MINUTE}, log_id bigint, uid string, evid string, itemid string,
-                ts bigint, delivered_in bigint, copies int""",
+            """log_date date, minute bigint, mid string, log_id bigint, uid string, evid string,
+               itemid string, ts bigint, delivered_in bigint, copies bigint""",
             keys=["minute", "mid", "log_id", "delivered_in"],
             partition_by="log_date",
         )
         self.table = RevisedTable(
             self.spark,
             f"{self.output}/alerts",
-            f"""alert_id string, {_DEVICE_MINUTE}, uids array<string>, item_ids array<string>,
-                events array<string>, ts bigint""",
-            keys=["minute", "mid"],
+            """alert_id string, mid string, uids array<string>, item_ids array<string>,
+               events array<string>, ts bigint, log_date date""",
+            keys=["alert_id"],
             partition_by="log_date",
         )
 
@@ -54,19 +59,19 @@ class CouponAlertJob(StreamJob):
         """The alerts and the events behind them."""
         return [self.table, self.events]
 
-    def alerts(self) -> DataFrame:
-        """The stored alerts. Their key, `alert_id`, spells out the device and the minute."""
-        return self.table.read().drop("log_date", "minute")
-
     def stream(self) -> DataFrame:
         """The events of known devices, with the columns that the rule needs."""
-        events = EVENTS.stream(self.spark, self.source).dropna(subset=["mid", "ts"])
-        return events.select("log_id", "mid", "uid", "evid", "itemid", "ts")
+        events = EVENTS.stream(self.spark, self.source)
+        return events.dropna(subset=["mid", "ts"]).select(RULE_COLUMNS)
 
     def process(self, batch: Batch) -> None:
         """Keep the batch's events, with how often each came, and revise the alerts."""
-        counted = batch.rows.groupBy(batch.rows.columns).agg(F.count("*").alias("copies"))
-        deliveries = _with_minute(counted).withColumn("delivered_in", F.lit(batch.id))
+        placement = {
+            "log_date": date_of_ms("ts"),
+            "minute": floor_to("ts", MINUTE_MS),
+            "delivered_in": F.lit(batch.id),
+        }
+        deliveries = count_copies(batch.rows).withColumns(placement)
         together(
             self.spark,
             lambda: self.events.for_batch(batch.id).put(deliveries),
@@ -79,14 +84,12 @@ class CouponAlertJob(StreamJob):
         ts, minute, window_ms = F.col("ts"), F.col("minute"), self.rule.window_ms
         affected = batch.keep(_device_minutes(batch.rows, ts, ts + window_ms))
         earlier = events.lookup(_device_minutes(affected, minute - window_ms, minute))
-        repeated = earlier.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
-        context = batch.keep(repeated.select(batch.rows.columns)).union(batch.rows)
-        raised = _with_minute(coupon_alerts(context, self.rule))
-        alerts.revise(alerts.lookup(affected), raised.join(affected, alerts.identity, "left_semi"))
-
-
-def _with_minute(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"log_date": date_of_ms("ts"), "minute": floor_to("ts", MINUTE_MS)})
+        context = batch.keep(earlier.select(*RULE_COLUMNS, "copies")).unionByName(
+            batch.rows.withColumn("copies", F.lit(1))
+        )
+        affected_ids = affected.select("log_date", alert_id(minute).alias("alert_id"))
+        raised = coupon_alerts(context, self.rule).join(affected_ids, "alert_id")
+        alerts.revise(alerts.lookup(affected_ids), raised)
 
 
 def _device_minutes(rows: DataFrame, first: Column, last: Column) -> DataFrame:

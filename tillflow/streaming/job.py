@@ -10,6 +10,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.session import changed_settings
 from tillflow.sources.folders import Folder, materialize, shared_root
 from tillflow.sources.keyed_tables import KeyedTable
 
@@ -39,7 +40,8 @@ class StreamJob(ABC):
     so `process` must leave the same result when it is repeated.
 
     Every `compact_every` batches, partitions that have gathered that many small files are
-    compacted. With `preview`, the first rows of each batch are printed.
+    compacted. With `preview`, the first rows of each batch are printed. Spark fixes the number
+    of `state_partitions` at a job's first start; 0 takes the session's shuffle partitions.
     """
 
     spark: SparkSession
@@ -47,6 +49,7 @@ class StreamJob(ABC):
     checkpoint: str = field(kw_only=True)
     compact_every: int = field(default=50, kw_only=True)
     preview: bool = field(default=False, kw_only=True)
+    state_partitions: int = field(default=0, kw_only=True)
 
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
@@ -71,14 +74,16 @@ class StreamJob(ABC):
         """Start or resume. Without an interval, the query stops when it has read all there is."""
         self._claim_output()
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.stream()
             .writeStream.outputMode(self.output_mode)
             .foreachBatch(self.run_batch)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
-            .start()
         )
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        with changed_settings(self.spark, partitions if self.state_partitions else {}):
+            return writer.start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
