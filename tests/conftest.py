@@ -24,7 +24,8 @@ LOW_OVERHEAD = {
     "spark.sql.maxPlanStringLength": "100000",
     "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
     "spark.sql.streaming.checkpointFileManagerClass": (
-        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
     ),
     "spark.sql.ui.explainMode": "simple",
     "spark.sql.ui.retainedExecutions": "20",
@@ -64,7 +65,7 @@ def sample_shop() -> ShopData:
 
 @pytest.fixture(scope="session")
 def large_shop() -> ShopData:
-    """The supplied tables at a tenth of their size: enough to judge models and sketches."""
+    """The supplied tables at a tenth of their size: enough to measure models and sketches."""
     return ShopData(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
 
 

@@ -125,8 +125,8 @@ class RoughShop(random.Random):
 
     def startup(self) -> dict:
         """A startup's own fields."""
-        release = {"ch": self.choice(["a", "b", "", None]), "vs": self.choice(["1", "1", "2", None])}
-        return {"log_type": "startup", **self.client(), **release}
+        channel, version = self.choice(["a", "b", "", None]), self.choice(["1", "1", "2", None])
+        return {"log_type": "startup", **self.client(), "ch": channel, "vs": version}
 
     def event(self) -> dict:
         """An event's own fields."""
@@ -186,19 +186,24 @@ class RoughShop(random.Random):
             "gender": self.choice(["M", "F", "m", "", None]),
         }
 
+    def payment(self) -> dict:
+        """A payment row."""
+        return {"id": self.key(90), "order_id": self.key(150), "total_amount": self.choice(AMOUNTS)}
+
     def image(self, row: dict) -> list | None:
         """A row as an image, which may repeat a name, lack one or be missing altogether."""
         cells = [{"col_name": name, "col_value": value} for name, value in row.items()]
         if self.random() < 0.2:
             name = self.choice([None, "added", "ID", *row])
-            cells.insert(self.randrange(len(cells) + 1), {"col_name": name, "col_value": self.key(9)})
+            place = self.randrange(len(cells) + 1)
+            cells.insert(place, {"col_name": name, "col_value": self.key(9)})
         return self.choice([None, [], [None, *cells]]) if self.random() < 0.06 else cells
 
     def entry(self, entry_id: int) -> dict:
         """An entry of the change log."""
         makers = {"order_info": self.order, "order_detail": self.line, "user_info": self.user}
-        table = self.choice([*makers, *makers, "order_info", "cart_info", None])
-        row = makers.get(table, self.user)
+        table = self.choice([*makers, *makers, "order_info", "payment_info", None])
+        row = makers.get(table, self.payment)
         changes = [
             {"before_cols": self.image(row()), "after_cols": self.image(row())}
             for _ in range(self.choice([0, 1, 1, 2, 4]))
@@ -220,5 +225,5 @@ class RoughShop(random.Random):
 
     def review(self, number: int) -> dict:
         """A staff verdict; the last few devices have no logs."""
-        reviewed_at = at(self.choice([8, 13, 14, 15]) * DAY)
-        return {"mid": f"mid_{number}", "is_abuse": int(number % 5 == 0), "reviewed_at": reviewed_at}
+        when = at(self.choice([8, 13, 14, 15]) * DAY)
+        return {"mid": f"mid_{number}", "is_abuse": int(number % 5 == 0), "reviewed_at": when}

@@ -111,7 +111,8 @@ def test_the_command_line_runs_the_application_and_answers_from_it(spark, rough_
 
     expected = rough_shop.rows(f"""
         -- uses: request_logs
-        SELECT count(DISTINCT mid) FROM request_logs WHERE topic = 'startup' AND log_date = '{DAY}'""")
+        SELECT count(DISTINCT mid) FROM request_logs
+        WHERE topic = 'startup' AND log_date = '{DAY}'""")
     assert rows(spark.read.parquet(answer).where("id = 'dau'"), "value") == expected
 
 

@@ -69,7 +69,8 @@ def test_heavy_event_sources(spark, shop):
         FROM (UNPIVOT event_logs ON mid, uid, itemid INTO NAME dimension VALUE value)
         GROUP BY dimension, value""")
     counts = {row[:2]: row[2:] for row in exact}
-    found = {row[:2]: row[2:] for row in rows(estimates.approx_heavy_event_sources(spark, shop.folder))}
+    heavy = estimates.approx_heavy_event_sources(spark, shop.folder)
+    found = {row[:2]: row[2:] for row in rows(heavy)}
 
     assert {key for key, (count, total) in counts.items() if count >= 0.005 * total} <= set(found)
     for key, (estimate, total) in found.items():
@@ -94,7 +95,7 @@ def test_category_overlap(spark, shop):
     for (name_a, a), (name_b, b) in combinations(audiences, 2):
         either = len({*a, *b})
         both = pytest.approx(len(a) + len(b) - either, abs=max(2, 0.05 * either))
-        expected.append((name_a, name_b, close_to(len(a)), close_to(len(b)), close_to(either), both))
+        expected.append((name_a, name_b, *map(close_to, (len(a), len(b), either)), both))
     assert rows(estimates.approx_category_audience_overlap(spark, shop.folder)) == expected
 
 

@@ -43,7 +43,7 @@ def apply(spark):
         ),
         (
             values.read_money,
-            {"-0.5": Decimal("-0.50"), "007": Decimal(7), "9999999999.99": Decimal("9999999999.99")},
+            {amount: Decimal(amount) for amount in ("-0.5", "007", "9999999999.99")},
             ["1,50", "1.234", "1.", ".5", "+1", "1e3", " 1", "12345678901", "５"],
         ),
         (values.read_quantity, {"0": 0, "0012": 12}, ["-1", "1.0", "10000", "2 "]),
@@ -103,8 +103,8 @@ def test_search_terms_split_chinese_into_characters_and_pairs(apply):
 
 
 def test_only_one_whole_json_object_is_readable(apply):
-    broken = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', '[{"a":1}]', "null", "5"]
-    broken += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"\t"}', '{"a":[', "", None]
+    broken = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', '[{"a":1}]', "null"]
+    broken += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"\t"}', '{"a":[', "5", "", None]
     assert apply(json_objects.object_fields, broken) == [None] * len(broken)
     assert apply(json_objects.object_fields, [" {}\n", '{"a":{"b":1,"b":2}}']) == [
         [],
@@ -121,7 +121,8 @@ def test_setting_a_field_keeps_all_others_exactly(apply):
     ]
 
     def stamp(body):
-        return json_objects.with_number_field(body, json_objects.object_fields(body), "ts", F.lit(7))
+        fields = json_objects.object_fields(body)
+        return json_objects.with_number_field(body, fields, "ts", F.lit(7))
 
     for body, stamped in zip(bodies, apply(stamp, bodies), strict=True):
         expected = {**json.loads(body, parse_float=Decimal), "ts": 7}
@@ -148,4 +149,5 @@ def test_the_last_cell_of_a_name_counts(apply):
     cells = [("b", "1"), (None, "x"), None, ("a", "2"), ("b", None)]
     tidy = [{"col_name": "a", "col_value": "2"}, {"col_name": "b", "col_value": None}]
     assert apply(tidy_image, [cells, None], IMAGE) == [tidy, []]
-    assert apply(lambda image: image_value(image, "a"), [cells, [], None], IMAGE) == ["2", None, None]
+    assert apply(lambda image: image_value(image, "a"), [cells, []], IMAGE) == ["2", None]
+    assert apply(lambda image: image_value(image, "b"), [cells, None], IMAGE) == [None, None]

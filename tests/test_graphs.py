@@ -84,7 +84,8 @@ def test_each_device_gets_its_nearest_and_then_lowest_abuser(request, spark, sho
 
 def test_a_search_around_a_cycle_ends(spark):
     links = [(node, via % 9) for node in range(9) for via in (node, node + 1)]
-    found = nearest_sources(frame(spark, "node int, via int", links), frame(spark, "node int", [(0,)]))
+    sources = frame(spark, "node int", [(0,)])
+    found = nearest_sources(frame(spark, "node int, via int", links), sources)
     assert rows(found) == [(node, min(node, 9 - node), 0) for node in range(9)]
 
 
@@ -92,7 +93,8 @@ def test_roots_are_found_along_long_chains_and_not_through_cycles(spark):
     chain = [(0, None)] + [(n, n - 1) for n in range(1, 70)]
     cycle_and_tail = [(100, 101), (101, 102), (102, 100), (103, 100)]
     found = find_roots(frame(spark, "node int, parent int", chain + cycle_and_tail))
-    assert rows(found) == [(n, 0, n) for n in range(70)] + [(n, None, None) for n in range(100, 104)]
+    rootless = [(node, None, None) for node, _ in cycle_and_tail]
+    assert rows(found) == [(node, 0, node) for node, _ in chain] + rootless
 
 
 @pytest.mark.parametrize("shop", ["sample_shop", "rough_shop", "empty_shop"])

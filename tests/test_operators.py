@@ -23,9 +23,9 @@ READINGS = "key string, time bigint, id bigint, value int"
 
 
 def readings(seed: int, count: int) -> list[tuple]:
-    draw = random.Random(seed)
+    draw, keys = random.Random(seed), ["hot", "hot", "a", "", None]
     return [
-        (draw.choice(["hot", "hot", "a", "", None]), draw.randint(-40, 40), n, draw.choice([1, 5, None]))
+        (draw.choice(keys), draw.randint(-40, 40), n, draw.choice([1, 5, None]))
         for n in range(count)
     ]
 
@@ -44,7 +44,8 @@ def test_running_sums_and_previous_rows_cross_chunks(spark):
 
     expected = []
     for row in data:
-        earlier = sorted(other[1:] for other in data if other[0] == row[0] and other[1:3] < row[1:3])
+        same_key = [other[1:] for other in data if other[0] == row[0]]
+        earlier = sorted(other for other in same_key if other[:2] < row[1:3])
         previous = earlier[-1][1:] if earlier else (None, None)
         expected.append((row[2], row[2] + sum(other[1] for other in earlier), *previous))
     found = result.select("id", "sum", F.col("previous.id").alias("before"), "previous.value")
@@ -66,8 +67,8 @@ def test_as_of_join_takes_the_whole_latest_entry(spark):
     )
 
     def latest(key, time):
-        earlier = [row[1:] for row in history if key is not None and row[0] == key and row[1] <= time]
-        return max(earlier, default=(None, None, None))
+        same_key = [row[1:] for row in history if key is not None and row[0] == key]
+        return max((entry for entry in same_key if entry[0] <= time), default=(None, None, None))
 
     found = joined.select(F.col("id").alias("probe"), "entry.*")
     assert_same_rows(rows(found), [(n, *latest(key, time)) for key, time, n, _ in probes])

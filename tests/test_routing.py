@@ -1,4 +1,4 @@
-"""The routers against Python's own JSON handling, and the round trip through topics."""
+"""The routers against Python's own JSON handling, and the way through topics and back."""
 
 from __future__ import annotations
 
@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, rows
 from tillflow.functions.times import epoch_ms
+from tillflow.operators.changes import route_changes
 from tillflow.operators.logs import stamp_logs
 from tillflow.plans.ingest import change_routing_job, log_ingest_job
 from tillflow.plans.shop import Shop
 from tillflow.sources.feeds import EVENTS, LINES, ORDERS, STARTUPS, USERS
 from tillflow.sources.topics import FolderTopics, from_kafka, to_kafka
-from tillflow.streaming.routers import LogRouter
+from tillflow.streaming.routers import ChangeRouter, LogRouter
 
 
 def json_object(body: str | None) -> dict | None:
@@ -44,7 +45,8 @@ def test_every_request_is_stamped_and_routed_or_rejected(spark, rough_shop):
 
 def test_a_repeated_batch_is_archived_published_and_quarantined_once(spark, rough_shop, tmp_path):
     topics = FolderTopics(str(tmp_path / "topics"))
-    router = LogRouter(spark, "unused", topics, output=str(tmp_path), checkpoint="unused")
+    locations = {"output": str(tmp_path), "checkpoint": str(tmp_path / "checkpoint")}
+    router = LogRouter(spark, "unused", topics, **locations)
     for _ in range(2):
         router.run_batch(stamp_logs(Shop(spark, rough_shop.folder).requests()), 0)
 
@@ -58,13 +60,22 @@ def test_a_repeated_batch_is_archived_published_and_quarantined_once(spark, roug
     assert rows(router.quarantine.read(), "request_id", "log_string") == unreadable
 
 
+def test_routers_of_two_shards_can_share_topics(spark, rough_shop, tmp_path):
+    topics = FolderTopics(str(tmp_path / "topics"))
+    records = route_changes(Shop(spark, rough_shop.folder).change_entries())
+    for home in (tmp_path / "a", tmp_path / "b"):
+        locations = {"output": str(home), "checkpoint": str(home / "checkpoint")}
+        ChangeRouter(spark, "unused", topics, **locations).run_batch(records, 0)
+    assert topics.read(spark, "order", "order_detail", "user").count() == 2 * records.count()
+
+
 def test_only_new_orders_new_lines_and_user_changes_are_forwarded(spark, rough_shop):
     expected = rough_shop.rows("""
         -- uses: shop_changes
         SELECT entry_id, row_no, replace(table_name, '_info', ''), col_names, col_values
         FROM shop_changes
-        WHERE op || ' ' || table_name IN
-              ('INSERT order_info', 'INSERT order_detail', 'INSERT user_info', 'UPDATE user_info')""")
+        WHERE (op = 'INSERT' AND table_name IN ('order_info', 'order_detail', 'user_info'))
+           OR (op = 'UPDATE' AND table_name = 'user_info')""")
     messages = rows(change_routing_job(spark, rough_shop.folder))
 
     assert_same_rows([message[:-1] for message in messages], expected)

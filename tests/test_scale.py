@@ -65,7 +65,8 @@ def columns_read(result: DataFrame) -> set[str]:
 
 def test_reports_read_only_the_columns_that_they_use(spark, rough_shop):
     order_columns = {"id", "msg_id", "create_time", "user_id", "total_amount"}
-    assert columns_read(audience.daily_kpis(spark, rough_shop.folder)) == {"mid", "ts"} | order_columns
+    daily = audience.daily_kpis(spark, rough_shop.folder)
+    assert columns_read(daily) == {"mid", "ts"} | order_columns
     assert columns_read(sales.buyer_cohort_revenue(spark, rough_shop.folder)) == order_columns
 
 

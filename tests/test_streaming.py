@@ -75,7 +75,8 @@ def test_a_device_counts_on_both_sides_of_midnight_and_a_late_start_wins(run):
     daily.feed([log(1, -1), log(2, 7200), log(3, 5, mid=None)])
     daily.feed([log(4, 1), log(5, 9000)])
 
-    assert daily.stored("log_date", "log_hour") == [(date(2019, 3, 3), "23"), (date(2019, 3, 4), "00")]
+    counted = daily.stored("log_date", "log_hour")
+    assert counted == [(date(2019, 3, 3), "23"), (date(2019, 3, 4), "00")]
     assert rows(daily.job.quarantine.read(), "log_id", "batch_id") == [(3, 0)]
 
 
@@ -114,7 +115,8 @@ def test_a_resent_order_takes_its_revenue_back(run):
     hours = run(HourlyRevenueJob, ORDERS.schema)
     hours.feed([order(1, "a", 0, total_amount="5"), order(2, "b", 3600, total_amount="7")])
     hours.feed([order(3, "a", 7200, total_amount="-6"), order(4, "b", 3600, total_amount="?")])
-    assert hours.stored("create_hour", "orders", "revenue") == [("01", 1, None), ("02", 1, Decimal(-6))]
+    figures = hours.stored("create_hour", "orders", "revenue")
+    assert figures == [("01", 1, None), ("02", 1, Decimal(-6))]
 
 
 def test_alerts_span_batches_and_yield_to_late_clicks(run):
@@ -142,12 +144,14 @@ def test_a_late_event_joins_two_sessions(run):
     assert sessions.stored("start_ts", "accounts") == [(ms(-1800), 1), (ms(1800), 2)]
 
     sessions.feed([log(4, 0), log(3, 1801, uid="b"), log(5, 3601.001)])
-    assert sessions.stored("end_ts", "events", "accounts") == [(ms(1801), 4, 2), (ms(3601.001), 1, 0)]
+    joined = sessions.stored("end_ts", "events", "accounts")
+    assert joined == [(ms(1801), 4, 2), (ms(3601.001), 1, 0)]
 
 
 def test_orders_and_lines_meet_across_batches_and_are_then_forgotten(run, capsys):
     sales = run(SaleDetailJob, ORDERS.schema, LINES.schema, preview=True)
-    sales.feed([], [message(1, "too early", -0.001, order_id="o"), message(2, "early", 0, order_id="o")])
+    early = [message(1, "too early", -0.001, order_id="o"), message(2, "early", 0, order_id="o")]
+    sales.feed([], early)
     sales.feed([order(1, "o", arrival=300), order(2, "bad", arrival=300, create_time="")], [])
     late_lines = [message(3, "late", 600, order_id="o"), message(4, "too late", 601, order_id="o")]
     sales.land([order(3, "p", arrival=9000)], [*late_lines, message(5, "q", 9000, order_id="q")])
@@ -193,14 +197,15 @@ def test_an_older_change_does_not_revive_a_deleted_row(run):
 def test_orders_become_overdue_as_time_passes_and_payments_amend_them(run):
     unpaid = run(UnpaidOrdersJob, schemas.CHANGE_ENTRIES)
     terms = {"order_status": "1", "expire_time": "2019-03-04 00:30:00"}
-    unpaid.feed([change(1, 0, "INSERT", id="a", **terms), change(2, 1800, "INSERT", id="b", **terms)])
+    inserts = [change(1, 0, "INSERT", id="a", **terms), change(2, 1800, "INSERT", id="b", **terms)]
+    unpaid.feed(inserts)
     assert unpaid.stored() == []
 
     unpaid.feed([{"entry_id": 4, "executed_at": at(1801), "entry_type": "HEARTBEAT"}])
     assert unpaid.stored("order_id", "paid_at") == [("a", None), ("b", None)]
 
-    paid = {"order_status": "2"}
-    unpaid.feed([change(3, 1800, "UPDATE", id="a", **paid), change(5, 1900, "UPDATE", id="b", **paid)])
+    just_in_time = change(3, 1800, "UPDATE", id="a", order_status="2")
+    unpaid.feed([just_in_time, change(5, 1900, "UPDATE", id="b", order_status="2")])
     assert unpaid.stored("order_id", "paid_at") == [("b", at(1900))]
 
 

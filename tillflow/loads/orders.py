@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from tillflow.operators.orders import (
 )
 from tillflow.operators.sales import current_lines, sale_details, typed_lines
 from tillflow.operators.users import current_users
-from tillflow.sources.feeds import LINES, ORDERS, USERS
+from tillflow.sources.feeds import LINES, ORDERS, USERS, Feed
 from tillflow.sources.folders import materialize
 from tillflow.sources.keyed_tables import RankedTable, RevisedTable
 from tillflow.sources.serving import buyer_table, order_table, sale_table
@@ -76,12 +74,16 @@ def rebuild_sale_details(entries: DataFrame, root: str, database: str = DATABASE
     def without_id(messages: DataFrame) -> DataFrame:
         return messages.where(F.isnull("id")).withColumn("reason", F.lit("missing id"))
 
-    rejects = {ORDERS: rejected_orders(orders), LINES: without_id(lines), USERS: without_id(users)}
-    listed = [
-        rows.select(F.lit(feed.topic), "msg_id", "row_no", "reason", F.to_json(F.struct(*feed.fields)))
-        for feed, rows in rejects.items()
-    ]
-    dropped = reduce(DataFrame.union, listed).toDF("topic", "entry_id", "row_no", "reason", "image")
+    def listed(feed: Feed, rejects: DataFrame) -> DataFrame:
+        image = F.to_json(F.struct(*feed.fields))
+        return rejects.select(F.lit(feed.topic), "msg_id", "row_no", "reason", image)
+
+    dropped = (
+        listed(ORDERS, rejected_orders(orders))
+        .union(listed(LINES, without_id(lines)))
+        .union(listed(USERS, without_id(users)))
+        .toDF("topic", "entry_id", "row_no", "reason", "image")
+    )
     save_table(dropped, f"{root}/quarantine/images", "topic")
 
     sales = sale_details(current_orders(orders), current_lines(lines), current_users(users))

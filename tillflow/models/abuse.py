@@ -81,7 +81,8 @@ def score_abuse(behaviour: DataFrame, reviews: DataFrame, test_from: datetime) -
         .when(reviewed_at < test_from, "train")
         .otherwise("test")
     )
-    devices = materialize(behaviour.join(reviews, "mid", "left").withColumn("split_name", split_name))
+    labelled = behaviour.join(reviews, "mid", "left")
+    devices = materialize(labelled.withColumn("split_name", split_name))
     score = learn_probability(devices.where(split == "train"), _abuse_features(), F.col("is_abuse"))
     scored = devices.withColumn("score", score)
     test_auc = area_under_roc(scored.where(split == "test"), "score", "is_abuse")

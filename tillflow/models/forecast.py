@@ -7,7 +7,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import HOUR_MS, epoch_ms, midnight, parse_day
+from tillflow.functions.times import HOUR_MS, date_of, epoch_ms, midnight
 from tillflow.operators.devices import daily_first_startups
 from tillflow.reports.dashboard import HOURLY_METRICS
 from tillflow.sources.folders import materialize
@@ -52,10 +52,11 @@ def forecast_week(history: DataFrame, start: date | str) -> DataFrame:
     hours = history.groupBy("metric", "hour").agg(F.sum("value").alias("value"))
 
     step = F.col("id")
+    hour_start = F.timestamp_millis(epoch_ms(midnight(start)) + step * HOUR_MS)
     week = history.sparkSession.range(DAYS_PER_WEEK * HOURS_PER_DAY, numPartitions=1).select(
         F.explode(F.lit(list(HOURLY_METRICS))).alias("metric"),
-        F.timestamp_millis(epoch_ms(midnight(start)) + step * HOUR_MS).alias("hour_start"),
-        ((parse_day(start).weekday() + F.floor(step / HOURS_PER_DAY)) % DAYS_PER_WEEK).alias("weekday"),
+        hour_start.alias("hour_start"),
+        F.weekday(date_of(hour_start)).alias("weekday"),
         (step % HOURS_PER_DAY).alias("hour"),
     )
     total = (F.col("any_day") + F.coalesce("this_weekday", "any_day")) / 2

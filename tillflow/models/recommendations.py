@@ -56,5 +56,6 @@ def _neighbours(owned: DataFrame, skus: DataFrame) -> DataFrame:
     partners = skus.select(F.col("item").alias("partner"), "popularity")
     by_chance = F.col("buyers") * F.col("popularity")
     boost = (F.col("baskets") - by_chance) / (F.col("buyers") + SHRINKAGE_BUYERS)
-    shared = skew_join(top_partners(owned, NEIGHBOURS).join(own_buyers, "item"), partners, "partner")
+    nearest = top_partners(owned, NEIGHBOURS).join(own_buyers, "item")
+    shared = skew_join(nearest, partners, "partner")
     return shared.where(boost > 0).select("item", "partner", "popularity", boost.alias("boost"))

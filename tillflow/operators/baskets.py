@@ -47,8 +47,8 @@ def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
     )
     found = []
     while True:
-        growing = branches.where(F.size("options") >= 2)
-        branches = materialize(growing.groupBy("items", "options").agg(F.sum("weight").alias("weight")))
+        growing = branches.where(F.size("options") >= 2).groupBy("items", "options")
+        branches = materialize(growing.agg(F.sum("weight").alias("weight")))
         chosen = branches.select("*", F.posexplode("options").alias("index", "item")).select(
             F.array_append("items", F.col("item")).alias("items"),
             F.slice("options", F.col("index") + 2, F.size("options")).alias("options"),

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.images import image_value, tidy_image
+from tillflow.operators.ranking import latest_messages
 from tillflow.sources.feeds import LINES, ORDERS, USERS
 
 DATABASE = "shop"
@@ -50,17 +51,22 @@ def route_changes(entries: DataFrame, database: str = DATABASE) -> DataFrame:
     )
 
 
-def row_states(entries: DataFrame, database: str = DATABASE) -> DataFrame:
-    """The state in which each insert, update or delete leaves the row with its `id`."""
+def row_writes(entries: DataFrame, database: str = DATABASE) -> DataFrame:
+    """The inserts, updates and deletes of rows that have an `id`, which becomes `row_id`."""
     deleted = F.col("op") == "DELETE"
     identifying = F.when(deleted, F.col("before_cols")).otherwise(F.col("after_cols"))
-    changes = flatten_changes(entries, database).where(
-        F.col("table_name").isNotNull() & F.col("op").isin("INSERT", "UPDATE", "DELETE")
-    )
-    states = changes.withColumns(
-        {"row_id": image_value(identifying, "id"), "cells": tidy_image(F.col("after_cols"))}
+    return (
+        flatten_changes(entries, database)
+        .where(F.isnotnull("table_name") & F.col("op").isin("INSERT", "UPDATE", "DELETE"))
+        .withColumn("row_id", image_value(identifying, "id"))
+        .where(F.isnotnull("row_id"))
     )
-    return states.where(F.col("row_id").isNotNull()).select(
+
+
+def row_states(entries: DataFrame, database: str = DATABASE) -> DataFrame:
+    """The column names and values with which each of the `row_writes` leaves its row."""
+    writes = row_writes(entries, database).withColumn("cells", tidy_image(F.col("after_cols")))
+    return writes.select(
         "table_name",
         "row_id",
         "entry_id",
@@ -71,6 +77,18 @@ def row_states(entries: DataFrame, database: str = DATABASE) -> DataFrame:
     )
 
 
+def final_rows(
+    entries: DataFrame, table: str, *columns: str, database: str = DATABASE
+) -> DataFrame:
+    """The `id` and the given columns of the rows that a table holds at the end of the log."""
+    values = [image_value("after_cols", name).alias(name) for name in columns]
+    writes = row_writes(entries, database).where(F.col("table_name") == table)
+    messages = writes.select(
+        F.col("row_id").alias("id"), F.col("entry_id").alias("msg_id"), "row_no", "op", *values
+    )
+    return latest_messages(messages).where(F.col("op") != "DELETE").select("id", *columns)
+
+
 def order_images(entries: DataFrame, *columns: str, database: str = DATABASE) -> DataFrame:
     """Inserts and updates of orders that have an `id`, with the given columns of the new row."""
 

@@ -14,8 +14,6 @@ REJECTED = "rejected"
 # Values of an event's `evid`.
 CLICK = "clickItem"
 CART = "addCart"
-FAVOR = "addFavor"
-COMMENT = "addComment"
 COUPON = "coupon"
 
 

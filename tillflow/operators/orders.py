@@ -14,6 +14,9 @@ from tillflow.operators.ranking import first_per_key, latest_messages
 # Values of `order_status`.
 UNPAID = "1"
 PAID = "2"
+SHIPPED = "3"
+COMPLETED = "4"
+CANCELLED = "5"
 
 
 def typed_orders(messages: DataFrame) -> DataFrame:

@@ -79,8 +79,8 @@ def match_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 def with_buyers(sales: DataFrame, users: DataFrame) -> DataFrame:
     """Add the buyer's gender, level and age on `dt`; they are null for an unknown buyer."""
-    profiles = users.select("user_id", F.struct("user_level", "birthday", "gender").alias("profile"))
-    return describe_buyers(skew_join(sales, profiles, "user_id", "left"))
+    profile = F.struct("user_level", "birthday", "gender").alias("profile")
+    return describe_buyers(skew_join(sales, users.select("user_id", profile), "user_id", "left"))
 
 
 def describe_buyers(sales: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators.alerts import CouponRule, blind_claims, login_rule_alerts
+from tillflow.operators.alerts import CouponRule, alert_windows, blind_claims, login_rule_alerts
 from tillflow.operators.orders import typed_orders
 from tillflow.operators.ranking import latest_messages
 from tillflow.plans.shop import Shop
@@ -30,6 +30,16 @@ def coupon_login_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return login_rule_alerts(materialize(blind_claims(shop.startups(), shop.events())))
 
 
+def coupon_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the coupon rule agrees with staff verdicts for 5, 30 and 300 second windows."""
+    shop = Shop(spark, data_dir)
+    alerts = {
+        f"{seconds}s": alert_windows(shop.events(), CouponRule(window_seconds=seconds))
+        for seconds in (5, 30, 300)
+    }
+    return abuse.rule_scorecard(alerts, shop.device_reviews())
+
+
 def alerted_account_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the accounts named in coupon alerts went on to order: the money at risk."""
     shop = Shop(spark, data_dir)

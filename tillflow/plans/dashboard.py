@@ -71,6 +71,12 @@ def sale_keyword_index(spark: SparkSession, data_dir: str) -> DataFrame:
     return save_table(index, scratch_folder(spark, "index"), "dt", sort_by=["token"]).read()
 
 
+def sale_keyword_trend(spark: SparkSession, data_dir: str, keyword: str = KEYWORD) -> DataFrame:
+    """How many sales matched a keyword on each day, answered from the stored word index alone."""
+    matches = search.indexed_matches(sale_keyword_index(spark, data_dir), keyword)
+    return matches.groupBy("dt").count().withColumnRenamed("count", "sales")
+
+
 def sale_search_by_relevance(
     spark: SparkSession, data_dir: str, keyword: str = "黑色新品 smart phon", size: int = 100
 ) -> DataFrame:

@@ -101,8 +101,8 @@ def keyed_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = coupons.withColumn("doc_id", alert_id("ts"))
     schema = "log_id bigint, mid string, uid string, itemid string, ts bigint"
     store = DocumentStore(spark, scratch_folder(spark, "documents"), schema)
-    for bulk_id, in_bulk in enumerate(time_slices(coupons)):
-        store.write(documents.where(in_bulk), bulk_id, order=["arrived_at", "log_id"])
+    for bulk_id, (bulk,) in enumerate(time_slices(documents)):
+        store.write(bulk, bulk_id, order=["arrived_at", "log_id"])
     return store.read()
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.concurrency import spread
 from tillflow.plans.shop import Shop
-from tillflow.reports import change_audit, log_quality, order_quality
+from tillflow.reports import change_audit, log_quality, order_quality, settlement
 from tillflow.sources.folders import scratch_folder
 from tillflow.sources.tables import save_table
 
@@ -64,3 +64,13 @@ def binlog_column_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long orders take from one status to the next."""
     return change_audit.status_durations(Shop(spark, data_dir).change_entries())
+
+
+def binlog_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Signs that the change log has lost changes: writes that do not follow from the one before."""
+    return change_audit.continuity_breaks(Shop(spark, data_dir).change_entries())
+
+
+def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose payments disagree with their current status or amount."""
+    return settlement.payment_findings(Shop(spark, data_dir).change_entries())

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow.operators.sales import match_orders
 from tillflow.operators.users import typed_users
 from tillflow.plans.shop import Shop
-from tillflow.reports import buyers, products, revenue
+from tillflow.reports import buyers, products, revenue, settlement
 from tillflow.sources.folders import scratch_folder
 from tillflow.sources.tables import save_table
 
@@ -82,6 +82,11 @@ def revenue_by_level_at_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.revenue_by_level(shop.orders(), typed_users(shop.user_messages()))
 
 
+def revenue_by_order_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each day's order amount was later paid, left unpaid, cancelled or deleted."""
+    return settlement.order_outcomes(Shop(spark, data_dir).change_entries())
+
+
 def buyer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every buyer's scores from 1 to 5 for recency, frequency and money spent."""
     return buyers.rfm_scores(Shop(spark, data_dir).orders())

@@ -1,7 +1,2 @@
--- uses: row_images
-SELECT table_name, CASE op WHEN 'DELETE' THEN old_row['id'] ELSE new_row['id'] END AS row_id,
-       entry_id, op, col_names, col_values
-FROM row_images
-WHERE table_name IS NOT NULL AND op IN ('INSERT', 'UPDATE', 'DELETE') AND row_id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY table_name, row_id ORDER BY entry_id DESC, row_no DESC) = 1
-    AND op <> 'DELETE'
+-- uses: final_rows
+SELECT table_name, row_id, entry_id, op, col_names, col_values FROM final_rows

@@ -19,11 +19,11 @@ from tillflow.streaming.sales import EnrichedSalesJob, JoinTimeoutJob, SaleDetai
 from tillflow.streaming.sessions import SessionJob
 
 
-def _replayed(job_type: type[Job], *tables: DataFrame, clock: str = "arrived_at") -> Job:
+def _replayed(job_type: type[Job], *tables: DataFrame) -> Job:
     """A job that has consumed the tables as streams, in several batches."""
     spark = tables[0].sparkSession
     root = scratch_folder(spark, job_type.name)
-    replay = Replay(root, *tables, clock=clock)
+    replay = Replay(root, *tables)
     application = Application(spark, root)
     job = application.add(job_type, *replay.inboxes, state_partitions=replay.state_partitions())
     replay.run(job.catch_up)
@@ -114,11 +114,9 @@ def approx_hourly_active_devices(spark: SparkSession, data_dir: str) -> DataFram
 
 def binlog_table_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current rows of every shop table, merged from inserts, updates and deletes."""
-    entries = Shop(spark, data_dir).change_entries()
-    return _replayed(MirrorJob, entries, clock="executed_at").rows()
+    return _replayed(MirrorJob, Shop(spark, data_dir).change_entries()).rows()
 
 
 def stream_unpaid_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The orders that were still unpaid at their deadline, with any later payment."""
-    entries = Shop(spark, data_dir).change_entries()
-    return _replayed(UnpaidOrdersJob, entries, clock="executed_at").table.read()
+    return _replayed(UnpaidOrdersJob, Shop(spark, data_dir).change_entries()).table.read()

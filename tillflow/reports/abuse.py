@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +24,26 @@ def back_test(events: DataFrame, rule: CouponRule) -> DataFrame:
     return alert_windows(events, rule, F.count("*").alias("event_count"))
 
 
+def rule_scorecard(alerts_by_rule: Mapping[str, DataFrame], reviews: DataFrame) -> DataFrame:
+    """Each rule's flagged devices, with its precision and recall among the reviewed ones."""
+    flagged, is_abuse = F.isnotnull("flagged"), F.col("is_abuse") == 1
+
+    def score(rule: str, alerts: DataFrame) -> DataFrame:
+        devices = alerts.select("mid", F.lit(True).alias("flagged")).distinct()
+        reviewed = F.count_if(flagged & is_abuse.isNotNull())
+        confirmed = F.count_if(flagged & is_abuse)
+        return devices.join(reviews, "mid", "full_outer").agg(
+            F.lit(rule).alias("rule"),
+            F.count_if(flagged).alias("flagged_devices"),
+            reviewed.alias("reviewed"),
+            confirmed.alias("confirmed"),
+            F.try_divide(confirmed, reviewed).alias("precision"),
+            F.try_divide(confirmed, F.count_if(is_abuse)).alias("recall"),
+        )
+
+    return reduce(DataFrame.union, [score(*entry) for entry in alerts_by_rule.items()])
+
+
 def orders_after_alerts(
     events: DataFrame, orders: DataFrame, rule: CouponRule = LIVE_RULE
 ) -> DataFrame:

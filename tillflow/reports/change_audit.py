@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.images import tidy_image
 from tillflow.functions.times import date_of
 from tillflow.functions.values import is_blank
-from tillflow.operators.changes import DATABASE, flatten_changes, order_images
+from tillflow.operators.changes import DATABASE, flatten_changes, order_images, row_writes
 from tillflow.operators.ordered import NUMBER_CHUNK, with_previous
 from tillflow.operators.percentiles import exact_percentiles
 from tillflow.sources.folders import materialize
@@ -22,14 +22,16 @@ def column_changes(entries: DataFrame, database: str = DATABASE) -> DataFrame:
         (F.col("op") == "UPDATE") & F.isnotnull("table_name")
     )
     old, new = (F.try_element_at(image, "col_name") for image in ("old_row", "new_row"))
-    column = [date_of("executed_at").alias("change_date"), "table_name", "col_name"]
+    names = F.array_union(F.map_keys("old_row"), F.map_keys("new_row"))
     changes = (
         updates.withColumn("old_row", F.map_from_entries(tidy_image(F.col("before_cols"))))
         .withColumn("new_row", F.map_from_entries(tidy_image(F.col("after_cols"))))
-        .withColumn("col_name", F.explode(F.array_union(F.map_keys("old_row"), F.map_keys("new_row"))))
+        .withColumn("col_name", F.explode(names))
         .where(~old.eqNullSafe(new))
         .select(
-            *column,
+            date_of("executed_at").alias("change_date"),
+            "table_name",
+            "col_name",
             "entry_id",
             "row_no",
             (is_blank(old) & ~is_blank(new)).alias("filled"),
@@ -47,19 +49,49 @@ def column_changes(entries: DataFrame, database: str = DATABASE) -> DataFrame:
     )
 
 
-def status_transitions(entries: DataFrame, database: str = DATABASE) -> DataFrame:
-    """Every move of an order to another status, with the `micros` it spent in the one before."""
+def _with_previous_write(writes: DataFrame, keys: list[str], *columns: str) -> DataFrame:
+    """Add `previous`, with columns of the write to the same row just before it in the log."""
+    order = ["entry_id", "row_no"]
+    return with_previous(materialize(writes), columns, keys=keys, order=order, chunk=NUMBER_CHUNK)
 
-    def in_log_order(images: DataFrame, *columns: str) -> DataFrame:
-        return with_previous(
-            materialize(images), columns, keys=["id"], order=["entry_id", "row_no"], chunk=NUMBER_CHUNK
-        )
 
+def continuity_breaks(entries: DataFrame, database: str = DATABASE) -> DataFrame:
+    """Per date and table, the writes that do not follow from the row's previous write.
+
+    An update or delete should find the row there, exactly as the write before left it, and an
+    insert should not find it. Anything else means that the log has lost a change, or began after
+    the row was made. Images are compared by hash, so that only narrow rows are shuffled.
+    """
+
+    def fingerprint(image: str) -> Column:
+        return F.xxhash64(F.to_json(tidy_image(F.col(image))))
+
+    writes = row_writes(entries, database).select(
+        date_of("executed_at").alias("change_date"),
+        "table_name",
+        "row_id",
+        "entry_id",
+        "row_no",
+        F.when(F.col("op") != "INSERT", fingerprint("before_cols")).alias("found"),
+        F.when(F.col("op") != "DELETE", fingerprint("after_cols")).alias("left"),
+    )
+    chained = _with_previous_write(writes.distinct(), ["table_name", "row_id"], "left")
+    found, expected = F.col("found"), F.col("previous.left")
+    return chained.groupBy("change_date", "table_name").agg(
+        F.count("*").alias("writes"),
+        F.count_if(found.isNotNull() & expected.isNull()).alias("unknown_rows"),
+        F.count_if(found.isNull() & expected.isNotNull()).alias("repeated_inserts"),
+        F.count_if(found != expected).alias("stale_images"),
+    )
+
+
+def status_transitions(entries: DataFrame, database: str = DATABASE) -> DataFrame:
+    """Every move of an order to another status, with the `micros` it spent in the one before."""
     images = order_images(entries, "order_status", database=database).drop("op").dropna().distinct()
-    stays = in_log_order(images, "order_status").where(
+    stays = _with_previous_write(images, ["id"], "order_status").where(
         ~F.col("order_status").eqNullSafe(F.col("previous.order_status"))
     )
-    moves = in_log_order(stays.drop("previous"), "order_status", "executed_at")
+    moves = _with_previous_write(stays.drop("previous"), ["id"], "order_status", "executed_at")
     return moves.where(F.isnotnull("previous")).select(
         F.col("previous.order_status").alias("from_status"),
         F.col("order_status").alias("to_status"),

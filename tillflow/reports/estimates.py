@@ -67,7 +67,7 @@ def heavy_hitters(rows: DataFrame, dimensions: Sequence[str], min_share: float)
         F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"),
         F.sum("total").alias("total"),
     ]
-    estimates = F.call_function("approx_top_k_estimate", "sketch", most)
+    estimates = F.inline(F.call_function("approx_top_k_estimate", "sketch", most))
     return (
         rows.unpivot([], list(dimensions), "dimension", "value")
         .where(F.isnotnull("value"))
@@ -79,7 +79,7 @@ def heavy_hitters(rows: DataFrame, dimensions: Sequence[str], min_share: float)
         )
         .groupBy("dimension")
         .agg(*merged)
-        .select("dimension", F.inline(estimates).alias("dimension_value", "estimated_rows"), "total")
+        .select("dimension", estimates.alias("dimension_value", "estimated_rows"), "total")
         .where(F.col("estimated_rows") >= min_share * F.col("total"))
     )
 

@@ -90,6 +90,18 @@ def keyword_index(sales: DataFrame) -> DataFrame:
     )
 
 
+def indexed_matches(index: DataFrame, keyword: str) -> DataFrame:
+    """The `dt` and `order_detail_id` of the sales that have all tokens of a keyword.
+
+    The tokens are filtered as constants, so a stored index that is sorted by token is read only
+    where it has them. A keyword without tokens finds nothing here.
+    """
+    split = F.array_distinct(tokens(F.lit(keyword)))
+    wanted = index.sparkSession.range(1, numPartitions=1).select(split).first()[0]
+    found = index.where(F.col("token").isin(wanted)).groupBy("dt", "order_detail_id").count()
+    return found.where(F.col("count") == len(wanted)).drop("count")
+
+
 def relevant_sales(sales: DataFrame, keyword: str) -> DataFrame:
     """The sales whose name matches any term of the keyword, with a BM25 `score`.
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
 from itertools import pairwise
 
@@ -16,26 +16,28 @@ SLICES = 3
 ROWS_PER_STATE_PARTITION = 20_000
 
 
-def time_slices(rows: DataFrame, clock: str = "arrived_at", slices: int = SLICES) -> list[Column]:
-    """Conditions that cut rows by a non-null timestamp into consecutive parts of similar size."""
+def time_slices(*tables: DataFrame, slices: int = SLICES) -> Iterator[list[DataFrame]]:
+    """Cut tables at the same moments into consecutive parts of similar size.
+
+    A table's time is its only timestamp column, which is never null.
+    """
     fractions = [n / slices for n in range(slices)]
-    quantiles = rows.agg(F.percentile_approx(F.unix_micros(clock), fractions, 100)).first()[0]
+    quantiles = _moments(tables).agg(F.percentile_approx("micros", fractions, 100)).first()[0]
     cuts = [F.timestamp_micros(F.lit(cut)) for cut in sorted(set(quantiles or []))[1:]]
-    before = [F.lit(False), *[F.col(clock) < cut for cut in cuts], F.lit(True)]
-    return [due & ~past for past, due in pairwise(before)]
+    for start, end in pairwise([None, *cuts, None]):
+        yield [_between(table, start, end) for table in tables]
 
 
 class Replay:
     """Lands the rows of one or more tables in inbox folders, one slice of time after the other.
 
-    `inboxes` has a folder per table, for a job to read as a stream. All tables are cut at the
-    same moments of their timestamp column `clock`, and every row is landed once, unchanged.
+    `inboxes` has a folder per table, for a job to read as a stream. Every row is landed once,
+    unchanged.
     """
 
-    def __init__(self, root: str, *tables: DataFrame, clock: str = "arrived_at"):
+    def __init__(self, root: str, *tables: DataFrame):
         self.spark = tables[0].sparkSession
         self.tables = tables
-        self.clock = clock
         folder = Folder(self.spark, root)
         self.inboxes = [(folder / f"inbox-{n}").create().path for n in range(len(tables))]
 
@@ -44,21 +46,30 @@ class Replay:
 
         Every state partition writes files in every batch, however few rows it has.
         """
-        needed = self._moments().count() // ROWS_PER_STATE_PARTITION + 1
+        needed = _moments(self.tables).count() // ROWS_PER_STATE_PARTITION + 1
         return min(needed, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
 
     def run(self, consume: Callable[[], None], slices: int = SLICES) -> None:
-        """Land the slices in turn, and call `consume` after each."""
-        for in_slice in time_slices(self._moments(), self.clock, slices):
-            landings = [
-                partial(_land, table.where(in_slice), inbox)
-                for table, inbox in zip(self.tables, self.inboxes, strict=True)
-            ]
+        """Land the `time_slices` in turn, and call `consume` after each."""
+        for parts in time_slices(*self.tables, slices=slices):
+            landings = [partial(_land, *pair) for pair in zip(parts, self.inboxes, strict=True)]
             together(self.spark, *landings)
             consume()
 
-    def _moments(self) -> DataFrame:
-        return reduce(DataFrame.union, [table.select(self.clock) for table in self.tables])
+
+def _clock(table: DataFrame) -> Column:
+    (name,) = [name for name, kind in table.dtypes if kind == "timestamp"]
+    return F.col(name)
+
+
+def _moments(tables: Sequence[DataFrame]) -> DataFrame:
+    times = [table.select(F.unix_micros(_clock(table)).alias("micros")) for table in tables]
+    return reduce(DataFrame.union, times)
+
+
+def _between(table: DataFrame, start: Column | None, end: Column | None) -> DataFrame:
+    from_start = table if start is None else table.where(_clock(table) >= start)
+    return from_start if end is None else from_start.where(_clock(table) < end)
 
 
 def _land(rows: DataFrame, inbox: str) -> None:

@@ -89,6 +89,7 @@ class Table:
 
         Repeating the call adds nothing, and repeating one that stopped midway adds the rest.
         """
+        self.finish_rewrites()
         identity = [self.partition_by, *keys]
         stored = self.read_matching(rows.select(identity)).select(identity)
         self.append(rows.dropDuplicates(identity).join(stored, identity, "left_anti"))
@@ -116,6 +117,11 @@ class Table:
             stage.mark(_STAGED)
             self._publish(stage)
 
+    def compact(self, partitions: Iterable[object] | None = None) -> None:
+        """Rewrite partitions with the same rows in few files."""
+        self.finish_rewrites()
+        self.rewrite_partitions(self.read(partitions))
+
     def finish_rewrites(self) -> None:
         """Complete a rewrite that was interrupted. Writers call this before anything else."""
         rewrites = self.folder / _REWRITES

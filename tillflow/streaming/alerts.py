@@ -28,7 +28,7 @@ class CouponAlertJob(StreamJob):
     """Keeps one alert per device and minute for the windows that break a `CouponRule`.
 
     Logs come up to days late, and a late event can raise an alert or, as a click, clear one.
-    So there is no watermark. Events are kept in a dated table, and each batch judges anew just
+    So there is no watermark. Events are kept in a dated table, and each batch checks anew just
     the device minutes that its events can affect.
     """
 
@@ -55,7 +55,7 @@ class CouponAlertJob(StreamJob):
             partition_by="log_date",
         )
 
-    def keyed_tables(self) -> Sequence[KeyedTable]:
+    def tables(self) -> Sequence[KeyedTable]:
         """The alerts and the events behind them."""
         return [self.table, self.events]
 

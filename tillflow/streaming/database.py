@@ -35,7 +35,7 @@ class UserTableJob(StreamJob):
         """
         self.table = RevisedTable(self.spark, f"{self.output}/users", schema, keys=["user_id"])
 
-    def keyed_tables(self) -> Sequence[KeyedTable]:
+    def tables(self) -> Sequence[KeyedTable]:
         """The users."""
         return [self.table]
 
@@ -80,7 +80,7 @@ class MirrorJob(StreamJob):
             precedence=[F.desc("entry_id"), F.desc("row_no")],
         )
 
-    def keyed_tables(self) -> Sequence[KeyedTable]:
+    def tables(self) -> Sequence[KeyedTable]:
         """The mirror."""
         return [self.table]
 
@@ -131,7 +131,7 @@ class UnpaidOrdersJob(StreamJob):
             self.spark, f"{self.output}/change_clock", "job string, micros bigint", keys=["job"]
         )
 
-    def keyed_tables(self) -> Sequence[KeyedTable]:
+    def tables(self) -> Sequence[KeyedTable]:
         """The overdue orders, all watched orders and the clock."""
         return [self.table, self.watched, self.clock]
 
@@ -140,8 +140,8 @@ class UnpaidOrdersJob(StreamJob):
         return self.spark.readStream.schema(schemas.CHANGE_ENTRIES).parquet(self.source)
 
     def process(self, batch: Batch) -> None:
-        """Judge the orders that the batch changes, and those whose deadline it passes."""
-        overdue, watched, clock = (table.for_batch(batch.id) for table in self.keyed_tables())
+        """Check the orders that the batch changes, and those whose deadline it passes."""
+        overdue, watched, clock = (table.for_batch(batch.id) for table in self.tables())
         ticks = batch.rows.select(F.lit(None).alias("job"), F.unix_micros("executed_at"))
         stored_tick = F.when(F.isnotnull("job"), F.col("micros"))
         times = clock.read().union(ticks).agg(F.max(stored_tick), F.max("micros")).first()

@@ -36,7 +36,7 @@ class DailyActiveJob(StreamJob):
         self.table = daily_active_table(self.spark, self.output)
         self.quarantine = Quarantine(self.spark, self.output, "startups", STARTUPS.schema)
 
-    def keyed_tables(self) -> Sequence[KeyedTable]:
+    def tables(self) -> Sequence[KeyedTable]:
         """The daily-active table."""
         return [self.table]
 
@@ -74,7 +74,7 @@ class DeviceRegistryJob(StreamJob):
         """
         self.table = RevisedTable(self.spark, f"{self.output}/devices", schema, keys=["mid"])
 
-    def keyed_tables(self) -> Sequence[KeyedTable]:
+    def tables(self) -> Sequence[KeyedTable]:
         """The register."""
         return [self.table]
 
@@ -123,7 +123,7 @@ class HourlyAudienceJob(StreamJob):
             partition_by="log_date",
         )
 
-    def keyed_tables(self) -> Sequence[KeyedTable]:
+    def tables(self) -> Sequence[KeyedTable]:
         """The hourly estimates."""
         return [self.table]
 

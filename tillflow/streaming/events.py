@@ -40,6 +40,10 @@ class EventTableJob(StreamJob):
             sort_by=["log_id"],
         )
 
+    def tables(self) -> Sequence[Table]:
+        """The event table."""
+        return [self.table]
+
     def stream(self) -> DataFrame:
         """Events with their date and hour."""
         return with_log_time(EVENTS.stream(self.spark, self.source).where(F.isnotnull("ts")))
@@ -94,7 +98,7 @@ class TrendingItemsJob(StreamJob):
             partition_by="log_date",
         )
 
-    def keyed_tables(self) -> Sequence[KeyedTable]:
+    def tables(self) -> Sequence[KeyedTable]:
         """The ranking, the counts and the counted clicks."""
         return [self.table, self.counts, self.seen]
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass, field
@@ -13,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.session import changed_settings
 from tillflow.sources.folders import Folder, materialize, shared_root
 from tillflow.sources.keyed_tables import KeyedTable
+from tillflow.sources.tables import Table
 
 BATCH_INTERVAL = "5 seconds"
 PREVIEW_ROWS = 10
@@ -62,7 +64,7 @@ class StreamJob(ABC):
     def process(self, batch: Batch) -> None:
         """Write the effects of one micro-batch."""
 
-    def keyed_tables(self) -> Sequence[KeyedTable]:
+    def tables(self) -> Sequence[Table | KeyedTable]:
         """The tables that the job must compact."""
         return ()
 
@@ -92,9 +94,8 @@ class StreamJob(ABC):
     def run_batch(self, rows: DataFrame, batch_id: int) -> None:
         """Handle one micro-batch of `stream`. An empty one writes nothing."""
         if batch_id and batch_id % self.compact_every == 0:
-            for table in self.keyed_tables():
-                if crowded := table.versions.fragmented_partitions(self.compact_every):
-                    table.for_batch(batch_id).compact(crowded)
+            for table in self.tables():
+                self._compact(table, batch_id)
         rows.persist()
         try:
             # Counting fills the cache before several writes use it, and commits all of the state.
@@ -107,17 +108,28 @@ class StreamJob(ABC):
         finally:
             rows.unpersist()
 
+    def identity(self) -> str:
+        """A name for this job that is the same after a restart and new with a new checkpoint."""
+        saved = Folder(self.spark, self.checkpoint) / "_identity"
+        if not saved.names():
+            saved.mark(f"{self.name}-{uuid.uuid4().hex[:12]}")
+        return saved.names()[0]
+
+    def _compact(self, table: Table | KeyedTable, batch_id: int) -> None:
+        keyed = isinstance(table, KeyedTable)
+        files = table.versions if keyed else table
+        if crowded := files.fragmented_partitions(self.compact_every):
+            (table.for_batch(batch_id) if keyed else table).compact(crowded)
+
     def _claim_output(self) -> None:
-        """Refuse a new checkpoint for a used output: its batch ids would pass for replays."""
-        started = Folder(self.spark, self.output) / "_jobs"
-        checkpoint = Folder(self.spark, self.checkpoint)
-        if (started / self.name).exists() and not checkpoint.exists():
+        """Refuse another checkpoint for a used output: its batch ids would pass for replays."""
+        owner = Folder(self.spark, self.output) / "_jobs" / self.name
+        if owner.names() not in ([], [self.identity()]):
             raise ValueError(
                 f"{self.output} was written by {self.name} under another checkpoint;"
                 " resume from that one or choose a new output"
             )
-        checkpoint.create()
-        started.mark(self.name)
+        owner.mark(self.identity())
 
 
 def catch_up(*jobs: StreamJob) -> None:

@@ -40,7 +40,7 @@ class OrderJob(StreamJob):
         rejected = f"{ORDERS.schema}, row_no int, reason string"
         self.quarantine = Quarantine(self.spark, self.output, "orders", rejected)
 
-    def keyed_tables(self) -> Sequence[KeyedTable]:
+    def tables(self) -> Sequence[KeyedTable]:
         """The orders and the buyers."""
         return [self.table, self.buyers]
 
@@ -139,7 +139,7 @@ class HourlyRevenueJob(StreamJob):
             partition_by="create_date",
         )
 
-    def keyed_tables(self) -> Sequence[KeyedTable]:
+    def tables(self) -> Sequence[KeyedTable]:
         """The hours and the ledger."""
         return [self.table, self.ledger]
 

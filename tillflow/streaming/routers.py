@@ -52,7 +52,7 @@ class LogRouter(StreamJob):
             self.spark,
             lambda: self.quarantine.put(batch.rows.where(rejected), batch.id),
             lambda: archive_logs(logs, self.archive, batch.id),
-            lambda: self.topics.publish(records, f"{self.name}-{batch.id}"),
+            lambda: self.topics.publish(records, f"{self.identity()}-{batch.id}"),
         )
 
 
@@ -73,4 +73,4 @@ class ChangeRouter(StreamJob):
 
     def process(self, batch: Batch) -> None:
         """Publish the batch as one delivery."""
-        self.topics.publish(batch.rows, f"{self.name}-{batch.id}")
+        self.topics.publish(batch.rows, f"{self.identity()}-{batch.id}")

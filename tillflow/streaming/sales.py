@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.concurrency import together
+from tillflow.functions.times import SECOND_MS
 from tillflow.operators.joins import skew_join
 from tillflow.operators.orders import rejected_orders, typed_orders
 from tillflow.operators.ranking import first_per_key
@@ -104,7 +105,7 @@ class SaleDetailJob(ArrivalJoinJob):
         rejected = f"{ORDERS.schema}, row_no int, reason string"
         self.quarantine = Quarantine(self.spark, self.output, "sale_orders", rejected)
 
-    def keyed_tables(self) -> Sequence[KeyedTable]:
+    def tables(self) -> Sequence[KeyedTable]:
         """The sales."""
         return [self.table]
 
@@ -150,7 +151,7 @@ class EnrichedSalesJob(ArrivalJoinJob):
             precedence=["arrived_at"],
         )
 
-    def keyed_tables(self) -> Sequence[KeyedTable]:
+    def tables(self) -> Sequence[KeyedTable]:
         """The sales and all versions of the profiles."""
         return [self.table, self.profiles]
 
@@ -202,9 +203,13 @@ class JoinTimeoutJob(ArrivalJoinJob):
         )
         self._heartbeats = Folder(self.spark, f"{self.output}/join_heartbeats")
 
+    def tables(self) -> Sequence[Table]:
+        """The repair table."""
+        return [self.table]
+
     def advance_to(self, now_ms: int) -> None:
         """Declare that both feeds are complete up to a moment, in epoch milliseconds."""
-        beat = F.timestamp_millis(F.lit(now_ms + 1000 * self.disorder_seconds))
+        beat = F.timestamp_millis(F.lit(now_ms + self.disorder_seconds * SECOND_MS))
         row = self.spark.range(1, numPartitions=1).select(beat.alias("arrived_at"))
         row.write.mode("append").parquet(self._heartbeats.path)
 
@@ -214,7 +219,7 @@ class JoinTimeoutJob(ArrivalJoinJob):
         heartbeats = reader.parquet(self._heartbeats.create().path)
 
         def waiting(messages: DataFrame, side: str, *ids: str) -> DataFrame:
-            # Saved state must keep its schema, so the column is nullable with or without heartbeats.
+            # Saved state must keep its schema: this is nullable with or without heartbeats.
             position = F.when(F.isnotnull("msg_id"), F.array("msg_id", "row_no"))
             tagged = messages.withColumn(side, position)
             paced = tagged.unionByName(heartbeats, allowMissingColumns=True)

@@ -54,7 +54,7 @@ class SessionJob(StreamJob):
             partition_by="start_date",
         )
 
-    def keyed_tables(self) -> Sequence[KeyedTable]:
+    def tables(self) -> Sequence[KeyedTable]:
         """The sessions, their accounts and the counted events."""
         return [self.table, self.members, self.seen]
 
@@ -68,7 +68,8 @@ class SessionJob(StreamJob):
         seen, sessions = self.seen.for_batch(batch.id), self.table.for_batch(batch.id)
         members = self.members.for_batch(batch.id)
         gap_ms = self.gap_minutes * MINUTE_MS
-        fresh = batch.keep(unseen_logs(batch.rows, seen)).withColumn("slot", floor_div("ts", gap_ms))
+        slot = floor_div("ts", gap_ms)
+        fresh = batch.keep(unseen_logs(batch.rows, seen)).withColumn("slot", slot)
         parts = batch.keep(_linked(_nearby(sessions, fresh, gap_ms), _pieces(fresh), gap_ms))
         joining = _joining_accounts(batch, members, parts, fresh)
         together(

@@ -54,7 +54,7 @@ class TopicMonitor(StreamJob):
             keys=["topic", "arrival_date"],
         )
 
-    def keyed_tables(self) -> Sequence[KeyedTable]:
+    def tables(self) -> Sequence[KeyedTable]:
         """The daily counts."""
         return [self.table]
 
