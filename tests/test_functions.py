@@ -104,7 +104,8 @@ def test_search_terms_split_chinese_into_characters_and_pairs(apply):
 
 def test_only_one_whole_json_object_is_readable(apply):
     broken = ['{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', '[{"a":1}]', "null"]
-    broken += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"\t"}', '{"a":[', "5", "", None]
+    broken += ["{'a':1}", '{"a":NaN}', '{"a":01}', '{"a":1,}', '{"a":"\t"}', '{"a":[']
+    broken += ["5", "", None]
     assert apply(json_objects.object_fields, broken) == [None] * len(broken)
     assert apply(json_objects.object_fields, [" {}\n", '{"a":{"b":1,"b":2}}']) == [
         [],

@@ -32,7 +32,7 @@ from tillflow.operators.orders import typed_orders
 from tillflow.plans.shop import REPORT_DAY, Shop
 from tillflow.sources.archive import archive_logs
 from tillflow.sources.folders import scratch_folder
-from tillflow.sources.replay import time_slices
+from tillflow.sources.replay import slice_numbers
 from tillflow.sources.serving import daily_active_table
 
 
@@ -95,14 +95,15 @@ def dau_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_daily_active(startups.where(arrived_late()), table)
 
 
-def keyed_document_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def keyed_document_upsert(spark: SparkSession, data_dir: str, bulks: int = 3) -> DataFrame:
     """Coupon events stored in bulks by device and minute; those without a device are appended."""
     coupons = Shop(spark, data_dir).events().where(F.col("evid") == COUPON)
     documents = coupons.withColumn("doc_id", alert_id("ts"))
     schema = "log_id bigint, mid string, uid string, itemid string, ts bigint"
     store = DocumentStore(spark, scratch_folder(spark, "documents"), schema)
-    for bulk_id, (bulk,) in enumerate(time_slices(documents)):
-        store.write(bulk, bulk_id, order=["arrived_at", "log_id"])
+    (bulk,) = slice_numbers(documents, slices=bulks)
+    for bulk_id in range(bulks):
+        store.write(documents.where(bulk == bulk_id), bulk_id, order=["arrived_at", "log_id"])
     return store.read()
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.sources import schemas
+from tillflow.sources.folders import follow_folder
 from tillflow.sources.schemas import text_columns
 from tillflow.sources.topics import Topics
 
@@ -42,7 +43,7 @@ class Feed(ABC):
     def stream(self, spark: SparkSession, source: Source) -> DataFrame:
         """The feed as a stream, from its topic or from a folder in which Parquet files land."""
         if isinstance(source, str):
-            return self._landed(spark.readStream.schema(self.schema).parquet(source))
+            return self._landed(follow_folder(spark, source, self.schema))
         return self.decode(source.stream(spark, self.topic))
 
     def _landed(self, rows: DataFrame) -> DataFrame:

@@ -63,6 +63,11 @@ class Folder:
         return folder
 
 
+def follow_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stream of the rows of the Parquet files that land in a folder or its subfolders."""
+    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+
+
 def shared_root(spark: SparkSession) -> str:
     """The shared folder that the cluster names in `spark.checkpoint.dir`.
 

@@ -2,30 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial, reduce
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.concurrency import spread, together
-from tillflow.sources.folders import NO_SUCCESS_FILE, Folder
+from tillflow.sources.folders import Folder
 
 SLICES = 3
 ROWS_PER_STATE_PARTITION = 20_000
 
 
-def time_slices(*tables: DataFrame, slices: int = SLICES) -> Iterator[list[DataFrame]]:
-    """Cut tables at the same moments into consecutive parts of similar size.
+def slice_numbers(*tables: DataFrame, slices: int = SLICES) -> list[Column]:
+    """For each table, the number from 0 of the slice of time that a row belongs to.
 
-    A table's time is its only timestamp column, which is never null.
+    All tables are cut at the same moments, into slices of similar size. A table's time is its
+    only timestamp column, which is never null.
     """
     fractions = [n / slices for n in range(slices)]
     quantiles = _moments(tables).agg(F.percentile_approx("micros", fractions, 100)).first()[0]
-    cuts = [F.timestamp_micros(F.lit(cut)) for cut in sorted(set(quantiles or []))[1:]]
-    for start, end in pairwise([None, *cuts, None]):
-        yield [_between(table, start, end) for table in tables]
+    cuts = (quantiles or [])[1:]
+    return [sum(((_micros(t) > cut).cast("int") for cut in cuts), F.lit(0)) for t in tables]
 
 
 class Replay:
@@ -38,8 +37,8 @@ class Replay:
     def __init__(self, root: str, *tables: DataFrame):
         self.spark = tables[0].sparkSession
         self.tables = tables
-        folder = Folder(self.spark, root)
-        self.inboxes = [(folder / f"inbox-{n}").create().path for n in range(len(tables))]
+        self._homes = [Folder(self.spark, f"{root}/replay-{n}") for n in range(len(tables))]
+        self.inboxes = [(home / "inbox").create().path for home in self._homes]
 
     def state_partitions(self) -> int:
         """The session's shuffle partitions, or fewer if the tables could not fill them.
@@ -50,27 +49,26 @@ class Replay:
         return min(needed, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
 
     def run(self, consume: Callable[[], None], slices: int = SLICES) -> None:
-        """Land the `time_slices` in turn, and call `consume` after each."""
-        for parts in time_slices(*self.tables, slices=slices):
-            landings = [partial(_land, *pair) for pair in zip(parts, self.inboxes, strict=True)]
-            together(self.spark, *landings)
+        """Cut the tables in one pass, then land the slices in turn and `consume` each."""
+        numbers = slice_numbers(*self.tables, slices=slices)
+        cuttings = zip(self.tables, numbers, self._homes, strict=True)
+        together(self.spark, *[partial(_cut, *cutting) for cutting in cuttings])
+        for number in range(slices):
+            for home in self._homes:
+                if (part := home / "waiting" / f"slice={number}").exists():
+                    part.move_to(home / "inbox" / f"slice-{number}")
             consume()
 
 
-def _clock(table: DataFrame) -> Column:
-    (name,) = [name for name, kind in table.dtypes if kind == "timestamp"]
-    return F.col(name)
+def _micros(table: DataFrame) -> Column:
+    (clock,) = [name for name, kind in table.dtypes if kind == "timestamp"]
+    return F.unix_micros(clock)
 
 
 def _moments(tables: Sequence[DataFrame]) -> DataFrame:
-    times = [table.select(F.unix_micros(_clock(table)).alias("micros")) for table in tables]
-    return reduce(DataFrame.union, times)
+    return reduce(DataFrame.union, [t.select(_micros(t).alias("micros")) for t in tables])
 
 
-def _between(table: DataFrame, start: Column | None, end: Column | None) -> DataFrame:
-    from_start = table if start is None else table.where(_clock(table) >= start)
-    return from_start if end is None else from_start.where(_clock(table) < end)
-
-
-def _land(rows: DataFrame, inbox: str) -> None:
-    spread(rows).write.mode("append").options(**NO_SUCCESS_FILE).parquet(inbox)
+def _cut(table: DataFrame, number: Column, home: Folder) -> None:
+    sliced = spread(table).withColumn("slice", number)
+    sliced.write.partitionBy("slice").parquet((home / "waiting").path)

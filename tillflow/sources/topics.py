@@ -15,7 +15,7 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.sources.folders import Folder
+from tillflow.sources.folders import Folder, follow_folder
 
 RECORDS = "msg_id bigint, row_no int, arrived_at timestamp, value string"
 
@@ -50,8 +50,7 @@ class FolderTopics:
 
     def stream(self, spark: SparkSession, topic: str) -> DataFrame:
         """Follow a topic's folder, which need not have a message yet."""
-        reader = spark.readStream.schema(RECORDS).option("recursiveFileLookup", "true")
-        return reader.parquet(self._folder(spark, topic).path)
+        return follow_folder(spark, self._folder(spark, topic).path, RECORDS)
 
     def read(self, spark: SparkSession, *topics: str) -> DataFrame:
         """All records of some topics as a batch, with their `topic`."""

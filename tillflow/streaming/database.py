@@ -15,6 +15,7 @@ from tillflow.operators.orders import PAID, UNPAID
 from tillflow.operators.users import PROFILE_FIELDS, typed_users
 from tillflow.sources import schemas
 from tillflow.sources.feeds import USERS, Source
+from tillflow.sources.folders import follow_folder
 from tillflow.sources.keyed_tables import KeyedTable, RankedTable, RevisedTable
 from tillflow.streaming.job import Batch, StreamJob
 
@@ -27,6 +28,7 @@ class UserTableJob(StreamJob):
 
     name = "users"
     output_mode = "update"
+    single_pass = True
 
     def __post_init__(self) -> None:
         schema = """
@@ -69,6 +71,7 @@ class MirrorJob(StreamJob):
     database: str = DATABASE
 
     name = "mirror"
+    single_pass = True
 
     def __post_init__(self) -> None:
         self.table = RankedTable(
@@ -90,7 +93,7 @@ class MirrorJob(StreamJob):
 
     def stream(self) -> DataFrame:
         """The state that each change leaves its row in."""
-        entries = self.spark.readStream.schema(schemas.CHANGE_ENTRIES).parquet(self.source)
+        entries = follow_folder(self.spark, self.source, schemas.CHANGE_ENTRIES)
         return row_states(entries, self.database)
 
     def process(self, batch: Batch) -> None:
@@ -137,7 +140,7 @@ class UnpaidOrdersJob(StreamJob):
 
     def stream(self) -> DataFrame:
         """All change entries: any of them, a heartbeat too, moves the clock."""
-        return self.spark.readStream.schema(schemas.CHANGE_ENTRIES).parquet(self.source)
+        return follow_folder(self.spark, self.source, schemas.CHANGE_ENTRIES)
 
     def process(self, batch: Batch) -> None:
         """Check the orders that the batch changes, and those whose deadline it passes."""

@@ -66,6 +66,7 @@ class DeviceRegistryJob(StreamJob):
 
     name = "device_registry"
     output_mode = "update"
+    single_pass = True
 
     def __post_init__(self) -> None:
         schema = """
@@ -113,6 +114,7 @@ class HourlyAudienceJob(StreamJob):
 
     name = "hourly_audience"
     output_mode = "update"
+    single_pass = True
 
     def __post_init__(self) -> None:
         self.table = RevisedTable(

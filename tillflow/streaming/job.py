@@ -55,6 +55,8 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
+    # Whether `process` reads a batch's rows only once, so that caching them would be wasted.
+    single_pass: ClassVar[bool] = False
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -96,10 +98,9 @@ class StreamJob(ABC):
         if batch_id and batch_id % self.compact_every == 0:
             for table in self.tables():
                 self._compact(table, batch_id)
-        rows.persist()
         try:
             # Counting fills the cache before several writes use it, and commits all of the state.
-            if rows.count() == 0:
+            if (self.preview or not self.single_pass) and rows.persist().count() == 0:
                 return
             if self.preview:
                 self.shown(rows).show(PREVIEW_ROWS)

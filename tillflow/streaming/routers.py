@@ -12,6 +12,7 @@ from tillflow.operators.changes import DATABASE, route_changes
 from tillflow.operators.logs import REJECTED, stamp_logs
 from tillflow.sources import schemas
 from tillflow.sources.archive import archive_logs
+from tillflow.sources.folders import follow_folder
 from tillflow.sources.tables import Quarantine
 from tillflow.sources.topics import Topics
 from tillflow.streaming.job import Batch, StreamJob
@@ -35,7 +36,7 @@ class LogRouter(StreamJob):
 
     def stream(self) -> DataFrame:
         """Stamped requests with their topic."""
-        return stamp_logs(self.spark.readStream.schema(schemas.REQUESTS).parquet(self.source))
+        return stamp_logs(follow_folder(self.spark, self.source, schemas.REQUESTS))
 
     def process(self, batch: Batch) -> None:
         """Quarantine, archive and publish; each of the three is safe to repeat."""
@@ -65,10 +66,11 @@ class ChangeRouter(StreamJob):
     database: str = DATABASE
 
     name = "change_router"
+    single_pass = True
 
     def stream(self) -> DataFrame:
         """One topic record per routed row change."""
-        entries = self.spark.readStream.schema(schemas.CHANGE_ENTRIES).parquet(self.source)
+        entries = follow_folder(self.spark, self.source, schemas.CHANGE_ENTRIES)
         return route_changes(entries, self.database)
 
     def process(self, batch: Batch) -> None:

@@ -22,7 +22,7 @@ from tillflow.operators.sales import (
 )
 from tillflow.operators.users import typed_users, with_profile_at
 from tillflow.sources.feeds import LINES, ORDERS, USERS, Source
-from tillflow.sources.folders import Folder
+from tillflow.sources.folders import Folder, follow_folder
 from tillflow.sources.keyed_tables import KeyedTable, RankedTable, RevisedTable
 from tillflow.sources.tables import Quarantine, Table
 from tillflow.streaming.job import Batch, StreamJob
@@ -215,8 +215,8 @@ class JoinTimeoutJob(ArrivalJoinJob):
 
     def stream(self) -> DataFrame:
         """What a full outer join emits for a message once nothing can pair with it any more."""
-        reader = self.spark.readStream.schema("arrived_at timestamp")
-        heartbeats = reader.parquet(self._heartbeats.create().path)
+        inbox = self._heartbeats.create().path
+        heartbeats = follow_folder(self.spark, inbox, "arrived_at timestamp")
 
         def waiting(messages: DataFrame, side: str, *ids: str) -> DataFrame:
             # Saved state must keep its schema: this is nullable with or without heartbeats.

@@ -44,6 +44,7 @@ class TopicMonitor(StreamJob):
     topic: str
 
     name = "topic_monitor"
+    single_pass = True
 
     def __post_init__(self) -> None:
         self.table = RevisedTable(
