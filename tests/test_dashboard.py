@@ -6,7 +6,6 @@ import math
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from tests.support import frame, rows
 from tillflow.cli import build_parser, main
@@ -101,12 +100,12 @@ def test_the_best_matches_in_the_shop_have_all_words_of_the_keyword(spark, sampl
 
 def test_the_command_line_runs_the_application_and_answers_from_it(spark, rough_shop, tmp_path):
     shop, root = Shop(spark, rough_shop.folder), str(tmp_path / "root")
-    requests, changes, answer = (str(tmp_path / name) for name in ("requests", "changes", "answer"))
+    requests, changes, answer, found = (str(tmp_path / f"folder-{n}") for n in range(4))
     shop.requests().write.parquet(requests)
-    shop.change_entries().where(F.lit(False)).write.parquet(changes)
+    shop.change_entries().write.parquet(changes)
 
     inputs = ["--requests", requests, "--changes", changes]
-    main(["stream", "application", *inputs, "--root", root, "--once"], spark)
+    main(["stream", "application", *inputs, "--root", root, "--sales", "--once"], spark)
     main(["dashboard", "totals", "--root", root, "--day", DAY, "--save", answer], spark)
 
     expected = rough_shop.rows(f"""
@@ -115,6 +114,9 @@ def test_the_command_line_runs_the_application_and_answers_from_it(spark, rough_
         WHERE topic = 'startup' AND log_date = '{DAY}'""")
     assert rows(spark.read.parquet(answer).where("id = 'dau'"), "value") == expected
 
+    main(["dashboard", "shares", "--root", root, "--day", DAY, "--live", "--save", found], spark)
+    assert sum(sales for (sales,) in rows(spark.read.parquet(found), "sales")) > 0
+
 
 def test_job_options_become_sources_and_rules():
     command = "stream coupon_alerts --source kafka://broker:9092 --rule 300,5,4"

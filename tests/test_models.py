@@ -53,6 +53,14 @@ def test_abuse_scores_ignore_the_test_verdicts(spark, sample_shop):
     assert honest.test_auc + contrary.test_auc == pytest.approx(1)
 
 
+def test_with_only_one_kind_of_verdict_all_scores_are_equal(spark, rough_shop):
+    shop = Shop(spark, rough_shop.folder)
+    acquittals = shop.device_reviews().where("is_abuse = 0")
+    scored = score_abuse(device_behaviour(shop.startups(), shop.events()), acquittals, at(10**7))
+    assert len(set(rows(scored.scores, "score"))) == 1
+    assert scored.test_auc is None
+
+
 def test_anomaly_scores_find_abusers_without_labels(spark, large_shop):
     scores = rows(learning.device_anomaly_scores(spark, large_shop.folder))
     verdicts = dict(large_shop.rows("SELECT mid, is_abuse FROM device_reviews"))

@@ -63,6 +63,14 @@ def test_inserting_missing_rows_completes_a_partial_write(plain, of):
     assert rows(plain.read()) == load
 
 
+def test_files_that_a_killed_write_left_behind_do_not_join_the_next(plain, of, tmp_path):
+    load = of((1, "a", 1, None))
+    finished_task = tmp_path / "table" / "_temporary" / "0" / "task_201903040000_0001_m_000000"
+    load.write.partitionBy("day").parquet(str(finished_task))
+    plain.insert_missing(load, ["key"])
+    assert rows(plain.read()) == rows(load)
+
+
 def test_an_upsert_replaces_whole_rows_and_writes_only_winners(ranked, of, tmp_path):
     ranked.upsert(of((1, "a", 2, "old"), (1, "b", 2, "kept")))
     load = of((1, "a", 3, None), (1, "b", 1, "late"), (2, "a", 1, "other day"))
@@ -83,7 +91,7 @@ def test_a_lookup_lists_only_the_partitions_that_it_needs(ranked, of):
 
 
 def test_a_batch_does_not_see_its_own_earlier_attempt(revised, of):
-    revised.put(of((1, "a", 1, None), (1, "b", 1, None), (1, "c", 1, None)))
+    revised.load(of((1, "a", 1, None), (1, "b", 1, None), (1, "c", 1, None)))
     batch = revised.for_batch(0)
     for _ in range(2):
         old = batch.read()
@@ -94,14 +102,23 @@ def test_a_batch_does_not_see_its_own_earlier_attempt(revised, of):
     assert revised.versions.read().where("key = 'c'").count() == 1
 
 
+def test_a_load_replaces_an_earlier_load_but_not_the_work_of_batches(revised, of):
+    revised.load(of((1, "a", 1, None)))
+    revised.load(of((2, "b", 1, None)))
+    revised.for_batch(0).put(of((2, "c", 1, None)))
+    with pytest.raises(ValueError, match="already revised"):
+        revised.load(of())
+    assert rows(revised.read(), "key") == [("b",), ("c",)]
+
+
 def test_a_search_ignores_values_that_a_row_no_longer_has(revised, of):
-    revised.put(of((1, "a", 1, "x"), (1, "b", 1, "y")))
+    revised.load(of((1, "a", 1, "x"), (1, "b", 1, "y")))
     revised.for_batch(0).put(of((1, "a", 2, "y"), (1, "b", 2, "x")))
     assert rows(revised.search(of((0, "", 0, "x")).select("note")), "key") == [("b",)]
 
 
 def test_compaction_drops_superseded_and_deleted_rows(revised, of, tmp_path):
-    revised.put(of((1, "a", 1, None), (1, "b", 1, None), (2, "c", 1, None), (3, "d", 1, None)))
+    revised.load(of((1, "a", 1, None), (1, "b", 1, None), (2, "c", 1, None), (3, "d", 1, None)))
     deleted = of((1, "b", 1, None), (2, "c", 1, None))
     revised.for_batch(0).put(of((1, "a", 2, None)), deleted=deleted)
     crowded = revised.versions.fragmented_partitions(min_small_files=2)

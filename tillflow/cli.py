@@ -18,7 +18,9 @@ from tillflow.reports.dashboard import Dashboard
 from tillflow.reports.search import search_page, search_shares
 from tillflow.session import get_session
 from tillflow.sources import schemas
-from tillflow.sources.serving import sale_table
+from tillflow.sources.keyed_tables import KeyedTable
+from tillflow.sources.serving import enriched_sale_table, sale_table
+from tillflow.sources.tables import Table
 from tillflow.sources.topics import FolderTopics, KafkaTopics, Topics
 from tillflow.streaming.alerts import CouponAlertJob
 from tillflow.streaming.application import Application
@@ -112,10 +114,24 @@ def _add_command(
 
 
 def application(
-    spark: SparkSession, requests: str, changes: str, root: str, database: str = DATABASE
+    spark: SparkSession,
+    requests: str,
+    changes: str,
+    root: str,
+    database: str = DATABASE,
+    alerts: bool = False,
+    sales: bool = False,
 ) -> Application:
-    """Runs both routers, the daily-active job and the order job under one root."""
-    return Application(spark, root).add_dashboard_jobs(requests, changes, database)
+    """Runs both routers, the daily-active job and the order job under one root.
+
+    `alerts` adds the coupon alerts, and `sales` the join of orders, lines and users.
+    """
+    jobs = Application(spark, root).add_dashboard_jobs(requests, changes, database)
+    if alerts:
+        jobs.add(CouponAlertJob, jobs.topics)
+    if sales:
+        jobs.add(EnrichedSalesJob, orders=jobs.topics, lines=jobs.topics, users=jobs.topics)
+    return jobs
 
 
 def load(spark: SparkSession, data_dir: str, root: str) -> None:
@@ -148,15 +164,25 @@ def search(
     keyword: str = "",
     offset: int = 0,
     size: int = 10,
+    live: bool = False,
 ) -> DataFrame:
-    """A page of a day's sales that match a keyword; `skus` is the catalogue's location."""
+    """A page of a day's sales that match a keyword.
+
+    `skus` is the catalogue's location. `live` searches the streamed sales, not the loaded ones.
+    """
     catalogue = spark.read.schema(schemas.SKUS).parquet(skus)
-    return search_page(sale_table(spark, root), catalogue, day, keyword, offset, size)
+    return search_page(_sales(spark, root, live), catalogue, day, keyword, offset, size)
+
+
+def shares(
+    spark: SparkSession, root: str, day: str, keyword: str = "", live: bool = False
+) -> DataFrame:
+    """The age and gender shares of a day's loaded or `live` sales that match a keyword."""
+    return search_shares(_sales(spark, root, live), day, keyword)
 
 
-def shares(spark: SparkSession, root: str, day: str, keyword: str = "") -> DataFrame:
-    """The age and gender shares of a day's sales that match a keyword."""
-    return search_shares(sale_table(spark, root), day, keyword)
+def _sales(spark: SparkSession, root: str, live: bool) -> Table | KeyedTable:
+    return enriched_sale_table(spark, root) if live else sale_table(spark, root)
 
 
 def build_parser() -> argparse.ArgumentParser:

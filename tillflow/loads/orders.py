@@ -26,8 +26,8 @@ def load_order_table(orders: DataFrame, root: str) -> None:
     """Fill the order and buyer tables from current orders, so that the stream can take over."""
     spark = orders.sparkSession
     buyers = buyer_table(spark, root)
-    buyers.put(first_orders(orders))
-    order_table(spark, root).put(flag_orders(orders, buyers.read()))
+    buyers.load(first_orders(orders))
+    order_table(spark, root).load(flag_orders(orders, buyers.read()))
 
 
 def known_buyers_table(spark: SparkSession, path: str) -> RevisedTable:

@@ -10,6 +10,7 @@ from tillflow.functions.times import date_of, hour_of
 from tillflow.functions.values import is_blank, read_money, read_time
 from tillflow.operators.joins import skew_join
 from tillflow.operators.ranking import first_per_key, latest_messages
+from tillflow.sources.feeds import ORDERS
 
 # Values of `order_status`.
 UNPAID = "1"
@@ -18,6 +19,8 @@ SHIPPED = "3"
 COMPLETED = "4"
 CANCELLED = "5"
 
+REJECTED_ORDERS = f"{ORDERS.schema}, row_no int, reason string"
+
 
 def typed_orders(messages: DataFrame) -> DataFrame:
     """Usable order messages with typed amount and times, `create_date` and `create_hour`.

@@ -73,7 +73,7 @@ def unseen_device_startups(
     """The startups from the cutoff on whose device had not been counted for their day by then."""
     counted, new = _split(Shop(spark, data_dir).startups(), cutoff)
     seen = seen_devices_table(spark, scratch_folder(spark, "seen"))
-    seen.put(device_days(counted))
+    seen.load(device_days(counted))
     unseen = admit_unseen(new.select("log_id", "mid", "uid", "ts"), seen, load_id=0)
     return unseen.select("log_id", "log_date", "mid", "uid", "ts")
 
@@ -82,7 +82,7 @@ def new_buyer_orders(spark: SparkSession, data_dir: str, cutoff: str = REPORT_DA
     """The orders from the cutoff on, marked if their buyer had never ordered before it."""
     earlier, new = _split(Shop(spark, data_dir).order_messages(), cutoff)
     buyers = known_buyers_table(spark, scratch_folder(spark, "buyers"))
-    buyers.put(typed_orders(earlier).select("user_id").dropna().distinct())
+    buyers.load(typed_orders(earlier).select("user_id").dropna().distinct())
     marked = mark_order_load(new, buyers, load_id=0)
     return marked.select("id", "user_id", "create_time", "new_buyer", "order_flag")
 

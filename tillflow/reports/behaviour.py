@@ -27,7 +27,10 @@ def with_launch_context(events: DataFrame, startups: DataFrame) -> DataFrame:
         columns=["ch", "vs"],
     )
     return launched.select(
-        *["log_id", "mid", "evid", "ts"],
+        "log_id",
+        "mid",
+        "evid",
+        "ts",
         F.col("launch.log_id").alias("launch_log_id"),
         "launch.ch",
         "launch.vs",

@@ -18,15 +18,16 @@ CATEGORY_PATH = ("sku_category1_id", "sku_category2_id", "sku_category3_id")
 
 def demographic_shares(sales: DataFrame, users: DataFrame) -> DataFrame:
     """Each date's sales by the buyer's age group, gender and level, with shares and amounts."""
-    buckets = F.create_map(
-        *[F.lit("age"), age_group(F.col("user_age"))],
-        *[F.lit("gender"), gender_group(F.col("user_gender"))],
-        *[F.lit("level"), F.coalesce("user_level", F.lit(UNKNOWN))],
-    )
+    groups = {
+        "age": age_group(F.col("user_age")),
+        "gender": gender_group(F.col("user_gender")),
+        "level": F.coalesce("user_level", F.lit(UNKNOWN)),
+    }
     share = F.col("sales") / F.sum("sales").over(Window.partitionBy("dt", "dimension"))
     return (
         with_buyers(sales, users)
-        .select("dt", F.explode(buckets).alias("dimension", "bucket"), "line_amount")
+        .withColumns(groups)
+        .unpivot(["dt", "line_amount"], list(groups), "dimension", "bucket")
         .groupBy("dt", "dimension", "bucket")
         .agg(F.count("*").alias("sales"), money_total("line_amount").alias("amount"))
         .select("dt", "dimension", "bucket", "sales", share.alias("share"), "amount")
@@ -45,13 +46,11 @@ def daily_purchases(sales: DataFrame, users: DataFrame, skus: DataFrame) -> Data
             money_total("line_amount").alias("order_amount"),
         )
     )
+    buyer = ["user_gender", "user_age", "user_level"]
     categories = [name for name in skus.columns if name.startswith("sku_category")]
-    return skew_join(with_buyers(purchases, users), skus, "sku_id", "left").select(
-        *key,
-        *["user_gender", "user_age", "user_level", "sku_name", "spu_id", "sku_tm_id"],
-        *categories,
-        *["sku_num", "order_count", "order_amount"],
-    )
+    product = ["sku_name", "spu_id", "sku_tm_id", *categories]
+    described = skew_join(with_buyers(purchases, users), skus, "sku_id", "left")
+    return described.select(*key, *buyer, *product, "sku_num", "order_count", "order_amount")
 
 
 def category_rollup(sales: DataFrame, skus: DataFrame) -> DataFrame:

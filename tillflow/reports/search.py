@@ -45,9 +45,17 @@ def search_page(
     return (
         page.join(skus.select("sku_id", "sku_tm_id"), "sku_id", "left")
         .select(
-            *["order_detail_id", "order_id", "user_id", "sku_id"],
-            *["user_gender", "user_age", "user_level"],
-            *["sku_price", "sku_name", "sku_tm_id", "dt"],
+            "order_detail_id",
+            "order_id",
+            "user_id",
+            "sku_id",
+            "user_gender",
+            "user_age",
+            "user_level",
+            "sku_price",
+            "sku_name",
+            "sku_tm_id",
+            "dt",
             matches.agg(F.count("*")).scalar().alias("total"),
         )
         .orderBy("order_detail_id")
@@ -147,5 +155,11 @@ def search_by_relevance(sales: DataFrame, keyword: str, size: int = 100) -> Data
     best = relevant_sales(sales, keyword).orderBy(best_first).limit(size)
     return best.select(
         F.row_number().over(Window.orderBy(best_first)).alias("place"),
-        *["order_detail_id", "order_id", "dt", "sku_id", "sku_name", "matched_terms", "score"],
+        "order_detail_id",
+        "order_id",
+        "dt",
+        "sku_id",
+        "sku_name",
+        "matched_terms",
+        "score",
     )

@@ -94,9 +94,10 @@ class KeyedTable(ABC):
 
     def _append(self, versions: DataFrame) -> None:
         self.versions.finish_rewrites()
-        if not self.partition_by:
-            versions = versions.withColumn(_ONLY_PARTITION, F.lit("all"))
-        self.versions.append(versions)
+        self.versions.append(self._partitioned(versions))
+
+    def _partitioned(self, versions: DataFrame) -> DataFrame:
+        return versions if self.partition_by else versions.withColumn(_ONLY_PARTITION, F.lit("all"))
 
 
 @dataclass(frozen=True, kw_only=True)
@@ -127,7 +128,7 @@ class RevisedTable(KeyedTable):
 
     Through `for_batch`, a batch sees the table as the batches before it left it. If it fails
     halfway, its replay starts from the same state and writes the same rows, so a job can update
-    several tables without a transaction. Rows put outside a batch are the initial load.
+    several tables without a transaction.
     """
 
     batch_id: int | None = None
@@ -138,6 +139,13 @@ class RevisedTable(KeyedTable):
         """The table as it was before a batch, taking writes in that batch's name."""
         return replace(self, batch_id=batch_id)
 
+    def load(self, rows: DataFrame) -> None:
+        """Set the rows that the first batch starts from, in place of an earlier load's."""
+        if not self.versions.read().where(F.col("_batch_id") > INITIAL_LOAD).isEmpty():
+            raise ValueError(f"{self.path} cannot be loaded: batches have already revised it")
+        bookkeeping = {"_batch_id": F.lit(INITIAL_LOAD), "_deleted": F.lit(False)}
+        self.versions.replace(self._partitioned(rows.withColumns(bookkeeping)))
+
     def put(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Write one row per key, and delete the keys in `deleted` that get no new row."""
         changes = rows.select(*self.columns, F.lit(False).alias("_deleted"))
@@ -156,8 +164,9 @@ class RevisedTable(KeyedTable):
         self._write(changed.select(*self.identity, "_new.*", F.isnull("_new").alias("_deleted")))
 
     def _write(self, changes: DataFrame) -> None:
-        batch_id = INITIAL_LOAD if self.batch_id is None else self.batch_id
-        self._append(changes.withColumn("_batch_id", F.lit(batch_id)))
+        if self.batch_id is None:
+            raise ValueError("revisions need a batch: write through for_batch")
+        self._append(changes.withColumn("_batch_id", F.lit(self.batch_id)))
 
     def _current(self, versions: DataFrame) -> DataFrame:
         if self.batch_id is not None:

@@ -21,11 +21,14 @@ _ORDERS = """
     msg_id bigint, row_no int
 """
 
-_SALE_DETAILS = """
+_SALE_IDS = """
     order_detail_id string, order_id string, order_status string, create_time timestamp,
-    user_id string, sku_id string, user_gender string, user_age int, user_level string,
-    sku_price decimal(18,2), sku_name string, dt date
+    user_id string, sku_id string
 """
+_BUYER = "user_gender string, user_age int, user_level string"
+_SALE_VALUES = "sku_price decimal(18,2), sku_name string, dt date"
+# When a streamed sale's two messages met, and their positions: the line's, then the order's.
+_PAIRING = "matched_at timestamp, pair_rank array<bigint>"
 
 
 def daily_active_table(spark: SparkSession, root: str) -> RankedTable:
@@ -53,4 +56,16 @@ def buyer_table(spark: SparkSession, root: str) -> RevisedTable:
 
 def sale_table(spark: SparkSession, root: str) -> Table:
     """Each order line with its order and buyer, partitioned by the order's date."""
-    return Table(spark, f"{root}/sale_details", _SALE_DETAILS, partition_by="dt")
+    return Table(spark, f"{root}/sale_details", f"{_SALE_IDS}, {_BUYER}, {_SALE_VALUES}", "dt")
+
+
+def matched_sale_table(spark: SparkSession, root: str) -> RevisedTable:
+    """Each line that met its order on the stream, partitioned by the order's date."""
+    schema = f"{_SALE_IDS}, {_SALE_VALUES}, {_PAIRING}"
+    return RevisedTable(spark, f"{root}/matched_sales", schema, ["order_detail_id"], "dt")
+
+
+def enriched_sale_table(spark: SparkSession, root: str) -> RevisedTable:
+    """Like `matched_sale_table`, with the buyer as known when line and order met."""
+    schema = f"{_SALE_IDS}, {_SALE_VALUES}, {_PAIRING}, {_BUYER}"
+    return RevisedTable(spark, f"{root}/enriched_sales", schema, ["order_detail_id"], "dt")

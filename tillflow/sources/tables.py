@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
@@ -82,7 +83,10 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. No rows leave no file behind."""
-        self._writer(rows).mode("append").parquet(self.path)
+        # Hadoop's committer publishes every finished task that it finds under its attempt number,
+        # also those of a write that was killed. A number of its own keeps them out of this one.
+        attempt = {"mapreduce.job.application.attempt.id": 1 + secrets.randbits(30)}
+        self._writer(rows).options(**attempt).mode("append").parquet(self.path)
 
     def insert_missing(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key their partition lacks, each key once.

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
@@ -16,6 +17,8 @@ from tillflow.sources.folders import Folder, materialize, shared_root
 from tillflow.sources.keyed_tables import KeyedTable
 from tillflow.sources.tables import Table
 
+logger = logging.getLogger(__name__)
+
 BATCH_INTERVAL = "5 seconds"
 PREVIEW_ROWS = 10
 
@@ -106,6 +109,7 @@ class StreamJob(ABC):
                 self.shown(rows).show(PREVIEW_ROWS)
             with Folder(self.spark, shared_root(self.spark)).staging() as scratch:
                 self.process(Batch(rows, batch_id, scratch))
+            logger.info("%s wrote batch %d", self.name, batch_id)
         finally:
             rows.unpersist()
 

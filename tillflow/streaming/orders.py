@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from tillflow.concurrency import together
 from tillflow.functions.values import money_sum
-from tillflow.operators.orders import current_orders, flag_orders, rejected_orders, supersede
+from tillflow.operators.orders import (
+    REJECTED_ORDERS,
+    current_orders,
+    flag_orders,
+    rejected_orders,
+    supersede,
+)
 from tillflow.sources.feeds import ORDERS, Source
 from tillflow.sources.keyed_tables import KeyedTable, RevisedTable
 from tillflow.sources.serving import buyer_table, order_table
@@ -37,8 +43,7 @@ class OrderJob(StreamJob):
     def __post_init__(self) -> None:
         self.table = order_table(self.spark, self.output)
         self.buyers = buyer_table(self.spark, self.output)
-        rejected = f"{ORDERS.schema}, row_no int, reason string"
-        self.quarantine = Quarantine(self.spark, self.output, "orders", rejected)
+        self.quarantine = Quarantine(self.spark, self.output, "orders", REJECTED_ORDERS)
 
     def tables(self) -> Sequence[KeyedTable]:
         """The orders and the buyers."""

@@ -5,13 +5,13 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.concurrency import together
 from tillflow.functions.times import SECOND_MS
 from tillflow.operators.joins import skew_join
-from tillflow.operators.orders import rejected_orders, typed_orders
+from tillflow.operators.orders import REJECTED_ORDERS, rejected_orders, typed_orders
 from tillflow.operators.ranking import first_per_key
 from tillflow.operators.sales import (
     MAX_WAIT_SECONDS,
@@ -24,15 +24,10 @@ from tillflow.operators.users import typed_users, with_profile_at
 from tillflow.sources.feeds import LINES, ORDERS, USERS, Source
 from tillflow.sources.folders import Folder, follow_folder
 from tillflow.sources.keyed_tables import KeyedTable, RankedTable, RevisedTable
+from tillflow.sources.serving import enriched_sale_table, matched_sale_table
 from tillflow.sources.tables import Quarantine, Table
 from tillflow.streaming.job import Batch, StreamJob
 
-_SALE = """
-    order_detail_id string, order_id string, order_status string, create_time timestamp,
-    user_id string, sku_id string, sku_price decimal(18,2), sku_name string, dt date,
-    matched_at timestamp, pair_rank array<bigint>
-"""
-
 
 @dataclass
 class ArrivalJoinJob(StreamJob):
@@ -47,7 +42,7 @@ class ArrivalJoinJob(StreamJob):
     max_wait_seconds: int = field(default=MAX_WAIT_SECONDS, kw_only=True)
     disorder_seconds: int = field(default=60, kw_only=True)
 
-    def _watermarked(self, messages: DataFrame, side: str, *columns: Column | str) -> DataFrame:
+    def _watermarked(self, messages: DataFrame, side: str, columns: list[str]) -> DataFrame:
         arrival = f"{side}_arrived_at"
         selected = messages.select(*columns, F.col("arrived_at").alias(arrival))
         return selected.withWatermark(arrival, f"{self.disorder_seconds} seconds")
@@ -56,28 +51,23 @@ class ArrivalJoinJob(StreamJob):
         """Every pair of a line and an order message, as a sale."""
         position = F.array("msg_id", "row_no")
         orders = self._watermarked(
-            typed_orders(order_messages).withColumnRenamed("create_date", "dt"),
+            typed_orders(order_messages).withColumn("order_position", position),
             "order",
-            *["id", "order_status", "create_time", "user_id", "dt"],
-            position.alias("order_position"),
+            ["id", "order_status", "create_time", "user_id", "create_date", "order_position"],
         )
         lines = self._watermarked(
-            typed_lines(LINES.stream(self.spark, self.lines)),
+            typed_lines(LINES.stream(self.spark, self.lines)).withColumn("line_position", position),
             "line",
-            *["order_detail_id", "order_id", "sku_id", "sku_price", "sku_name"],
-            position.alias("line_position"),
+            ["order_detail_id", "order_id", "sku_id", "sku_price", "sku_name", "line_position"],
         )
         return join_on_arrival(orders, lines, self.max_wait_seconds).withColumns(
             {
+                "dt": F.col("create_date"),
                 "matched_at": F.greatest("order_arrived_at", "line_arrived_at"),
                 "pair_rank": F.concat("line_position", "order_position"),
             }
         )
 
-    def _sale_table(self, name: str, schema: str) -> RevisedTable:
-        path = f"{self.output}/{name}"
-        return RevisedTable(self.spark, path, schema, keys=["order_detail_id"], partition_by="dt")
-
 
 def _best_pairs(sales: DataFrame) -> DataFrame:
     """Per line, the pair with its latest message, then with the latest message of the order."""
@@ -101,9 +91,8 @@ class SaleDetailJob(ArrivalJoinJob):
     name = "sale_details"
 
     def __post_init__(self) -> None:
-        self.table = self._sale_table("matched_sales", _SALE)
-        rejected = f"{ORDERS.schema}, row_no int, reason string"
-        self.quarantine = Quarantine(self.spark, self.output, "sale_orders", rejected)
+        self.table = matched_sale_table(self.spark, self.output)
+        self.quarantine = Quarantine(self.spark, self.output, "sale_orders", REJECTED_ORDERS)
 
     def tables(self) -> Sequence[KeyedTable]:
         """The sales."""
@@ -140,8 +129,7 @@ class EnrichedSalesJob(ArrivalJoinJob):
     name = "enriched_sales"
 
     def __post_init__(self) -> None:
-        buyer = "user_gender string, user_age int, user_level string"
-        self.table = self._sale_table("enriched_sales", f"{_SALE}, {buyer}")
+        self.table = enriched_sale_table(self.spark, self.output)
         self.profiles = RankedTable(
             self.spark,
             f"{self.output}/sale_profiles",
@@ -223,7 +211,7 @@ class JoinTimeoutJob(ArrivalJoinJob):
             position = F.when(F.isnotnull("msg_id"), F.array("msg_id", "row_no"))
             tagged = messages.withColumn(side, position)
             paced = tagged.unionByName(heartbeats, allowMissingColumns=True)
-            return self._watermarked(paced, side, side, *ids)
+            return self._watermarked(paced, side, [side, *ids])
 
         orders = typed_orders(ORDERS.stream(self.spark, self.orders))
         lines = typed_lines(LINES.stream(self.spark, self.lines))
