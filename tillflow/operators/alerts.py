@@ -143,8 +143,8 @@ def blind_claims(startups: DataFrame, events: DataFrame) -> DataFrame:
     clicks = events.where(F.col("evid") == CLICK).select(*who_and_when, F.lit(True))
     claims = events.where(F.col("evid") == COUPON).select(who_and_when).dropna()
     traced = as_of_join(
-        claims,
-        logins.union(clicks),
+        claims.distinct(),
+        logins.union(clicks).distinct(),
         "last",
         keys=["mid", "uid"],
         at=F.col("ts"),

@@ -2,7 +2,8 @@
 
 A window partitioned by key alone gives all rows of a hot device or buyer to a single task. Here
 each key is cut into chunks along its order. One summary row per chunk carries the aggregate of
-all earlier chunks into it, and the chunks are then scanned in parallel.
+all earlier chunks into it, and the chunks are then scanned in parallel. Copies of one row cannot
+be split that way, so callers drop them first.
 """
 
 from __future__ import annotations

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.people import age_on
@@ -15,7 +15,7 @@ from tillflow.operators.ranking import latest_messages
 
 # How long an order and its lines wait for each other on the stream.
 MAX_WAIT_SECONDS = 300
-ORDER_COPIES = 2
+SLOTS_PER_ORDER = 2
 
 
 def typed_lines(messages: DataFrame) -> DataFrame:
@@ -99,28 +99,38 @@ def sale_details(orders: DataFrame, lines: DataFrame, users: DataFrame) -> DataF
 
 
 def join_on_arrival(
-    orders: DataFrame, lines: DataFrame, max_wait_seconds: int, how: str = "inner"
+    orders: DataFrame, lines: DataFrame, max_wait_seconds: int, salts: int = 1, how: str = "inner"
 ) -> DataFrame:
     """Pair order and line messages that arrive at most `max_wait_seconds` apart, either first.
 
-    Orders have `id` and `order_arrived_at`, lines `order_id` and `line_arrived_at`. On streams
-    with watermarks, the time bounds let Spark forget a message once it can no longer pair.
+    Orders have `id` and `order_arrived_at`, lines `order_detail_id`, `order_id` and
+    `line_arrived_at`. On streams with watermarks, the time bounds let Spark forget a message once
+    it can no longer pair.
 
     A time slot is part of the join key. Slots are twice the wait long, so an order reaches
-    exactly `ORDER_COPIES` of them. That spreads a much-repeated order id over many state
-    partitions, and a message is compared only with those that arrived near it.
+    exactly `SLOTS_PER_ORDER` of them. That spreads a much-repeated order id over many state
+    partitions, and a message is compared only with those that arrived near it. Within a slot,
+    an order's lines are dealt out over `salts` keys, each of which gets a copy of the order.
     """
-    if max_wait_seconds <= 0:
-        raise ValueError("the longest wait must be positive")
+    if max_wait_seconds <= 0 or salts <= 0:
+        raise ValueError("the longest wait and the number of salts must be positive")
     wait, wait_ms = F.lit(timedelta(seconds=max_wait_seconds)), max_wait_seconds * SECOND_MS
     order_time, line_time = F.col("order_arrived_at"), F.col("line_arrived_at")
-    first_slot = floor_div(F.unix_millis(order_time) - wait_ms, 2 * wait_ms)
-    reaching = orders.withColumn("order_slot", F.explode(F.array(first_slot, first_slot + 1)))
-    slotted = lines.withColumn("line_slot", floor_div(F.unix_millis(line_time), 2 * wait_ms))
+
+    def first_cell(ms: Column) -> Column:
+        return floor_div(ms, SLOTS_PER_ORDER * wait_ms) * salts
+
+    lowest = first_cell(F.unix_millis(order_time) - wait_ms)
+    reached = F.sequence(lowest, lowest + (SLOTS_PER_ORDER * salts - 1))
+    own = first_cell(F.unix_millis(line_time)) + F.pmod(F.hash("order_detail_id"), F.lit(salts))
     paired = (
         F.col("id").isNotNull()
         & (F.col("id") == F.col("order_id"))
-        & (F.col("order_slot") == F.col("line_slot"))
+        & (F.col("order_cell") == F.col("line_cell"))
         & line_time.between(order_time - wait, order_time + wait)
     )
-    return reaching.join(slotted, paired, how).drop("order_slot", "line_slot")
+    return (
+        orders.withColumn("order_cell", F.explode(reached))
+        .join(lines.withColumn("line_cell", own), paired, how)
+        .drop("order_cell", "line_cell")
+    )

@@ -18,7 +18,7 @@ def with_launch_context(events: DataFrame, startups: DataFrame) -> DataFrame:
     """Each event once, with the channel and app version of its device's latest launch."""
     launched = as_of_join(
         delivered_once(events, "mid", "evid", "ts"),
-        startups,
+        delivered_once(startups, "mid", "ts", "ch", "vs"),
         "launch",
         keys=["mid"],
         at=F.col("ts"),

@@ -18,6 +18,7 @@ from tillflow.functions.values import (
     read_quantity,
     read_time,
 )
+from tillflow.operators.joins import skew_join
 from tillflow.operators.ordered import TIME_CHUNK_MS, as_of_join
 from tillflow.operators.orders import typed_orders
 from tillflow.sources.folders import materialize
@@ -112,7 +113,9 @@ def wait_coverage(
 
     A line's nearest order message is the last one before it or the first one after it. Two as-of
     joins, the second on reversed time, find both without pairing all resends with each other.
+    They run over distinct arrivals, so a huge order whose lines come at once is a single row.
     """
+    arrival = ["order_id", "arrived_at"]
     moment = F.unix_micros("arrived_at")
     orders = materialize(
         typed_orders(order_messages).select(F.col("id").alias("order_id"), "arrived_at")
@@ -120,7 +123,7 @@ def wait_coverage(
 
     def gaps(time: Column) -> DataFrame:
         matched = as_of_join(
-            line_messages.select("id", "order_id", "arrived_at"),
+            line_messages.select(arrival).distinct(),
             orders,
             "nearest",
             keys=["order_id"],
@@ -139,9 +142,9 @@ def wait_coverage(
         )
         for wait in waits
     ]
+    nearest = gaps(moment).union(gaps(-moment)).groupBy(arrival).agg(F.min("gap").alias("gap"))
     return (
-        gaps(moment)
-        .union(gaps(-moment))
+        skew_join(line_messages, nearest, arrival, "left")
         .groupBy("id")
         .agg(date_of(F.min("arrived_at")).alias("arrival_date"), F.min("gap").alias("gap"))
         .groupBy("arrival_date")

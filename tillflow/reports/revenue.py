@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.times import DAY_MS
 from tillflow.functions.values import MONEY, money_sum, money_total
 from tillflow.operators.joins import skew_join
+from tillflow.operators.logs import delivered_once
 from tillflow.operators.ordered import as_of_join
 from tillflow.operators.users import with_profile_at
 
@@ -81,7 +82,7 @@ def revenue_by_channel(orders: DataFrame, startups: DataFrame, lookback_days: in
     ordered_at = F.unix_millis("create_time")
     launched = as_of_join(
         orders.select("user_id", "create_time", "create_date", "total_amount"),
-        startups.withColumnRenamed("uid", "user_id"),
+        delivered_once(startups, F.col("uid").alias("user_id"), "ts", "ch"),
         "launch",
         keys=["user_id"],
         at=ordered_at,

@@ -15,7 +15,7 @@ from tillflow.operators.orders import REJECTED_ORDERS, rejected_orders, typed_or
 from tillflow.operators.ranking import first_per_key
 from tillflow.operators.sales import (
     MAX_WAIT_SECONDS,
-    ORDER_COPIES,
+    SLOTS_PER_ORDER,
     describe_buyers,
     join_on_arrival,
     typed_lines,
@@ -34,13 +34,16 @@ class ArrivalJoinJob(StreamJob):
     """A job over the stream-stream join of orders and lines on their time of arrival.
 
     Each feed must come in order of `arrived_at`, give or take `disorder_seconds`; one feed may
-    lag behind the other by any amount.
+    lag behind the other by any amount. `salts` is the number of tasks that share one order's
+    lines when they all arrive at once; the orders kept in the state multiply by it. Neither it
+    nor the wait may change once the job has a checkpoint.
     """
 
     orders: Source
     lines: Source
     max_wait_seconds: int = field(default=MAX_WAIT_SECONDS, kw_only=True)
     disorder_seconds: int = field(default=60, kw_only=True)
+    salts: int = field(default=2, kw_only=True)
 
     def _watermarked(self, messages: DataFrame, side: str, columns: list[str]) -> DataFrame:
         arrival = f"{side}_arrived_at"
@@ -60,7 +63,7 @@ class ArrivalJoinJob(StreamJob):
             "line",
             ["order_detail_id", "order_id", "sku_id", "sku_price", "sku_name", "line_position"],
         )
-        return join_on_arrival(orders, lines, self.max_wait_seconds).withColumns(
+        return join_on_arrival(orders, lines, self.max_wait_seconds, self.salts).withColumns(
             {
                 "dt": F.col("create_date"),
                 "matched_at": F.greatest("order_arrived_at", "line_arrived_at"),
@@ -219,6 +222,7 @@ class JoinTimeoutJob(ArrivalJoinJob):
             waiting(orders, "order", "id"),
             waiting(lines, "line", "order_id", "order_detail_id"),
             self.max_wait_seconds,
+            self.salts,
             "full_outer",
         )
         alone = joined.where(F.isnull("order") != F.isnull("line"))
@@ -235,5 +239,6 @@ class JoinTimeoutJob(ArrivalJoinJob):
     def process(self, batch: Batch) -> None:
         """Report lone lines, and the orders of which no copy in the join found a line."""
         messages = batch.rows.groupBy(batch.rows.columns).count()
-        lone = messages.where((F.col("side") == "line") | (F.col("count") >= ORDER_COPIES))
+        all_copies = F.col("count") >= SLOTS_PER_ORDER * self.salts
+        lone = messages.where((F.col("side") == "line") | all_copies)
         self.table.insert_missing(lone, ["msg_id", "row_no"])
