@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, at, data_files, frame, ms, rows
+from tillflow.operators.sales import SLOTS_PER_ORDER
 from tillflow.sources import schemas
 from tillflow.sources.feeds import EVENTS, LINES, ORDERS, STARTUPS, USERS
 from tillflow.sources.topics import RECORDS, FolderTopics
@@ -160,7 +161,8 @@ def test_orders_and_lines_meet_across_batches_and_are_then_forgotten(run, capsys
 
     assert sales.stored("order_detail_id") == [("early",), ("late",)]
     assert rows(sales.job.quarantine.read(), "id") == [("bad",)]
-    assert query.lastProgress.stateOperators[0].numRowsTotal == 3
+    last_order_and_line = SLOTS_PER_ORDER * sales.job.salts + 1
+    assert query.lastProgress.stateOperators[0].numRowsTotal == last_order_and_line
     assert "early" in capsys.readouterr().out
 
 
