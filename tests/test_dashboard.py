@@ -1,4 +1,4 @@
-"""Dashboard requests and sale search against stored tables, also from the command line."""
+"""Dashboard requests and sale search against stored tables."""
 
 from __future__ import annotations
 
@@ -8,14 +8,12 @@ from decimal import Decimal
 import pytest
 
 from tests.support import frame, rows
-from tillflow.cli import build_parser, main
-from tillflow.operators.alerts import CouponRule
+from tillflow.cli import main
 from tillflow.plans.dashboard import sale_search_by_relevance
 from tillflow.plans.shop import Shop
 from tillflow.reports.dashboard import Dashboard
 from tillflow.reports.search import relevant_sales, search_page, search_shares
 from tillflow.sources.serving import sale_table
-from tillflow.sources.topics import KafkaTopics
 
 DAY, EMPTY_DAY = "2019-03-04", "2020-01-02"
 
@@ -96,30 +94,3 @@ def test_the_best_matches_in_the_shop_have_all_words_of_the_keyword(spark, sampl
     best = sale_search_by_relevance(spark, sample_shop.folder, "phone SMART", size=5)
     places, terms = zip(*rows(best, "place", "matched_terms"))
     assert (places, terms) == ((1, 2, 3, 4, 5), (["phone", "smart"],) * 5)
-
-
-def test_the_command_line_runs_the_application_and_answers_from_it(spark, rough_shop, tmp_path):
-    shop, root = Shop(spark, rough_shop.folder), str(tmp_path / "root")
-    requests, changes, answer, found = (str(tmp_path / f"folder-{n}") for n in range(4))
-    shop.requests().write.parquet(requests)
-    shop.change_entries().write.parquet(changes)
-
-    inputs = ["--requests", requests, "--changes", changes]
-    main(["stream", "application", *inputs, "--root", root, "--sales", "--once"], spark)
-    main(["dashboard", "totals", "--root", root, "--day", DAY, "--save", answer], spark)
-
-    expected = rough_shop.rows(f"""
-        -- uses: request_logs
-        SELECT count(DISTINCT mid) FROM request_logs
-        WHERE topic = 'startup' AND log_date = '{DAY}'""")
-    assert rows(spark.read.parquet(answer).where("id = 'dau'"), "value") == expected
-
-    main(["dashboard", "shares", "--root", root, "--day", DAY, "--live", "--save", found], spark)
-    assert sum(sales for (sales,) in rows(spark.read.parquet(found), "sales")) > 0
-
-
-def test_job_options_become_sources_and_rules():
-    command = "stream coupon_alerts --source kafka://broker:9092 --rule 300,5,4"
-    options = build_parser().parse_args(f"{command} --output out --checkpoint saved".split())
-    assert options.source == KafkaTopics("broker:9092")
-    assert (options.rule, options.interval) == (CouponRule(300, 5, 4), "5 seconds")

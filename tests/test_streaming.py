@@ -12,6 +12,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from tests.support import arrow_table, at, data_files, frame, ms, rows
+from tillflow.loads.devices import backfill_daily_active
+from tillflow.operators.alerts import CouponRule
 from tillflow.operators.sales import SLOTS_PER_ORDER
 from tillflow.sources import schemas
 from tillflow.sources.feeds import EVENTS, LINES, ORDERS, STARTUPS, USERS
@@ -81,6 +83,15 @@ def test_a_device_counts_on_both_sides_of_midnight_and_a_late_start_wins(run):
     assert rows(daily.job.quarantine.read(), "log_id", "batch_id") == [(3, 0)]
 
 
+def test_startups_beyond_the_longest_delay_wait_for_a_backfill(run):
+    daily = run(DailyActiveJob, STARTUPS.schema, max_delay_hours=2)
+    daily.feed([log(1, 0, arrived_at=at(7201)), log(2, 1, arrived_at=at(7201))])
+    assert daily.stored("log_id") == [(2,)]
+
+    backfill_daily_active(daily.job.quarantine.read().where("reason = 'late'"), daily.job.table)
+    assert daily.stored("log_id") == [(1,)]
+
+
 def test_a_job_runs_on_an_interval_and_refuses_a_new_checkpoint(spark, run, tmp_path):
     daily = run(DailyActiveJob, STARTUPS.schema)
     daily.land([log(1, 0)])
@@ -139,6 +150,13 @@ def test_alerts_span_batches_and_yield_to_late_clicks(run):
     assert alerts.stored() == []
 
 
+def test_a_click_beyond_the_longest_delay_clears_no_alert(run):
+    alerts = run(CouponAlertJob, EVENTS.schema, rule=CouponRule(120, 60, 1), max_delay_hours=1)
+    too_late = log(2, 2, evid="clickItem", arrived_at=at(9000))
+    alerts.feed([log(1, 1, evid="coupon", uid="a"), too_late])
+    assert alerts.stored("ts") == [(ms(60),), (ms(120),)]
+
+
 def test_a_late_event_joins_two_sessions(run):
     sessions = run(SessionJob, EVENTS.schema)
     sessions.feed([log(1, -1800, uid="a"), log(2, 1800, uid="a"), log(3, 1801, uid="b")])

@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.loads.devices import backfill_daily_active
 from tillflow.loads.logs import reload_archive
 from tillflow.operators.alerts import CouponRule
 from tillflow.operators.changes import DATABASE
@@ -19,7 +20,12 @@ from tillflow.reports.search import search_page, search_shares
 from tillflow.session import get_session
 from tillflow.sources import schemas
 from tillflow.sources.keyed_tables import KeyedTable
-from tillflow.sources.serving import enriched_sale_table, sale_table
+from tillflow.sources.serving import (
+    daily_active_table,
+    enriched_sale_table,
+    sale_table,
+    startup_quarantine,
+)
 from tillflow.sources.tables import Table
 from tillflow.sources.topics import FolderTopics, KafkaTopics, Topics
 from tillflow.streaming.alerts import CouponAlertJob
@@ -79,6 +85,7 @@ def coupon_rule(text: str) -> CouponRule:
 _CONVERTERS: dict[str, Callable[[str], object]] = {
     "str": str,
     "int": int,
+    "int | None": int,
     "float": float,
     "Topics": topics,
     "Source": feed_source,
@@ -141,6 +148,12 @@ def load(spark: SparkSession, data_dir: str, root: str) -> None:
     shop.load_sale_details(root)
 
 
+def backfill(spark: SparkSession, root: str) -> None:
+    """Merges the quarantined late startups into the daily-active table; stop its job first."""
+    late = startup_quarantine(spark, root).read()
+    backfill_daily_active(late, daily_active_table(spark, root)).show(SHOWN_ROWS)
+
+
 def reload_logs(spark: SparkSession, archive: str, root: str, days: str = "") -> None:
     """Reads the log archive, or its comma-separated days, into typed tables under a root."""
     reload_archive(spark, archive, root, days.split(",") if days else None)
@@ -200,7 +213,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--once", action="store_true", help="stop when all input is read")
 
     tables = group("tables", "fill stored tables in batch")
-    for function in (load, reload_logs):
+    for function in (load, backfill, reload_logs):
         _add_command(tables, function.__name__, function)
 
     requests = {function.__name__: function for function in (totals, hourly, search, shares)}

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.json_objects import field_value, object_fields, with_number_field
-from tillflow.functions.times import date_of_ms, hour_of_ms
+from tillflow.functions.times import HOUR_MS, date_of_ms, hour_of_ms
 from tillflow.sources.feeds import EVENTS, STARTUPS
 
 REJECTED = "rejected"
@@ -56,6 +56,13 @@ def with_log_time(logs: DataFrame) -> DataFrame:
     return logs.withColumns({"log_date": date_of_ms("ts"), "log_hour": hour_of_ms("ts")})
 
 
+def delayed_beyond(hours: int | None) -> Column:
+    """True for a log that arrived more than so many hours after its stamp; never, for None."""
+    if hours is None:
+        return F.lit(False)
+    return F.unix_millis("arrived_at") - F.col("ts") > hours * HOUR_MS
+
+
 def delivered_once(logs: DataFrame, *columns: Column | str) -> DataFrame:
     """`log_id` and the given columns, without the copies that repeated deliveries leave."""
     return logs.select("log_id", *columns).distinct()

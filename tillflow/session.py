@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Recording the Python call site of every expression slows the planning of each micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One micro-batch compiles more classes than the default 100, so the next would start over.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Unlike the default INT96, this type has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Per-device and per-user state outgrows the heap; RocksDB keeps it on local disk.

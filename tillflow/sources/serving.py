@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from tillflow.sources.feeds import STARTUPS
 from tillflow.sources.keyed_tables import RankedTable, RevisedTable
-from tillflow.sources.tables import Table
+from tillflow.sources.tables import Quarantine, Table
 
 _DAILY_ACTIVE = """
     log_date date, mid string, uid string, appid string, area string, os string, ch string,
@@ -43,6 +44,11 @@ def daily_active_table(spark: SparkSession, root: str) -> RankedTable:
     )
 
 
+def startup_quarantine(spark: SparkSession, root: str) -> Quarantine:
+    """The startups that the daily-active job set aside, each with a `reason`."""
+    return Quarantine(spark, root, "startups", f"{STARTUPS.schema}, reason string")
+
+
 def order_table(spark: SparkSession, root: str) -> RevisedTable:
     """Orders with masked phones and first-order flags, partitioned by date of creation."""
     return RevisedTable(spark, f"{root}/orders", _ORDERS, keys=["id"], partition_by="create_date")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +17,9 @@ from tillflow.operators.alerts import (
     count_copies,
     coupon_alerts,
 )
+from tillflow.operators.logs import delayed_beyond
 from tillflow.sources.feeds import EVENTS, Source
-from tillflow.sources.keyed_tables import KeyedTable, RevisedTable
+from tillflow.sources.keyed_tables import RevisedTable
 from tillflow.streaming.job import Batch, StreamJob
 
 
@@ -29,11 +29,13 @@ class CouponAlertJob(StreamJob):
 
     Logs come up to days late, and a late event can raise an alert or, as a click, clear one.
     So there is no watermark. Events are kept in a dated table, and each batch checks anew just
-    the device minutes that its events can affect.
+    the device minutes that its events can affect. Events more than `max_delay_hours` late, if
+    that is set, are ignored, and dates older than that are never read again.
     """
 
     source: Source
     rule: CouponRule = LIVE_RULE
+    max_delay_hours: int | None = None
 
     name = "coupon_alerts"
 
@@ -55,14 +57,10 @@ class CouponAlertJob(StreamJob):
             partition_by="log_date",
         )
 
-    def tables(self) -> Sequence[KeyedTable]:
-        """The alerts and the events behind them."""
-        return [self.table, self.events]
-
     def stream(self) -> DataFrame:
         """The events of known devices, with the columns that the rule needs."""
-        events = EVENTS.stream(self.spark, self.source)
-        return events.dropna(subset=["mid", "ts"]).select(RULE_COLUMNS)
+        events = EVENTS.stream(self.spark, self.source).dropna(subset=["mid", "ts"])
+        return events.where(~delayed_beyond(self.max_delay_hours)).select(RULE_COLUMNS)
 
     def process(self, batch: Batch) -> None:
         """Keep the batch's events, with how often each came, and revise the alerts."""

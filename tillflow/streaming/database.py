@@ -2,10 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.concurrency import together
@@ -16,7 +15,7 @@ from tillflow.operators.users import PROFILE_FIELDS, typed_users
 from tillflow.sources import schemas
 from tillflow.sources.feeds import USERS, Source
 from tillflow.sources.folders import follow_folder
-from tillflow.sources.keyed_tables import KeyedTable, RankedTable, RevisedTable
+from tillflow.sources.keyed_tables import RankedTable, RevisedTable
 from tillflow.streaming.job import Batch, StreamJob
 
 
@@ -37,10 +36,6 @@ class UserTableJob(StreamJob):
         """
         self.table = RevisedTable(self.spark, f"{self.output}/users", schema, keys=["user_id"])
 
-    def tables(self) -> Sequence[KeyedTable]:
-        """The users."""
-        return [self.table]
-
     def stream(self) -> DataFrame:
         """The new row of every user whom a batch touches."""
         updated_at = F.col("arrived_at").alias("updated_at")
@@ -83,10 +78,6 @@ class MirrorJob(StreamJob):
             precedence=[F.desc("entry_id"), F.desc("row_no")],
         )
 
-    def tables(self) -> Sequence[KeyedTable]:
-        """The mirror."""
-        return [self.table]
-
     def rows(self) -> DataFrame:
         """The rows that exist now, each with the change that last wrote it."""
         return self.table.read().where(F.col("op") != "DELETE").drop("row_no")
@@ -134,22 +125,15 @@ class UnpaidOrdersJob(StreamJob):
             self.spark, f"{self.output}/change_clock", "job string, micros bigint", keys=["job"]
         )
 
-    def tables(self) -> Sequence[KeyedTable]:
-        """The overdue orders, all watched orders and the clock."""
-        return [self.table, self.watched, self.clock]
-
     def stream(self) -> DataFrame:
         """All change entries: any of them, a heartbeat too, moves the clock."""
         return follow_folder(self.spark, self.source, schemas.CHANGE_ENTRIES)
 
     def process(self, batch: Batch) -> None:
         """Check the orders that the batch changes, and those whose deadline it passes."""
-        overdue, watched, clock = (table.for_batch(batch.id) for table in self.tables())
-        ticks = batch.rows.select(F.lit(None).alias("job"), F.unix_micros("executed_at"))
-        stored_tick = F.when(F.isnotnull("job"), F.col("micros"))
-        times = clock.read().union(ticks).agg(F.max(stored_tick), F.max("micros")).first()
-        before, now = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in times)
-
+        overdue, watched = self.table.for_batch(batch.id), self.watched.for_batch(batch.id)
+        clock = self.clock.for_batch(batch.id)
+        before, now = _times_before_and_after(batch.rows, clock)
         deadline, paid_at = F.col("inserted.expire_time"), F.col("paid_at")
         news = batch.keep(_inserts_and_payments(batch.rows, self.database))
         expiring = watched.versions.read().where((deadline >= before) & (deadline < now))
@@ -171,6 +155,15 @@ class UnpaidOrdersJob(StreamJob):
         )
 
 
+def _times_before_and_after(entries: DataFrame, clock: RevisedTable) -> list[Column]:
+    """The stored clock, null at first, and the clock as the entries leave it, as constants."""
+    stored = clock.read().select(F.col("micros").alias("before"), "micros")
+    ticks = entries.select(F.unix_micros("executed_at").alias("micros"))
+    times = stored.unionByName(ticks, allowMissingColumns=True)
+    latest = times.agg(F.max("before"), F.max("micros")).first()
+    return [F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in latest]
+
+
 def _inserts_and_payments(entries: DataFrame, database: str) -> DataFrame:
     images = order_images(
         entries, "order_status", "user_id", "total_amount", "expire_time", database=database

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,11 +11,10 @@ from tillflow.concurrency import together
 from tillflow.functions.sketches import distinct_sketch
 from tillflow.functions.times import date_of_ms
 from tillflow.operators.devices import device_startups
-from tillflow.operators.logs import with_log_time
+from tillflow.operators.logs import delayed_beyond, with_log_time
 from tillflow.sources.feeds import EVENTS, STARTUPS, Source
-from tillflow.sources.keyed_tables import KeyedTable, RevisedTable
-from tillflow.sources.serving import daily_active_table
-from tillflow.sources.tables import Quarantine
+from tillflow.sources.keyed_tables import RevisedTable
+from tillflow.sources.serving import daily_active_table, startup_quarantine
 from tillflow.streaming.job import Batch, StreamJob
 
 
@@ -26,31 +24,36 @@ class DailyActiveJob(StreamJob):
 
     The table itself remembers who has been counted. A batch is compared with the dates that it
     touches, and writes only unseen devices and late startups that precede the stored one.
+
+    Startups more than `max_delay_hours` late, if that is set, are quarantined for a backfill,
+    which keeps every batch to the last few dates.
     """
 
     source: Source
+    max_delay_hours: int | None = None
 
     name = "daily_active"
 
     def __post_init__(self) -> None:
         self.table = daily_active_table(self.spark, self.output)
-        self.quarantine = Quarantine(self.spark, self.output, "startups", STARTUPS.schema)
-
-    def tables(self) -> Sequence[KeyedTable]:
-        """The daily-active table."""
-        return [self.table]
+        self.quarantine = startup_quarantine(self.spark, self.output)
 
     def stream(self) -> DataFrame:
         """Startups as they arrive."""
         return STARTUPS.stream(self.spark, self.source)
 
     def process(self, batch: Batch) -> None:
-        """Set aside startups without a device or time, and upsert the others."""
-        unusable = batch.rows.where(F.isnull("mid") | F.isnull("ts"))
+        """Set aside the startups that cannot be counted now, and upsert the others."""
+        reason = (
+            F.when(F.isnull("mid"), "missing mid")
+            .when(F.isnull("ts"), "missing ts")
+            .when(delayed_beyond(self.max_delay_hours), "late")
+        )
+        checked = batch.rows.withColumn("reason", reason)
         together(
             self.spark,
-            lambda: self.quarantine.put(unusable, batch.id),
-            lambda: self.table.upsert(device_startups(batch.rows)),
+            lambda: self.quarantine.put(checked.where(F.isnotnull("reason")), batch.id),
+            lambda: self.table.upsert(with_log_time(checked.where(F.isnull("reason")))),
         )
 
 
@@ -75,10 +78,6 @@ class DeviceRegistryJob(StreamJob):
         """
         self.table = RevisedTable(self.spark, f"{self.output}/devices", schema, keys=["mid"])
 
-    def tables(self) -> Sequence[KeyedTable]:
-        """The register."""
-        return [self.table]
-
     def stream(self) -> DataFrame:
         """The new register row of every device that a batch touches."""
         devices = (
@@ -125,10 +124,6 @@ class HourlyAudienceJob(StreamJob):
             partition_by="log_date",
         )
 
-    def tables(self) -> Sequence[KeyedTable]:
-        """The hourly estimates."""
-        return [self.table]
-
     def stream(self) -> DataFrame:
         """The new estimates of every hour that a batch touches."""
         events = EVENTS.stream(self.spark, self.source).where(F.isnotnull("ts"))

@@ -5,7 +5,6 @@ from __future__ import annotations
 import logging
 import uuid
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
 from dataclasses import dataclass, field
 from typing import ClassVar
 
@@ -46,7 +45,7 @@ class StreamJob(ABC):
 
     Every `compact_every` batches, partitions that have gathered that many small files are
     compacted. With `preview`, the first rows of each batch are printed. Spark fixes the number
-    of `state_partitions` at a job's first start; 0 takes the session's shuffle partitions.
+    of `state_partitions` at a job's first start, by default to the session's shuffle partitions.
     """
 
     spark: SparkSession
@@ -54,7 +53,7 @@ class StreamJob(ABC):
     checkpoint: str = field(kw_only=True)
     compact_every: int = field(default=50, kw_only=True)
     preview: bool = field(default=False, kw_only=True)
-    state_partitions: int = field(default=0, kw_only=True)
+    state_partitions: int | None = field(default=None, kw_only=True)
 
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
@@ -69,9 +68,9 @@ class StreamJob(ABC):
     def process(self, batch: Batch) -> None:
         """Write the effects of one micro-batch."""
 
-    def tables(self) -> Sequence[Table | KeyedTable]:
-        """The tables that the job must compact."""
-        return ()
+    def tables(self) -> list[Table | KeyedTable]:
+        """The tables that the job keeps as attributes."""
+        return [value for value in vars(self).values() if isinstance(value, Table | KeyedTable)]
 
     def shown(self, rows: DataFrame) -> DataFrame:
         """What a preview prints of a batch's rows."""
