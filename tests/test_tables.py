@@ -22,7 +22,7 @@ def of(spark):
 
 @pytest.fixture
 def plain(spark, tmp_path) -> Table:
-    return Table(spark, str(tmp_path / "table"), SCHEMA, "day", sort_by=["key"])
+    return Table(spark, str(tmp_path / "table"), SCHEMA, "day", sort_by="key")
 
 
 @pytest.fixture

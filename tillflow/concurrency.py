@@ -4,10 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from tillflow.sources.folders import Folder
+
+# By default Spark cuts no file into pieces smaller than this.
+SMALLEST_SPLIT_BYTES = 4 * 1024 * 1024
+
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> None:
     """Submit actions side by side, wait for all of them, and raise the first one's failure.
@@ -22,6 +28,10 @@ def together(spark: SparkSession, *actions: Callable[[], object]) -> None:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Rows read from fewer files than there are cores, dealt out evenly; any others as they are."""
-    few_files = len(rows.inputFiles()) < rows.sparkSession.sparkContext.defaultParallelism
-    return rows.hint("rebalance") if few_files else rows
+    """Deal out rows whose files are too few and small to give every core a task."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    if len(files) >= cores:
+        return rows
+    tasks = sum(Folder(spark, unquote(uri)).size() // SMALLEST_SPLIT_BYTES + 1 for uri in files)
+    return rows if tasks >= cores else rows.hint("rebalance")

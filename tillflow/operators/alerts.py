@@ -12,6 +12,7 @@ from tillflow.operators.joins import skew_join
 from tillflow.operators.logs import CLICK, COUPON
 from tillflow.operators.ordered import as_of_join
 from tillflow.operators.ranking import first_per_key
+from tillflow.sources.folders import materialize
 
 RULE_COLUMNS = ["log_id", "mid", "uid", "evid", "itemid", "ts"]
 
@@ -155,12 +156,9 @@ def blind_claims(startups: DataFrame, events: DataFrame) -> DataFrame:
     return blind.select(*who_and_when, F.col("last.since").alias("login_ts"))
 
 
-def login_rule_alerts(
-    claims: DataFrame, within_seconds: int = 300, min_accounts: int = 3
-) -> DataFrame:
-    """Alert when enough accounts have logged in and made `blind_claims` within a short time.
+def _sweep_claims(claims: DataFrame, within_seconds: int, min_accounts: int) -> DataFrame:
+    """The last claim of each device and minute at which enough accounts count.
 
-    The rule is tested at every claim, and the last alert of each device and minute is kept.
     An account counts from its claim until its login is too old. Sweeping over the starts and
     ends of these periods, one device minute at a time, avoids pairing claims with each other.
     """
@@ -199,3 +197,24 @@ def login_rule_alerts(
             F.min("login_ts").alias("first_login_ts"),
         )
     )
+
+
+def login_rule_alerts(
+    startups: DataFrame, events: DataFrame, within_seconds: int = 300, min_accounts: int = 3
+) -> DataFrame:
+    """Alert when enough accounts have logged in and made `blind_claims` within a short time.
+
+    The rule is tested at every claim, and the last alert of each device and minute is kept.
+    Only the few devices that ever had enough claimants have their logs put in order.
+    """
+    shared = materialize(
+        events.where(F.col("evid") == COUPON)
+        .groupBy("mid")
+        .agg(F.count_distinct("uid").alias("accounts"))
+        .where(F.col("accounts") >= min_accounts)
+    )
+    claims = blind_claims(
+        skew_join(startups, shared, "mid", "left_semi"),
+        skew_join(events, shared, "mid", "left_semi"),
+    )
+    return _sweep_claims(materialize(claims), within_seconds, min_accounts)

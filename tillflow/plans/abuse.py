@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators.alerts import CouponRule, alert_windows, blind_claims, login_rule_alerts
+from tillflow.operators.alerts import CouponRule, alert_windows, login_rule_alerts
 from tillflow.operators.orders import typed_orders
 from tillflow.operators.ranking import latest_messages
 from tillflow.plans.shop import Shop
 from tillflow.reports import abuse
-from tillflow.sources.folders import materialize
 
 
 def coupon_alert_windows(
@@ -27,7 +26,7 @@ def coupon_alert_windows(
 def coupon_login_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices on which three accounts logged in and went straight to coupons in five minutes."""
     shop = Shop(spark, data_dir)
-    return login_rule_alerts(materialize(blind_claims(shop.startups(), shop.events())))
+    return login_rule_alerts(shop.startups(), shop.events())
 
 
 def coupon_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,7 +68,7 @@ def sale_search_shares(
 def sale_keyword_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """The word index of sale details, stored by date and sorted by word."""
     index = search.keyword_index(Shop(spark, data_dir).sales())
-    return save_table(index, scratch_folder(spark, "index"), "dt", sort_by=["token"]).read()
+    return save_table(index, scratch_folder(spark, "index"), "dt", sort_by="token").read()
 
 
 def sale_keyword_trend(spark: SparkSession, data_dir: str, keyword: str = KEYWORD) -> DataFrame:

@@ -35,6 +35,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._location))
 
+    def size(self) -> int:
+        """The bytes stored at or under this location."""
+        return self._files.getContentSummary(self._location).getLength()
+
     def create(self) -> Folder:
         """Make the folder and its parents, unless they are there."""
         self._files.mkdirs(self._location)

@@ -31,8 +31,8 @@ _ONLY_PARTITION = "part"
 class KeyedTable(ABC):
     """A table with one current row per partition and key.
 
-    Without `partition_by`, all files lie in one folder. Keys are never null, and files are sorted
-    by them, so a first key that grows with time lets a lookup skip the older files.
+    Without `partition_by`, all files lie in one folder. Keys are never null. Files are sorted by
+    the first key, so one that grows with time lets a lookup skip the older files.
     """
 
     spark: SparkSession
@@ -54,7 +54,7 @@ class KeyedTable(ABC):
         partition = self.partition_by or _ONLY_PARTITION
         added = [] if self.partition_by else [f"{partition} string"]
         schema = ", ".join([self.schema, *self._bookkeeping, *added])
-        return Table(self.spark, self.path, schema, partition, self.keys)
+        return Table(self.spark, self.path, schema, partition, self.keys[0])
 
     @property
     def identity(self) -> list[str]:

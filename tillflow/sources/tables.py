@@ -26,14 +26,14 @@ class Table:
     """A folder of Parquet files, partitioned by one column that is never null.
 
     A table that has not been written yet reads as empty. It allows one writer at a time.
-    Files are sorted by `sort_by`, so that a filter on its first column skips row groups.
+    Files are sorted by `sort_by`, so that a filter on that column skips row groups.
     """
 
     spark: SparkSession
     path: str
     schema: StructType | str
     partition_by: str
-    sort_by: Sequence[str] = ()
+    sort_by: str | None = None
 
     @cached_property
     def folder(self) -> Folder:
@@ -64,7 +64,7 @@ class Table:
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that equal some row of `wanted` in all its columns.
 
-        If `wanted` has the partition column, only its partitions are read. If it has the first
+        If `wanted` has the partition column, only its partitions are read. If it has the
         sort column, only the row groups within its range are.
         """
         if not self.folder.exists():
@@ -72,12 +72,12 @@ class Table:
         extent = []
         if self.partition_by in wanted.columns:
             extent.append(F.collect_set(F.col(self.partition_by).cast("string")).alias("parts"))
-        if self.sort_by and self.sort_by[0] in wanted.columns:
-            extent += [F.min(self.sort_by[0]).alias("low"), F.max(self.sort_by[0]).alias("high")]
+        if self.sort_by in wanted.columns:
+            extent += [F.min(self.sort_by).alias("low"), F.max(self.sort_by).alias("high")]
         bounds = wanted.agg(*extent).first().asDict() if extent else {}
         rows = self.read(bounds.get("parts"))
         if "low" in bounds:
-            rows = rows.where(F.col(self.sort_by[0]).between(bounds["low"], bounds["high"]))
+            rows = rows.where(F.col(self.sort_by).between(bounds["low"], bounds["high"]))
         matching = skew_join(rows, wanted.distinct(), wanted.columns, "left_semi")
         return matching.to(self.empty.schema)
 
@@ -168,13 +168,13 @@ class Table:
         return (
             self.empty.union(rows.to(self.empty.schema))
             .hint("rebalance", self.partition_by)
-            .sortWithinPartitions(self.partition_by, *self.sort_by)
+            .sortWithinPartitions([name for name in (self.partition_by, self.sort_by) if name])
             .write.partitionBy(self.partition_by)
             .options(**NO_SUCCESS_FILE)
         )
 
 
-def save_table(rows: DataFrame, path: str, partition_by: str, sort_by: Sequence[str] = ()) -> Table:
+def save_table(rows: DataFrame, path: str, partition_by: str, sort_by: str | None = None) -> Table:
     """Write rows as a table, replacing an earlier run's."""
     table = Table(rows.sparkSession, path, rows.schema, partition_by, sort_by)
     table.replace(rows)

@@ -36,7 +36,7 @@ class EventTableJob(StreamJob):
             f"""log_id bigint, log_type string, {text_columns(EVENTS.fields)}, ts bigint,
                 log_date date, log_hour string""",
             partition_by="log_date",
-            sort_by=["log_id"],
+            sort_by="log_id",
         )
 
     def stream(self) -> DataFrame:

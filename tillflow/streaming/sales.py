@@ -181,7 +181,7 @@ class JoinTimeoutJob(ArrivalJoinJob):
             """side string, msg_id bigint, order_id string, order_detail_id string,
                arrived_at timestamp, row_no int""",
             partition_by="side",
-            sort_by=["msg_id"],
+            sort_by="msg_id",
         )
         self._heartbeats = Folder(self.spark, f"{self.output}/join_heartbeats")
 
