@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, rows
 from tillflow.operators.alerts import CouponRule
 from tillflow.operators.baskets import frequent_sets, top_partners
-from tillflow.operators.joins import skew_join
-from tillflow.operators.ordered import as_of_join, numbered, running, with_previous
-from tillflow.operators.percentiles import exact_percentiles
 from tillflow.plans.sales import frequent_sku_sets
+from tillflow.relational.joins import skew_join
+from tillflow.relational.ordered import as_of_join, numbered, running, with_previous
+from tillflow.relational.percentiles import exact_percentiles
 from tillflow.reports.abuse import back_test
 from tillflow.sources.feeds import EVENTS
 

@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import plan_text, rows
-from tillflow.operators.joins import skew_join
-from tillflow.operators.ordered import running
-from tillflow.operators.ranking import first_per_key
 from tillflow.plans import abuse, audience, sales
+from tillflow.relational.joins import skew_join
+from tillflow.relational.ordered import running
+from tillflow.relational.ranking import first_per_key
 from tillflow.session import changed_settings
 
 ROWS = 120_000

@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import data_files, frame, rows
-from tillflow.sources.folders import materialize, shared_root
 from tillflow.sources.keyed_tables import RankedTable, RevisedTable
 from tillflow.sources.tables import Table
 
@@ -142,9 +141,3 @@ def test_an_interrupted_compaction_is_finished_by_the_next_write(ranked, of, tmp
     ranked.upsert(of((1, "c", 1, None)))
 
     assert rows(ranked.read(), "key") == [("a",), ("b",), ("c",)]
-
-
-def test_intermediate_results_lie_in_the_shared_folder(spark):
-    files = materialize(spark.range(3)).inputFiles()
-    assert files
-    assert all(shared_root(spark).removeprefix("file:") in path for path in files)

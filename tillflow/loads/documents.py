@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.operators.ranking import first_per_key
+from tillflow.relational.ranking import first_per_key
 from tillflow.sources.keyed_tables import RevisedTable
 from tillflow.sources.tables import Table
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.operators.baskets import item_counts, top_partners
-from tillflow.operators.joins import skew_join
-from tillflow.operators.ordered import numbered
-from tillflow.operators.ranking import top_per_key
+from tillflow.relational.joins import skew_join
+from tillflow.relational.ordered import numbered
+from tillflow.relational.ranking import top_per_key
 from tillflow.sources.folders import materialize
 
 # The model relates each sku to this many others.

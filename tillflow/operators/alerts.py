@@ -8,10 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import MINUTE_MS, SECOND_MS, floor_div, floor_to
-from tillflow.operators.joins import skew_join
 from tillflow.operators.logs import CLICK, COUPON
-from tillflow.operators.ordered import as_of_join
-from tillflow.operators.ranking import first_per_key
+from tillflow.relational.joins import skew_join
+from tillflow.relational.ordered import as_of_join
+from tillflow.relational.ranking import first_per_key
 from tillflow.sources.folders import materialize
 
 RULE_COLUMNS = ["log_id", "mid", "uid", "evid", "itemid", "ts"]

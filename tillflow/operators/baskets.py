@@ -7,8 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.joins import skew_join
-from tillflow.operators.ranking import top_per_key
+from tillflow.relational.joins import skew_join
+from tillflow.relational.ranking import top_per_key
 from tillflow.sources.folders import materialize
 
 # Baskets of more items than this are large; the largest get one bit each of a 64-bit mask.

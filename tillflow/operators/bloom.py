@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.joins import skew_join
+from tillflow.relational.joins import skew_join
 
 # Three bytes per value give about one false positive in a thousand.
 BITS_PER_VALUE = 24

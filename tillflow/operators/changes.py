@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.images import image_value, tidy_image
-from tillflow.operators.ranking import latest_messages
+from tillflow.relational.ranking import latest_messages
 from tillflow.sources.feeds import LINES, ORDERS, USERS
 
 DATABASE = "shop"

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.operators.joins import skew_join
 from tillflow.operators.logs import with_log_time
-from tillflow.operators.ranking import first_per_key
+from tillflow.relational.joins import skew_join
+from tillflow.relational.ranking import first_per_key
 
 
 def device_startups(startups: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.joins import skew_join
+from tillflow.relational.joins import skew_join
 from tillflow.sources.folders import materialize
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillflow.functions.people import mask_phone
 from tillflow.functions.times import date_of, hour_of
 from tillflow.functions.values import is_blank, read_money, read_time
-from tillflow.operators.joins import skew_join
-from tillflow.operators.ranking import first_per_key, latest_messages
+from tillflow.relational.joins import skew_join
+from tillflow.relational.ranking import first_per_key, latest_messages
 from tillflow.sources.feeds import ORDERS
 
 # Values of `order_status`.

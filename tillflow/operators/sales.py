@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillflow.functions.people import age_on
 from tillflow.functions.times import SECOND_MS, floor_div
 from tillflow.functions.values import MONEY, read_money, read_quantity
-from tillflow.operators.joins import skew_join
-from tillflow.operators.ranking import latest_messages
+from tillflow.relational.joins import skew_join
+from tillflow.relational.ranking import latest_messages
 
 # How long an order and its lines wait for each other on the stream.
 MAX_WAIT_SECONDS = 300

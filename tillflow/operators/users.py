@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.values import read_date
-from tillflow.operators.ordered import (
+from tillflow.relational.ordered import (
     NUMBER_CHUNK,
     TIME_CHUNK_MS,
     as_of_join,
     running,
     with_previous,
 )
-from tillflow.operators.ranking import latest_messages
+from tillflow.relational.ranking import latest_messages
 
 PROFILE_FIELDS = ("login_name", "user_level", "birthday", "gender")
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.operators.alerts import CouponRule, alert_windows, login_rule_alerts
 from tillflow.operators.orders import typed_orders
-from tillflow.operators.ranking import latest_messages
 from tillflow.plans.shop import Shop
+from tillflow.relational.ranking import latest_messages
 from tillflow.reports import abuse
 
 

@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.concurrency import spread
 from tillflow.functions.times import parse_instant
 from tillflow.loads.devices import (
     admit_unseen,
@@ -31,7 +30,7 @@ from tillflow.operators.logs import COUPON, REJECTED, stamp_logs
 from tillflow.operators.orders import typed_orders
 from tillflow.plans.shop import REPORT_DAY, Shop
 from tillflow.sources.archive import archive_logs
-from tillflow.sources.folders import scratch_folder
+from tillflow.sources.folders import scratch_folder, spread
 from tillflow.sources.replay import slice_numbers
 from tillflow.sources.serving import daily_active_table
 

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.concurrency import spread
 from tillflow.plans.shop import Shop
 from tillflow.reports import change_audit, log_quality, order_quality, settlement
-from tillflow.sources.folders import scratch_folder
+from tillflow.sources.folders import scratch_folder, spread
 from tillflow.sources.tables import save_table
 
 

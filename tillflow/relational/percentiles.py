@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import floor_div
-from tillflow.operators.ordered import NUMBER_CHUNK
+from tillflow.relational.ordered import NUMBER_CHUNK
 
 
 def exact_percentiles(

@@ -12,8 +12,8 @@ from tillflow.functions.people import mask_phone
 from tillflow.functions.values import money_total
 from tillflow.operators.alerts import LIVE_RULE, CouponRule, alert_windows
 from tillflow.operators.graphs import connected_components, nearest_sources
-from tillflow.operators.joins import skew_join
 from tillflow.operators.logs import COUPON
+from tillflow.relational.joins import skew_join
 from tillflow.sources.folders import materialize
 
 MIN_PHONE_DIGITS = 7

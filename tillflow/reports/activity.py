@@ -11,7 +11,7 @@ from tillflow.functions.times import HOURS, date_of_ms
 from tillflow.functions.values import count_total, money_sum
 from tillflow.operators.devices import device_startups, with_is_new
 from tillflow.operators.logs import delivered_once
-from tillflow.operators.ordered import TIME_CHUNK_MS, with_previous
+from tillflow.relational.ordered import TIME_CHUNK_MS, with_previous
 
 SEGMENTS = ("area", "os", "ch", "vs")
 WEEK_DAYS = 7

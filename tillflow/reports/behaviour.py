@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import HOUR_MS, date_of_ms
-from tillflow.operators.joins import skew_join
 from tillflow.operators.logs import CART, CLICK, delivered_once
-from tillflow.operators.ordered import as_of_join
 from tillflow.operators.page_rank import page_rank
+from tillflow.relational.joins import skew_join
+from tillflow.relational.ordered import as_of_join
 
 _USER_AND_ITEM = ["uid", "itemid"]
 

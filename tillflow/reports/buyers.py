@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.values import money_total
 from tillflow.operators.graphs import find_roots
-from tillflow.operators.joins import skew_join
-from tillflow.operators.percentiles import exact_percentiles
+from tillflow.relational.joins import skew_join
+from tillflow.relational.percentiles import exact_percentiles
 from tillflow.sources.folders import materialize
 
 _QUINTILES = {"p20": 20, "p40": 40, "p60": 60, "p80": 80}

@@ -9,8 +9,8 @@ from tillflow.functions.images import tidy_image
 from tillflow.functions.times import date_of
 from tillflow.functions.values import is_blank
 from tillflow.operators.changes import DATABASE, flatten_changes, order_images, row_writes
-from tillflow.operators.ordered import NUMBER_CHUNK, with_previous
-from tillflow.operators.percentiles import exact_percentiles
+from tillflow.relational.ordered import NUMBER_CHUNK, with_previous
+from tillflow.relational.percentiles import exact_percentiles
 from tillflow.sources.folders import materialize
 
 _SECOND_MICROS = 1_000_000

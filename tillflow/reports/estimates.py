@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.sketches import distinct_sketch
 from tillflow.operators.devices import device_startups
-from tillflow.operators.joins import skew_join
+from tillflow.relational.joins import skew_join
 from tillflow.sources.folders import materialize
 
 REACH_SPANS_DAYS = (1, 7, 30)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.json_objects import field_types, field_value
 from tillflow.functions.times import date_of, date_of_ms
 from tillflow.operators.logs import log_topic, readable_requests
-from tillflow.operators.percentiles import exact_percentiles
+from tillflow.relational.percentiles import exact_percentiles
 from tillflow.sources.feeds import EVENTS, STARTUPS
 from tillflow.sources.folders import materialize
 

@@ -18,9 +18,9 @@ from tillflow.functions.values import (
     read_quantity,
     read_time,
 )
-from tillflow.operators.joins import skew_join
-from tillflow.operators.ordered import TIME_CHUNK_MS, as_of_join
 from tillflow.operators.orders import typed_orders
+from tillflow.relational.joins import skew_join
+from tillflow.relational.ordered import TIME_CHUNK_MS, as_of_join
 from tillflow.sources.folders import materialize
 
 WAITS_SECONDS = (5, 30, 60, 300, 3600, 86400)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillflow.functions.people import UNKNOWN, age_group, gender_group
 from tillflow.functions.values import count_total, money_total
 from tillflow.operators.baskets import frequent_sets, item_counts, top_partners
-from tillflow.operators.joins import skew_join
-from tillflow.operators.ranking import top_per_key
 from tillflow.operators.sales import with_buyers
+from tillflow.relational.joins import skew_join
+from tillflow.relational.ranking import top_per_key
 from tillflow.sources.folders import materialize
 
 CATEGORY_PATH = ("sku_category1_id", "sku_category2_id", "sku_category3_id")

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import DAY_MS
 from tillflow.functions.values import MONEY, money_sum, money_total
-from tillflow.operators.joins import skew_join
 from tillflow.operators.logs import delivered_once
-from tillflow.operators.ordered import as_of_join
 from tillflow.operators.users import with_profile_at
+from tillflow.relational.joins import skew_join
+from tillflow.relational.ordered import as_of_join
 
 
 def _order_figures() -> list[Column]:

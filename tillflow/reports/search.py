@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillflow.functions.people import AGE_GROUPS, GENDER_GROUPS, age_group, gender_group
 from tillflow.functions.text import has_all_tokens, search_terms, tokens
 from tillflow.functions.times import parse_day
-from tillflow.operators.joins import skew_join
+from tillflow.relational.joins import skew_join
 from tillflow.sources.folders import materialize
 from tillflow.sources.keyed_tables import KeyedTable
 from tillflow.sources.tables import Table

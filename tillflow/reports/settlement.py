@@ -9,7 +9,7 @@ from tillflow.functions.times import date_of
 from tillflow.functions.values import money_sum, money_total, read_money, read_time
 from tillflow.operators.changes import DATABASE, final_rows, order_images
 from tillflow.operators.orders import CANCELLED, COMPLETED, PAID, SHIPPED, UNPAID
-from tillflow.operators.ranking import latest_messages
+from tillflow.relational.ranking import latest_messages
 
 _SETTLED = (PAID, SHIPPED, COMPLETED)
 

@@ -18,8 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.operators.joins import skew_join
-from tillflow.operators.ranking import first_per_key
+from tillflow.relational.joins import skew_join
+from tillflow.relational.ranking import first_per_key
 from tillflow.sources.tables import Table
 
 INITIAL_LOAD = -1

@@ -8,8 +8,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.concurrency import spread, together
-from tillflow.sources.folders import Folder
+from tillflow.concurrency import together
+from tillflow.sources.folders import Folder, spread
 
 SLICES = 3
 ROWS_PER_STATE_PARTITION = 20_000

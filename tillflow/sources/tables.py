@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.operators.joins import skew_join
+from tillflow.relational.joins import skew_join
 from tillflow.sources.folders import NO_SUCCESS_FILE, Folder
 
 SMALL_FILE_BYTES = 16 * 1024 * 1024

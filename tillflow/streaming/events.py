@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillflow.concurrency import together
 from tillflow.functions.times import MINUTE_MS, date_of_ms, floor_to, window_starts
 from tillflow.operators.logs import CLICK, with_log_time
-from tillflow.operators.ranking import top_per_key
+from tillflow.relational.ranking import top_per_key
 from tillflow.sources.feeds import EVENTS, Source
 from tillflow.sources.keyed_tables import RevisedTable
 from tillflow.sources.schemas import text_columns

@@ -9,9 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.concurrency import together
 from tillflow.functions.times import SECOND_MS
-from tillflow.operators.joins import skew_join
 from tillflow.operators.orders import REJECTED_ORDERS, rejected_orders, typed_orders
-from tillflow.operators.ranking import first_per_key
 from tillflow.operators.sales import (
     MAX_WAIT_SECONDS,
     SLOTS_PER_ORDER,
@@ -20,6 +18,8 @@ from tillflow.operators.sales import (
     typed_lines,
 )
 from tillflow.operators.users import typed_users, with_profile_at
+from tillflow.relational.joins import skew_join
+from tillflow.relational.ranking import first_per_key
 from tillflow.sources.feeds import LINES, ORDERS, USERS, Source
 from tillflow.sources.folders import Folder, follow_folder
 from tillflow.sources.keyed_tables import RankedTable, RevisedTable

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tillflow.concurrency import together
 from tillflow.functions.times import MINUTE_MS, date_of_ms, floor_div
 from tillflow.functions.values import count_total
-from tillflow.operators.joins import skew_join
 from tillflow.operators.logs import CART, CLICK, COUPON
+from tillflow.relational.joins import skew_join
 from tillflow.sources.feeds import EVENTS, Source
 from tillflow.sources.keyed_tables import RevisedTable
 from tillflow.streaming.events import seen_logs_table, unseen_logs
