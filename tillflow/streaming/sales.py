@@ -91,6 +91,7 @@ class SaleDetailJob(ArrivalJoinJob):
     """Keeps the sale table: one row per line that met its order within the wait."""
 
     name = "sale_details"
+    single_pass = True
 
     def __post_init__(self) -> None:
         self.table = matched_sale_table(self.spark, self.output)
@@ -109,6 +110,8 @@ class SaleDetailJob(ArrivalJoinJob):
     def process(self, batch: Batch) -> None:
         """Upsert the pairs that beat the stored one; a resend may move a sale to another date."""
         table, both = self.table.for_batch(batch.id), batch.keep(batch.rows)
+        if both.isEmpty():
+            return
         pairs = _rows_of(both, "sale")
         stored = table.lookup(pairs.select("order_detail_id"))
         together(
@@ -125,6 +128,7 @@ class EnrichedSalesJob(ArrivalJoinJob):
     users: Source
 
     name = "enriched_sales"
+    single_pass = True
 
     def __post_init__(self) -> None:
         self.table = enriched_sale_table(self.spark, self.output)
@@ -146,6 +150,8 @@ class EnrichedSalesJob(ArrivalJoinJob):
     def process(self, batch: Batch) -> None:
         """Keep the new profiles, then describe the new sales and any that were waiting for them."""
         table, both = self.table.for_batch(batch.id), batch.keep(batch.rows)
+        if both.isEmpty():
+            return
         pairs, new_profiles = _rows_of(both, "sale"), _rows_of(both, "user")
         self.profiles.put(new_profiles)
         ids = pairs.select("order_detail_id").union(_outdated(table, new_profiles))
