@@ -5,8 +5,8 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The location with its scheme, as libraries other than Hadoop expect it."""
+        return self._files.makeQualified(self._location).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything is at this location."""
         return self._files.exists(self._location)
@@ -52,6 +57,11 @@ class Folder:
         """Leave an empty marker file inside."""
         self._files.createNewFile((self / name)._location)
 
+    def write_bytes(self, content: bytes) -> None:
+        """Make a small file at this location, where nothing may be yet."""
+        with closing(self._files.create(self._location, False)) as stream:
+            stream.write(content)
+
     def move_to(self, target: Folder) -> None:
         """Rename to a target that does not exist yet."""
         if not self._files.rename(self._location, target._location):
@@ -106,7 +116,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared_root(spark)).temporary(f"tillflow-{purpose}").path
 
 
-def materialize(rows: DataFrame, scratch: Folder | None = None) -> DataFrame:
+def materialize(
+    rows: DataFrame, scratch: Folder | None = None, options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Write rows to shared scratch space, or to a new folder in `scratch`, and read them back.
 
     This cuts the lineage in a way that survives lost executors, and it gives the optimizer the
@@ -114,5 +126,5 @@ def materialize(rows: DataFrame, scratch: Folder | None = None) -> DataFrame:
     """
     spark = scratch.spark if scratch else rows.sparkSession
     path = (scratch / uuid.uuid4().hex).path if scratch else scratch_folder(spark, "step")
-    rows.write.mode("append").options(**NO_SUCCESS_FILE).parquet(path)
+    rows.write.mode("append").options(**NO_SUCCESS_FILE, **(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
