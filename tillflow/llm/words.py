@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import string
 from typing import NamedTuple
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -71,10 +72,10 @@ def folded_words(texts: pa.Array) -> Words:
     """
     wide = pc.match_substring_regex(texts, _BEYOND_LATIN)
     if wide.true_count:
-        plain = pc.utf8_normalize(texts.filter(wide), "NFKC")
-        plain = pc.replace_substring_regex(plain, _WIDE_SEPARATOR, " ")
+        composed = [normalize("NFKC", text).casefold() for text in texts.filter(wide).to_pylist()]
+        plain = pc.replace_substring_regex(pa.array(composed, texts.type), _WIDE_SEPARATOR, " ")
         plain = pc.replace_substring_regex(plain, _UNSPACED_SCRIPT, r" \1 ")
-        texts = pc.replace_with_mask(texts, wide, pc.replace_substring(plain, "ς", "σ"))
+        texts = pc.replace_with_mask(texts, wide, plain)
     return _split(pc.replace_substring(pc.utf8_lower(texts), "ß", "ss"), _LETTER_OR_DIGIT)
 
 
