@@ -18,13 +18,18 @@ from tillflow.llm.words import Words, byte_class, folded_words
 
 PREFIX_BYTES = (4, 5, 6, 7, 8)
 
-# A cue is considered if its toxic documents exceed chance by a likelihood ratio of e to this power.
-SCREENING_EVIDENCE = 4.0
+# A cue is considered if its documents are toxic at so many times the usual odds, and if the
+# logarithm of the likelihood ratio against chance reaches so much.
+SCREENING_ODDS, SCREENING_EVIDENCE = 3.0, 9.0
 
 # The cost of a unit of weight, in units of log-likelihood. It leaves most weights at zero.
-PENALTY = 0.75
+PENALTY = 0.3
+
+# Each step hides this share of the sentences. Insults come together, and otherwise the most
+# frequent ones would explain all labels and the others would never be learned.
+DROPOUT = 0.6
 BIAS = -9.0
-STEPS = 300
+STEPS = 400
 
 _STOP = byte_class(".!?")
 _WIDE_STOPS = [np.frombuffer(stop.encode(), np.uint8) for stop in "。！？"]
@@ -61,7 +66,7 @@ def _cues(words: Words) -> np.ndarray:
 
 
 class NoisyOr(NamedTuple):
-    """The ascending hashes of `cues`, their positive `weights`, and the `leak` as a hazard.
+    """The ascending hashes of `cues`, their `weights`, and the `leak` as a hazard.
 
     A hazard is minus the logarithm of the probability of staying off, so hazards add up.
     """
@@ -123,7 +128,14 @@ def _promising_cues(parts: list[_Part], toxic: np.ndarray) -> np.ndarray:
     share = in_toxic / (in_toxic + in_clean)
     evidence = in_toxic * np.log(share / chance)
     evidence += in_clean * np.log(np.maximum(1 - share, 1e-12) / (1 - chance))
-    return cues[(share > (1 + chance) / 2) & (evidence > SCREENING_EVIDENCE) & (cues > 0)]
+    leaning = in_toxic * (1 - chance) > SCREENING_ODDS * in_clean * chance
+    return cues[leaning & (evidence > SCREENING_EVIDENCE) & (cues > 0)]
+
+
+def _words_with(parts: list[_Part], cues: np.ndarray) -> np.ndarray:
+    """The whole-word cues of all words that have one of the given cues."""
+    having = [part.cues[(find_sorted(cues, part.cues) >= 0).any(axis=1), 0] for part in parts]
+    return np.concatenate(having)
 
 
 def _occurrences(parts: list[_Part], cues: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -149,21 +161,31 @@ def fit_noisy_or(texts: pa.ChunkedArray, toxic: np.ndarray, importance: np.ndarr
         rate = (toxic.sum() + 0.1) / (len(toxic) + 1)
         return NoisyOr(np.empty(0, np.uint64), np.empty(0), -np.log1p(-rate))
     parts = _parts(texts)
-    cues = _promising_cues(parts, toxic)
+    promising = _promising_cues(parts, toxic)
+    # A harmless word that starts like an insult needs a negative weight of its own.
+    cues = np.union1d(promising, _words_with(parts, promising))
+    sign = np.where(np.isin(cues, promising), 1, -1)
     cue, sentence, text = _occurrences(parts, cues)
 
+    def gains(hazards: np.ndarray, leak: float) -> tuple[np.ndarray, float]:
+        """The likelihood's slope in each text's hazard, and the leak after one step of EM."""
+        total = leak + np.bincount(text, hazards, len(toxic))
+        gain = importance * np.where(toxic, 1 / np.expm1(np.minimum(total, 50)), -1)
+        return gain, (leak * (gain + importance).sum() + 0.1) / importance.sum()
+
     weights, momentum, spread = np.zeros((3, len(cues)))
-    leak = np.average(toxic, weights=importance)
+    leak = thinned_leak = np.average(toxic, weights=importance)
+    draw = np.random.default_rng(0)
     for step in range(1, STEPS + 1):
         hazards = np.logaddexp(0, BIAS + np.bincount(sentence, weights[cue], len(text)))
-        total = leak + np.bincount(text, hazards, len(toxic))
-        gain = importance * np.where(toxic, 1 / np.expm1(np.minimum(total, 50)), -1)
+        leak = gains(hazards, leak)[1]
+        hazards *= draw.random(len(text)) >= DROPOUT
+        gain, thinned_leak = gains(hazards, thinned_leak)
         slope = np.bincount(cue, (gain[text] * -np.expm1(-hazards))[sentence], len(cues))
         # Cues first grow freely; then they compete, and those that explain nothing more fade.
-        slope = slope - PENALTY * np.clip(4 * step / STEPS - 0.5, 0, 1)
+        slope = slope - sign * PENALTY * np.clip(4 * step / STEPS - 0.5, 0, 1)
         momentum += 0.2 * (slope - momentum)
         spread += 0.05 * (slope**2 - spread)
         pace = 0.4 * (1 - step / STEPS) / (np.sqrt(spread / (1 - 0.95**step)) + 1e-3)
-        weights = np.maximum(weights + pace * momentum, 0)
-        leak = (leak * (gain + importance)[toxic].sum() + 0.1) / importance.sum()
-    return NoisyOr(cues[weights > 0], weights[weights > 0], float(leak))
+        weights = sign * np.maximum(sign * (weights + pace * momentum), 0)
+    return NoisyOr(cues[weights != 0], weights[weights != 0], float(leak))
