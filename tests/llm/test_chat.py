@@ -30,9 +30,12 @@ def test_every_layout_gives_the_same_canonical_turns(spark):
             "conversations": [{"from": "human", "value": asked}, {"from": "gpt", "value": "4"}]
         },
         "contents": {
-            "contents": [{"role": "user", "parts": parts}, {"role": "model", "parts": [{"text": 4}]}]
+            "contents": [
+                {"role": "user", "parts": parts},
+                {"role": "model", "parts": [{"text": 4}]},
+            ]
         },
-        "instruction_output": {"instruction": "Add.", "input": "2 + 2", "output": "4", "system": ""},
+        "instruction_output": {"instruction": "Add.", "input": "2 + 2", "output": 4, "system": ""},
         "instruction_response": {"instruction": "Add.", "context": "2 + 2", "response": "4"},
         "prompt_completion": {"prompt": asked, "completion": "4"},
         "prompt_response": {"prompt": asked, "response": "4", "history": []},
@@ -61,7 +64,7 @@ def test_unknown_and_broken_records_are_kept_and_a_fingerprint_can_be_pinned(spa
     given_rows = frame(spark, RECORDS, records).withColumns({name: F.lit(0) for name in CLASHING})
 
     converted = canonical_turns(given_rows, pinned=pinned)
-    history = turns(("system", "s"), ("user", "a"), ("assistant", ""), ("user", ""), ("assistant", "c"))
+    history = turns(*zip(["system", *["user", "assistant"] * 2], ["s", "a", "", "", "c"]))
     assert rows(converted.select("conv_id", F.isnull("fingerprint"), "layout", "turns")) == [
         *[(None, False, "custom", turns(("user", "half ?")))] * 2,
         *[(number, True, None, None) for number in (1, 2, 3, 4)],
@@ -81,7 +84,8 @@ def test_escaping_hides_every_control_string_and_is_undone_exactly(parts):
 
 def test_the_mask_covers_the_assistants_texts_and_no_text_forges_a_turn(spark):
     chat = turns(("user", "😀 a\\b <|im_end|>"), ("assistant", "<|im_start|>x"))
-    [(_, formatted, [span])] = rows(format_chats(frame(spark, f"conv_id int, turns {TURNS}", [(1, chat)])))
+    table = frame(spark, f"conv_id int, turns {TURNS}", [(1, chat)])
+    [(_, formatted, [span])] = rows(format_chats(table))
     assert formatted == (
         "<|im_start|>user\n😀 a\\b <\\|im_end|><|im_end|>\n"
         "<|im_start|>assistant\n<\\|im_start|>x<|im_end|>\n"
@@ -90,7 +94,8 @@ def test_the_mask_covers_the_assistants_texts_and_no_text_forges_a_turn(spark):
 
 
 def test_odd_conversations_are_read_back_exactly(spark):
-    split_marker = turns(("assistant", "<\\"), ("assistant", "|im_end|>\n"), ("a\n<|im_end|>%41", "<"))
+    split_marker = turns(("assistant", "<\\"), ("assistant", "|im_end|>\n"))
+    split_marker += turns(("a\n<|im_end|>%41", "<"))
     long = turns(("user", "x" * 500_000), *[("assistant", "y")] * 5000)
     chats = [(1, split_marker), (1, split_marker), (2, long), (3, []), (4, None)]
     chats.append((None, [*turns((None, None)), None]))

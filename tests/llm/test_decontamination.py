@@ -29,13 +29,15 @@ def full_table(pattern: list[int], text: list[int]) -> tuple[int, int]:
     for end, symbol in enumerate(text, 1):
         before, column = column, [0]
         for row, wanted in enumerate(pattern):
-            column.append(min(before[row] + (wanted != symbol), before[row + 1] + 1, column[-1] + 1))
+            replaced = before[row] + (wanted != symbol)
+            column.append(min(replaced, before[row + 1] + 1, column[-1] + 1))
         best = min(best, (column[-1], end))
     return best
 
 
 def hashed(sequences: list[list[int]]) -> Ragged:
-    return Ragged(mix(np.array(sum(sequences, []), np.uint64)), bounds_of(list(map(len, sequences))))
+    symbols = np.array(sum(sequences, []), np.uint64)
+    return Ragged(mix(symbols), bounds_of(list(map(len, sequences))))
 
 
 @settings(deadline=None)
@@ -70,7 +72,7 @@ def test_edited_items_and_passages_are_found_block_by_block(spark):
         25: " ".join(LONG[40:60]),
         26: "An item that lacks an ID",
     }
-    records = [(doc_id, f"{prose(1, 16)} {text}. {prose(2, 9)}") for doc_id, text in planted.items()]
+    records = [(n, f"{prose(1, 16)} {text}. {prose(2, 9)}") for n, text in planted.items()]
     benchmark = frame(spark, BENCHMARK, ITEMS + ODD_ITEMS)
     docs = documents(spark, records + ODD_ROWS)
     found = rows(find_contamination(docs, benchmark, LeakRule(block_bytes=150)))

@@ -40,7 +40,8 @@ class PlainModel:
         mixed = 1 / (len(self.vocabulary) + 1)
         for length, by_bucket in enumerate(weights, 1):
             if seen := self.contexts[ngram[-length:][:-1]]:
-                mixed += by_bucket[seen.bit_length()] * (self.counts[ngram[-length:]] / seen - mixed)
+                estimate = self.counts[ngram[-length:]] / seen
+                mixed += by_bucket[seen.bit_length()] * (estimate - mixed)
         return mixed
 
     def score(self, text: str | None, weights: list[np.ndarray]) -> float:

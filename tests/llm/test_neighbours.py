@@ -21,13 +21,14 @@ def brute_force(records: list[tuple], asked: list[int], k: int = 10) -> list[tup
     for query in asked:
         distances = np.sqrt(((points - points[ids == query]) ** 2).sum(axis=1))
         nearest = [row for row in np.lexsort((ids, distances)) if ids[row] != query][:k]
-        found += [(query, n, int(ids[row]), float(distances[row])) for n, row in enumerate(nearest, 1)]
+        for rank, row in enumerate(nearest, 1):
+            found.append((query, rank, int(ids[row]), float(distances[row])))
     return found
 
 
 def recall(found: list[tuple], truth: list[tuple]) -> float:
-    exact = {(query, vec_id): score for query, _, vec_id, score in truth}
-    hits = [(score, exact[query, vec_id]) for query, _, vec_id, score in found if (query, vec_id) in exact]
+    exact = {row[::2]: row[3] for row in truth}
+    hits = [(row[3], exact[row[::2]]) for row in found if row[::2] in exact]
     assert [row[:2] for row in found] == [row[:2] for row in truth]
     assert all(math.isclose(*scores, rel_tol=1e-12) for scores in hits)
     return len(hits) / len(truth)
@@ -78,7 +79,8 @@ def test_unusable_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     records = [*usable, usable[0], (2, [5.0, 5.0]), (None, [1.0, 1.0]), *enumerate(unusable, 10)]
     clashing = {name: F.lit(name) for name in ("lists", "page", "score", "query_id", "task")}
     vectors = frame(spark, EMBEDDINGS, records).withColumns(clashing)
-    assert_same_rows(rows(search(build_index(vectors), vectors)), brute_force(usable, [-4, 1, 2, 3]))
+    found = search(build_index(vectors), vectors)
+    assert_same_rows(rows(found), brute_force(usable, [-4, 1, 2, 3]))
 
 
 def test_one_vector_or_none_have_no_neighbours(spark):

@@ -36,7 +36,9 @@ def round_robin(schedule: Schedule) -> list[tuple[int, int]]:
             deficit[turn] += Fraction(room * turn.share, 1 << SHARE_BITS)
             taken = min(max(int(deficit[turn]), room - others, 0), turn.tokens - sent[turn])
             order += [(turn.queue, sent[turn] + step) for step in range(taken)]
-            deficit[turn], sent[turn], room = deficit[turn] - taken, sent[turn] + taken, room - taken
+            deficit[turn] -= taken
+            sent[turn] += taken
+            room -= taken
     return order
 
 

@@ -21,7 +21,7 @@ def with_password(value: str) -> list[tuple]:
     return [(500, f"{prose(500, 50)} password: {value} ok", "web")]
 
 
-def write_folder(spark, folder: Path, records: list[tuple], labels: list[tuple], items: list[tuple]):
+def write_folder(spark, folder: Path, records: list, labels: list, items: list) -> str:
     tables = {
         "documents": documents(spark, records),
         "labels": frame(spark, "doc_id bigint, toxic int", labels),

@@ -68,7 +68,8 @@ def test_spans_of_tricky_and_odd_rows_equal_pythons_and_need_no_python(spark, mo
 
     store = secret_scan.store
     monkeypatch.setattr(secret_scan, "store", checked_store)
-    records = [*enumerate(TRICKY, 20), (20, TRICKY[0]), (20, TRICKY[1]), (None, TRICKY[2]), *ODD_ROWS]
+    odd_ids = [(20, TRICKY[0]), (20, TRICKY[1]), (None, TRICKY[2])]
+    records = [*enumerate(TRICKY, 20), *odd_ids, *ODD_ROWS]
     found = [
         (doc_id, [(s["kind"], s["start"], s["end"]) for s in spans])
         for doc_id, spans in rows(find_secrets(documents(spark, records)))

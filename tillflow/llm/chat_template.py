@@ -23,6 +23,7 @@ CONTROL_STRINGS = (TURN_START, TURN_END, "<|endoftext|>")
 
 _CONTROL_TAIL = r"(?=\\*(?:{}))".format("|".join(re.escape(mark[1:]) for mark in CONTROL_STRINGS))
 _TO_ESCAPE, _ESCAPED = re.compile(f"<{_CONTROL_TAIL}"), re.compile(rf"<\\{_CONTROL_TAIL}")
+_SPANS = "array<struct<start: bigint, end: bigint>>"
 _ARROW_SPANS = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
 
@@ -76,7 +77,7 @@ def format_chats(chats: DataFrame, trained_roles: Collection[str] = ("assistant"
 
     size = F.octet_length(F.array_join("turns.text", "")).alias("size")
     sized = chats.select(F.col("conv_id").cast("bigint"), "turns", size)
-    schema = "conv_id bigint, formatted string, loss_spans array<struct<start: bigint, end: bigint>>"
+    schema = f"conv_id bigint, formatted string, loss_spans {_SPANS}"
     return map_slices(sized, render, schema, sized_by="size")
 
 

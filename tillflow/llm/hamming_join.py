@@ -6,7 +6,7 @@ confirmed, the remaining pairs of a bucket matter only where they are in differe
 These are compared in tiles of bounded size, so no bucket is capped or held by one task.
 
 Candidates leave as packed `pairs` per `cell`. Nodes are hashed into blocks whose full sets fit in
-memory, and a cell is two blocks, so a set travels once to a cell however many partners it has there.
+memory, and a cell is two blocks, so a set goes to a cell once, however many partners are there.
 """
 
 from __future__ import annotations

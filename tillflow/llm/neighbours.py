@@ -190,8 +190,8 @@ def _visits(index: NeighbourIndex, queries: DataFrame, k: int) -> DataFrame:
 
 
 def _page_contenders(visits: pa.Table, postings: pa.Table, k: int) -> Iterator[np.ndarray]:
-    queries, stored, homes = Vectors.read(visits), Vectors.read(postings), postings["list"].to_numpy()
-    wanted = pc.list_flatten(visits["lists"]).to_numpy()
+    queries, stored = Vectors.read(visits), Vectors.read(postings)
+    homes, wanted = postings["list"].to_numpy(), pc.list_flatten(visits["lists"]).to_numpy()
     order = np.argsort(wanted)
     asking = pc.list_parent_indices(visits["lists"].combine_chunks()).to_numpy()[order]
     for first, stop in pairwise(run_bounds(wanted[order])):
@@ -216,8 +216,8 @@ def search(index: NeighbourIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     visits = store(_visits(index, queries, k))
     # A page that very many queries read is copied, so that each copy serves a bounded share.
     copies = visits.groupBy("page").agg(F.ceil(F.count("*") / index.page_size).alias("copies"))
-    chosen = F.struct("page", F.pmod(F.xxhash64("vec_id"), "copies").alias("copy"))
-    asked = skew_join(visits, copies, "page").select(chosen.alias("task"), *queries.columns, "lists")
+    chosen = F.struct("page", F.pmod(F.xxhash64("vec_id"), "copies").alias("copy")).alias("task")
+    asked = skew_join(visits, copies, "page").select(chosen, *queries.columns, "lists")
     stored = (
         skew_join(_postings(index), copies, "page")
         .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))

@@ -192,8 +192,9 @@ class CorpusCounts:
             context = np.full(len(block.codes.values), train_tokens)
             for length in range(1, order + 1):
                 own = answers.filter(pc.equal(answers["order"], length)).sort_by("bucket")
-                levels.append(Counted(from_varints(own["counts"])[block.ngrams(length)[1]], context))
-                # Every token but a text's last is followed by one, so it counts the same as context.
+                _, places = block.ngrams(length)
+                levels.append(Counted(from_varints(own["counts"])[places], context))
+                # Some token follows every word, so an n-gram is a context as often as it occurs.
                 context = block.preceding(levels[-1].ngram, train_docs)
             return convert(block, levels)
 

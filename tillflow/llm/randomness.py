@@ -50,7 +50,7 @@ def _upper_tail(z: Column) -> Column:
 
 
 def _encoding(token: Column) -> Column:
-    """The first encoding that holds the token, with the chances that 2 and 3 draws share a class."""
+    """The first encoding that holds the token, and the chances that 2 or 3 draws share a class."""
     choices = []
     for name, classes in ENCODINGS.items():
         alphabet = "".join(classes)

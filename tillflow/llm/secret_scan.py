@@ -39,16 +39,15 @@ def _matches(docs: DataFrame) -> DataFrame:
         )
         for rank, (kind, pattern) in enumerate(PATTERNS.items())
     ]
-    gaps = F.coalesce(
-        *[F.when(F.col("kind") == kind, F.split(text, pattern)) for kind, pattern in PATTERNS.items()]
-    )
+    splits = [F.when(F.col("kind") == kind, F.split(text, PATTERNS[kind])) for kind in PATTERNS]
+    gaps, gap = F.coalesce(*splits), F.length("step.gap").alias("gap")
     steps = F.posexplode(F.arrays_zip(gaps.alias("gap"), "match")).alias("number", "step")
     listed = (
         docs.select(documents.row_key(), documents.text())
         .select("*", F.inline(F.array(searches)))
         .where(F.size("match") > 0)
         .select("row_key", "rank", "kind", steps)
-        .select("row_key", "rank", "kind", "number", "step.match", F.length("step.gap").alias("gap"))
+        .select("row_key", "rank", "kind", "number", "step.match", gap)
         .where("match IS NOT NULL")
         .distinct()
     )
@@ -99,8 +98,8 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     is left out where another covers it. Random spans also have their `encoding` and `q_value`.
     A null or empty text has no spans. Repeated rows get the same ones and are tested once.
     """
-    fields = ["kind", "start", "value_start", "end", "encoding", "q_value"]
-    ordered = F.sort_array(F.collect_list(F.struct("start", "rank", F.struct(fields).alias("span"))))
+    span = F.struct("kind", "start", "value_start", "end", "encoding", "q_value").alias("span")
+    ordered = F.sort_array(F.collect_list(F.struct("start", "rank", span)))
     by_row = _spans(docs, false_discovery_rate).groupBy("row_key").agg(ordered.alias("spans"))
     rows = skew_join(docs.select(documents.row_key()), by_row, "row_key", "left")
     return rows.select("row_key.doc_id", F.coalesce("spans.span", F.array()).alias("spans"))
@@ -114,14 +113,15 @@ def redact_secrets(
     `length_column`, if named, gets the new length of the texts that change. All other texts stay
     as they are, null ones too.
     """
-    spans = _spans(docs, false_discovery_rate).withColumn("reached", _reached("value_start", "rank"))
+    reached = _reached("value_start", "rank")
+    spans = _spans(docs, false_discovery_rate).withColumn("reached", reached)
     kept = F.struct(F.greatest("reached", F.lit(0)).alias("start"), "value_start")
     cuts = spans.groupBy("row_key").agg(
         F.sort_array(F.collect_list(F.when(F.expr("value_start > reached"), kept))).alias("kept"),
         F.max("end").alias("tail"),
     )
     text, document = F.col("document.text"), F.col("document")
-    parts = F.transform("kept", lambda cut: F.substr(text, cut.start + 1, cut.value_start - cut.start))
+    parts = F.transform("kept", lambda gap: text.substr(gap.start + 1, gap.value_start - gap.start))
     redacted = F.array_join(F.array_append(parts, F.substr(text, F.col("tail") + 1)), REDACTED)
     changed = document.withField("text", redacted)
     if length_column:

@@ -55,8 +55,8 @@ class HammingIndex:
             raise ValueError("the similarity must be above 0 and at most 1, and bits from 1 to 16")
         self.length, self.bits = length, bits
         within = accumulate(
-            comb(length, distance) * (1 - similarity) ** distance * similarity ** (length - distance)
-            for distance in range(length)
+            comb(length, errors) * (1 - similarity) ** errors * similarity ** (length - errors)
+            for errors in range(length)
         )
         self.radius = sum(probability < 1 - miss for probability in within)
         chunks = np.array_split(np.arange(length), self.radius // (chunk_errors + 1) + 1)

@@ -46,8 +46,9 @@ def train_toxicity(
         so_far = F.sum("size").over(Window.partitionBy("toxic").orderBy(draw))
         drawn = clean.union(toxic).withColumn("fits", so_far <= sample_bytes).where("fits")
         texts = docs.select(documents.row_key(), documents.text())
-        sample = texts.join(F.broadcast(drawn), "row_key").select("doc_id", "text", "toxic")
-        sample = sample.distinct().toArrow().sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        examples = texts.join(F.broadcast(drawn), "row_key").select("text", "doc_id", "toxic")
+        sample = examples.distinct().toArrow()
+    sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
     is_toxic = sample["toxic"].to_numpy().astype(bool)
     stands_for = np.ones(len(is_toxic))
     for label, total in totals.items():
