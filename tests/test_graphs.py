@@ -106,7 +106,7 @@ def test_page_scores_are_the_limit_of_the_walk(request, spark, shop):
     assert_same_rows(rows(page_importance(spark, shop.folder)), walk_shares(moves))
 
 
-def test_a_graph_too_large_to_solve_directly_is_iterated_to_the_same_limit(spark):
+def test_loops_dead_ends_and_unreachable_nodes_get_their_share_of_the_walk(spark):
     edges = [("a", "b", 3), ("a", "a", 2), ("b", "a", 1), ("b", "end", 1), ("start", "a", 5)]
     graph = frame(spark, "source string, target string, weight bigint", edges)
-    assert_same_rows(rows(page_rank(graph, direct_solve_nodes=0)), walk_shares(edges))
+    assert_same_rows(rows(page_rank(graph)), walk_shares(edges))

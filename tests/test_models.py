@@ -30,15 +30,18 @@ def bias(scored: list[tuple[float, bool]]) -> float:
     return abs(float(np.mean([score - label for score, label in scored])))
 
 
-def test_abuse_model_ranks_the_devices_reviewed_later(spark, large_shop):
-    scores = rows(learning.coupon_abuse_model(spark, large_shop.folder))
+def test_abuse_model_ranks_the_devices_reviewed_later(spark, large_shop, tmp_path):
+    scores = rows(learning.coupon_abuse_model(spark, large_shop.folder, report=str(tmp_path)))
     verdicts = dict(large_shop.rows("SELECT mid, is_abuse FROM device_reviews"))
     devices = large_shop.rows("SELECT mid FROM startup_logs UNION SELECT mid FROM event_logs")
 
     assert [mid for mid, _, _ in scores] == [mid for (mid,) in devices if mid is not None]
     assert all(0 <= score <= 1 for _, _, score in scores)
     assert all((split == "unreviewed") == (mid not in verdicts) for mid, split, _ in scores)
-    assert auc([(score, verdicts[mid]) for mid, split, score in scores if split == "test"]) >= 0.85
+    tested = [(score, verdicts[mid]) for mid, split, score in scores if split == "test"]
+    assert auc(tested) >= 0.85
+    stored = rows(spark.read.parquet(str(tmp_path)), "test_devices", "test_auc")
+    assert stored == [(len(tested), pytest.approx(auc(tested), abs=1e-3))]
 
 
 def test_abuse_scores_ignore_the_test_verdicts(spark, sample_shop):
@@ -208,3 +211,13 @@ def test_forecast_beats_the_mean_of_the_weeks_before(spark, large_shop, metric,
     assert list(hours) == [at(3600 * hour) for hour in range(168)]
     assert min(forecasts) >= 0
     assert np.abs(real - forecasts).sum() <= 0.85 * np.abs(real - past_mean).sum()
+
+
+def test_no_history_is_too_old_for_the_forecast(spark, rough_shop):
+    shop, cutoff = Shop(spark, rough_shop.folder), "2019-06-03"
+    whole, recent = (
+        rows(forecast_week(hourly_history(startups, shop.orders(), cutoff), cutoff))
+        for startups in (shop.startups(), shop.startups().where(F.col("ts") > ms(-30 * 86_400)))
+    )
+    assert whole != recent
+    assert {metric for metric, _, forecast in whole if forecast > 0} == {"dau", "order_amount"}

@@ -130,8 +130,8 @@ def test_bundle_candidates_match_a_depth_first_search(spark, large_shop):
     assert_same_rows(found, search([], orders, sorted(holders)))
 
 
-@pytest.mark.parametrize("large_basket", [0, 4, 100])
-def test_top_partners_do_not_depend_on_which_baskets_count_as_large(spark, large_basket):
+@pytest.mark.parametrize("slab_items", [1, 4, 100])
+def test_top_partners_do_not_depend_on_how_baskets_are_cut(spark, slab_items):
     baskets = random_baskets(7, [1, 2, 3, 4] * 25 + [25, 30, 38], items=40)
     shared = Counter(pair for basket in baskets for pair in permutations(basket, 2))
 
@@ -139,7 +139,7 @@ def test_top_partners_do_not_depend_on_which_baskets_count_as_large(spark, large
     for item in map(str, range(40)):
         ranked = sorted((-n, other) for (own, other), n in shared.items() if own == item and n >= 2)
         expected += [(item, other, -n, place) for place, (n, other) in enumerate(ranked[:3], 1)]
-    assert_same_rows(rows(top_partners(contents(spark, baskets), 3, large_basket)), expected)
+    assert_same_rows(rows(top_partners(contents(spark, baskets), 3, slab_items)), expected)
 
 
 @pytest.mark.parametrize("rule", [CouponRule(5, 5, 3), CouponRule(7, 3, 2), CouponRule(30, 4, 4)])

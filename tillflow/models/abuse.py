@@ -27,6 +27,14 @@ class AbuseScores:
     scores: DataFrame
     test_auc: float | None
 
+    def quality(self) -> DataFrame:
+        """One row: the numbers of `train_devices` and `test_devices`, and `test_auc`."""
+        sizes = [
+            F.count_if(F.col("split_name") == split).alias(f"{split}_devices")
+            for split in ("train", "test")
+        ]
+        return self.scores.agg(*sizes).withColumn("test_auc", F.lit(self.test_auc).cast("double"))
+
 
 def device_behaviour(startups: DataFrame, events: DataFrame) -> DataFrame:
     """Counts that describe each device, built up per account and hour so no group is large."""

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import HOUR_MS, date_of, epoch_ms, midnight
+from tillflow.functions.times import HOUR_MS, date_of, epoch_ms, midnight, parse_day
 from tillflow.operators.devices import daily_first_startups
 from tillflow.reports.dashboard import HOURLY_METRICS
 from tillflow.sources.folders import materialize
@@ -15,17 +15,16 @@ from tillflow.sources.folders import materialize
 HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
 
+# A day of this age counts half as much as the latest. No day is too old to count.
+HALF_WEIGHT_DAYS = 28
 
-def hourly_history(
-    startups: DataFrame, orders: DataFrame, until: date | str, weeks: int = 8
-) -> DataFrame:
-    """The `value` of each dashboard `metric` per `day` and `hour` in the weeks before a date."""
+
+def hourly_history(startups: DataFrame, orders: DataFrame, until: date | str) -> DataFrame:
+    """The `value` of each dashboard `metric` per `day` and `hour`, for all days before a date."""
     end = midnight(until)
-    start = end - timedelta(weeks=weeks)
-    ts, created = F.col("ts"), F.col("create_time")
     devices, amount = HOURLY_METRICS
-    launches = daily_first_startups(startups.where((ts >= epoch_ms(start)) & (ts < epoch_ms(end))))
-    spending = orders.where((created >= start) & (created < end))
+    launches = daily_first_startups(startups.where(F.col("ts") < epoch_ms(end)))
+    spending = orders.where(F.col("create_time") < end)
     return (
         launches.select(F.lit(devices), "log_date", "log_hour", F.lit(1))
         .union(spending.select(F.lit(amount), "create_date", "create_hour", "total_amount"))
@@ -40,16 +39,20 @@ def forecast_week(history: DataFrame, start: date | str) -> DataFrame:
 
     A forecast is the expected total of its weekday times the share of a day that its hour
     usually has. The total is halfway between the median day and the median of that weekday, so
-    one sale day or outage in the history does not carry over. A metric without history is 0.
+    one sale day or outage in the history does not carry over. Recent days weigh most, and a metric
+    without history is 0.
     """
-    history = materialize(history)
-    days = history.groupBy("metric", "day").agg(F.sum("value").alias("total"))
-    level = days.groupBy("metric").agg(F.median("total").alias("any_day"))
+    age = F.datediff(F.lit(parse_day(start)), "day") / HALF_WEIGHT_DAYS
+    history = materialize(history.withColumn("weight", F.ceil(1000 / (1 + age**2))))
+    days = history.groupBy("metric", "day", "weight").agg(F.sum("value").alias("total"))
+    median = F.percentile("total", 0.5, F.col("weight"))
+    level = days.groupBy("metric").agg(median.alias("any_day"))
     weekdays = days.groupBy("metric", F.weekday("day").alias("weekday")).agg(
-        F.median("total").alias("this_weekday")
+        median.alias("this_weekday")
     )
     share = F.try_divide("value", F.sum("value").over(Window.partitionBy("metric")))
-    hours = history.groupBy("metric", "hour").agg(F.sum("value").alias("value"))
+    weighted = F.sum(F.col("value") * F.col("weight")).alias("value")
+    hours = history.groupBy("metric", "hour").agg(weighted)
 
     step = F.col("id")
     hour_start = F.timestamp_millis(epoch_ms(midnight(start)) + step * HOUR_MS)

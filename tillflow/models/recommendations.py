@@ -2,60 +2,70 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
+from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.operators.baskets import item_counts, top_partners
 from tillflow.relational.joins import skew_join
 from tillflow.relational.ordered import numbered
 from tillflow.relational.ranking import top_per_key
 from tillflow.sources.folders import materialize
 
-# The model relates each sku to this many others.
-NEIGHBOURS = 20
-# Evidence from a sku with this many buyers counts half.
-SHRINKAGE_BUYERS = 50
+# Most buyers own a handful of skus, so the factors are few and held back firmly.
+FACTORS, PENALTY, CONFIDENCE, PASSES = 8, 3.0, 20.0, 6
+
+# Factors have single precision, and their last bits can differ from run to run.
+_SCORE_DIGITS = 4
+_BAND_RATIO = 16
+
 
+def _numbers(purchases: DataFrame, key: str, name: str) -> DataFrame:
+    """Each distinct `key` with a number of its own in `name`, and its `count` of purchases."""
+    scattered = F.pmod(F.xxhash64(key), F.lit(997))
+    return materialize(numbered(purchases.groupBy(key).count(), scattered, key, name))
 
-def recommend_skus(sales: DataFrame, places: int = 10) -> DataFrame:
+
+def _candidates(model: ALSModel, buyers: DataFrame, skus: int, places: int) -> DataFrame:
+    """Enough of each buyer's best skus that `places` remain without those that they own.
+
+    Buyers are asked for in bands by how much they own, so one reseller lengthens no other list.
+    """
+    banded = buyers.withColumn("band", F.ceil(F.log(float(_BAND_RATIO), F.col("count") + 0.5)))
+    lists = [
+        model.recommendForUserSubset(
+            banded.where(F.col("band") == band), min(_BAND_RATIO**band + places, skus)
+        )
+        for band in banded.agg(F.collect_set("band")).first()[0]
+    ]
+    return reduce(DataFrame.union, lists).select("user", F.inline("recommendations"))
+
+
+def recommend_skus(sales: DataFrame, places: int = 10, seed: int = 7) -> DataFrame:
     """For each buyer, the best `places` skus that they have not bought, or all if fewer are left.
 
-    This is an item-to-item neighbourhood model. A sku's score is the share of all buyers who
-    bought it, plus, for each sku that the buyer has, how much likelier that sku's buyers were
-    to buy it. Unrelated skus score their popularity alone, so of those only the most popular can
-    win a place, and the ranking is exact without scoring every buyer against every sku.
+    The model factorizes the matrix of all purchases by alternating least squares for implicit
+    feedback (Hu, Koren and Volinsky, 2008). No pairs of skus are ever listed.
     """
-    pairs = sales.select(F.col("user_id").alias("basket"), F.col("sku_id").alias("item"))
-    owned = materialize(pairs.dropna().distinct())
-    buyers = owned.groupBy("basket").agg(F.count("*").alias("owned"))
-    ranked = numbered(item_counts(owned), -F.col("baskets"), "item", "rank")
-    skus = materialize(ranked.withColumn("popularity", F.col("baskets") / buyers.count()))
-
-    ranks_needed = F.least(F.col("owned") + places, F.lit(skus.count()))
-    fallback = buyers.select("basket", F.explode(F.sequence(F.lit(1), ranks_needed)).alias("rank"))
-    popular = skew_join(fallback, skus, "rank").select(
-        "basket", "item", "popularity", F.lit(0.0).alias("boost")
-    )
-    related = skew_join(owned, _neighbours(owned, skus), "item").select(
-        "basket", "partner", "popularity", "boost"
+    purchases = materialize(sales.select("user_id", "sku_id").dropna().distinct())
+    if purchases.isEmpty():
+        return purchases.selectExpr("user_id", "1 AS place", "sku_id", "0D AS score")
+    buyers, skus = _numbers(purchases, "user_id", "user"), _numbers(purchases, "sku_id", "item")
+    known = skew_join(skew_join(purchases, buyers, "user_id"), skus, "sku_id")
+    owned = materialize(known.select("user", "item", F.lit(1.0).alias("rating")))
+    als = ALS(
+        rank=FACTORS,
+        regParam=PENALTY,
+        implicitPrefs=True,
+        alpha=CONFIDENCE,
+        maxIter=PASSES,
+        seed=seed,
     )
-    scores = (
-        popular.union(related)
-        .groupBy("basket", "item")
-        .agg(F.round(F.max("popularity") + F.sum("boost"), 12).alias("score"))
-        .join(owned, ["basket", "item"], "left_anti")
-    )
-    best = top_per_key(scores, ["basket"], places, F.desc("score"), "item")
-    named = best.withColumnsRenamed({"basket": "user_id", "item": "sku_id"})
-    return named.select("user_id", "place", "sku_id", "score")
-
-
-def _neighbours(owned: DataFrame, skus: DataFrame) -> DataFrame:
-    """Each `item`'s `partner`s, with their `popularity` and the `boost` that the item gives."""
-    own_buyers = skus.select("item", F.col("baskets").alias("buyers"))
-    partners = skus.select(F.col("item").alias("partner"), "popularity")
-    by_chance = F.col("buyers") * F.col("popularity")
-    boost = (F.col("baskets") - by_chance) / (F.col("buyers") + SHRINKAGE_BUYERS)
-    nearest = top_partners(owned, NEIGHBOURS).join(own_buyers, "item")
-    shared = skew_join(nearest, partners, "partner")
-    return shared.where(boost > 0).select("item", "partner", "popularity", boost.alias("boost"))
+    model = als.setNumBlocks(sales.sparkSession.sparkContext.defaultParallelism).fit(owned)
+
+    candidates = _candidates(model, buyers, skus.count(), places)
+    new = candidates.join(owned, ["user", "item"], "left_anti")
+    scored = new.withColumn("score", F.round(F.col("rating").cast("double"), _SCORE_DIGITS))
+    best = top_per_key(scored, ["user"], places, F.desc("score"), "item").join(buyers, "user")
+    return skew_join(best, skus, "item").select("user_id", "place", "sku_id", "score")

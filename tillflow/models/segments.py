@@ -10,17 +10,15 @@ from pyspark.sql import functions as F
 from tillflow.models.training import standardized
 
 MEASURES = ("recency_days", "orders", "amount")
-POINTS_PER_TASK = 250_000
 
 
 def cluster_buyers(buyers: DataFrame, clusters: int = 5, seed: int = 7) -> DataFrame:
     """Add `cluster_id` to a buyer summary, from the scaled logarithms of its `MEASURES`."""
-    size = buyers.count()
-    if size < 2:
+    if buyers.count() < 2:
         return buyers.withColumn("cluster_id", F.lit(0))
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in MEASURES]
     points = buyers.withColumn("features", array_to_vector(F.array(standardized(buyers, logs))))
     # The starting centres are sampled per partition, so a fixed layout makes reruns agree.
-    arranged = points.repartition(size // POINTS_PER_TASK + 1, "user_id")
+    arranged = points.repartition(buyers.sparkSession.sparkContext.defaultParallelism, "user_id")
     k_means = KMeans(k=clusters, seed=seed, maxIter=30, tol=1e-2, predictionCol="cluster_id")
     return k_means.fit(arranged.sortWithinPartitions("user_id")).transform(points).drop("features")

@@ -11,9 +11,8 @@ from tillflow.relational.joins import skew_join
 from tillflow.relational.ranking import top_per_key
 from tillflow.sources.folders import materialize
 
-# Baskets of more items than this are large; the largest get one bit each of a 64-bit mask.
-LARGE_BASKET = 64
-MASKED_BASKETS = 64
+# A basket is paired with itself in slabs of about so many items.
+SLAB_ITEMS = 32
 MIN_SHARED_BASKETS = 2
 
 
@@ -71,70 +70,38 @@ def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
     return sets.select(F.array_append("items", F.col("item")).alias("items"), "baskets")
 
 
-def _largest_baskets(contents: DataFrame, min_size: int, count: int) -> DataFrame:
-    """At most `count` baskets of more than `min_size` items, each with a `bit` of its own."""
-    sizes = contents.groupBy("basket").count().where(F.col("count") > min_size)
-    largest = sizes.orderBy(F.desc("count"), "basket").limit(count)
-    listed = largest.agg(_sorted_list("basket").alias("baskets"))
-    numbered = listed.select(F.posexplode("baskets").alias("number", "basket"))
-    return numbered.select("basket", F.expr("shiftleft(1L, number)").alias("bit"))
+def slab_pairs(contents: DataFrame, slab_items: int = SLAB_ITEMS) -> DataFrame:
+    """Rows of `items` and `partners` whose products are all ordered pairs within a basket.
 
-
-def _listed_pairs(contents: DataFrame) -> DataFrame:
-    """How many of the baskets hold each `item` with each `partner`.
-
-    Equal baskets are merged first, each pair is listed in one direction only, and pairs are
-    summed within their task. So what is shuffled is bounded by the catalogue, not by the orders.
+    Every basket is cut into slabs and each slab meets each, so no row or task holds a whole one.
     """
-    later_items = F.slice("items", F.col("index") + 2, F.size("items"))
-    pairs = (
-        contents.groupBy("basket")
+    slabs = contents.groupBy("basket").agg(F.ceil(F.count("*") / slab_items).alias("slabs"))
+    cut = (
+        skew_join(contents, slabs, "basket")
+        .groupBy("basket", "slabs", F.pmod(F.xxhash64("item"), "slabs").alias("slab"))
         .agg(_sorted_list("item").alias("items"))
-        .where(F.size("items") >= 2)
-        .groupBy("items")
-        .count()
-        .select("*", F.posexplode("items").alias("index", "a"))
-        .withColumn("b", F.explode(later_items))
-        .groupBy("a", "b")
-        .agg(F.sum("count").alias("listed"))
     )
-    return pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("item", "partner"), "listed")
-
+    meetings = cut.withColumn("slab", F.explode(F.sequence(F.lit(0), F.col("slabs") - 1)))
+    met = cut.select("basket", "slab", F.col("items").alias("partners"))
+    return meetings.join(met, ["basket", "slab"]).select("items", "partners")
 
-def _masked_candidates(masks: DataFrame, places: int) -> DataFrame:
-    """The pairs that could take a place through the masked baskets alone.
 
-    Items with the same mask tie, and ties go to the lowest item. So only the lowest few of each
-    mask can win a place without the help of another basket.
-    """
-    repeated = masks.where(F.bit_count("mask") >= MIN_SHARED_BASKETS)
-    contenders = top_per_key(repeated, ["mask"], places + 1, "item")
-    all_bits = F.lit(list(range(MASKED_BASKETS)))
-    basket = F.explode(F.filter(all_bits, lambda bit: F.bit_get("mask", bit) == 1)).alias("basket")
-    partners = contenders.select(F.col("item").alias("partner"), basket)
-    sharing = skew_join(repeated.select("item", basket), partners, "basket")
-    return sharing.where("item <> partner").select("item", "partner", F.lit(0).alias("listed"))
-
-
-def top_partners(contents: DataFrame, places: int, large_basket: int = LARGE_BASKET) -> DataFrame:
+def top_partners(contents: DataFrame, places: int, slab_items: int = SLAB_ITEMS) -> DataFrame:
     """For each `item`, the `partner`s that share the most `baskets` with it, at least two.
 
-    `place` runs from 1 to `places`, ties going to the lowest partner. The largest baskets count
-    in full, but their pairs are not listed: each item has a mask of those that it is in, and a
-    candidate pair adds the bits that its two masks share.
+    `place` runs from 1 to `places`, ties going to the lowest partner. Equal slabs are merged first
+    and pairs are summed within their task, so what is shuffled is bounded by the catalogue.
     """
-    common = materialize(_common_contents(contents, MIN_SHARED_BASKETS))
-    largest = F.broadcast(materialize(_largest_baskets(common, large_basket, MASKED_BASKETS)))
-    masks = common.join(largest, "basket").groupBy("item").agg(F.bit_or("bit").alias("mask"))
-    candidates = (
-        _listed_pairs(common.join(largest, "basket", "left_anti"))
-        .unionByName(_masked_candidates(masks, places))
-        .groupBy("item", "partner")
-        .agg(F.sum("listed").alias("listed"))
+    pairs = (
+        slab_pairs(_common_contents(contents, MIN_SHARED_BASKETS), slab_items)
+        .groupBy("items", "partners")
+        .count()
+        .withColumn("a", F.explode("items"))
+        .withColumn("b", F.explode("partners"))
+        .where("a < b")
+        .groupBy("a", "b")
+        .agg(F.sum("count").alias("baskets"))
+        .where(F.col("baskets") >= MIN_SHARED_BASKETS)
     )
-    with_own = skew_join(candidates, masks, "item", "left")
-    with_both = skew_join(with_own, masks.toDF("partner", "partner_mask"), "partner", "left")
-    masked = F.coalesce(F.bit_count(F.col("mask").bitwiseAND(F.col("partner_mask"))), F.lit(0))
-    pairs = with_both.select("item", "partner", (F.col("listed") + masked).alias("baskets"))
-    shared = pairs.where(F.col("baskets") >= MIN_SHARED_BASKETS)
+    shared = pairs.select(F.stack(F.lit(2), "a", "b", "b", "a").alias("item", "partner"), "baskets")
     return top_per_key(shared, ["item"], places, F.desc("baskets"), "partner")

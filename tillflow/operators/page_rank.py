@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +10,10 @@ from tillflow.sources.folders import materialize
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
-
-# An app has few pages however much traffic it has. Up to this many, the walk is solved directly.
-DIRECT_SOLVE_NODES = 300
 _STEPS_PER_PASS = 6
 
 
-def page_rank(edges: DataFrame, direct_solve_nodes: int = DIRECT_SOLVE_NODES) -> DataFrame:
+def page_rank(edges: DataFrame) -> DataFrame:
     """The long-run share of a random walk over distinct edges (`source`, `target`, `weight`).
 
     The walker follows an edge with probability `DAMPING` and otherwise, or at a dead end, jumps
@@ -28,30 +23,17 @@ def page_rank(edges: DataFrame, direct_solve_nodes: int = DIRECT_SOLVE_NODES) ->
     ends = edges.select(F.col("source").alias("node"), "weight").union(
         edges.select("target", F.lit(0))
     )
-    nodes = ends.groupBy("node").agg(F.sum("weight").alias("outflow"))
+    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
     chance = (DAMPING * F.col("weight") / F.col("outflow")).alias("chance")
     leaving = skew_join(edges.withColumnRenamed("source", "node"), nodes, "node")
-    moves = leaving.select("node", "target", chance)
-    size = nodes.count()
-    if size <= direct_solve_nodes:
-        return _solve(moves)
-    return _iterate(materialize(moves), materialize(nodes), size)
-
-
-def _solve(moves: DataFrame) -> DataFrame:
-    """Solve for the expected visits between two jumps, which are proportional to the shares."""
-    sources, targets, chances = (column.to_pylist() for column in moves.toArrow().columns)
-    place = {node: index for index, node in enumerate(sorted({*sources, *targets}))}
-    system = np.eye(len(place))
-    system[[place[node] for node in targets], [place[node] for node in sources]] -= chances
-    visits = np.linalg.solve(system, np.ones(len(place)))
-    scores = pa.table({"node": pa.array(list(place), pa.string()), "score": visits / visits.sum()})
-    return moves.sparkSession.createDataFrame(scores)
+    return _iterate(materialize(leaving.select("node", "target", chance)), nodes)
 
 
-def _iterate(moves: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
+def _iterate(moves: DataFrame, nodes: DataFrame) -> DataFrame:
     """Power iteration by joins, until a pass moves the scores by less than `TOLERANCE` in all."""
     scores = nodes.withColumns({"score": F.lit(1.0), "before": F.lit(0.0)})
+    if not (size := nodes.count()):
+        return scores.select("node", "score")
     jump_chance = F.when(F.col("outflow") > 0, 1 - DAMPING).otherwise(1.0)
     while True:
         total, jumping = scores.agg(F.sum("score"), F.sum(F.col("score") * jump_chance)).first()

@@ -13,15 +13,22 @@ from tillflow.models.retention import predict_churn, predict_repeat_orders
 from tillflow.models.segments import cluster_buyers
 from tillflow.plans.shop import REPORT_DAY, Shop
 from tillflow.reports.buyers import buyer_summary
+from tillflow.sources.folders import scratch_folder
 
 
 def coupon_abuse_model(
-    spark: SparkSession, data_dir: str, test_from: str = "2019-03-18"
+    spark: SparkSession, data_dir: str, test_from: str = "2019-03-18", report: str = ""
 ) -> DataFrame:
-    """Every device's chance of abusing coupons, learned from the earlier staff verdicts."""
+    """Every device's chance of abusing coupons, learned from the earlier staff verdicts.
+
+    The model's quality on the test devices is appended to the Parquet table `report`, by default
+    in scratch space, and travels with the result as metadata of the column `score`.
+    """
     shop = Shop(spark, data_dir)
     behaviour = device_behaviour(shop.startups(), shop.events())
-    return score_abuse(behaviour, shop.device_reviews(), midnight(test_from)).scores
+    model = score_abuse(behaviour, shop.device_reviews(), midnight(test_from))
+    model.quality().write.mode("append").parquet(report or scratch_folder(spark, "model-quality"))
+    return model.scores.withMetadata("score", {"test_auc": model.test_auc})
 
 
 def device_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
