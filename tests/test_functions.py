@@ -118,6 +118,9 @@ def test_setting_a_field_keeps_all_others_exactly(apply):
         "{}",
         ' {\r\n "big": 123456789012345678901234567890123456789012345, "f": 1.10 }\t',
         '{"ts": null}',
+        '{"huge": 1e400, "ts": 1, "id": 1234567890123456789012345678901234567890123}',
+        '{"ts": [1, {"a": ","}], "exact": 1.2345678901234567890123e5, "ts": "twice"}',
+        '{"half": "\\ud83d", "twice": {"a": 1, "a": 2}, "ts\\"": "ts", "ts": 1}',
         '{"t\\u0073": "client", "ext": {"ts": 1}, "n": "12", "x": [1.5, true, null], "s": "a\\n}"}',
     ]
 

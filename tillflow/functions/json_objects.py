@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _STRING_LITERAL = r'"((?:[^"\\]++|\\.)*+)"'
+_LEXEME = _STRING_LITERAL + r'|[\[\]{},]|[^"\[\]{},]++'
 _STRING_TAG = "s"
 
 
@@ -77,16 +78,50 @@ def field_types(text: Column) -> Column:
     return F.transform_keys(types, lambda name, _: F.substr(name, F.lit(len(_STRING_TAG) + 1)))
 
 
+def _members(lexemes: Column) -> Column:
+    """The texts between the top-level commas of an object, given the lexemes inside its braces."""
+
+    def state(depth: Column, place: Column, commas: Column) -> Column:
+        return F.struct(depth.alias("depth"), place.alias("place"), commas.alias("commas"))
+
+    def advance(so_far: Column, lexeme: Column) -> Column:
+        depth, place, commas = so_far["depth"], so_far["place"] + 1, so_far["commas"]
+        nesting = lexeme.isin("{", "[").cast("int") - lexeme.isin("}", "]").cast("int")
+        found = F.when((lexeme == ",") & (depth == 0), F.array_append(commas, place))
+        return state(depth + nesting, place, found.otherwise(commas))
+
+    def between(comma: Column, following: Column) -> Column:
+        return F.array_join(F.slice(lexemes, comma + 1, following - comma - 1), "")
+
+    def cut(last: Column) -> Column:
+        ends = F.array_append(last["commas"], last["place"] + 1)
+        return F.zip_with(F.array_prepend(last["commas"], 0), ends, between)
+
+    start = state(F.lit(0), F.lit(0), F.array().cast("array<int>"))
+    return F.aggregate(lexemes, start, advance, cut)
+
+
+def _without_member(inside: Column, name: str) -> Column:
+    """What stands inside an object's braces, less the members of a name, however it is escaped."""
+
+    def is_other(member: Column) -> Column:
+        quoted = F.format_string("[%s]", F.regexp_extract(member, _STRING_LITERAL, 0))
+        return F.get(F.from_json(quoted, "array<string>"), 0) != name
+
+    members = _evaluated_once(F.regexp_extract_all(inside, F.lit(_LEXEME), 0), _members)
+    return F.array_join(F.filter(members, is_other), ",")
+
+
 def with_number_field(text: Column, fields: Column, name: str, number: Column) -> Column:
     """A valid JSON object on one line, with the top-level field `name` set to `number`.
 
-    `fields` is `object_fields(text)`. Only an object that has the field already is written anew,
-    to take it out; any other keeps its own text and gets the field appended.
+    `fields` is `object_fields(text)`. The field is cut out of the text where it is there already,
+    and appended. No other value is parsed or written anew, so each keeps its exact spelling.
     """
-    others = F.map_filter(F.from_json(text, "map<string,variant>"), lambda key, _: key != name)
-    rewritten = F.when(F.map_contains_key(fields, name), F.to_json(others))
     # In valid JSON a raw line break can only be white space between tokens.
     one_line = F.btrim(F.regexp_replace(text, r"[\r\n]", " "), F.lit(" \t"))
-    unclosed = F.regexp_replace(F.coalesce(rewritten, one_line), r"\}\z", "")
-    extended = F.concat(unclosed, F.lit(f',"{name}":'), number.cast("string"), F.lit("}"))
+    inside = F.regexp_extract(one_line, r"(?s)\A\{(.*)\}", 1)
+    others = F.when(F.map_contains_key(fields, name), _without_member(inside, name))
+    added = F.concat(F.lit(f',"{name}":'), number.cast("string"), F.lit("}"))
+    extended = F.concat(F.lit("{"), others.otherwise(inside), added)
     return F.regexp_replace(extended, r"\A\{\s*,", "{")

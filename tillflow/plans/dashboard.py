@@ -72,8 +72,9 @@ def sale_keyword_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_keyword_trend(spark: SparkSession, data_dir: str, keyword: str = KEYWORD) -> DataFrame:
-    """How many sales matched a keyword on each day, answered from the stored word index alone."""
-    matches = search.indexed_matches(sale_keyword_index(spark, data_dir), keyword)
+    """How many sales matched a keyword on each day, answered from the stored word index."""
+    index, sales = sale_keyword_index(spark, data_dir), Shop(spark, data_dir).sales()
+    matches = search.indexed_matches(index, sales, keyword)
     return matches.groupBy("dt").count().withColumnRenamed("count", "sales")
 
 

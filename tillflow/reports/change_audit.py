@@ -60,11 +60,15 @@ def continuity_breaks(entries: DataFrame, database: str = DATABASE) -> DataFrame
 
     An update or delete should find the row there, exactly as the write before left it, and an
     insert should not find it. Anything else means that the log has lost a change, or began after
-    the row was made. Images are compared by hash, so that only narrow rows are shuffled.
+    the row was made. Only the columns that both images have are compared; a write that finds other
+    columns counts under `schema_changes`. Cells are hashed, so that only narrow rows are shuffled.
     """
 
     def fingerprint(image: str) -> Column:
-        return F.xxhash64(F.to_json(tidy_image(F.col(image))))
+        return F.transform(
+            tidy_image(F.col(image)),
+            lambda cell: F.struct(F.xxhash64(cell["col_name"]).alias("name"), F.xxhash64(cell)),
+        )
 
     writes = row_writes(entries, database).select(
         date_of("executed_at").alias("change_date"),
@@ -77,11 +81,14 @@ def continuity_breaks(entries: DataFrame, database: str = DATABASE) -> DataFrame
     )
     chained = _with_previous_write(writes.distinct(), ["table_name", "row_id"], "left")
     found, expected = F.col("found"), F.col("previous.left")
+    common_columns = F.size(F.array_intersect(found["name"], expected["name"]))
+    equal_cells = F.size(F.array_intersect(found, expected))
     return chained.groupBy("change_date", "table_name").agg(
         F.count("*").alias("writes"),
         F.count_if(found.isNotNull() & expected.isNull()).alias("unknown_rows"),
         F.count_if(found.isNull() & expected.isNotNull()).alias("repeated_inserts"),
-        F.count_if(found != expected).alias("stale_images"),
+        F.count_if(equal_cells < common_columns).alias("stale_images"),
+        F.count_if(found["name"] != expected["name"]).alias("schema_changes"),
     )
 
 

@@ -96,13 +96,8 @@ def audience_overlap(events: DataFrame, skus: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(distinct_sketch("uid").alias("sketch"))
     )
-    later_names = F.filter("names", lambda name: name > F.col("category_a"))
-    pairs = (
-        audiences.toDF("category_a", "sketch_a")
-        .withColumn("names", audiences.agg(F.collect_list("category")).scalar())
-        .select("category_a", "sketch_a", F.explode(later_names).alias("category_b"))
-        .join(audiences.toDF("category_b", "sketch_b"), "category_b")
-    )
+    first, second = (audiences.toDF(f"category_{side}", f"sketch_{side}") for side in "ab")
+    pairs = first.join(second, F.col("category_a") < F.col("category_b"))
     users_a, users_b = F.col("users_a"), F.col("users_b")
     both = F.least(users_a + users_b - F.col("users_either"), users_a, users_b)
     return pairs.select(

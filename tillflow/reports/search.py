@@ -23,6 +23,10 @@ LENGTH_WEIGHT = 0.75
 PARTIAL_MATCH_LENGTH = 3
 PARTIAL_MATCH_CREDIT = 0.4
 
+# What a Chinese term weighs per character. A word of two is two characters and their pair, which
+# together then count as much as any other word.
+HAN_CHARACTER_WEIGHT = 0.25
+
 
 def matching_sales(table: Table | KeyedTable, day: date | str, keyword: str) -> DataFrame:
     """One date's sales whose name has every token of the keyword; all, if it has no token."""
@@ -98,14 +102,16 @@ def keyword_index(sales: DataFrame) -> DataFrame:
     )
 
 
-def indexed_matches(index: DataFrame, keyword: str) -> DataFrame:
+def indexed_matches(index: DataFrame, sales: DataFrame, keyword: str) -> DataFrame:
     """The `dt` and `order_detail_id` of the sales that have all tokens of a keyword.
 
     The tokens are filtered as constants, so a stored index that is sorted by token is read only
-    where it has them. A keyword without tokens finds nothing here.
+    where it has them. `sales` are read only for a keyword without tokens, which they all match.
     """
     split = F.array_distinct(tokens(F.lit(keyword)))
     wanted = index.sparkSession.range(1, numPartitions=1).select(split).first()[0]
+    if not wanted:
+        return sales.select("dt", "order_detail_id")
     found = index.where(F.col("token").isin(wanted)).groupBy("dt", "order_detail_id").count()
     return found.where(F.col("count") == len(wanted)).drop("count")
 
@@ -138,12 +144,13 @@ def relevant_sales(sales: DataFrame, keyword: str) -> DataFrame:
     relative_length = length * F.try_divide(F.lit(total), F.lit(all_terms))
     damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
     gain = F.col("frequency") * (SATURATION + 1) / (F.col("frequency") + damping)
+    weight = F.when(term.rlike(r"\p{IsHan}"), HAN_CHARACTER_WEIGHT * F.length(term)).otherwise(1.0)
     scores = (
         skew_join(hits, hits.groupBy("term").agg(rarity.alias("rarity")), "term")
         .groupBy("sku_name")
         .agg(
             F.sort_array(F.collect_list("term")).alias("matched_terms"),
-            F.round(F.sum(F.col("rarity") * gain), 6).alias("score"),
+            F.round(F.sum(weight * F.col("rarity") * gain), 6).alias("score"),
         )
     )
     return skew_join(sales, scores, "sku_name")
