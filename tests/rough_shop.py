@@ -29,6 +29,10 @@ SCHEMAS = {
     "sku_info": schemas.SKUS,
     "province_info": schemas.PROVINCES,
     "device_reviews": schemas.DEVICE_REVIEWS,
+    "payment_adjustments": schemas.PAYMENT_ADJUSTMENTS,
+    "sku_titles": schemas.SKU_TITLES,
+    "search_words": schemas.SEARCH_WORDS,
+    "sale_searches": schemas.SALE_SEARCHES,
 }
 
 DAY = 86_400
@@ -68,6 +72,7 @@ class RoughShop(random.Random):
             "sku_info": [self.sku(n) for n in range(9)],
             "province_info": [{"province_id": str(n), "province_name": None} for n in range(5)],
             "device_reviews": [self.review(n) for n in range(1, 16)],
+            "payment_adjustments": self.with_copies([self.adjustment(n) for n in range(80)]),
         }
 
     def key(self, pool: int, prefix: str = "") -> str | None:
@@ -190,6 +195,12 @@ class RoughShop(random.Random):
         """A payment row."""
         return {"id": self.key(90), "order_id": self.key(150), "total_amount": self.choice(AMOUNTS)}
 
+    def adjustment(self, number: int) -> dict:
+        """A booking of the payment desk."""
+        kind = self.choice(["charge"] * 4 + ["refund"] * 3 + ["Charge", None])
+        booked = {"kind": kind, "amount": self.choice(AMOUNTS[:10]), "booked_at": self.moment()}
+        return {"adjustment_id": number, "order_id": self.key(150), **booked}
+
     def image(self, row: dict) -> list | None:
         """A row as an image, which may repeat a name, lack one or be missing altogether."""
         cells = [{"col_name": name, "col_value": value} for name, value in row.items()]

@@ -22,7 +22,7 @@ def test_the_command_line_runs_the_application_and_answers_from_it(spark, rough_
     shop.change_entries().write.parquet(changes)
 
     inputs = ["--requests", requests, "--changes", changes]
-    main(["stream", "application", *inputs, "--root", root, "--sales", "--once"], spark)
+    main(["stream", "application", *inputs, "--root", root, "--buyers", "--once"], spark)
     main(["dashboard", "totals", "--root", root, "--day", DAY, "--save", answer], spark)
 
     expected = rough_shop.rows(f"""

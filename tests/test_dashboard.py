@@ -9,7 +9,7 @@ import pytest
 
 from tests.support import frame, rows
 from tillflow.cli import main
-from tillflow.plans.dashboard import sale_search_by_relevance
+from tillflow.plans.dashboard import sale_keyword_trend, sale_search_by_relevance
 from tillflow.plans.shop import Shop
 from tillflow.reports.dashboard import Dashboard
 from tillflow.reports.search import relevant_sales, search_page, search_shares
@@ -49,6 +49,7 @@ def test_requests_read_only_their_dates(spark, root):
 
     dashboard = Dashboard(spark, root)
     assert dates_read(dashboard.active_devices(DAY)) == {DAY}
+    assert dates_read(dashboard.totals(DAY)) == {DAY}
     assert dates_read(dashboard.order_amount(DAY)) == {DAY}
     assert dates_read(dashboard.hourly_comparison("dau", DAY)) == {DAY, "2019-03-03"}
 
@@ -70,6 +71,11 @@ def test_pages_of_an_empty_keyword_cover_all_sales_of_the_date(spark, root, roug
     assert paged == [(line, len(ids)) for (line,) in ids]
 
 
+def test_the_trend_of_an_empty_keyword_counts_all_sales_too(spark, root, rough_shop):
+    all_sales = sale_table(spark, root).read().groupBy("dt").count()
+    assert rows(sale_keyword_trend(spark, rough_shop.folder, "?")) == rows(all_sales)
+
+
 def scores(spark, names: list[str | None], keyword: str) -> dict[str, float]:
     sales = frame(spark, "sku_name string", [(name,) for name in names])
     return dict(rows(relevant_sales(sales, keyword), "sku_name", "score"))
@@ -90,6 +96,11 @@ def test_fuller_matches_rank_higher_in_both_scripts(spark):
     assert scores(spark, names, "?!") == {}
 
 
+def test_a_chinese_word_weighs_as_much_as_any_other(spark):
+    found = scores(spark, ["黑色 tent", "a red smart phone", "a b c d"], "黑色 phone")
+    assert found["黑色 tent"] == pytest.approx(found["a red smart phone"], abs=1e-6)
+
+
 def test_the_best_matches_in_the_shop_have_all_words_of_the_keyword(spark, sample_shop):
     best = sale_search_by_relevance(spark, sample_shop.folder, "phone SMART", size=5)
     places, terms = zip(*rows(best, "place", "matched_terms"))

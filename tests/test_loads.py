@@ -65,8 +65,10 @@ def test_a_replayed_order_load_gets_the_same_marks(spark, shop, tmp_path):
 def test_the_order_stream_continues_from_an_initial_load(spark, shop, rough_shop, tmp_path):
     history, live = two_loads(shop.order_messages())
     load_order_table(current_orders(history), str(tmp_path))
-    job = OrderJob(spark, "unused", output=str(tmp_path), checkpoint="unused")
-    job.run_batch(live, 0)
+    inbox, checkpoint = str(tmp_path / "inbox"), str(tmp_path / "checkpoint")
+    live.write.parquet(inbox)
+    job = OrderJob(spark, inbox, output=str(tmp_path), checkpoint=checkpoint)
+    job.catch_up()
 
     expected = rough_shop.rows(expected_sql("order_stream_job"))
     assert_same_rows(rows(job.table.read().drop("msg_id", "row_no")), expected)

@@ -8,14 +8,24 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, frame, rows
+from tests.support import assert_same_rows, at, frame, ms, rows
 from tillflow.functions.times import epoch_ms
 from tillflow.operators.changes import route_changes
 from tillflow.operators.logs import stamp_logs
 from tillflow.plans.ingest import change_routing_job, log_ingest_job
 from tillflow.plans.shop import Shop
 from tillflow.sources.feeds import EVENTS, LINES, ORDERS, STARTUPS, USERS
-from tillflow.sources.topics import FolderTopics, from_kafka, to_kafka
+from tillflow.sources.folders import Reading
+from tillflow.sources.topics import (
+    BROKER_MESSAGES,
+    FolderTopics,
+    KafkaTopics,
+    StandInTopics,
+    from_messages,
+    to_messages,
+)
+from tillflow.streaming.alerts import CouponAlertJob
+from tillflow.streaming.application import Application
 from tillflow.streaming.routers import ChangeRouter, LogRouter
 
 
@@ -95,12 +105,44 @@ def test_only_new_orders_new_lines_and_user_changes_are_forwarded(spark, rough_s
 def test_rows_survive_the_way_through_kafka_messages(spark, rough_shop, feed, read):
     landed = read(Shop(spark, rough_shop.folder))
     from_broker = {"partition": F.lit(0), "offset": F.lit(0), "timestamp": F.lit(at(0))}
-    received = feed.decode(from_kafka(to_kafka(feed.encode(landed)).withColumns(from_broker)))
-    sent_columns = landed.drop("arrived_at").columns
-    assert rows(received, *sent_columns) == rows(landed, *sent_columns)
-
-
-def test_messages_of_other_producers_are_numbered_by_offset_and_partition(spark):
-    schema = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    messages = frame(spark, schema, [(None, b"{}", 1, 0, at(0)), (b"user-7", b"{}", 0, 1, at(0))])
-    assert rows(from_kafka(messages, max_partitions=10), "msg_id", "row_no") == [(1, 1), (10, 1)]
+    messages = to_messages(feed.encode(landed), "delivery").withColumns(from_broker)
+    assert rows(feed.decode(from_messages(messages)), *landed.columns) == rows(landed)
+
+
+def test_messages_of_other_producers_rank_by_time_then_partition_then_offset(spark):
+    places = [(0, 0, 900), (86_400, 1, 5), (86_400, 1, 2**31), (86_400, 2, 0), (86_401, 0, 901)]
+    sent = [
+        (None, json.dumps({"id": str(n), "mid": str(n)}).encode(), partition, offset, at(second))
+        for n, (second, partition, offset) in enumerate(places)
+    ]
+    records = from_messages(frame(spark, BROKER_MESSAGES, sent))
+    assert [row[2] for row in rows(USERS.decode(records), "msg_id", "row_no", "id")] == [*"01234"]
+    assert len(set(rows(EVENTS.decode(records), "log_id"))) == len(places)
+
+
+def test_a_repeated_delivery_counts_once_but_copies_within_it_count(spark, tmp_path):
+    topics = StandInTopics(str(tmp_path / "broker"), {"event": "app.events"})
+    coupons = [
+        {"log_id": n, "mid": "m", "uid": str(n), "evid": "coupon", "ts": ms(1), "arrived_at": at(1)}
+        for n in (1, 2, 3, 3)
+    ]
+    alerts = Application(spark, str(tmp_path), state_partitions=2).add(CouponAlertJob, topics)
+    for _ in range(2):
+        topics.publish(EVENTS.encode(frame(spark, EVENTS.schema, coupons)), "router-0")
+        alerts.catch_up()
+
+    assert len(list((tmp_path / "broker" / "app.events").iterdir())) == 2
+    assert rows(alerts.table.read(), "events") == [(["coupon"] * 4,)]
+
+
+def test_a_kafka_source_gets_its_start_its_limit_and_the_users_options():
+    topics = KafkaTopics("broker:9092", options={"kafka.security.protocol": "SSL"})
+    assert topics.source_options("t", Reading(skip=True))["startingOffsets"] == "latest"
+    assert topics.source_options("t", Reading(limit=500)) == {
+        "kafka.bootstrap.servers": "broker:9092",
+        "kafka.security.protocol": "SSL",
+        "subscribe": "t",
+        "includeHeaders": "true",
+        "startingOffsets": "earliest",
+        "maxOffsetsPerTrigger": "500",
+    }

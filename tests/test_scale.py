@@ -9,11 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.support import plan_text, rows
+from tillflow.operators.baskets import slab_pairs
+from tillflow.operators.sales import MAX_WAIT_SECONDS, join_on_arrival
 from tillflow.plans import abuse, audience, sales
 from tillflow.relational.joins import skew_join
 from tillflow.relational.ordered import running
 from tillflow.relational.ranking import first_per_key
 from tillflow.session import changed_settings
+from tillflow.streaming.sales import SaleDetailJob
 
 ROWS = 120_000
 
@@ -53,6 +56,24 @@ def test_a_running_total_spreads_a_hot_key_over_tasks(spark, skewed):
         assert largest_task_share(totals, "total") < 0.1
 
 
+def test_the_lines_of_one_order_meet_it_in_more_than_two_tasks(spark):
+    arrival = F.timestamp_seconds(F.lit(0))
+    orders = spark.range(1).select(F.lit("hot").alias("id"), arrival.alias("order_arrived_at"))
+    lines = spark.range(ROWS).select("id", F.when(F.col("id") >= 0, "hot"), arrival)
+    lines = lines.toDF("order_detail_id", "order_id", "line_arrived_at")
+    pairs = join_on_arrival(orders, lines, MAX_WAIT_SECONDS, SaleDetailJob.salts)
+    with changed_settings(spark, {**AS_IF_HUGE, "spark.sql.adaptive.enabled": "false"}):
+        assert len(rows(pairs.groupBy(F.spark_partition_id()).count())) > 2
+
+
+def test_the_pairs_of_one_basket_are_formed_in_many_tasks(spark):
+    basket = spark.range(1000).select(F.lit("hot").alias("basket"), F.col("id").alias("item"))
+    products = F.sum(F.size("items") * F.size("partners"))
+    with changed_settings(spark, AS_IF_HUGE):
+        per_task = dict(rows(slab_pairs(basket).groupBy(F.spark_partition_id()).agg(products)))
+    assert sum(per_task.values()) == 1000**2 > 5 * max(per_task.values())
+
+
 def test_first_rows_are_chosen_before_the_shuffle(skewed):
     plan = plan_text(first_per_key(skewed, ["key"], "id"))
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)

@@ -3,76 +3,37 @@
 from __future__ import annotations
 
 import json
-import uuid
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
-from tests.support import arrow_table, at, data_files, frame, ms, rows
-from tillflow.loads.devices import backfill_daily_active
+from tests.feeds import Running, change, log, message, order
+from tests.support import at, data_files, frame, ms, rows
+from tillflow.loads.devices import backfill_daily_active, record_first_days
+from tillflow.loads.sales import repair_sales
 from tillflow.operators.alerts import CouponRule
 from tillflow.operators.sales import SLOTS_PER_ORDER
+from tillflow.reports.dashboard import Dashboard
 from tillflow.sources import schemas
 from tillflow.sources.feeds import EVENTS, LINES, ORDERS, STARTUPS, USERS
 from tillflow.sources.topics import RECORDS, FolderTopics
 from tillflow.streaming.alerts import CouponAlertJob
 from tillflow.streaming.database import MirrorJob, UnpaidOrdersJob
 from tillflow.streaming.devices import DailyActiveJob
+from tillflow.streaming.order_status import OrderStatusJob
 from tillflow.streaming.orders import HourlyRevenueJob, OrderJob
 from tillflow.streaming.sales import EnrichedSalesJob, JoinTimeoutJob, SaleDetailJob
 from tillflow.streaming.sessions import SessionJob
 from tillflow.streaming.subscriptions import monitors
 
 
-class Running:
-    """A job with one inbox per input; every `feed` is one batch and one restart."""
-
-    def __init__(self, spark, root: Path, job_type, *input_schemas: str, **options):
-        self.inboxes = {root / f"inbox-{n}": schema for n, schema in enumerate(input_schemas)}
-        for inbox in self.inboxes:
-            inbox.mkdir()
-        locations = {"output": str(root / "out"), "checkpoint": str(root / "checkpoint")}
-        self.job = job_type(spark, *map(str, self.inboxes), **locations, **options)
-
-    def land(self, *inputs: list[dict]) -> None:
-        for (inbox, schema), records in zip(self.inboxes.items(), inputs, strict=True):
-            pq.write_table(arrow_table(schema, records), inbox / f"{uuid.uuid4().hex}.parquet")
-
-    def feed(self, *inputs: list[dict]) -> None:
-        self.land(*inputs)
-        self.job.catch_up()
-
-    def stored(self, *columns: str) -> list[tuple]:
-        return rows(self.job.table.read(), *columns)
-
-
 @pytest.fixture
 def run(spark, tmp_path):
     return lambda *arguments, **options: Running(spark, tmp_path, *arguments, **options)
 
 
-def log(log_id: int, seconds: float, **fields) -> dict:
-    return {"log_id": log_id, "mid": "m", "ts": ms(seconds), "arrived_at": at(seconds), **fields}
-
-
-def message(msg_id: int, row_id: str, arrival: float = 0, **fields) -> dict:
-    return {"msg_id": msg_id, "id": row_id, "arrived_at": at(arrival), **fields}
-
-
-def order(msg_id: int, row_id: str, created: float = 0, **fields) -> dict:
-    defaults = {"user_id": "u", "create_time": f"{at(created):%F %T}"}
-    return message(msg_id, row_id, **{**defaults, **fields})
-
-
-def change(entry_id: int, seconds: float, op: str, **row) -> dict:
-    image = {"before_cols" if op == "DELETE" else "after_cols": list(row.items())}
-    source = {"db_name": "shop", "table_name": "order_info", "entry_type": "ROWDATA", "op": op}
-    return {"entry_id": entry_id, "executed_at": at(seconds), "row_changes": [image], **source}
-
-
 def test_a_device_counts_on_both_sides_of_midnight_and_a_late_start_wins(run):
     daily = run(DailyActiveJob, STARTUPS.schema)
     daily.feed([log(1, -1), log(2, 7200), log(3, 5, mid=None)])
@@ -150,12 +111,14 @@ def test_alerts_span_batches_and_yield_to_late_clicks(run):
     assert alerts.stored() == []
 
 
-def test_a_click_beyond_the_longest_delay_clears_no_alert(run):
-    alerts = run(CouponAlertJob, EVENTS.schema, rule=CouponRule(120, 60, 1), max_delay_hours=1)
-    too_late = log(2, 2, evid="clickItem", arrived_at=at(9000))
-    alerts.feed([log(1, 1, evid="coupon", uid="a"), too_late])
+def test_a_click_clears_alerts_however_late_it_comes(run):
+    alerts = run(CouponAlertJob, EVENTS.schema, rule=CouponRule(120, 60, 1))
+    alerts.feed([log(1, 1, evid="coupon", uid="a"), log(2, 900_000, evid="addCart")])
     assert alerts.stored("ts") == [(ms(60),), (ms(120),)]
 
+    alerts.feed([log(3, 60, evid="clickItem", arrived_at=at(900_000))])
+    assert alerts.stored("ts") == [(ms(60),)]
+
 
 def test_a_late_event_joins_two_sessions(run):
     sessions = run(SessionJob, EVENTS.schema)
@@ -180,7 +143,8 @@ def test_orders_and_lines_meet_across_batches_and_are_then_forgotten(run, capsys
     assert sales.stored("order_detail_id") == [("early",), ("late",)]
     assert rows(sales.job.quarantine.read(), "id") == [("bad",)]
     last_order_and_line = SLOTS_PER_ORDER * sales.job.salts + 1
-    assert query.lastProgress.stateOperators[0].numRowsTotal == last_order_and_line
+    kept = {state.operatorName: state.numRowsTotal for state in query.lastProgress.stateOperators}
+    assert kept["symmetricHashJoin"] == last_order_and_line
     assert "early" in capsys.readouterr().out
 
 
@@ -247,3 +211,75 @@ def test_subscribers_keep_their_own_positions_even_from_an_empty_topic(spark, tm
 
     assert rows(early.table.read(), "messages", "first_arrival") == [(2, at(1))]
     assert rows(late.table.read(), "messages", "first_arrival") == [(1, at(2))]
+
+
+def test_a_job_skips_its_backlog_once_and_then_works_off_files_in_limited_batches(run):
+    daily = run(DailyActiveJob, STARTUPS.schema, from_newest=True, batch_limit=1)
+    daily.land([log(1, 0)])
+    daily.feed([log(2, 0, mid="old")])
+    daily.land([log(3, 60)])
+    daily.land([log(4, 60, mid="new")])
+    query = daily.job.start(interval=None)
+    query.awaitTermination()
+
+    assert daily.stored("log_id") == [(3,), (4,)]
+    assert [progress.batchId for progress in query.recentProgress] == [1, 2]
+
+
+def test_a_late_earlier_startup_corrects_new_devices_also_after_a_load(spark, run):
+    daily = run(DailyActiveJob, STARTUPS.schema)
+    loaded = frame(spark, STARTUPS.schema, [log(1, 0), log(2, -1, mid="regular")])
+    record_first_days(spark, daily.job.output, loaded)
+
+    def new_devices() -> list[int]:
+        dashboard = Dashboard(spark, daily.job.output)
+        return [dashboard.new_devices(f"2019-03-0{day}").first().value for day in (3, 4)]
+
+    daily.feed([log(3, 5, mid="regular"), log(4, 5, mid="fresh")])
+    assert new_devices() == [1, 2]
+    daily.feed([log(5, -5), log(6, -5, mid="fresh")])
+    assert new_devices() == [3, 0]
+
+
+def test_local_days_follow_daylight_saving_and_an_unknown_zone_is_refused(spark, run):
+    daily = run(DailyActiveJob, STARTUPS.schema, time_zone="America/New_York")
+    spring = 6 * 86_400 + 7 * 3600
+    daily.feed([log(1, 0), log(2, spring - 1, mid="a"), log(3, spring, mid="b")])
+    local = [(date(2019, 3, 3), "19"), (date(2019, 3, 10), "01"), (date(2019, 3, 10), "03")]
+    assert daily.stored("log_date", "log_hour") == local
+    with pytest.raises(ValueError, match="unknown time zone"):
+        DailyActiveJob(spark, "in", time_zone="Mars/Olympus", output="out", checkpoint="saved")
+
+
+def test_a_message_behind_the_watermark_is_listed_and_a_repair_adds_its_sale(spark, run):
+    sales = run(SaleDetailJob, ORDERS.schema, LINES.schema)
+    orders = [order(1, "o"), order(2, "p", -1, arrival=9000)]
+    sales.feed(orders, [message(1, "timely", 9000, order_id="p")])
+    sales.feed([], [message(2, "straggler", 10, order_id="o"), message(3, "stray", 8990)])
+    assert sales.stored("order_detail_id") == [("timely",)]
+    assert rows(sales.job.too_late.read(), "side", "id") == [("line", "straggler")]
+
+    history = [feed.read(spark, str(inbox)) for feed, inbox in zip((ORDERS, LINES), sales.inboxes)]
+    other_day = data_files(Path(sales.job.table.path))
+    repairs = repair_sales(*history, sales.job.table)
+    assert rows(repairs, "order_detail_id", "action") == [("straggler", "inserted")]
+    assert other_day < data_files(Path(sales.job.table.path))
+    assert rows(repair_sales(*history, sales.job.table)) == []
+
+    sales.feed([], [message(4, "straggler", 9001, order_id="p")])
+    assert sales.stored("order_detail_id", "order_id") == [("straggler", "p"), ("timely", "p")]
+
+
+def test_an_update_and_a_delete_wait_for_their_order(run):
+    orders = run(OrderStatusJob, schemas.CHANGE_ENTRIES)
+    orders.feed([change(2, 5, "UPDATE", id="a", order_status="2"), change(3, 6, "DELETE", id="a")])
+    assert orders.stored() == []
+
+    placed = {"user_id": "u", "create_time": "2019-03-04 00:00:00", "consignee_tel": "5550100"}
+    orders.feed([change(1, 0, "INSERT", id="a", **placed), change(4, 0, "INSERT", **placed)])
+    shown = ["order_status", "updated_at", "deleted", "order_flag", "consignee_tel"]
+    assert orders.stored(*shown) == [("2", at(5), True, 1, "5550*******")]
+    assert rows(orders.job.quarantine.read(), "reason") == [("missing id",)]
+
+    orders.feed([change(5, 9, "UPDATE", id="a")])
+    assert orders.stored(*shown) == [(None, at(9), False, 1, "5550*******")]

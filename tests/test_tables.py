@@ -128,7 +128,9 @@ def test_compaction_drops_superseded_and_deleted_rows(revised, of, tmp_path):
     assert revised.versions.read([1]).count() == len(data_files(tmp_path / "day=1")) == 1
 
 
-def test_an_interrupted_compaction_is_finished_by_the_next_write(ranked, of, tmp_path, monkeypatch):
+def test_an_interrupted_compaction_hides_no_row_and_is_finished_by_the_next_write(
+    ranked, of, tmp_path, monkeypatch
+):
     def fail_halfway(table, staged):
         shutil.rmtree(tmp_path / "day=1")
         raise OSError("lost between removing the old files and moving in the new ones")
@@ -137,6 +139,7 @@ def test_an_interrupted_compaction_is_finished_by_the_next_write(ranked, of, tmp
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Table, "replace_partitions", fail_halfway)
         ranked.compact()
+    assert rows(ranked.read([1]), "key") == rows(ranked.read(), "key") == [("a",)]
     ranked.upsert(of((1, "b", 1, None)))
     ranked.upsert(of((1, "c", 1, None)))
 

@@ -6,11 +6,13 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from urllib.parse import parse_qsl
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.loads.devices import backfill_daily_active
+from tillflow.loads.devices import backfill_daily_active, record_first_days
 from tillflow.loads.logs import reload_archive
+from tillflow.loads.sales import repair_sales
 from tillflow.operators.alerts import CouponRule
 from tillflow.operators.changes import DATABASE
 from tillflow.plans.catalog import PLANS
@@ -23,17 +25,19 @@ from tillflow.sources.keyed_tables import KeyedTable
 from tillflow.sources.serving import (
     daily_active_table,
     enriched_sale_table,
+    matched_sale_table,
     sale_table,
     startup_quarantine,
 )
 from tillflow.sources.tables import Table
-from tillflow.sources.topics import FolderTopics, KafkaTopics, Topics
+from tillflow.sources.topics import FolderTopics, KafkaTopics, StandInTopics, Topics
 from tillflow.streaming.alerts import CouponAlertJob
 from tillflow.streaming.application import Application
 from tillflow.streaming.database import MirrorJob, UnpaidOrdersJob, UserTableJob
 from tillflow.streaming.devices import DailyActiveJob, DeviceRegistryJob, HourlyAudienceJob
 from tillflow.streaming.events import EventTableJob, TrendingItemsJob
 from tillflow.streaming.job import BATCH_INTERVAL, StreamJob
+from tillflow.streaming.order_status import OrderStatusJob
 from tillflow.streaming.orders import HourlyRevenueJob, OrderJob
 from tillflow.streaming.routers import ChangeRouter, LogRouter
 from tillflow.streaming.sales import EnrichedSalesJob, JoinTimeoutJob, SaleDetailJob
@@ -45,6 +49,7 @@ JOBS: Sequence[type[StreamJob]] = (
     ChangeRouter,
     DailyActiveJob,
     OrderJob,
+    OrderStatusJob,
     CouponAlertJob,
     SaleDetailJob,
     EnrichedSalesJob,
@@ -61,19 +66,28 @@ JOBS: Sequence[type[StreamJob]] = (
     TopicMonitor,
 )
 
+BROKERS = {"kafka://": KafkaTopics, "standin:": StandInTopics}
 SHOWN_ROWS = 50
 
 
 def topics(location: str) -> Topics:
-    """`kafka://<servers>`, or the folder that holds the topics, optionally after `topics:`."""
-    if location.startswith("kafka://"):
-        return KafkaTopics(location.removeprefix("kafka://"))
+    """`kafka://<servers>`, `standin:<folder>`, or a folder of topics, optionally after `topics:`.
+
+    The first two may go on with `?topic.<name>=<the broker's name>&<option>=<value>&...`.
+    """
+    for scheme, broker in BROKERS.items():
+        if location.startswith(scheme):
+            address, _, query = location.removeprefix(scheme).partition("?")
+            options = dict(parse_qsl(query, strict_parsing=True))
+            renamed = [key for key in options if key.startswith("topic.")]
+            names = {key.removeprefix("topic."): options.pop(key) for key in renamed}
+            return broker(address, names, options)
     return FolderTopics(location.removeprefix("topics:"))
 
 
 def feed_source(location: str) -> str | Topics:
-    """`kafka://<servers>`, `topics:<folder>`, or a folder in which Parquet files land."""
-    return topics(location) if location.startswith(("kafka://", "topics:")) else location
+    """A broker as for topics, `topics:<folder>`, or a folder in which Parquet files land."""
+    return topics(location) if location.startswith((*BROKERS, "topics:")) else location
 
 
 def coupon_rule(text: str) -> CouponRule:
@@ -88,6 +102,7 @@ _CONVERTERS: dict[str, Callable[[str], object]] = {
     "int | None": int,
     "float": float,
     "Topics": topics,
+    "Topics | None": topics,
     "Source": feed_source,
     "CouponRule": coupon_rule,
 }
@@ -107,7 +122,8 @@ def _add_command(
     for parameter in _parameters(target):
         flag = "--" + parameter.name.replace("_", "-")
         if parameter.annotation == "bool":
-            parser.add_argument(flag, action="store_true")
+            switch = argparse.BooleanOptionalAction
+            parser.add_argument(flag, action=switch, default=parameter.default)
             continue
         convert = _CONVERTERS[parameter.annotation]
         form = convert.__doc__ if inspect.isfunction(convert) else ""
@@ -126,17 +142,26 @@ def application(
     changes: str,
     root: str,
     database: str = DATABASE,
-    alerts: bool = False,
-    sales: bool = False,
+    topics: Topics | None = None,
+    time_zone: str = "UTC",
+    alerts: bool = True,
+    sales: bool = True,
+    buyers: bool = False,
+    from_newest: bool = False,
+    batch_limit: int | None = None,
 ) -> Application:
-    """Runs both routers, the daily-active job and the order job under one root.
+    """Runs both routers and the daily-active, order, alert and sale jobs under one root.
 
-    `alerts` adds the coupon alerts, and `sales` the join of orders, lines and users.
+    Without `topics`, they hand over through folders there. `buyers` adds the sales with their
+    buyers' profiles, which live searches read. `from_newest` and `batch_limit` go to every job.
     """
-    jobs = Application(spark, root).add_dashboard_jobs(requests, changes, database)
+    jobs = Application(spark, root, topics, from_newest=from_newest, batch_limit=batch_limit)
+    jobs.add_dashboard_jobs(requests, changes, database, time_zone)
     if alerts:
         jobs.add(CouponAlertJob, jobs.topics)
     if sales:
+        jobs.add(SaleDetailJob, orders=jobs.topics, lines=jobs.topics)
+    if buyers:
         jobs.add(EnrichedSalesJob, orders=jobs.topics, lines=jobs.topics, users=jobs.topics)
     return jobs
 
@@ -152,6 +177,13 @@ def backfill(spark: SparkSession, root: str) -> None:
     """Merges the quarantined late startups into the daily-active table; stop its job first."""
     late = startup_quarantine(spark, root).read()
     backfill_daily_active(late, daily_active_table(spark, root)).show(SHOWN_ROWS)
+    record_first_days(spark, root, late)
+
+
+def repair(spark: SparkSession, data_dir: str, root: str) -> None:
+    """Adds the sales that missed the stream join, from stored history; stop its job first."""
+    shop, table = Shop(spark, data_dir), matched_sale_table(spark, root)
+    repair_sales(shop.order_messages(), shop.line_messages(), table).show(SHOWN_ROWS)
 
 
 def reload_logs(spark: SparkSession, archive: str, root: str, days: str = "") -> None:
@@ -213,7 +245,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--once", action="store_true", help="stop when all input is read")
 
     tables = group("tables", "fill stored tables in batch")
-    for function in (load, backfill, reload_logs):
+    for function in (load, backfill, repair, reload_logs):
         _add_command(tables, function.__name__, function)
 
     requests = {function.__name__: function for function in (totals, hourly, search, shares)}

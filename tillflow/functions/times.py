@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 SECOND_MS = 1000
@@ -39,6 +39,17 @@ def hour_of_ms(ms: Column | str) -> Column:
     return F.lpad(F.pmod(floor_div(ms, HOUR_MS), F.lit(24)).cast("string"), 2, "0")
 
 
+def wall_clock_ms(ms: Column | str, time_zone: str) -> Column:
+    """Epoch milliseconds moved so that their UTC date and hour are those of a time zone."""
+    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ms), time_zone))
+
+
+def check_time_zone(spark: SparkSession, time_zone: str) -> None:
+    """Refuse a name that is not in Spark's time zone database."""
+    if time_zone not in spark._jvm.java.time.ZoneId.getAvailableZoneIds():
+        raise ValueError(f"unknown time zone {time_zone!r}; use a name such as Asia/Shanghai")
+
+
 def date_of(instant: Column | str) -> Column:
     """The UTC date of a timestamp."""
     return date_of_ms(F.unix_millis(instant))

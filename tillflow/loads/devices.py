@@ -5,10 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.concurrency import together
 from tillflow.functions.times import date_of, date_of_ms
-from tillflow.operators.devices import daily_first_startups, device_days, unseen_startups
+from tillflow.operators.devices import (
+    daily_first_startups,
+    device_days,
+    device_startups,
+    unseen_startups,
+    with_is_new,
+)
 from tillflow.sources.folders import materialize
 from tillflow.sources.keyed_tables import RankedTable, RevisedTable
+from tillflow.sources.serving import device_handover, first_day_table
 
 
 def seen_devices_table(spark: SparkSession, path: str) -> RevisedTable:
@@ -28,6 +36,16 @@ def admit_unseen(startups: DataFrame, seen: RevisedTable, load_id: int) -> DataF
     return unseen
 
 
+def record_first_days(spark: SparkSession, root: str, startups: DataFrame) -> None:
+    """Bring the first dates up to date for the devices of startups that a batch load has merged."""
+    table = first_day_table(spark, root)
+    offered = device_startups(startups).groupBy("mid").agg(F.min("log_date").alias("log_date"))
+    stored = table.lookup(offered.select("mid")).select(offered.columns)
+    dates = materialize(with_is_new(stored.union(offered)).withColumnRenamed("is_new", "is_first"))
+    by_month = dates.withColumn("month", F.trunc("log_date", "month"))
+    together(spark, lambda: table.put(dates), lambda: device_handover(spark, root).append(by_month))
+
+
 def arrived_late() -> Column:
     """True for a log that arrived after its own UTC day had ended."""
     return date_of("arrived_at") > date_of_ms("ts")

@@ -18,16 +18,16 @@ from tillflow.operators.users import current_users
 from tillflow.sources.feeds import LINES, ORDERS, USERS, Feed
 from tillflow.sources.folders import materialize
 from tillflow.sources.keyed_tables import RankedTable, RevisedTable
-from tillflow.sources.serving import buyer_table, order_table, sale_table
+from tillflow.sources.serving import order_handover, order_table, sale_table
 from tillflow.sources.tables import Table, save_table
 
 
 def load_order_table(orders: DataFrame, root: str) -> None:
-    """Fill the order and buyer tables from current orders, so that the stream can take over."""
-    spark = orders.sparkSession
-    buyers = buyer_table(spark, root)
-    buyers.load(first_orders(orders))
-    order_table(spark, root).load(flag_orders(orders, buyers.read()))
+    """Fill the order table from current orders, so that the stream can take over."""
+    spark, orders = orders.sparkSession, materialize(orders)
+    by_month = orders.withColumn("month", F.trunc("create_date", "month"))
+    order_table(spark, root).load(flag_orders(orders, first_orders(orders)))
+    order_handover(spark, root).replace(by_month)
 
 
 def known_buyers_table(spark: SparkSession, path: str) -> RevisedTable:

@@ -55,12 +55,17 @@ def count_copies(events: DataFrame) -> DataFrame:
     return events.groupBy(RULE_COLUMNS).agg(F.count("*").alias("copies"))
 
 
+def coupons_and_clicks(events: DataFrame) -> DataFrame:
+    """The events that decide whether a window alerts."""
+    return events.where(F.col("evid").isin(COUPON, CLICK))
+
+
 def _suspect_cores(events: DataFrame, min_accounts: int) -> DataFrame:
     """Each device's blocks without a click that, with their neighbours, have enough claimants."""
     block, is_click = F.col("block"), F.col("evid") == CLICK
     cores = F.when(is_click, F.array(block)).otherwise(F.array(block - 1, block, block + 1))
     return (
-        events.where(F.col("evid").isin(COUPON, CLICK))
+        coupons_and_clicks(events)
         .withColumn("core", F.explode(cores))
         .groupBy("mid", "core")
         .agg(
@@ -72,11 +77,8 @@ def _suspect_cores(events: DataFrame, min_accounts: int) -> DataFrame:
     )
 
 
-def alert_windows(events: DataFrame, rule: CouponRule, *summaries: Column) -> DataFrame:
-    """One row per device and alerting window, with its coupon `uids` and `item_ids`.
-
-    `events` are plain events or `count_copies` of them. `summaries` are further aggregates over
-    the window's distinct events and their `copies`.
+def _windowed(events: DataFrame, rule: CouponRule) -> DataFrame:
+    """Each distinct event with its `copies`, once for every window of it that might alert.
 
     Copying every event into all its windows would multiply the shuffle by window / slide and
     gather lists for the busiest devices, which never alert because somebody always clicks. So
@@ -85,7 +87,7 @@ def alert_windows(events: DataFrame, rule: CouponRule, *summaries: Column) -> Da
     and only the events around the remaining ones are put into windows.
     """
     block_ms = rule.window_ms // 2
-    ts, core, evid = F.col("ts"), F.col("core"), F.col("evid")
+    ts, core = F.col("ts"), F.col("core")
     blocked = events.where(F.isnotnull("mid")).withColumn("block", floor_div(ts, block_ms))
     surroundings = _suspect_cores(blocked, rule.min_accounts).withColumn(
         "block", F.explode(F.array(core - 1, core, core + 1))
@@ -98,20 +100,29 @@ def alert_windows(events: DataFrame, rule: CouponRule, *summaries: Column) -> Da
     after = floor_to(F.greatest(ts - rule.window_ms, (core - 1) * block_ms), rule.slide_ms)
     last = floor_to(F.least(ts, core * block_ms), rule.slide_ms)
     starts = F.when(after < last, F.sequence(after + rule.slide_ms, last, F.lit(rule.slide_ms)))
+    windowed = nearby.withColumn("window_start", F.explode(starts))
+    return windowed.withColumn("window_end", F.col("window_start") + rule.window_ms)
 
-    def of_coupons(column: str) -> Column:
-        return F.sort_array(F.collect_set(F.when(evid == COUPON, F.col(column))))
 
+def _of_coupons(column: str) -> Column:
+    return F.when(F.col("evid") == COUPON, F.col(column))
+
+
+def _coupon_lists() -> list[Column]:
+    lists = {"uids": "uid", "item_ids": "itemid"}
+    return [F.sort_array(F.collect_set(_of_coupons(of))).alias(name) for name, of in lists.items()]
+
+
+def alert_windows(events: DataFrame, rule: CouponRule, *summaries: Column) -> DataFrame:
+    """One row per device and alerting window, with its coupon `uids` and `item_ids`.
+
+    `events` are plain events or `count_copies` of them. `summaries` are further aggregates over
+    the window's distinct events and their `copies`.
+    """
     return (
-        nearby.withColumn("window_start", F.explode(starts))
-        .withColumn("window_end", F.col("window_start") + rule.window_ms)
+        _windowed(events, rule)
         .groupBy("mid", "window_start", "window_end")
-        .agg(
-            F.count_if(evid == CLICK).alias("clicks"),
-            of_coupons("uid").alias("uids"),
-            of_coupons("itemid").alias("item_ids"),
-            *summaries,
-        )
+        .agg(F.count_if(F.col("evid") == CLICK).alias("clicks"), *_coupon_lists(), *summaries)
         .where((F.col("clicks") == 0) & (F.size("uids") >= rule.min_accounts))
         .drop("clicks")
     )
@@ -124,13 +135,28 @@ def throttle_alerts(alerts: DataFrame) -> DataFrame:
 
 
 def coupon_alerts(events: DataFrame, rule: CouponRule = LIVE_RULE) -> DataFrame:
-    """Throttled alerts, each with its window's end as `ts` and all its event types in order."""
+    """Throttled alerts, each with its window's end as `ts` and all its event types in order.
+
+    Counts choose each minute's winning window, and only its events are gathered into lists.
+    """
+    windowed = _windowed(events, rule)
+    alerting = (
+        windowed.groupBy("mid", F.col("window_end").alias("ts"))
+        .agg(
+            F.sum(F.when(F.col("evid") == CLICK, F.col("copies"))).alias("clicks"),
+            F.count_distinct(_of_coupons("uid")).alias("accounts"),
+        )
+        .where(F.isnull("clicks") & (F.col("accounts") >= rule.min_accounts))
+    )
+    winners = throttle_alerts(alerting).select("alert_id", "mid", F.col("ts").alias("window_end"))
     step = F.when(F.isnotnull("evid"), F.struct("ts", "log_id", "evid", "copies"))
     steps = F.sort_array(F.collect_list(step))
     trail = F.transform(steps, lambda s: F.array_repeat(s["evid"], s["copies"].cast("int")))
-    windows = alert_windows(events, rule, F.flatten(trail).alias("events"))
-    ts = F.col("window_end").alias("ts")
-    return throttle_alerts(windows.select("mid", "uids", "item_ids", "events", ts))
+    return (
+        skew_join(windowed, winners, ["mid", "window_end"])
+        .groupBy("alert_id", "mid")
+        .agg(*_coupon_lists(), F.flatten(trail).alias("events"), F.max("window_end").alias("ts"))
+    )
 
 
 def blind_claims(startups: DataFrame, events: DataFrame) -> DataFrame:

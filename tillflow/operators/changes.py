@@ -101,3 +101,18 @@ def order_images(entries: DataFrame, *columns: str, database: str = DATABASE) ->
     values = [new_value(name) for name in ("id", *columns)]
     images = changes.select("entry_id", "row_no", "executed_at", "op", *values)
     return images.where(F.col("id").isNotNull())
+
+
+def order_writes(entries: DataFrame, database: str = DATABASE) -> DataFrame:
+    """Inserts, updates and deletes of orders, in the form of order messages with their `op`."""
+    changes = flatten_changes(entries, database).where(
+        (F.col("table_name") == "order_info") & F.col("op").isin("INSERT", "UPDATE", "DELETE")
+    )
+    image = F.when(F.col("op") == "DELETE", F.col("before_cols")).otherwise(F.col("after_cols"))
+    return changes.select(
+        "op",
+        F.col("entry_id").alias("msg_id"),
+        "row_no",
+        F.col("executed_at").alias("arrived_at"),
+        *[image_value(image, name).alias(name) for name in ORDERS.fields],
+    )

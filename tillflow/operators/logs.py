@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.json_objects import field_value, object_fields, with_number_field
-from tillflow.functions.times import HOUR_MS, date_of_ms, hour_of_ms
+from tillflow.functions.times import HOUR_MS, date_of_ms, hour_of_ms, wall_clock_ms
 from tillflow.sources.feeds import EVENTS, STARTUPS
 
 REJECTED = "rejected"
@@ -51,9 +51,10 @@ def stamp_logs(requests: DataFrame) -> DataFrame:
     )
 
 
-def with_log_time(logs: DataFrame) -> DataFrame:
-    """Add `log_date` and `log_hour`, the UTC date and hour of `ts`."""
-    return logs.withColumns({"log_date": date_of_ms("ts"), "log_hour": hour_of_ms("ts")})
+def with_log_time(logs: DataFrame, time_zone: str = "UTC") -> DataFrame:
+    """Add `log_date` and `log_hour`, what calendar and clock show in the time zone at `ts`."""
+    ms = F.col("ts") if time_zone == "UTC" else wall_clock_ms("ts", time_zone)
+    return logs.withColumns({"log_date": date_of_ms(ms), "log_hour": hour_of_ms(ms)})
 
 
 def delayed_beyond(hours: int | None) -> Column:

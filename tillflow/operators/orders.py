@@ -84,13 +84,3 @@ def mark_new_buyers(orders: DataFrame, known_buyers: DataFrame) -> DataFrame:
         .drop("_known")
     )
     return flag_orders(marked, first_orders(marked.where("new_buyer")))
-
-
-def supersede(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """The incoming orders that are new or later than the stored message of their id.
-
-    Both sides have one row per id. The struct `replaced` holds the stored row, null for a new id.
-    """
-    previous = stored.select("id", F.struct(*stored.columns).alias("replaced"))
-    is_later = F.struct("msg_id", "row_no") > F.struct("replaced.msg_id", "replaced.row_no")
-    return incoming.join(previous, "id", "left").where(F.col("replaced").isNull() | is_later)

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from tillflow.functions.people import age_on
 from tillflow.functions.times import SECOND_MS, floor_div
 from tillflow.functions.values import MONEY, read_money, read_quantity
+from tillflow.operators.orders import typed_orders
 from tillflow.relational.joins import skew_join
-from tillflow.relational.ranking import latest_messages
+from tillflow.relational.ranking import first_per_key, latest_messages
 
 # How long an order and its lines wait for each other on the stream.
 MAX_WAIT_SECONDS = 300
 SLOTS_PER_ORDER = 2
 
+SALE_VALUES = "order_id order_status create_time user_id sku_id sku_price sku_name".split()
+
 
 def typed_lines(messages: DataFrame) -> DataFrame:
     """Line messages that have an id, with typed price and quantity and their product."""
@@ -134,3 +137,45 @@ def join_on_arrival(
         .join(lines.withColumn("line_cell", own), paired, how)
         .drop("order_cell", "line_cell")
     )
+
+
+def order_side(order_messages: DataFrame) -> DataFrame:
+    """Usable order messages as `join_on_arrival` takes them."""
+    return typed_orders(order_messages).select(
+        "id",
+        "order_status",
+        "create_time",
+        "user_id",
+        F.col("create_date").alias("dt"),
+        F.array("msg_id", "row_no").alias("order_position"),
+        F.col("arrived_at").alias("order_arrived_at"),
+    )
+
+
+def line_side(line_messages: DataFrame) -> DataFrame:
+    """Usable line messages as `join_on_arrival` takes them."""
+    return typed_lines(line_messages).select(
+        "order_detail_id",
+        "order_id",
+        "sku_id",
+        "sku_price",
+        "sku_name",
+        F.array("msg_id", "row_no").alias("line_position"),
+        F.col("arrived_at").alias("line_arrived_at"),
+    )
+
+
+def as_sales(pairs: DataFrame) -> DataFrame:
+    """Pairs of an `order_side` and a `line_side`, with when they met and their rank as resends."""
+    return pairs.select(
+        "order_detail_id",
+        *SALE_VALUES,
+        "dt",
+        F.greatest("order_arrived_at", "line_arrived_at").alias("matched_at"),
+        F.concat("line_position", "order_position").alias("pair_rank"),
+    )
+
+
+def best_pairs(sales: DataFrame) -> DataFrame:
+    """Per line, the pair with its latest message, then with the latest message of the order."""
+    return first_per_key(sales, ["order_detail_id"], F.desc("pair_rank"))

@@ -4,11 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators.alerts import CouponRule, alert_windows, login_rule_alerts
+from tillflow.operators.alerts import (
+    RULE_COLUMNS,
+    CouponRule,
+    alert_windows,
+    coupons_and_clicks,
+    login_rule_alerts,
+)
 from tillflow.operators.orders import typed_orders
 from tillflow.plans.shop import Shop
 from tillflow.relational.ranking import latest_messages
 from tillflow.reports import abuse
+from tillflow.sources.folders import materialize
 
 
 def coupon_alert_windows(
@@ -32,8 +39,9 @@ def coupon_login_rule_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def coupon_rule_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the coupon rule agrees with staff verdicts for 5, 30 and 300 second windows."""
     shop = Shop(spark, data_dir)
+    deciding = materialize(coupons_and_clicks(shop.events()).select(RULE_COLUMNS))
     alerts = {
-        f"{seconds}s": alert_windows(shop.events(), CouponRule(window_seconds=seconds))
+        f"{seconds}s": alert_windows(deciding, CouponRule(window_seconds=seconds))
         for seconds in (5, 30, 300)
     }
     return abuse.rule_scorecard(alerts, shop.device_reviews())

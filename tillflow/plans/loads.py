@@ -23,16 +23,25 @@ from tillflow.loads.orders import (
     mark_order_load,
     rebuild_sale_details,
 )
+from tillflow.loads.sales import repair_sales
 from tillflow.loads.users import ProfileHistory
 from tillflow.operators.alerts import alert_id
 from tillflow.operators.devices import device_days, device_startups
 from tillflow.operators.logs import COUPON, REJECTED, stamp_logs
 from tillflow.operators.orders import typed_orders
+from tillflow.operators.sales import (
+    MAX_WAIT_SECONDS,
+    as_sales,
+    best_pairs,
+    join_on_arrival,
+    line_side,
+    order_side,
+)
 from tillflow.plans.shop import REPORT_DAY, Shop
 from tillflow.sources.archive import archive_logs
-from tillflow.sources.folders import scratch_folder, spread
+from tillflow.sources.folders import materialize, scratch_folder, spread
 from tillflow.sources.replay import slice_numbers
-from tillflow.sources.serving import daily_active_table
+from tillflow.sources.serving import daily_active_table, matched_sale_table
 
 
 def _split(rows: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
@@ -94,10 +103,20 @@ def dau_late_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return backfill_daily_active(startups.where(arrived_late()), table)
 
 
+def sale_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the messages that missed the five-minute join change in the sale table."""
+    shop, table = Shop(spark, data_dir), matched_sale_table(spark, scratch_folder(spark, "repair"))
+    orders, lines = shop.order_messages(), shop.line_messages()
+    timely = join_on_arrival(order_side(orders), line_side(lines), MAX_WAIT_SECONDS)
+    table.load(best_pairs(as_sales(timely)))
+    return repair_sales(orders, lines, table)
+
+
 def keyed_document_upsert(spark: SparkSession, data_dir: str, bulks: int = 3) -> DataFrame:
     """Coupon events stored in bulks by device and minute; those without a device are appended."""
     coupons = Shop(spark, data_dir).events().where(F.col("evid") == COUPON)
-    documents = coupons.withColumn("doc_id", alert_id("ts"))
+    fields = ["log_id", "mid", "uid", "itemid", "ts", "arrived_at"]
+    documents = materialize(coupons.select(alert_id("ts").alias("doc_id"), *fields))
     schema = "log_id bigint, mid string, uid string, itemid string, ts bigint"
     store = DocumentStore(spark, scratch_folder(spark, "documents"), schema)
     (bulk,) = slice_numbers(documents, slices=bulks)

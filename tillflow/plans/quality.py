@@ -71,5 +71,6 @@ def binlog_continuity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders whose payments disagree with their current status or amount."""
-    return settlement.payment_findings(Shop(spark, data_dir).change_entries())
+    """The orders whose payments, charges and refunds disagree with their status or amount."""
+    shop = Shop(spark, data_dir)
+    return settlement.payment_findings(shop.change_entries(), shop.payment_adjustments())

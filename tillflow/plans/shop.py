@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.concurrency import together
+from tillflow.loads.devices import record_first_days
 from tillflow.loads.orders import load_order_table
 from tillflow.operators.devices import device_startups
 from tillflow.operators.orders import current_orders
@@ -69,6 +70,22 @@ class Shop:
         """Staff verdicts on coupon abuse."""
         return self._read("device_reviews", schemas.DEVICE_REVIEWS)
 
+    def payment_adjustments(self) -> DataFrame:
+        """Charges and refunds that were booked outside the change log, repeats included."""
+        return self._read("payment_adjustments", schemas.PAYMENT_ADJUSTMENTS)
+
+    def sku_titles(self) -> DataFrame:
+        """The skus' long Chinese shop titles."""
+        return self._read("sku_titles", schemas.SKU_TITLES)
+
+    def search_words(self) -> DataFrame:
+        """The dictionary for splitting Chinese text."""
+        return self._read("search_words", schemas.SEARCH_WORDS)
+
+    def sale_searches(self) -> DataFrame:
+        """The searches that were typed into the sale detail page."""
+        return self._read("sale_searches", schemas.SALE_SEARCHES)
+
     def orders(self) -> DataFrame:
         """One typed, masked row per order."""
         return current_orders(self.order_messages())
@@ -86,10 +103,11 @@ class Shop:
         return join_sales(self.orders(), self.lines())
 
     def load_dashboard(self, root: str) -> Dashboard:
-        """Fill the daily-active and order tables under a root."""
+        """Fill the daily-active, first-day and order tables under a root."""
         together(
             self.spark,
             lambda: daily_active_table(self.spark, root).put(device_startups(self.startups())),
+            lambda: record_first_days(self.spark, root, self.startups()),
             lambda: load_order_table(self.orders(), root),
         )
         return Dashboard(self.spark, root)

@@ -1,24 +1,32 @@
 -- uses: final_rows
-WITH amounts AS (
-    SELECT *, CASE WHEN regexp_full_match(new_row['total_amount'], '-?[0-9]{1,10}(\.[0-9]{1,2})?')
-                   THEN TRY_CAST(new_row['total_amount'] AS DECIMAL(18, 2)) END AS total_amount
-    FROM final_rows
-), paid AS (
-    SELECT new_row['order_id'] AS order_id, count(*) AS n,
-           sum(total_amount)::DECIMAL(18, 2) AS paid_amount
-    FROM amounts WHERE table_name = 'payment_info' GROUP BY 1
-), placed AS (
-    SELECT row_id, new_row['order_status'] AS order_status, total_amount,
-           coalesce(order_status IN ('2', '3', '4'), false) AS settled
-    FROM amounts WHERE table_name = 'order_info'
+WITH texts AS (
+    SELECT table_name AS kind, new_row['order_status'] AS order_status,
+           new_row['total_amount'] AS amount,
+           CASE table_name WHEN 'order_info' THEN row_id ELSE new_row['order_id'] END AS order_id
+    FROM final_rows WHERE table_name IN ('order_info', 'payment_info')
+    UNION ALL
+    SELECT CASE WHEN kind IN ('charge', 'refund') THEN kind ELSE 'other' END, NULL, amount, order_id
+    FROM (SELECT DISTINCT * FROM payment_adjustments)
+), amounts AS (
+    SELECT *, CASE WHEN kind <> 'other' AND regexp_full_match(amount, '-?[0-9]{1,10}(\.[0-9]{1,2})?')
+                   THEN TRY_CAST(amount AS DECIMAL(18, 2)) END AS money
+    FROM texts
+), booked AS (
+    SELECT order_id, count(*) AS n, count(money) < n AS unreadable,
+           sum(CASE kind WHEN 'refund' THEN -money ELSE money END) AS net
+    FROM amounts WHERE kind <> 'order_info' GROUP BY 1
 )
-SELECT coalesce(row_id, order_id) AS order_id, order_status, total_amount,
-       coalesce(n, 0) AS payments, paid_amount,
-       CASE WHEN row_id IS NULL THEN 'no_order'
-            WHEN n IS NULL AND settled THEN 'no_payment'
-            WHEN n > 0 AND NOT settled THEN 'not_marked_paid'
-            WHEN n > 0 AND paid_amount IS DISTINCT FROM total_amount THEN 'amount_differs'
+SELECT order_id, order_status, money AS total_amount, coalesce(n, 0) AS bookings,
+       coalesce(net, 0)::DECIMAL(18, 2) AS net_paid,
+       CASE WHEN unreadable THEN 'unreadable'
+            WHEN order_status IN ('2', '3', '4') THEN
+                CASE WHEN n IS NULL THEN 'no_payment' WHEN money IS NULL THEN 'unreadable'
+                     WHEN net < money THEN 'underpaid' WHEN net > money THEN 'overpaid' END
+            WHEN net < 0 THEN 'over_refunded'
+            WHEN net > 0 THEN
+                CASE WHEN kind IS NULL THEN 'no_order' WHEN order_status = '5' THEN 'refund_due'
+                     ELSE 'not_marked_paid' END
        END AS finding
-FROM placed
-FULL JOIN paid ON order_id = row_id
+FROM (SELECT * FROM amounts WHERE kind = 'order_info')
+FULL JOIN booked USING (order_id)
 WHERE finding IS NOT NULL

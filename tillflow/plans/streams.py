@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import SECOND_MS
 from tillflow.plans.shop import Shop
+from tillflow.reports.activity import active_and_new_by_hour
 from tillflow.sources.folders import scratch_folder
-from tillflow.sources.replay import Replay
+from tillflow.sources.replay import Replay, state_partitions
 from tillflow.streaming.alerts import CouponAlertJob
 from tillflow.streaming.application import Application, Job
 from tillflow.streaming.database import MirrorJob, UnpaidOrdersJob, UserTableJob
 from tillflow.streaming.devices import DailyActiveJob, DeviceRegistryJob, HourlyAudienceJob
 from tillflow.streaming.events import EventTableJob, TrendingItemsJob
+from tillflow.streaming.job import catch_up
+from tillflow.streaming.order_status import STATUS_COLUMNS, OrderStatusJob
 from tillflow.streaming.orders import HourlyRevenueJob, OrderJob
 from tillflow.streaming.sales import EnrichedSalesJob, JoinTimeoutJob, SaleDetailJob
 from tillflow.streaming.sessions import SessionJob
@@ -25,7 +30,7 @@ def _replayed(job_type: type[Job], *tables: DataFrame) -> Job:
     root = scratch_folder(spark, job_type.name)
     replay = Replay(root, *tables)
     application = Application(spark, root)
-    job = application.add(job_type, *replay.inboxes, state_partitions=replay.state_partitions())
+    job = application.add(job_type, *replay.inboxes, state_partitions=state_partitions(*tables))
     replay.run(job.catch_up)
     return job
 
@@ -36,12 +41,42 @@ def dau_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.read().drop("log_id")
 
 
+def dau_in_local_time(
+    spark: SparkSession, data_dir: str, time_zones: str = "Asia/Shanghai,America/New_York"
+) -> DataFrame:
+    """Active and new devices by local date and hour, in each of the comma-separated time zones."""
+    root = scratch_folder(spark, "local-time")
+    replay = Replay(root, Shop(spark, data_dir).startups())
+    partitions = state_partitions(*replay.tables)
+    jobs = [
+        Application(spark, f"{root}/zone-{number}", state_partitions=partitions).add(
+            DailyActiveJob, *replay.inboxes, time_zone=time_zone
+        )
+        for number, time_zone in enumerate(time_zones.split(","))
+    ]
+    replay.run(lambda: catch_up(*jobs))
+    reports = [
+        active_and_new_by_hour(job.table.read(), job.first_days.read()).select(
+            F.lit(job.time_zone).alias("time_zone"), "*"
+        )
+        for job in jobs
+    ]
+    return reduce(DataFrame.union, reports)
+
+
 def order_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order table: typed, with masked phones and each buyer's first order flagged."""
     job = _replayed(OrderJob, Shop(spark, data_dir).order_messages())
     return job.table.read().drop("msg_id", "row_no")
 
 
+def stream_order_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order of the change log with its current status, and whether it has been deleted."""
+    orders = _replayed(OrderStatusJob, Shop(spark, data_dir).change_entries()).table.read()
+    placed = ["id", "user_id", "total_amount", "create_time", "create_date", "order_flag"]
+    return orders.select(*placed, *STATUS_COLUMNS)
+
+
 def coupon_alert_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per device and minute in which three accounts took coupons without a click."""
     job = _replayed(CouponAlertJob, Shop(spark, data_dir).events())

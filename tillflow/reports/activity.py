@@ -18,12 +18,19 @@ WEEK_DAYS = 7
 MONTH_DAYS = 30
 
 
-def devices_by_first_hour(daily_active: DataFrame) -> DataFrame:
-    """Each date's devices by the hour of their first launch, with the date's total."""
-    hours = daily_active.groupBy("log_date", "log_hour").agg(F.count("*").alias("devices"))
+def devices_by_first_hour(daily_active: DataFrame, *figures: Column) -> DataFrame:
+    """Each date's devices and other `figures` by hour of first launch, with the date's total."""
+    devices = F.count("*").alias("devices")
+    hours = daily_active.groupBy("log_date", "log_hour").agg(devices, *figures)
     return hours.withColumn("day_total", F.sum("devices").over(Window.partitionBy("log_date")))
 
 
+def active_and_new_by_hour(daily_active: DataFrame, first_days: DataFrame) -> DataFrame:
+    """`devices_by_first_hour`, with the `new_devices` whose first date it is."""
+    marked = daily_active.join(first_days, ["log_date", "mid"], "left")
+    return devices_by_first_hour(marked, F.count_if("is_first").alias("new_devices"))
+
+
 def daily_figures(daily_active: DataFrame, orders: DataFrame) -> DataFrame:
     """Active and new devices, orders, buyers and revenue for each date that has any."""
     devices = (

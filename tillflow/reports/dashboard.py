@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillflow.functions.times import HOURS, parse_day
 from tillflow.functions.values import MONEY, money_sum, money_total
-from tillflow.sources.serving import daily_active_table, order_table
+from tillflow.sources.serving import daily_active_table, first_day_table, order_table
 
 HOURLY_METRICS = ("dau", "order_amount")
 
@@ -24,6 +24,7 @@ class Dashboard:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.daily_active = daily_active_table(spark, root)
+        self.first_days = first_day_table(spark, root)
         self.orders = order_table(spark, root)
 
     def active_devices(self, day: date | str) -> DataFrame:
@@ -32,11 +33,7 @@ class Dashboard:
 
     def new_devices(self, day: date | str) -> DataFrame:
         """One `value`: the number of the date's devices that were active on no earlier date."""
-        today = parse_day(day).isoformat()
-        earlier = [stored for stored in self.daily_active.partitions() if stored < today]
-        known = self.daily_active.versions.read(earlier)
-        new = self.daily_active.read([today]).join(known, "mid", "left_anti")
-        return new.agg(F.count("*").alias("value"))
+        return self.first_days.read([parse_day(day)]).agg(F.count_if("is_first").alias("value"))
 
     def order_amount(self, day: date | str) -> DataFrame:
         """One `value`: the amount of the date's orders, whatever their status; null if none."""

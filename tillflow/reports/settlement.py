@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.times import date_of
-from tillflow.functions.values import money_sum, money_total, read_money, read_time
+from tillflow.functions.values import money_total, read_money, read_time
 from tillflow.operators.changes import DATABASE, final_rows, order_images
 from tillflow.operators.orders import CANCELLED, COMPLETED, PAID, SHIPPED, UNPAID
 from tillflow.relational.ranking import latest_messages
@@ -40,27 +40,49 @@ def order_outcomes(entries: DataFrame, database: str = DATABASE) -> DataFrame:
     )
 
 
-def payment_findings(entries: DataFrame, database: str = DATABASE) -> DataFrame:
-    """The orders whose payments disagree with their status or amount, with the first `finding`."""
-    amount = read_money("total_amount")
+def payment_findings(
+    entries: DataFrame, adjustments: DataFrame, database: str = DATABASE
+) -> DataFrame:
+    """The orders whose money disagrees with their status or amount, with the first `finding`.
+
+    `net_paid` adds up an order's `bookings`: the change log's payments, and the charges and refunds
+    of the payment desk. It should be the amount of an order that is paid, and otherwise zero.
+    """
+    amount, kind, net = read_money("total_amount"), F.col("kind"), F.col("net_paid")
     orders = final_rows(entries, "order_info", "order_status", "total_amount", database=database)
-    payments = (
-        final_rows(entries, "payment_info", "order_id", "total_amount", database=database)
+    payments = final_rows(entries, "payment_info", "order_id", "total_amount", database=database)
+    signed = read_money("amount") * F.when(kind == "charge", 1).when(kind == "refund", -1)
+    bookings = (
+        payments.select("order_id", amount.alias("amount"))
+        .union(adjustments.distinct().select("order_id", signed))
         .groupBy("order_id")
-        .agg(F.count("*").alias("payments"), money_sum(amount).alias("paid_amount"))
+        .agg(
+            F.count("*").alias("bookings"),
+            F.count("amount").alias("readable"),
+            money_total("amount").alias("net_paid"),
+        )
+    )
+    status, total = F.col("order_status"), F.col("total_amount")
+    of_paid_order = (
+        F.when(F.col("bookings") == 0, "no_payment")
+        .when(total.isNull(), "unreadable")
+        .when(net < total, "underpaid")
+        .when(net > total, "overpaid")
     )
-    settled = F.coalesce(F.col("order_status").isin(*_SETTLED), F.lit(False))
     finding = (
-        F.when(F.isnull("id"), "no_order")
-        .when(F.col("payments") == 0, F.when(settled, "no_payment"))
-        .when(~settled, "not_marked_paid")
-        .when(~F.col("paid_amount").eqNullSafe(F.col("total_amount")), "amount_differs")
+        F.when(F.col("readable") < F.col("bookings"), "unreadable")
+        .when(status.isin(*_SETTLED), of_paid_order)
+        .when(net == 0, None)
+        .when(net < 0, "over_refunded")
+        .when(F.isnull("id"), "no_order")
+        .when(status == CANCELLED, "refund_due")
+        .otherwise("not_marked_paid")
     )
     return (
         orders.withColumns({"order_id": F.col("id"), "total_amount": amount})
-        .join(payments, "order_id", "full_outer")
-        .fillna({"payments": 0})
+        .join(bookings, "order_id", "full_outer")
+        .fillna(0, ["bookings", "net_paid"])
         .withColumn("finding", finding)
         .where(F.isnotnull("finding"))
-        .drop("id")
+        .drop("id", "readable")
     )

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.sources import schemas
-from tillflow.sources.folders import follow_folder
+from tillflow.sources.folders import Reading, follow_folder
 from tillflow.sources.schemas import text_columns
 from tillflow.sources.topics import Topics
 
@@ -40,11 +40,13 @@ class Feed(ABC):
         """Landed rows as a batch."""
         return self._landed(spark.read.schema(self.schema).parquet(path))
 
-    def stream(self, spark: SparkSession, source: Source) -> DataFrame:
+    def stream(
+        self, spark: SparkSession, source: Source, reading: Reading = Reading()
+    ) -> DataFrame:
         """The feed as a stream, from its topic or from a folder in which Parquet files land."""
         if isinstance(source, str):
-            return self._landed(follow_folder(spark, source, self.schema))
-        return self.decode(source.stream(spark, self.topic))
+            return self._landed(follow_folder(spark, source, self.schema, reading))
+        return self.decode(source.stream(spark, self.topic, reading))
 
     def _landed(self, rows: DataFrame) -> DataFrame:
         return rows
@@ -66,6 +68,8 @@ class LogFeed(Feed):
 
     def decode(self, records: DataFrame) -> DataFrame:
         """Stamped logs as rows, numbered by the request that brought them."""
+        if "serial" in records.columns:
+            records = records.withColumn("msg_id", F.col("serial"))
         logs = _unpack(records, f"type string, {text_columns(self.fields)}, ts bigint")
         named = logs.withColumnsRenamed({"msg_id": "log_id", "type": "log_type"})
         return named.select("log_id", "log_type", *self.fields, "ts", "arrived_at")

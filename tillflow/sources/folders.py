@@ -7,6 +7,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,6 +63,15 @@ class Folder:
         with closing(self._files.create(self._location, False)) as stream:
             stream.write(content)
 
+    def read_text(self) -> str:
+        """The content of the small file at this location."""
+        with closing(self._files.open(self._location)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def set_modified(self, ms: int) -> None:
+        """Set the time of the last change, in epoch milliseconds."""
+        self._files.setTimes(self._location, ms, -1)
+
     def move_to(self, target: Folder) -> None:
         """Rename to a target that does not exist yet."""
         if not self._files.rename(self._location, target._location):
@@ -81,9 +91,28 @@ class Folder:
         return folder
 
 
-def follow_folder(spark: SparkSession, path: str, schema: str) -> DataFrame:
+@dataclass(frozen=True)
+class Reading:
+    """How a stream takes up its source.
+
+    A batch takes at most `limit` messages from a broker, or files from a folder, and the rest
+    waits for the next. With `skip`, what is there is passed over unread. With `once`, messages
+    that a producer sent again after a failure are dropped, which matters to jobs that count them.
+    """
+
+    limit: int | None = None
+    skip: bool = False
+    once: bool = False
+
+
+def follow_folder(
+    spark: SparkSession, path: str, schema: str, reading: Reading = Reading()
+) -> DataFrame:
     """A stream of the rows of the Parquet files that land in a folder or its subfolders."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+    limit = {"maxFilesPerTrigger": reading.limit} if reading.limit else {}
+    rows = spark.readStream.schema(schema).options(recursiveFileLookup=True, **limit).parquet(path)
+    # A condition on file metadata is decided without opening the files.
+    return rows.where("_metadata.file_size < 0") if reading.skip else rows
 
 
 def spread(rows: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ class KeyedTable(ABC):
     """A table with one current row per partition and key.
 
     Without `partition_by`, all files lie in one folder. Keys are never null. Files are sorted by
-    the first key, so one that grows with time lets a lookup skip the older files.
+    the first key, so one that grows with time lets a lookup skip the older files; `time_steps`
+    says that it is a minute or the like.
     """
 
     spark: SparkSession
@@ -40,6 +41,7 @@ class KeyedTable(ABC):
     schema: str
     keys: Sequence[str]
     partition_by: str | None = None
+    time_steps: bool = False
 
     _bookkeeping: ClassVar[tuple[str, ...]] = ()
 
@@ -54,7 +56,7 @@ class KeyedTable(ABC):
         partition = self.partition_by or _ONLY_PARTITION
         added = [] if self.partition_by else [f"{partition} string"]
         schema = ", ".join([self.schema, *self._bookkeeping, *added])
-        return Table(self.spark, self.path, schema, partition, self.keys[0])
+        return Table(self.spark, self.path, schema, partition, self.keys[0], self.time_steps)
 
     @property
     def identity(self) -> list[str]:
@@ -148,11 +150,21 @@ class RevisedTable(KeyedTable):
 
     def put(self, rows: DataFrame, deleted: DataFrame | None = None) -> None:
         """Write one row per key, and delete the keys in `deleted` that get no new row."""
-        changes = rows.select(*self.columns, F.lit(False).alias("_deleted"))
-        if deleted is not None:
-            marks = deleted.select(*self.identity, F.lit(True).alias("_deleted"))
-            changes = changes.unionByName(marks, allowMissingColumns=True)
-        self._write(changes)
+        self._write(self._changes(rows, deleted))
+
+    def amend(self, rows: DataFrame, deleted: DataFrame) -> None:
+        """Like `put`, but between batches: the partitions that change are rewritten.
+
+        An amendment that stops midway has either not happened or is completed by the next write.
+        """
+        self.versions.finish_rewrites()
+        changes = self._changes(rows, deleted)
+        partitions = F.collect_set(self.versions.partition_by)
+        if touched := self._partitioned(changes).agg(partitions).first()[0]:
+            others = self.read(touched).join(changes, self.identity, "left_anti")
+            amended = self._changes(others, None).unionByName(changes)
+            numbered = amended.withColumn("_batch_id", F.lit(INITIAL_LOAD))
+            self.versions.rewrite_partitions(self._partitioned(numbered))
 
     def revise(self, old: DataFrame, new: DataFrame) -> None:
         """Turn the stored rows `old` into `new`, writing only what differs."""
@@ -163,6 +175,13 @@ class RevisedTable(KeyedTable):
         changed = pairs.where(~F.col("_old").eqNullSafe(F.col("_new")))
         self._write(changed.select(*self.identity, "_new.*", F.isnull("_new").alias("_deleted")))
 
+    def _changes(self, rows: DataFrame, deleted: DataFrame | None) -> DataFrame:
+        changes = rows.select(*self.columns, F.lit(False).alias("_deleted"))
+        if deleted is None:
+            return changes
+        marks = deleted.select(*self.identity, F.lit(True).alias("_deleted"))
+        return changes.unionByName(marks, allowMissingColumns=True)
+
     def _write(self, changes: DataFrame) -> None:
         if self.batch_id is None:
             raise ValueError("revisions need a batch: write through for_batch")

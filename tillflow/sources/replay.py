@@ -27,6 +27,15 @@ def slice_numbers(*tables: DataFrame, slices: int = SLICES) -> list[Column]:
     return [sum(((_micros(t) > cut).cast("int") for cut in cuts), F.lit(0)) for t in tables]
 
 
+def state_partitions(*tables: DataFrame) -> int:
+    """The session's shuffle partitions, or fewer if a replay of the tables could not fill them.
+
+    Every state partition writes files in every batch, however few rows it has.
+    """
+    needed = _moments(tables).count() // ROWS_PER_STATE_PARTITION + 1
+    return min(needed, int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
 class Replay:
     """Lands the rows of one or more tables in inbox folders, one slice of time after the other.
 
@@ -40,14 +49,6 @@ class Replay:
         self._homes = [Folder(self.spark, f"{root}/replay-{n}") for n in range(len(tables))]
         self.inboxes = [(home / "inbox").create().path for home in self._homes]
 
-    def state_partitions(self) -> int:
-        """The session's shuffle partitions, or fewer if the tables could not fill them.
-
-        Every state partition writes files in every batch, however few rows it has.
-        """
-        needed = _moments(self.tables).count() // ROWS_PER_STATE_PARTITION + 1
-        return min(needed, int(self.spark.conf.get("spark.sql.shuffle.partitions")))
-
     def run(self, consume: Callable[[], None], slices: int = SLICES) -> None:
         """Cut the tables in one pass, then land the slices in turn and `consume` each."""
         numbers = slice_numbers(*self.tables, slices=slices)

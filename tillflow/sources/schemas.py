@@ -47,6 +47,16 @@ PROVINCES = "province_id string, province_name string"
 
 DEVICE_REVIEWS = "mid string, is_abuse int, reviewed_at timestamp"
 
+PAYMENT_ADJUSTMENTS = """
+    adjustment_id bigint, order_id string, kind string, amount string, booked_at timestamp
+"""
+
+SKU_TITLES = "sku_id string, title string"
+
+SEARCH_WORDS = "word string"
+
+SALE_SEARCHES = "search_id bigint, search_date string, keyword string"
+
 
 def text_columns(names: tuple[str, ...]) -> str:
     """DDL that declares each name as a string column."""

@@ -44,6 +44,19 @@ def daily_active_table(spark: SparkSession, root: str) -> RankedTable:
     )
 
 
+def first_day_table(spark: SparkSession, root: str) -> RankedTable:
+    """Devices under their first date. A date that an earlier one displaces loses `is_first`."""
+    schema = "log_date date, mid string, is_first boolean"
+    path = f"{root}/first_days"
+    return RankedTable(spark, path, schema, ["mid"], "log_date", precedence=["is_first"])
+
+
+def device_handover(spark: SparkSession, root: str) -> Table:
+    """The first dates that batch loads found, for the daily-active job to remember."""
+    schema = "mid string, log_date date, month date"
+    return Table(spark, f"{root}/handover/devices", schema, "month")
+
+
 def startup_quarantine(spark: SparkSession, root: str) -> Quarantine:
     """The startups that the daily-active job set aside, each with a `reason`."""
     return Quarantine(spark, root, "startups", f"{STARTUPS.schema}, reason string")
@@ -54,10 +67,12 @@ def order_table(spark: SparkSession, root: str) -> RevisedTable:
     return RevisedTable(spark, f"{root}/orders", _ORDERS, keys=["id"], partition_by="create_date")
 
 
-def buyer_table(spark: SparkSession, root: str) -> RevisedTable:
-    """Every buyer with the order that carries their flag."""
-    schema = "user_id string, id string, create_time timestamp, create_date date"
-    return RevisedTable(spark, f"{root}/buyers", schema, keys=["user_id"])
+def order_handover(spark: SparkSession, root: str, job: str = "orders") -> Table:
+    """The orders of an initial load, for the job that continues from it to remember."""
+    schema = """
+        user_id string, create_time timestamp, id string, msg_id bigint, row_no int, month date
+    """
+    return Table(spark, f"{root}/handover/{job}", schema, "month")
 
 
 def sale_table(spark: SparkSession, root: str) -> Table:
@@ -71,6 +86,11 @@ def matched_sale_table(spark: SparkSession, root: str) -> RevisedTable:
     return RevisedTable(spark, f"{root}/matched_sales", schema, ["order_detail_id"], "dt")
 
 
+def sale_handover(sales: RevisedTable) -> Table:
+    """The lines that repairs added to a streamed sale table, for its job to remember."""
+    return Table(sales.spark, f"{sales.path}_handover", "order_detail_id string, dt date", "dt")
+
+
 def enriched_sale_table(spark: SparkSession, root: str) -> RevisedTable:
     """Like `matched_sale_table`, with the buyer as known when line and order met."""
     schema = f"{_SALE_IDS}, {_SALE_VALUES}, {_PAIRING}, {_BUYER}"

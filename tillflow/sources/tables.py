@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import secrets
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from functools import cached_property
+from dataclasses import dataclass, replace
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -26,7 +26,8 @@ class Table:
     """A folder of Parquet files, partitioned by one column that is never null.
 
     A table that has not been written yet reads as empty. It allows one writer at a time.
-    Files are sorted by `sort_by`, so that a filter on that column skips row groups.
+    Files are sorted by `sort_by`, so that a filter on that column skips row groups. With
+    `time_steps`, that column counts minutes or the like, so the calendar bounds its values.
     """
 
     spark: SparkSession
@@ -34,6 +35,7 @@ class Table:
     schema: StructType | str
     partition_by: str
     sort_by: str | None = None
+    time_steps: bool = False
 
     @cached_property
     def folder(self) -> Folder:
@@ -53,29 +55,42 @@ class Table:
         return [name[len(prefix) :] for name in self.folder.names() if name.startswith(prefix)]
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
-        """All rows, or those of some partitions; the other partitions are not even listed."""
-        if partitions is None:
-            folders = [self.folder]
-        else:
-            names = sorted({f"{self.partition_by}={value}" for value in partitions})
-            folders = [self.folder / name for name in names]
-        return self._load(self.path, [folder.path for folder in folders if folder.exists()])
+        """All rows, or those of some partitions; the other partitions are not even listed.
+
+        A partition that is being swapped is read from its staged copy. A read that overlaps a swap
+        can fail on a file that is gone, but it never takes the partition for empty.
+        """
+        wanted = None if partitions is None else {str(value) for value in partitions}
+        # A partition that is absent twice, with no swap under way in between, does not exist.
+        stored, swaps = self._stored(wanted), self._swaps()
+        if wanted is None or stored != wanted:
+            stored |= self._stored(wanted)
+        parts = []
+        for swap in swaps:
+            staged = replace(self, path=swap.path)
+            parts.append(staged._load(staged._stored(wanted)))
+            stored -= staged._stored(wanted)
+        return reduce(DataFrame.union, parts, self._load(stored))
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
         """The rows that equal some row of `wanted` in all its columns.
 
         If `wanted` has the partition column, only its partitions are read. If it has the
-        sort column, only the row groups within its range are.
+        sort column, only the row groups within its range are, or those with its time steps.
         """
         if not self.folder.exists():
             return self.empty
         extent = []
         if self.partition_by in wanted.columns:
             extent.append(F.collect_set(F.col(self.partition_by).cast("string")).alias("parts"))
-        if self.sort_by in wanted.columns:
+        if self.sort_by in wanted.columns and self.time_steps:
+            extent.append(F.array_join(F.collect_set(self.sort_by), ",").alias("steps"))
+        elif self.sort_by in wanted.columns:
             extent += [F.min(self.sort_by).alias("low"), F.max(self.sort_by).alias("high")]
         bounds = wanted.agg(*extent).first().asDict() if extent else {}
         rows = self.read(bounds.get("parts"))
+        if bounds.get("steps"):
+            rows = rows.where(f"{self.sort_by} IN ({bounds['steps']})")
         if "low" in bounds:
             rows = rows.where(F.col(self.sort_by).between(bounds["low"], bounds["high"]))
         matching = skew_join(rows, wanted.distinct(), wanted.columns, "left_semi")
@@ -128,11 +143,8 @@ class Table:
 
     def finish_rewrites(self) -> None:
         """Complete a rewrite that was interrupted. Writers call this before anything else."""
-        rewrites = self.folder / _REWRITES
-        for stage in (rewrites / name for name in rewrites.names()):
-            marks = stage.names()
-            if _STAGED in marks and _PUBLISHED not in marks:
-                self._publish(stage)
+        for stage in self._swaps():
+            self._publish(stage)
 
     def fragmented_partitions(self, min_small_files: int) -> list[str]:
         """Partitions worth rewriting: small files are many and outnumber the large ones."""
@@ -148,15 +160,29 @@ class Table:
         crowded = counts.where(F.col("small") >= F.greatest("large", F.lit(min_small_files)))
         return crowded.agg(F.collect_set("value")).first()[0]
 
+    def _swaps(self) -> list[Folder]:
+        """The rewrites that are staged in full but not yet in place."""
+        rewrites = self.folder / _REWRITES
+        stages = [rewrites / name for name in rewrites.names()]
+        return [s for s in stages if (s / _STAGED).exists() and not (s / _PUBLISHED).exists()]
+
     def _publish(self, stage: Folder) -> None:
-        self.replace_partitions(self._load(stage.path, [stage.path]))
+        self.replace_partitions(replace(self, path=stage.path).read())
         stage.mark(_PUBLISHED)
 
-    def _load(self, root: str, paths: list[str]) -> DataFrame:
-        if not paths:
+    def _partition(self, value: str) -> str:
+        return f"{self.path}/{self.partition_by}={value}"
+
+    def _stored(self, wanted: set[str] | None) -> set[str]:
+        if wanted is None:
+            return set(self.partitions())
+        return {value for value in wanted if Folder(self.spark, self._partition(value)).exists()}
+
+    def _load(self, partitions: set[str]) -> DataFrame:
+        if not partitions:
             return self.empty
-        reader = self.spark.read.schema(self.empty.schema).option("basePath", root)
-        return reader.parquet(*paths).to(self.empty.schema)
+        reader = self.spark.read.schema(self.empty.schema).option("basePath", self.path)
+        return reader.parquet(*map(self._partition, sorted(partitions))).to(self.empty.schema)
 
     def _overwrite(self, rows: DataFrame, scope: str) -> None:
         writer = self._writer(rows).option("partitionOverwriteMode", scope)

@@ -1,23 +1,37 @@
-"""Topics of JSON messages, kept in Kafka or in a shared folder.
+"""Topics of JSON messages, kept on a message broker or in a shared folder.
 
 A record is a message (`value`), the time it reached the topic, and the producer's position:
 `msg_id`, and `row_no` where one position gave several messages. Consumers order messages by
-that position, so their results do not depend on the order of delivery.
+that position, so their results depend neither on partitions nor on the order of delivery.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import reduce
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.sources.folders import Folder, follow_folder
+from tillflow.sources.folders import Folder, Reading, follow_folder
 
 RECORDS = "msg_id bigint, row_no int, arrived_at timestamp, value string"
+BROKER_MESSAGES = """
+    key binary, value binary, partition int, offset bigint, timestamp timestamp,
+    headers array<struct<key: string, value: binary>>
+"""
+
+# The header in which a message carries its position, its time and the delivery that sent it.
+_HEADER = "tillflow"
+_ENVELOPE = "msg_id bigint, row_no int, micros bigint, delivery string, copy bigint"
+
+# How another producer's messages are numbered: 12 bits of partition, and 40 of offset in two parts.
+_PARTITION_BITS, _HIGH_OFFSET_BITS, _LOW_OFFSET_BITS = 12, 9, 31
 
 
 class Topics(Protocol):
@@ -26,8 +40,28 @@ class Topics(Protocol):
     def publish(self, records: DataFrame, delivery: str) -> None:
         """Send each record to the topic in its `topic` column; `delivery` names the batch."""
 
-    def stream(self, spark: SparkSession, topic: str) -> DataFrame:
-        """A topic's records as a stream, from the oldest unless a checkpoint says otherwise."""
+    def stream(self, spark: SparkSession, topic: str, reading: Reading = Reading()) -> DataFrame:
+        """A topic's records as a stream, each with a `serial` that only its copies share."""
+
+
+def _deliver(rows: DataFrame, root: str, delivery: str) -> None:
+    """Make `<root>/<topic>/<delivery>` appear by one rename, unless it is there already.
+
+    Its files are dated in the order of the rows' partitions, the order in which streams take them.
+    """
+    spark = rows.sparkSession
+    with (Folder(spark, root) / "_staging").staging() as stage:
+        rows.write.mode("append").partitionBy("topic").parquet(stage.path)
+        for name in stage.names():
+            target = Folder(spark, root) / name.removeprefix("topic=")
+            if name.startswith("topic=") and not (target.create() / delivery).exists():
+                for ms, file in enumerate((stage / name).names(), time.time_ns() // 1_000_000):
+                    (stage / name / file).set_modified(ms)
+                (stage / name).move_to(target / delivery)
+
+
+def _topic_folder(spark: SparkSession, root: str, topic: str) -> str:
+    return (Folder(spark, root) / topic).create().path
 
 
 @dataclass(frozen=True)
@@ -37,74 +71,132 @@ class FolderTopics:
     root: str
 
     def publish(self, records: DataFrame, delivery: str) -> None:
-        """Publish exactly once: a delivery appears by one rename, and only if it is not there."""
-        spark = records.sparkSession
+        """Publish exactly once."""
         columns = records.select("topic", "msg_id", "row_no", "arrived_at", "value")
-        with (Folder(spark, self.root) / "_staging").staging() as stage:
-            columns.write.mode("append").partitionBy("topic").parquet(stage.path)
-            for name in stage.names():
-                if name.startswith("topic="):
-                    target = self._folder(spark, name.removeprefix("topic=")) / delivery
-                    if not target.exists():
-                        (stage / name).move_to(target)
-
-    def stream(self, spark: SparkSession, topic: str) -> DataFrame:
+        _deliver(columns, self.root, delivery)
+
+    def stream(self, spark: SparkSession, topic: str, reading: Reading = Reading()) -> DataFrame:
         """Follow a topic's folder, which need not have a message yet."""
-        return follow_folder(spark, self._folder(spark, topic).path, RECORDS)
+        records = follow_folder(spark, _topic_folder(spark, self.root, topic), RECORDS, reading)
+        return records.withColumn("serial", F.col("msg_id"))
 
     def read(self, spark: SparkSession, *topics: str) -> DataFrame:
         """All records of some topics as a batch, with their `topic`."""
         reader = spark.read.schema(RECORDS).option("recursiveFileLookup", "true")
         records = [
-            reader.parquet(self._folder(spark, topic).path).withColumn("topic", F.lit(topic))
+            reader.parquet(_topic_folder(spark, self.root, topic)).withColumn("topic", F.lit(topic))
             for topic in topics
         ]
         return reduce(DataFrame.union, records)
 
-    def _folder(self, spark: SparkSession, topic: str) -> Folder:
-        return (Folder(spark, self.root) / topic).create()
-
 
 @dataclass(frozen=True)
-class KafkaTopics:
-    """Topics on a Kafka cluster; needs Spark's Kafka connector on the class path.
+class BrokerTopics(ABC):
+    """Partitioned topics of unkeyed messages on a broker at `address`, delivered at least once.
 
-    `names` maps the library's topic names to the cluster's where they differ, and `options`
-    go to the connector.
+    `names` maps the library's topic names to the broker's where they differ, and `options`
+    configure the connection.
     """
 
-    servers: str
+    address: str
     names: Mapping[str, str] = field(default_factory=dict)
     options: Mapping[str, str] = field(default_factory=dict)
 
     def publish(self, records: DataFrame, delivery: str) -> None:
-        """Publish at least once; a repeated message carries the same position."""
+        """Send the records. A delivery that is repeated sends them again, with the same headers."""
         renamed = records.replace(dict(self.names), subset="topic") if self.names else records
-        to_kafka(renamed).write.format("kafka").options(**self._connection()).save()
+        self._send(to_messages(renamed, delivery))
 
-    def stream(self, spark: SparkSession, topic: str) -> DataFrame:
+    def stream(self, spark: SparkSession, topic: str, reading: Reading = Reading()) -> DataFrame:
         """Subscribe to one topic."""
-        options = {"startingOffsets": "earliest", **self._connection()}
-        reader = spark.readStream.format("kafka").options(**options)
-        return from_kafka(reader.option("subscribe", self.names.get(topic, topic)).load())
+        records = from_messages(self._receive(spark, self.names.get(topic, topic), reading))
+        return (records.dropDuplicates(["sent_as"]) if reading.once else records).drop("sent_as")
+
+    @abstractmethod
+    def _send(self, messages: DataFrame) -> None:
+        """Append messages with `topic`, `value` and `headers`."""
+
+    @abstractmethod
+    def _receive(self, spark: SparkSession, topic: str, reading: Reading) -> DataFrame:
+        """A stream of `BROKER_MESSAGES`."""
+
+
+class KafkaTopics(BrokerTopics):
+    """Topics on the Kafka servers at `address`; needs Spark's Kafka connector on the class path."""
 
-    def _connection(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, **self.options}
+    def source_options(self, topic: str, reading: Reading) -> dict[str, str]:
+        """The options of the Kafka source. A position in the checkpoint overrides the start."""
+        return {
+            "kafka.bootstrap.servers": self.address,
+            "subscribe": topic,
+            "includeHeaders": "true",
+            "startingOffsets": "latest" if reading.skip else "earliest",
+            **({"maxOffsetsPerTrigger": str(reading.limit)} if reading.limit else {}),
+            **self.options,
+        }
 
+    def _send(self, messages: DataFrame) -> None:
+        options = {"kafka.bootstrap.servers": self.address, **self.options}
+        messages.write.format("kafka").options(**options).save()
 
-def to_kafka(records: DataFrame) -> DataFrame:
-    """Records as the Kafka sink takes them. Keying by position spreads them evenly."""
-    return records.select("topic", F.concat_ws(":", "msg_id", "row_no").alias("key"), "value")
+    def _receive(self, spark: SparkSession, topic: str, reading: Reading) -> DataFrame:
+        options = self.source_options(topic, reading)
+        return spark.readStream.format("kafka").options(**options).load()
 
 
-def from_kafka(messages: DataFrame, max_partitions: int = 4096) -> DataFrame:
-    """Rows of the Kafka source as records; another producer's are numbered by their offsets."""
-    key = F.col("key").cast("string")
-    position = F.split(F.when(key.rlike(r"\A-?[0-9]+:[0-9]+\z"), key), ":")
-    from_offset = F.col("offset") * max_partitions + F.col("partition")
-    return messages.select(
-        F.coalesce(position[0].try_cast("bigint"), from_offset).alias("msg_id"),
-        F.coalesce(position[1].try_cast("int"), F.lit(1)).alias("row_no"),
-        F.col("timestamp").alias("arrived_at"),
+class StandInTopics(BrokerTopics):
+    """A broker's messages as files in the folder `address`, to run an application without one.
+
+    Messages are scattered over as many partitions as the option `partitions` says, by default 3.
+    They get no offsets or timestamps, which consumers need only from other producers.
+    """
+
+    def _send(self, messages: DataFrame) -> None:
+        partition = F.pmod(F.hash("value"), F.lit(int(self.options.get("partitions", 3))))
+        placed = messages.withColumn("partition", partition).hint("rebalance", "partition")
+        _deliver(placed.sortWithinPartitions("topic", "partition"), self.address, uuid.uuid4().hex)
+
+    def _receive(self, spark: SparkSession, topic: str, reading: Reading) -> DataFrame:
+        folder = _topic_folder(spark, self.address, topic)
+        return follow_folder(spark, folder, BROKER_MESSAGES, reading)
+
+
+def to_messages(records: DataFrame, delivery: str) -> DataFrame:
+    """Records as a broker takes them.
+
+    Copies within the delivery are numbered, which tells them from a repetition of the delivery.
+    """
+    copies = records.groupBy("topic", "msg_id", "row_no", "arrived_at", "value").count()
+    micros, sender = F.unix_micros("arrived_at").alias("micros"), F.lit(delivery).alias("delivery")
+    envelope = F.to_json(F.struct("msg_id", "row_no", micros, sender, "copy")).cast("binary")
+    headers = F.array(F.struct(F.lit(_HEADER).alias("key"), envelope.alias("value")))
+    return copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).select(
+        "topic", F.col("value").cast("binary"), headers.alias("headers")
+    )
+
+
+def from_messages(messages: DataFrame) -> DataFrame:
+    """A broker's messages as records with a `serial`, and `sent_as`, which redeliveries share.
+
+    Another producer's messages are ordered by their timestamp, then by partition and offset, since
+    offsets of different partitions say nothing about each other.
+    """
+
+    def packed(high: Column, low: Column, low_bits: int) -> Column:
+        return F.shiftleft(high, low_bits) + low
+
+    own = F.get(F.filter("headers", lambda header: header["key"] == _HEADER), 0)["value"]
+    offset, partition = F.col("offset"), F.col("partition")
+    place = packed(F.unix_millis("timestamp"), partition, _PARTITION_BITS)
+    position = packed(place, F.shiftright(offset, _LOW_OFFSET_BITS), _HIGH_OFFSET_BITS)
+    serial = F.coalesce("msg_id", packed(offset, partition, _PARTITION_BITS)).alias("serial")
+    # Filters cannot be pushed below a generator, so each header is parsed only once.
+    envelope = F.from_json(F.coalesce(own.cast("string"), F.lit("{}")), _ENVELOPE)
+    return messages.select("*", F.inline(F.array(envelope))).select(
+        F.coalesce("msg_id", position).alias("msg_id"),
+        F.coalesce("row_no", (offset % (1 << _LOW_OFFSET_BITS)).cast("int")).alias("row_no"),
+        F.coalesce(F.timestamp_micros("micros"), "timestamp").alias("arrived_at"),
         F.col("value").cast("string").alias("value"),
+        serial,
+        F.struct("delivery", serial, "row_no", "copy").alias("sent_as"),
     )

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.concurrency import together
-from tillflow.functions.times import MINUTE_MS, date_of_ms, floor_to
+from tillflow.functions.times import MINUTE_MS, SECOND_MS, date_of_ms, floor_div, floor_to
 from tillflow.operators.alerts import (
     LIVE_RULE,
     RULE_COLUMNS,
@@ -17,10 +17,12 @@ from tillflow.operators.alerts import (
     count_copies,
     coupon_alerts,
 )
-from tillflow.operators.logs import delayed_beyond
+from tillflow.operators.logs import CLICK, COUPON
+from tillflow.relational.joins import skew_join
 from tillflow.sources.feeds import EVENTS, Source
 from tillflow.sources.keyed_tables import RevisedTable
 from tillflow.streaming.job import Batch, StreamJob
+from tillflow.streaming.state import rows_of, side_by_side
 
 
 @dataclass
@@ -28,16 +30,16 @@ class CouponAlertJob(StreamJob):
     """Keeps one alert per device and minute for the windows that break a `CouponRule`.
 
     Logs come up to days late, and a late event can raise an alert or, as a click, clear one.
-    So there is no watermark. Events are kept in a dated table, and each batch checks anew just
-    the device minutes that its events can affect. Events more than `max_delay_hours` late, if
-    that is set, are ignored, and dates older than that are never read again.
+    So there is no watermark. The state store keeps a few numbers per device and minute, which rule
+    out almost all alerts. Events are also kept in a dated table, but a batch fetches only those of
+    the device minutes that it cannot rule out.
     """
 
     source: Source
     rule: CouponRule = LIVE_RULE
-    max_delay_hours: int | None = None
 
     name = "coupon_alerts"
+    output_mode = "update"
 
     def __post_init__(self) -> None:
         self.events = RevisedTable(
@@ -47,6 +49,7 @@ class CouponAlertJob(StreamJob):
                itemid string, ts bigint, delivered_in bigint, copies bigint""",
             keys=["minute", "mid", "log_id", "delivered_in"],
             partition_by="log_date",
+            time_steps=True,
         )
         self.table = RevisedTable(
             self.spark,
@@ -58,9 +61,14 @@ class CouponAlertJob(StreamJob):
         )
 
     def stream(self) -> DataFrame:
-        """The events of known devices, with the columns that the rule needs."""
-        events = EVENTS.stream(self.spark, self.source).dropna(subset=["mid", "ts"])
-        return events.where(~delayed_beyond(self.max_delay_hours)).select(RULE_COLUMNS)
+        """The events of known devices, and those of their minutes that have enough coupons."""
+        events = EVENTS.stream(self.spark, self.source, replace(self.reading, once=True))
+        events = events.dropna(subset=["mid", "ts"]).select(RULE_COLUMNS)
+        return side_by_side(event=events, claimed=_claimed_minutes(events, self.rule))
+
+    def shown(self, rows: DataFrame) -> DataFrame:
+        """A preview shows the batch's events."""
+        return rows_of(rows, "event")
 
     def process(self, batch: Batch) -> None:
         """Keep the batch's events, with how often each came, and revise the alerts."""
@@ -69,7 +77,7 @@ class CouponAlertJob(StreamJob):
             "minute": floor_to("ts", MINUTE_MS),
             "delivered_in": F.lit(batch.id),
         }
-        deliveries = count_copies(batch.rows).withColumns(placement)
+        deliveries = count_copies(rows_of(batch.rows, "event")).withColumns(placement)
         together(
             self.spark,
             lambda: self.events.for_batch(batch.id).put(deliveries),
@@ -79,19 +87,53 @@ class CouponAlertJob(StreamJob):
     def _revise_alerts(self, batch: Batch) -> None:
         """Write the alerts that the batch raises, changes or clears, and nothing else."""
         events, alerts = self.events.for_batch(batch.id), self.table.for_batch(batch.id)
-        ts, minute, window_ms = F.col("ts"), F.col("minute"), self.rule.window_ms
-        affected = batch.keep(_device_minutes(batch.rows, ts, ts + window_ms))
-        earlier = events.lookup(_device_minutes(affected, minute - window_ms, minute))
-        context = batch.keep(earlier.select(*RULE_COLUMNS, "copies")).unionByName(
-            batch.rows.withColumn("copies", F.lit(1))
+        claimed, minute = rows_of(batch.rows, "claimed"), F.col("minute")
+        if claimed.isEmpty():
+            return
+        reach = _minutes(minute - self.rule.window_ms, minute)
+        needed = claimed.where("unclicked").select("mid", reach.alias("minute"))
+        earlier = events.lookup(needed.withColumn("log_date", date_of_ms(minute)))
+        arrived = rows_of(batch.rows, "event").withColumns(
+            {"minute": floor_to("ts", MINUTE_MS), "copies": F.lit(1)}
         )
-        affected_ids = affected.select("log_date", alert_id(minute).alias("alert_id"))
-        raised = coupon_alerts(context, self.rule).join(affected_ids, "alert_id")
-        alerts.revise(alerts.lookup(affected_ids), raised)
+        arrived = skew_join(arrived, needed, ["mid", "minute"], "left_semi")
+        context = batch.keep(earlier.select(arrived.columns).union(arrived))
+        ids = claimed.select(date_of_ms(minute).alias("log_date"), alert_id(minute), "unclicked")
+        ids = ids.toDF(*alerts.identity, "unclicked")
+        raised = coupon_alerts(context, self.rule).join(ids.where("unclicked"), "alert_id")
+        alerts.revise(alerts.lookup(ids.select(alerts.identity)), raised)
+
+
+def _minutes(first: Column, last: Column) -> Column:
+    """One row for the start of every minute from the moment `first` to `last`."""
+    bounds = floor_to(first, MINUTE_MS), floor_to(last, MINUTE_MS)
+    return F.explode(F.sequence(*bounds, F.lit(MINUTE_MS)))
+
 
+def _claimed_minutes(events: DataFrame, rule: CouponRule) -> DataFrame:
+    """The device minutes whose windows may hold the coupons of enough accounts.
 
-def _device_minutes(rows: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Each row's device with the start of every minute from the moment `first` to `last`."""
-    minutes = F.sequence(floor_to(first, MINUTE_MS), floor_to(last, MINUTE_MS), F.lit(MINUTE_MS))
-    pairs = rows.select(F.explode(minutes).alias("minute"), "mid").distinct()
-    return pairs.withColumn("log_date", date_of_ms("minute"))
+    Windows end on whole seconds, so a mask with one bit per second of the minute says which of
+    them an event is in. A minute is `unclicked` while some window has a coupon and no click.
+    """
+    ts, is_click = F.col("ts"), F.col("evid") == CLICK
+    second = floor_div(ts - F.col("minute"), SECOND_MS).cast("int")
+
+    def seconds_up_to(last: Column) -> Column:
+        count = F.least(F.greatest(last + 1, F.lit(0)), F.lit(MINUTE_MS // SECOND_MS))
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), count) - 1
+
+    windows = seconds_up_to(second + rule.window_seconds) - seconds_up_to(second)
+    account = F.when((F.col("evid") == COUPON) & F.isnotnull("uid"), F.xxhash64("uid"))
+    several = (F.min(account) < F.max(account)) | F.lit(rule.min_accounts == 1)
+    clicked = F.bit_or(F.when(is_click, windows).otherwise(0))
+    with_coupon = F.bit_or(F.when(account.isNotNull(), windows))
+    return (
+        events.withColumn("minute", _minutes(ts, ts + rule.window_ms))
+        .groupBy("mid", "minute")
+        .agg(
+            (several & (F.count(account) >= rule.min_accounts)).alias("enough"),
+            (with_coupon.bitwiseAND(F.bitwise_not(clicked)) != 0).alias("unclicked"),
+        )
+        .where("enough")
+    )

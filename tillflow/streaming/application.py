@@ -2,54 +2,86 @@
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Any, Self, TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.operators.changes import DATABASE
 from tillflow.sources.topics import FolderTopics, Topics
+from tillflow.streaming.alerts import CouponAlertJob
 from tillflow.streaming.devices import DailyActiveJob
 from tillflow.streaming.job import BATCH_INTERVAL, StreamJob, catch_up
 from tillflow.streaming.orders import OrderJob
 from tillflow.streaming.routers import ChangeRouter, LogRouter
+from tillflow.streaming.sales import SaleDetailJob
 
 Job = TypeVar("Job", bound=StreamJob)
 
+COUNTED = {
+    DailyActiveJob: "dau",
+    OrderJob: "orders",
+    SaleDetailJob: "sales",
+    CouponAlertJob: "alerts",
+}
+
 
 class Application:
     """Jobs that write under one root and hand JSON messages to each other through topics.
 
     Each job is a query with its own checkpoint, so any can stop and restart without the others.
+    `options`, such as a `batch_limit`, go to every job.
     """
 
-    def __init__(self, spark: SparkSession, root: str, topics: Topics | None = None):
+    def __init__(
+        self, spark: SparkSession, root: str, topics: Topics | None = None, **options: Any
+    ):
         self.spark = spark
         self.root = root
         self.topics = topics or FolderTopics(f"{root}/topics")
+        self.options = options
         self.jobs: list[StreamJob] = []
 
     def add(self, job_type: type[Job], *sources: Any, **options: Any) -> Job:
         """Set up a job with its output and checkpoint under the root."""
         checkpoint = f"{self.root}/checkpoints/{job_type.name}"
+        options = {**self.options, **options}
         job = job_type(self.spark, *sources, output=self.root, checkpoint=checkpoint, **options)
         self.jobs.append(job)
         return job
 
-    def add_dashboard_jobs(self, requests: str, changes: str, database: str = DATABASE) -> Self:
+    def add_dashboard_jobs(
+        self, requests: str, changes: str, database: str = DATABASE, time_zone: str = "UTC"
+    ) -> Self:
         """Set up all that leads from raw requests and the change log to the dashboard's tables."""
         self.add(LogRouter, requests, self.topics)
         self.add(ChangeRouter, changes, self.topics, database)
-        self.add(DailyActiveJob, self.topics)
+        self.add(DailyActiveJob, self.topics, time_zone=time_zone)
         self.add(OrderJob, self.topics)
         return self
 
     def start(self, interval: str = BATCH_INTERVAL) -> list[StreamingQuery]:
-        """Start or resume every job."""
-        return [job.start(interval) for job in self.jobs]
+        """Start or resume every job; the routers last, so that no consumer skips their output."""
+        in_order = [*self._stage(routers=False), *self._stage(routers=True)]
+        return [job.start(interval) for job in in_order]
 
     def catch_up(self) -> None:
         """Carry all that has arrived through the routers, then through the other jobs."""
-        routers = (LogRouter, ChangeRouter)
-        catch_up(*[job for job in self.jobs if isinstance(job, routers)])
-        catch_up(*[job for job in self.jobs if not isinstance(job, routers)])
+        catch_up(*self._stage(routers=True))
+        catch_up(*self._stage(routers=False))
+
+    def daily_counts(self) -> DataFrame:
+        """Per `report_date`, the rows that the daily-active, order, sale and alert jobs hold."""
+        dated = [
+            job.table.read().select(job.table.partition_by, F.lit(COUNTED[type(job)]))
+            for job in self.jobs
+            if type(job) in COUNTED
+        ]
+        stored = reduce(DataFrame.union, dated).toDF("report_date", "figure")
+        counts = [F.count_if(F.col("figure") == name).alias(name) for name in COUNTED.values()]
+        return stored.groupBy("report_date").agg(*counts)
+
+    def _stage(self, routers: bool) -> list[StreamJob]:
+        return [job for job in self.jobs if isinstance(job, LogRouter | ChangeRouter) == routers]

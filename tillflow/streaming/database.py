@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.concurrency import together
+from tillflow.functions.times import HOUR_MS, floor_div
 from tillflow.functions.values import read_money, read_time
 from tillflow.operators.changes import DATABASE, order_images, row_states
 from tillflow.operators.orders import PAID, UNPAID
@@ -17,6 +18,7 @@ from tillflow.sources.feeds import USERS, Source
 from tillflow.sources.folders import follow_folder
 from tillflow.sources.keyed_tables import RankedTable, RevisedTable
 from tillflow.streaming.job import Batch, StreamJob
+from tillflow.streaming.state import in_this_batch, rows_of, side_by_side, stamped
 
 
 @dataclass
@@ -40,7 +42,7 @@ class UserTableJob(StreamJob):
         """The new row of every user whom a batch touches."""
         updated_at = F.col("arrived_at").alias("updated_at")
         return (
-            typed_users(USERS.stream(self.spark, self.source))
+            typed_users(USERS.stream(self.spark, self.source, self.reading))
             .groupBy("user_id")
             .agg(
                 F.max(F.struct("msg_id", "row_no", *PROFILE_FIELDS, updated_at)).alias("latest"),
@@ -84,7 +86,7 @@ class MirrorJob(StreamJob):
 
     def stream(self) -> DataFrame:
         """The state that each change leaves its row in."""
-        entries = follow_folder(self.spark, self.source, schemas.CHANGE_ENTRIES)
+        entries = follow_folder(self.spark, self.source, schemas.CHANGE_ENTRIES, self.reading)
         return row_states(entries, self.database)
 
     def process(self, batch: Batch) -> None:
@@ -96,65 +98,84 @@ class MirrorJob(StreamJob):
 class UnpaidOrdersJob(StreamJob):
     """Lists the orders that were inserted unpaid and not paid by their deadline.
 
-    The clock is the latest time in the change log. Inserts and payments are remembered per order
-    and may come in either order: a later payment is added to the listed order, and a timely one
-    that was merely delivered late takes it off the list.
+    The clock is the latest time in the change log. The state store remembers inserts and payments
+    per order, and they may come in either order: a later payment is added to the listed order, and
+    a timely one that was merely delivered late takes it off the list. Orders whose deadline is
+    still ahead are `watched` under its hour, and a batch reads only the hours that it passes.
     """
 
     source: str
     database: str = DATABASE
 
     name = "unpaid_orders"
+    output_mode = "update"
 
     def __post_init__(self) -> None:
-        terms = "user_id string, total_amount decimal(18,2), expire_time timestamp"
+        schema = """
+            order_id string, user_id string, total_amount decimal(18,2), expire_time timestamp,
+            paid_at timestamp
+        """
         self.table = RevisedTable(
-            self.spark,
-            f"{self.output}/unpaid_orders",
-            f"order_id string, {terms}, paid_at timestamp",
-            keys=["order_id"],
+            self.spark, f"{self.output}/unpaid_orders", schema, keys=["order_id"]
         )
         self.watched = RevisedTable(
             self.spark,
             f"{self.output}/watched_orders",
-            f"""order_id string, paid_at timestamp,
-                inserted struct<entry_id bigint, row_no int, order_status string, {terms}>""",
+            f"{schema}, due_hour bigint",
             keys=["order_id"],
+            partition_by="due_hour",
         )
         self.clock = RevisedTable(
             self.spark, f"{self.output}/change_clock", "job string, micros bigint", keys=["job"]
         )
 
     def stream(self) -> DataFrame:
-        """All change entries: any of them, a heartbeat too, moves the clock."""
-        return follow_folder(self.spark, self.source, schemas.CHANGE_ENTRIES)
+        """The state of each order that a batch touches, and the time of all entries."""
+        entries = follow_folder(self.spark, self.source, schemas.CHANGE_ENTRIES, self.reading)
+        unpaid = F.col("inserted.order_status") == UNPAID
+        deadline, paid_at = F.when(unpaid, F.col("inserted.expire_time")), F.col("paid_at")
+        orders = (
+            stamped(_inserts_and_payments(entries, self.database))
+            .groupBy("order_id")
+            .agg(
+                *[F.min(name).alias(name) for name in ("inserted", "paid_at", "seen_at")],
+                F.min(deadline).alias("first_due"),
+                F.collect_set(_hour(deadline)).alias("due_hours"),
+            )
+            .withColumn("at_risk", deadline.isNotNull() & (paid_at.isNull() | (paid_at > deadline)))
+            .select("*", "inserted.*", (~in_this_batch("seen_at")).alias("known"))
+        )
+        return side_by_side(order=orders, entry=entries.select("executed_at"))
 
     def process(self, batch: Batch) -> None:
         """Check the orders that the batch changes, and those whose deadline it passes."""
         overdue, watched = self.table.for_batch(batch.id), self.watched.for_batch(batch.id)
         clock = self.clock.for_batch(batch.id)
-        before, now = _times_before_and_after(batch.rows, clock)
-        deadline, paid_at = F.col("inserted.expire_time"), F.col("paid_at")
-        news = batch.keep(_inserts_and_payments(batch.rows, self.database))
-        expiring = watched.versions.read().where((deadline >= before) & (deadline < now))
-        known = watched.lookup(news.select("order_id").union(expiring.select("order_id")))
-        earliest = [F.min(name).alias(name) for name in ("inserted", "paid_at")]
-        orders = batch.keep(known.unionByName(news).groupBy("order_id").agg(*earliest))
-        missed = orders.where(
-            (F.col("inserted.order_status") == UNPAID)
-            & (deadline < now)
-            & (paid_at.isNull() | (paid_at > deadline))
+        before, now = _times_before_and_after(rows_of(batch.rows, "entry"), clock)
+        news, deadline = rows_of(batch.rows, "order"), F.col("expire_time")
+        due = deadline < now
+        stored_hours = self.spark.tvf.explode(F.lit(watched.partitions()).cast("array<bigint>"))
+        passed = stored_hours.where(F.col("col").between(_hour(before), _hour(now)))
+        expiring = watched.lookup(passed.toDF("due_hour")).where(due & (deadline >= before))
+        missed = expiring.join(news, "order_id", "left_anti").unionByName(
+            news.where(F.col("at_risk") & due), allowMissingColumns=True
         )
-        listed = overdue.lookup(orders.select("order_id"))
+        waiting = news.where(F.col("at_risk") & ~due).withColumn("due_hour", _hour(deadline))
+        known = news.where("known")
+        was_watched = known.withColumn("due_hour", F.explode("due_hours"))
         tick = [F.lit(self.name).alias("job"), F.unix_micros(now).alias("micros")]
         together(
             self.spark,
-            lambda: overdue.revise(listed, missed.select("*", "inserted.*")),
-            lambda: watched.put(orders),
+            lambda: overdue.put(missed, deleted=known.where(F.col("first_due") < before)),
+            lambda: watched.put(waiting, was_watched.where(F.col("due_hour") >= _hour(now))),
             lambda: clock.put(self.spark.range(1, numPartitions=1).select(tick)),
         )
 
 
+def _hour(instant: Column) -> Column:
+    return floor_div(F.unix_millis(instant), HOUR_MS)
+
+
 def _times_before_and_after(entries: DataFrame, clock: RevisedTable) -> list[Column]:
     """The stored clock, null at first, and the clock as the entries leave it, as constants."""
     stored = clock.read().select(F.col("micros").alias("before"), "micros")

@@ -2,59 +2,104 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.concurrency import together
 from tillflow.functions.sketches import distinct_sketch
-from tillflow.functions.times import date_of_ms
+from tillflow.functions.times import check_time_zone, date_of_ms
 from tillflow.operators.devices import device_startups
 from tillflow.operators.logs import delayed_beyond, with_log_time
 from tillflow.sources.feeds import EVENTS, STARTUPS, Source
 from tillflow.sources.keyed_tables import RevisedTable
-from tillflow.sources.serving import daily_active_table, startup_quarantine
+from tillflow.sources.serving import (
+    daily_active_table,
+    device_handover,
+    first_day_table,
+    startup_quarantine,
+)
 from tillflow.streaming.job import Batch, StreamJob
+from tillflow.streaming.state import in_this_batch, rows_of, side_by_side, stamped
 
 
 @dataclass
 class DailyActiveJob(StreamJob):
     """Keeps each device's first startup of each day in the daily-active table.
 
-    The table itself remembers who has been counted. A batch is compared with the dates that it
-    touches, and writes only unseen devices and late startups that precede the stored one.
+    The state store remembers who has been counted, so a batch reads no table. It writes only
+    unseen devices and late startups that precede the stored one, and keeps every device's first
+    date beside them. Dates and hours are those of `time_zone`, which must not change later.
 
     Startups more than `max_delay_hours` late, if that is set, are quarantined for a backfill,
-    which keeps every batch to the last few dates.
+    so that closed days change only when someone decides that they should.
     """
 
     source: Source
     max_delay_hours: int | None = None
+    time_zone: str = "UTC"
 
     name = "daily_active"
+    output_mode = "update"
 
     def __post_init__(self) -> None:
+        check_time_zone(self.spark, self.time_zone)
         self.table = daily_active_table(self.spark, self.output)
+        self.first_days = first_day_table(self.spark, self.output)
         self.quarantine = startup_quarantine(self.spark, self.output)
 
     def stream(self) -> DataFrame:
-        """Startups as they arrive."""
-        return STARTUPS.stream(self.spark, self.source)
-
-    def process(self, batch: Batch) -> None:
-        """Set aside the startups that cannot be counted now, and upsert the others."""
+        """New first startups of a day, new first dates, and the startups that cannot count now."""
         reason = (
             F.when(F.isnull("mid"), "missing mid")
             .when(F.isnull("ts"), "missing ts")
             .when(delayed_beyond(self.max_delay_hours), "late")
         )
-        checked = batch.rows.withColumn("reason", reason)
+        arrived = STARTUPS.stream(self.spark, self.source, self.reading)
+        checked = arrived.withColumn("reason", reason)
+        startups = with_log_time(checked.where(F.isnull("reason")), self.time_zone)
+        return side_by_side(
+            launch=self._new_launches(startups),
+            first_day=self._new_first_days(startups),
+            rejected=checked.where(F.isnotnull("reason")),
+        )
+
+    def shown(self, rows: DataFrame) -> DataFrame:
+        """A preview shows the startups that the batch counts."""
+        return rows_of(rows, "launch")
+
+    def process(self, batch: Batch) -> None:
+        """Append what the state store has found to be new."""
         together(
             self.spark,
-            lambda: self.quarantine.put(checked.where(F.isnotnull("reason")), batch.id),
-            lambda: self.table.upsert(with_log_time(checked.where(F.isnull("reason")))),
+            lambda: self.quarantine.put(rows_of(batch.rows, "rejected"), batch.id),
+            lambda: self.table.put(rows_of(batch.rows, "launch")),
+            lambda: self.first_days.put(rows_of(batch.rows, "first_day")),
+        )
+
+    def _new_launches(self, startups: DataFrame) -> DataFrame:
+        deciding = [*self.table.precedence, "seen_at"]
+        others = [name for name in self.table.columns if name not in self.table.identity + deciding]
+        first = F.min(F.struct(*deciding, *others)).alias("first")
+        days = stamped(startups).groupBy(self.table.identity).agg(first)
+        return days.where(in_this_batch("first.seen_at")).select(*self.table.identity, "first.*")
+
+    def _new_first_days(self, startups: DataFrame) -> DataFrame:
+        devices = (
+            stamped(startups.select("mid", "log_date"), device_handover(self.spark, self.output))
+            .groupBy("mid")
+            .agg(
+                F.min(F.struct("log_date", "seen_at")).alias("first"),
+                F.min("seen_at").alias("known_since"),
+                F.collect_set("log_date").alias("days"),
+            )
+            .where(in_this_batch("first.seen_at"))
         )
+        # One of a known device's other dates was its first until now.
+        affected = F.when(in_this_batch("known_since"), F.array("first.log_date"))
+        dated = devices.withColumn("log_date", F.explode(affected.otherwise(F.col("days"))))
+        return dated.selectExpr("log_date", "mid", "log_date = first.log_date AS is_first")
 
 
 @dataclass
@@ -81,7 +126,7 @@ class DeviceRegistryJob(StreamJob):
     def stream(self) -> DataFrame:
         """The new register row of every device that a batch touches."""
         devices = (
-            device_startups(STARTUPS.stream(self.spark, self.source))
+            device_startups(STARTUPS.stream(self.spark, self.source, self.reading))
             .groupBy("mid")
             .agg(
                 F.min(F.struct("ts", "log_id", "ch")).alias("first"),
@@ -126,9 +171,9 @@ class HourlyAudienceJob(StreamJob):
 
     def stream(self) -> DataFrame:
         """The new estimates of every hour that a batch touches."""
-        events = EVENTS.stream(self.spark, self.source).where(F.isnotnull("ts"))
+        events = EVENTS.stream(self.spark, self.source, replace(self.reading, once=True))
         return (
-            with_log_time(events)
+            with_log_time(events.where(F.isnotnull("ts")))
             .groupBy("log_date", "log_hour")
             .agg(
                 F.count("*").alias("deliveries"),

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.concurrency import together
 from tillflow.functions.times import MINUTE_MS, date_of_ms, floor_to, window_starts
 from tillflow.operators.logs import CLICK, with_log_time
 from tillflow.relational.ranking import top_per_key
@@ -22,7 +21,8 @@ from tillflow.streaming.job import Batch, StreamJob
 class EventTableJob(StreamJob):
     """Lands every event exactly once in a plain Parquet table, under the date of its `ts`.
 
-    Copies share their `ts`, so a batch is checked only against the dates that it touches.
+    The state store drops repeats, however far apart. Only a batch that is repeated after a failure
+    looks at the table, to add just what its first attempt did not.
     """
 
     source: Source
@@ -40,25 +40,13 @@ class EventTableJob(StreamJob):
         )
 
     def stream(self) -> DataFrame:
-        """Events with their date and hour."""
-        return with_log_time(EVENTS.stream(self.spark, self.source).where(F.isnotnull("ts")))
+        """Each event once, with its date and hour."""
+        events = EVENTS.stream(self.spark, self.source, self.reading).where(F.isnotnull("ts"))
+        return with_log_time(events.dropDuplicates(["log_id"]))
 
     def process(self, batch: Batch) -> None:
-        """Append the events that the table lacks."""
-        self.table.insert_missing(batch.rows, ["log_id"])
-
-
-def seen_logs_table(job: StreamJob) -> RevisedTable:
-    """The ids of the logs that a job has counted, by date."""
-    path, schema = f"{job.output}/{job.name}_seen", "log_date date, log_id bigint"
-    return RevisedTable(job.spark, path, schema, keys=["log_id"], partition_by="log_date")
-
-
-def unseen_logs(logs: DataFrame, seen: RevisedTable) -> DataFrame:
-    """The batch's logs that no earlier batch delivered, each once, with their `log_date`."""
-    dated = logs.withColumn("log_date", date_of_ms("ts"))
-    repeats = seen.lookup(dated.select(seen.identity))
-    return dated.distinct().join(repeats, seen.identity, "left_anti")
+        """Append the batch's events."""
+        batch.append(self.table, batch.rows, ["log_id"])
 
 
 @dataclass
@@ -77,13 +65,13 @@ class TrendingItemsJob(StreamJob):
     name = "trending_items"
 
     def __post_init__(self) -> None:
-        self.seen = seen_logs_table(self)
         self.counts = RevisedTable(
             self.spark,
             f"{self.output}/item_clicks",
             "log_date date, step bigint, itemid string, clicks bigint",
             keys=["step", "itemid"],
             partition_by="log_date",
+            time_steps=True,
         )
         self.table = RevisedTable(
             self.spark,
@@ -99,17 +87,11 @@ class TrendingItemsJob(StreamJob):
         return self.table.read().select(start, "place", "itemid", "clicks")
 
     def stream(self) -> DataFrame:
-        """Clicks on items."""
-        clicks = EVENTS.stream(self.spark, self.source).where(F.col("evid") == CLICK)
-        return clicks.select("log_id", "itemid", "ts").dropna()
+        """Each click on an item once."""
+        clicks = EVENTS.stream(self.spark, self.source, self.reading).where(F.col("evid") == CLICK)
+        return clicks.select("log_id", "itemid", "ts").dropna().dropDuplicates(["log_id"])
 
     def process(self, batch: Batch) -> None:
-        """Count the clicks that no earlier batch delivered."""
-        seen = self.seen.for_batch(batch.id)
-        fresh = batch.keep(unseen_logs(batch.rows, seen))
-        together(self.spark, lambda: seen.put(fresh), lambda: self._count_and_rank(fresh, batch))
-
-    def _count_and_rank(self, clicks: DataFrame, batch: Batch) -> None:
         """Add clicks to their steps and rank their windows. Counts only grow: no place is lost."""
         slide_ms = self.slide_minutes * MINUTE_MS
         window_ms = self.steps_per_window * slide_ms
@@ -119,7 +101,9 @@ class TrendingItemsJob(StreamJob):
         total = F.sum("clicks").alias("clicks")
 
         counts = self.counts.for_batch(batch.id)
-        added = clicks.withColumns({"step": floor_to("ts", slide_ms), "clicks": F.lit(1)})
+        added = batch.rows.withColumns(
+            {"log_date": date_of_ms("ts"), "step": floor_to("ts", slide_ms), "clicks": F.lit(1)}
+        )
         stored = counts.lookup(added.select(counts.identity))
         counts.put(stored.union(added.select(counts.columns)).groupBy(counts.identity).agg(total))
 

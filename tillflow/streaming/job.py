@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import logging
 import uuid
 from abc import ABC, abstractmethod
+from collections.abc import Callable, Sequence
+from copy import copy
 from dataclasses import dataclass, field
+from functools import cached_property
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.session import changed_settings
-from tillflow.sources.folders import Folder, materialize, shared_root
+from tillflow.sources.folders import Folder, Reading, materialize, shared_root
 from tillflow.sources.keyed_tables import KeyedTable
 from tillflow.sources.tables import Table
 
@@ -21,19 +25,33 @@ logger = logging.getLogger(__name__)
 BATCH_INTERVAL = "5 seconds"
 PREVIEW_ROWS = 10
 
+_POSITIONED = "_POSITIONED"
+
 
 @dataclass(frozen=True)
 class Batch:
-    """One micro-batch: its rows, its number, and scratch space that goes away with it."""
+    """One micro-batch: its rows, its number, and scratch space that goes away with it.
+
+    A `repeated` batch was begun before, so part of its output may be there already.
+    """
 
     rows: DataFrame
     id: int
     scratch: Folder
+    repeated: bool
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Compute a step's result once, for the later steps of this batch."""
         return materialize(rows, self.scratch)
 
+    def append(self, table: Table, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Add rows that no other batch has. Only a repeated batch checks which are there."""
+        if self.repeated:
+            table.insert_missing(rows, keys)
+        else:
+            table.finish_rewrites()
+            table.append(rows)
+
 
 @dataclass
 class StreamJob(ABC):
@@ -46,6 +64,10 @@ class StreamJob(ABC):
     Every `compact_every` batches, partitions that have gathered that many small files are
     compacted. With `preview`, the first rows of each batch are printed. Spark fixes the number
     of `state_partitions` at a job's first start, by default to the session's shuffle partitions.
+
+    With `from_newest`, the first start passes over what the sources already hold; a stored position
+    always wins. A batch takes at most `batch_limit` messages of each broker topic, or files of each
+    folder, and leaves the rest for the next.
     """
 
     spark: SparkSession
@@ -54,6 +76,8 @@ class StreamJob(ABC):
     compact_every: int = field(default=50, kw_only=True)
     preview: bool = field(default=False, kw_only=True)
     state_partitions: int | None = field(default=None, kw_only=True)
+    from_newest: bool = field(default=False, kw_only=True)
+    batch_limit: int | None = field(default=None, kw_only=True)
 
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
@@ -68,6 +92,11 @@ class StreamJob(ABC):
     def process(self, batch: Batch) -> None:
         """Write the effects of one micro-batch."""
 
+    @cached_property
+    def reading(self) -> Reading:
+        """How `stream` takes up its sources."""
+        return Reading(limit=self.batch_limit)
+
     def tables(self) -> list[Table | KeyedTable]:
         """The tables that the job keeps as attributes."""
         return [value for value in vars(self).values() if isinstance(value, Table | KeyedTable)]
@@ -79,17 +108,12 @@ class StreamJob(ABC):
     def start(self, interval: str | None = BATCH_INTERVAL) -> StreamingQuery:
         """Start or resume. Without an interval, the query stops when it has read all there is."""
         self._claim_output()
-        trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        writer = (
-            self.stream()
-            .writeStream.outputMode(self.output_mode)
-            .foreachBatch(self.run_batch)
-            .option("checkpointLocation", self.checkpoint)
-            .trigger(**trigger)
-        )
-        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
-        with changed_settings(self.spark, partitions if self.state_partitions else {}):
-            return writer.start()
+        position = Folder(self.spark, self.checkpoint)
+        if not (position / _POSITIONED).exists():
+            if self.from_newest:
+                self._skip_backlog()
+            position.mark(_POSITIONED)
+        return self._query(self.run_batch, interval)
 
     def catch_up(self) -> None:
         """Process everything that has arrived since the last run, then stop."""
@@ -107,7 +131,7 @@ class StreamJob(ABC):
             if self.preview:
                 self.shown(rows).show(PREVIEW_ROWS)
             with Folder(self.spark, shared_root(self.spark)).staging() as scratch:
-                self.process(Batch(rows, batch_id, scratch))
+                self.process(Batch(rows, batch_id, scratch, self._begin(batch_id)))
             logger.info("%s wrote batch %d", self.name, batch_id)
         finally:
             rows.unpersist()
@@ -119,6 +143,42 @@ class StreamJob(ABC):
             saved.mark(f"{self.name}-{uuid.uuid4().hex[:12]}")
         return saved.names()[0]
 
+    def watermark_ms(self, batch_id: int) -> int:
+        """The time up to which Spark drops a batch's rows: the watermark of the batch before."""
+        entry = Folder(self.spark, f"{self.checkpoint}/offsets/{batch_id - 1}")
+        return json.loads(entry.read_text().splitlines()[1])["batchWatermarkMs"] if batch_id else 0
+
+    def _query(
+        self, handle: Callable[[DataFrame, int], object], interval: str | None
+    ) -> StreamingQuery:
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        writer = (
+            self.stream()
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(handle)
+            .option("checkpointLocation", self.checkpoint)
+            .trigger(**trigger)
+        )
+        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
+        with changed_settings(self.spark, partitions if self.state_partitions else {}):
+            return writer.start()
+
+    def _skip_backlog(self) -> None:
+        """Store the end of all sources as the position. Counting commits the empty state."""
+        skipper = copy(self)
+        skipper.reading = Reading(skip=True)
+        skipper._query(lambda rows, _: rows.count(), interval=None).awaitTermination()
+
+    def _begin(self, batch_id: int) -> bool:
+        """Note that a batch has begun, and say whether it had before."""
+        marker = Folder(self.spark, self.checkpoint) / "_begun"
+        last = marker.names()
+        if not last:
+            marker.mark(str(batch_id))
+        elif last != [str(batch_id)]:
+            (marker / last[0]).move_to(marker / str(batch_id))
+        return last == [str(batch_id)]
+
     def _compact(self, table: Table | KeyedTable, batch_id: int) -> None:
         keyed = isinstance(table, KeyedTable)
         files = table.versions if keyed else table

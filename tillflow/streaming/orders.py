@@ -3,133 +3,178 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.concurrency import together
+from tillflow.functions.times import date_of
 from tillflow.functions.values import money_sum
 from tillflow.operators.orders import (
     REJECTED_ORDERS,
     current_orders,
+    first_orders,
     flag_orders,
     rejected_orders,
-    supersede,
+    typed_orders,
 )
+from tillflow.relational.joins import skew_join
 from tillflow.sources.feeds import ORDERS, Source
 from tillflow.sources.keyed_tables import RevisedTable
-from tillflow.sources.serving import buyer_table, order_table
+from tillflow.sources.serving import order_handover, order_table
 from tillflow.sources.tables import Quarantine
 from tillflow.streaming.job import Batch, StreamJob
+from tillflow.streaming.state import in_this_batch, rows_of, side_by_side, stamped
 
 # Sorting these columns as a struct puts a buyer's first order first.
-_PLACING = ["create_time", "id", "create_date"]
+_PLACING = ["create_time", "id"]
+
+
+class OrderChanges(NamedTuple):
+    """The `rows` that a batch writes, and the stored rows that resends have `replaced`, if any."""
+
+    rows: DataFrame
+    replaced: DataFrame | None = None
 
 
 @dataclass
 class OrderJob(StreamJob):
     """Keeps the order table: typed, with masked phones and each buyer's first order flagged.
 
-    A second table holds every buyer's first order, so a batch is compared with one row per
-    buyer and not with their history. The flags come out the same in any order of arrival: a late
-    earlier order takes the flag over, and a resend that moves a first order passes it on.
+    The state store knows each order's latest message and each buyer's earliest order, so a usual
+    batch reads no stored order. The flags come out the same in any order of arrival. When a late
+    order takes a flag over, or a resend changes an order's time, the buyer's own dates are read;
+    only a resend that gives a first order to another buyer needs all dates. A minimum in the state
+    cannot be taken back, so the few first orders that resends change are kept in `corrections`.
     """
 
     source: Source
 
     name = "orders"
+    output_mode = "update"
+    single_pass = True
 
     def __post_init__(self) -> None:
         self.table = order_table(self.spark, self.output)
-        self.buyers = buyer_table(self.spark, self.output)
-        self.quarantine = Quarantine(self.spark, self.output, "orders", REJECTED_ORDERS)
+        self.corrections = RevisedTable(
+            self.spark,
+            f"{self.output}/{self.name}_corrections",
+            "user_id string, corrected struct<create_time: timestamp, id: string>",
+            keys=["user_id"],
+        )
+        self.quarantine = Quarantine(self.spark, self.output, self.name, REJECTED_ORDERS)
 
     def stream(self) -> DataFrame:
-        """Order messages as they arrive."""
-        return ORDERS.stream(self.spark, self.source)
+        """Order messages as they arrive, with what is remembered of their orders and buyers."""
+        messages = ORDERS.stream(self.spark, self.source, self.reading)
+        return side_by_side(**self._remembered(messages))
+
+    def shown(self, rows: DataFrame) -> DataFrame:
+        """A preview shows the batch's messages."""
+        return super().shown(rows_of(rows, "message"))
 
     def process(self, batch: Batch) -> None:
         """Set aside the unusable messages and upsert the others."""
+        news = batch.keep(batch.rows)
         together(
             self.spark,
-            lambda: self.quarantine.put(rejected_orders(batch.rows), batch.id),
-            lambda: self._upsert(batch),
+            lambda: self.quarantine.put(rejected_orders(rows_of(news, "message")), batch.id),
+            lambda: self.table.for_batch(batch.id).put(*self._changes(batch, news)),
         )
 
-    def _upsert(self, batch: Batch) -> None:
-        """Write the batch's orders, and the stored ones that gain or lose the flag by them."""
-        orders, buyers = self.table.for_batch(batch.id), self.buyers.for_batch(batch.id)
-        stored = orders.lookup(batch.rows.select("id"))
-        earlier_messages = stored.select("user_id", *_PLACING, "msg_id", "row_no")
-        accepted = batch.keep(supersede(current_orders(batch.rows), earlier_messages))
-        firsts = _first_orders_before_and_after(batch, accepted, orders, buyers)
-
-        changed = firsts.where("NOT before <=> after")
-        flipped = changed.select(F.inline(F.array("before", "after"))).select(orders.identity)
-        bystanders = orders.lookup(flipped).join(accepted, "id", "left_anti")
-        flagged = flag_orders(
-            accepted.unionByName(bystanders, allowMissingColumns=True), firsts.select("after.id")
+    def _remembered(self, messages: DataFrame) -> dict[str, DataFrame]:
+        placed = typed_orders(messages).select("user_id", *_PLACING, "msg_id", "row_no")
+        placed = stamped(placed, order_handover(self.spark, self.output, self.name))
+        place = F.struct("user_id", "create_time")
+        dates = F.collect_set(date_of("create_time")).alias("dates")
+        orders = placed.groupBy("id").agg(
+            F.max(F.struct("msg_id", "row_no")).alias("latest"),
+            (F.min(place) != F.max(place)).alias("moved"),
+            dates,
         )
-        moved = accepted.where("replaced.create_date <> create_date").select("replaced.*")
-        together(
-            self.spark,
-            lambda: orders.put(flagged, deleted=moved),
-            lambda: buyers.put(
-                changed.where("after IS NOT NULL").select("user_id", "after.*"),
-                deleted=changed.where("after IS NULL"),
+        buyers = (
+            placed.where(F.isnotnull("user_id"))
+            .groupBy("user_id")
+            .agg(
+                F.min(F.struct(F.struct(*_PLACING).alias("first"), "seen_at")).alias("earliest"),
+                F.min("seen_at").alias("known_since"),
+                dates,
+            )
+        )
+        overtaken = in_this_batch("earliest.seen_at") & ~in_this_batch("known_since")
+        return {
+            "message": messages,
+            "order": orders.select("id", "latest.*", "moved", "dates"),
+            "buyer": buyers.select("*", "earliest.first", overtaken.alias("overtaken")),
+        }
+
+    def _changes(self, batch: Batch, news: DataFrame) -> OrderChanges:
+        """The batch's orders, and the stored ones that gain or lose the flag by them."""
+        orders, corrections = self.table.for_batch(batch.id), self.corrections.for_batch(batch.id)
+        messages, known, buyers = (rows_of(news, name) for name in ("message", "order", "buyer"))
+        accepted = current_orders(messages).join(known, ["id", "msg_id", "row_no"])
+        corrected = corrections.read().withColumn("is_corrected", F.lit(True))
+        standing = F.when(F.col("is_corrected"), F.col("corrected.id")).otherwise(F.col("first.id"))
+        firsts = buyers.join(corrected, "user_id", "left").select("user_id", standing.alias("id"))
+
+        old_dates = accepted.where("moved").select("id", F.explode("dates").alias("create_date"))
+        replaced = orders.lookup(old_dates)
+        reasons_for_doubt = [
+            buyers.where("overtaken"),
+            skew_join(messages, known.where("moved"), "id", "left_semi"),
+            replaced.where("order_flag = 1"),
+            skew_join(typed_orders(messages), corrected, "user_id").where(
+                F.isnull("corrected") | (F.struct(*_PLACING) < F.col("corrected"))
             ),
+        ]
+        named = reduce(DataFrame.union, [rows.select("user_id") for rows in reasons_for_doubt])
+        doubtful = batch.keep(named.dropna().distinct().join(buyers, "user_id", "left"))
+        if doubtful.isEmpty():
+            return OrderChanges(flag_orders(accepted, firsts), replaced)
+
+        dates = F.coalesce("dates", F.lit(orders.partitions()).cast("array<date>"))
+        history = orders.search(doubtful.select("user_id", F.explode(dates).alias("create_date")))
+        history = batch.keep(history.join(accepted, "id", "left_anti"))
+        rivals = history.unionByName(
+            skew_join(accepted, doubtful, "user_id", "left_semi"), allowMissingColumns=True
         )
+        settled = first_orders(rivals).select("user_id", F.struct(*_PLACING).alias("corrected"))
+        settled = batch.keep(doubtful.join(settled, "user_id", "left"))
+        agrees = F.isnotnull("first") & F.equal_null("first", "corrected")
+        corrections.put(settled.where(~agrees), corrected.join(settled, "user_id", "left_semi"))
 
-
-def _first_orders_before_and_after(
-    batch: Batch, accepted: DataFrame, orders: RevisedTable, buyers: RevisedTable
-) -> DataFrame:
-    """The first order `before` and `after` the batch, of each buyer it names or used to name."""
-    placing = F.struct(*_PLACING)
-    named = accepted.select(F.explode(F.array("user_id", "replaced.user_id")).alias("user_id"))
-    withdrawn = accepted.where(
-        "replaced.create_time <> create_time OR NOT replaced.user_id <=> user_id"
-    ).select("replaced.id", F.lit(True).alias("withdrawn"))
-
-    def earliest(standing: DataFrame, rivals: DataFrame) -> DataFrame:
-        offers = rivals.where("user_id IS NOT NULL").select("user_id", placing.alias("after"))
-        per_buyer = standing.unionByName(offers, allowMissingColumns=True).groupBy("user_id")
-        lowest = [F.min(name).alias(name) for name in ("before", "after", "withdrawn")]
-        return batch.keep(per_buyer.agg(*lowest))
-
-    holders = (
-        buyers.lookup(named)
-        .join(withdrawn, "id", "left")
-        .withColumns({"before": placing, "after": F.when(F.isnull("withdrawn"), placing)})
-    )
-    firsts = earliest(holders, accepted)
-    # Only when a resend gives a first order another buyer or time is the history needed.
-    unsettled = firsts.where("withdrawn")
-    if unsettled.isEmpty():
-        return firsts
-    history = orders.search(unsettled.select("user_id")).join(accepted, "id", "left_anti")
-    return earliest(firsts, history)
+        firsts = firsts.join(settled, "user_id", "left_anti").union(
+            settled.select("user_id", "corrected.id")
+        )
+        stored = history.withColumn("stored_flag", F.col("order_flag"))
+        flagged = flag_orders(accepted.unionByName(stored, allowMissingColumns=True), firsts)
+        return OrderChanges(flagged.where("NOT order_flag <=> stored_flag"), replaced)
 
 
 @dataclass
 class HourlyRevenueJob(StreamJob):
     """Keeps each hour's order count and revenue.
 
-    A ledger remembers what every order contributed. A resend takes that back and adds the new
-    contribution, so a batch adjusts its hours by a difference and never adds them up again.
+    A batch adjusts its hours by a difference and never adds them up again. The state store tells
+    new orders from resent ones. Only for a resend with another amount or hour is the old
+    contribution fetched from a ledger, on that order's own dates.
     """
 
     source: Source
 
     name = "hourly_revenue"
+    output_mode = "update"
 
     def __post_init__(self) -> None:
         hour = "create_date date, create_hour string"
         self.ledger = RevisedTable(
             self.spark,
             f"{self.output}/revenue_ledger",
-            f"id string, msg_id bigint, row_no int, {hour}, total_amount decimal(18,2)",
+            f"id string, {hour}, total_amount decimal(18,2)",
             keys=["id"],
+            partition_by="create_date",
         )
         self.table = RevisedTable(
             self.spark,
@@ -140,16 +185,25 @@ class HourlyRevenueJob(StreamJob):
         )
 
     def stream(self) -> DataFrame:
-        """Order messages as they arrive."""
-        return ORDERS.stream(self.spark, self.source)
+        """The contribution of each new or changed order, with the `dates` of any earlier one."""
+        orders = stamped(typed_orders(ORDERS.stream(self.spark, self.source, self.reading)))
+        terms = F.struct("create_date", "create_hour", "total_amount").alias("terms")
+        remembered = orders.groupBy("id").agg(
+            F.max(F.struct("msg_id", "row_no", terms)).alias("latest"),
+            (F.min(terms) != F.max(terms)).alias("varied"),
+            F.min("seen_at").alias("known_since"),
+            F.collect_set("create_date").alias("dates"),
+        )
+        is_new = in_this_batch("known_since")
+        return remembered.where(is_new | F.col("varied")).select(
+            "id", "latest.terms.*", F.when(~is_new, F.col("dates")).alias("dates")
+        )
 
     def process(self, batch: Batch) -> None:
         """Adjust the hours that the batch touches; one that is left without orders is deleted."""
         ledger, hours = self.ledger.for_batch(batch.id), self.table.for_batch(batch.id)
-        incoming = current_orders(batch.rows).select(ledger.columns)
-        accepted = batch.keep(supersede(incoming, ledger.lookup(batch.rows.select("id"))))
-        withdrawn = accepted.where(F.isnotnull("replaced")).select("replaced.*")
-        differences = _contributions(accepted, 1).union(_contributions(withdrawn, -1))
+        withdrawn = ledger.lookup(batch.rows.select("id", F.explode("dates").alias("create_date")))
+        differences = _contributions(withdrawn, -1).union(_contributions(batch.rows, 1))
         old = hours.lookup(differences.select(hours.identity))
         new = (
             old.unionByName(differences)
@@ -161,7 +215,9 @@ class HourlyRevenueJob(StreamJob):
             )
             .where(F.col("orders") > 0)
         )
-        together(self.spark, lambda: hours.revise(old, new), lambda: ledger.put(accepted))
+        together(
+            self.spark, lambda: hours.revise(old, new), lambda: ledger.put(batch.rows, withdrawn)
+        )
 
 
 def _contributions(orders: DataFrame, sign: int) -> DataFrame:

@@ -36,7 +36,7 @@ class LogRouter(StreamJob):
 
     def stream(self) -> DataFrame:
         """Stamped requests with their topic."""
-        return stamp_logs(follow_folder(self.spark, self.source, schemas.REQUESTS))
+        return stamp_logs(follow_folder(self.spark, self.source, schemas.REQUESTS, self.reading))
 
     def process(self, batch: Batch) -> None:
         """Quarantine, archive and publish; each of the three is safe to repeat."""
@@ -70,7 +70,7 @@ class ChangeRouter(StreamJob):
 
     def stream(self) -> DataFrame:
         """One topic record per routed row change."""
-        entries = follow_folder(self.spark, self.source, schemas.CHANGE_ENTRIES)
+        entries = follow_folder(self.spark, self.source, schemas.CHANGE_ENTRIES, self.reading)
         return route_changes(entries, self.database)
 
     def process(self, batch: Batch) -> None:

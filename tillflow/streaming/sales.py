@@ -2,128 +2,167 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.concurrency import together
-from tillflow.functions.times import SECOND_MS
+from tillflow.functions.times import SECOND_MS, date_of, date_of_ms
 from tillflow.operators.orders import REJECTED_ORDERS, rejected_orders, typed_orders
 from tillflow.operators.sales import (
     MAX_WAIT_SECONDS,
     SLOTS_PER_ORDER,
+    as_sales,
+    best_pairs,
     describe_buyers,
     join_on_arrival,
+    line_side,
+    order_side,
     typed_lines,
 )
 from tillflow.operators.users import typed_users, with_profile_at
-from tillflow.relational.joins import skew_join
-from tillflow.relational.ranking import first_per_key
 from tillflow.sources.feeds import LINES, ORDERS, USERS, Source
 from tillflow.sources.folders import Folder, follow_folder
 from tillflow.sources.keyed_tables import RankedTable, RevisedTable
-from tillflow.sources.serving import enriched_sale_table, matched_sale_table
+from tillflow.sources.serving import enriched_sale_table, matched_sale_table, sale_handover
 from tillflow.sources.tables import Quarantine, Table
 from tillflow.streaming.job import Batch, StreamJob
+from tillflow.streaming.state import handed_over, rows_of, side_by_side
+
+_ARRIVALS = "side string, msg_id bigint, row_no int, id string, arrived_at timestamp"
 
 
 @dataclass
 class ArrivalJoinJob(StreamJob):
     """A job over the stream-stream join of orders and lines on their time of arrival.
 
-    Each feed must come in order of `arrived_at`, give or take `disorder_seconds`; one feed may
-    lag behind the other by any amount. `salts` is the number of tasks that share one order's
-    lines when they all arrive at once; the orders kept in the state multiply by it. Neither it
-    nor the wait may change once the job has a checkpoint.
+    Each feed should come in order of `arrived_at`, give or take `disorder_seconds`; one feed may
+    lag behind the other by any amount. A message that comes later than that is listed in the
+    quarantine `too_late`, and a repair adds its sales. `salts` is the number of tasks that share
+    one order's lines when they all arrive at once; the orders kept in the state multiply by it.
+    Neither it nor the wait may change once the job has a checkpoint.
     """
 
     orders: Source
     lines: Source
     max_wait_seconds: int = field(default=MAX_WAIT_SECONDS, kw_only=True)
     disorder_seconds: int = field(default=60, kw_only=True)
-    salts: int = field(default=2, kw_only=True)
-
-    def _watermarked(self, messages: DataFrame, side: str, columns: list[str]) -> DataFrame:
-        arrival = f"{side}_arrived_at"
-        selected = messages.select(*columns, F.col("arrived_at").alias(arrival))
-        return selected.withWatermark(arrival, f"{self.disorder_seconds} seconds")
-
-    def _pairs(self, order_messages: DataFrame) -> DataFrame:
-        """Every pair of a line and an order message, as a sale."""
-        position = F.array("msg_id", "row_no")
-        orders = self._watermarked(
-            typed_orders(order_messages).withColumn("order_position", position),
-            "order",
-            ["id", "order_status", "create_time", "user_id", "create_date", "order_position"],
-        )
-        lines = self._watermarked(
-            typed_lines(LINES.stream(self.spark, self.lines)).withColumn("line_position", position),
-            "line",
-            ["order_detail_id", "order_id", "sku_id", "sku_price", "sku_name", "line_position"],
-        )
-        return join_on_arrival(orders, lines, self.max_wait_seconds, self.salts).withColumns(
-            {
-                "dt": F.col("create_date"),
-                "matched_at": F.greatest("order_arrived_at", "line_arrived_at"),
-                "pair_rank": F.concat("line_position", "order_position"),
-            }
+    salts: int = field(default=4, kw_only=True)
+
+    def __post_init__(self) -> None:
+        self.too_late = Quarantine(self.spark, self.output, f"{self.name}_too_late", _ARRIVALS)
+
+    def _messages(self, once: bool = False) -> tuple[DataFrame, DataFrame]:
+        reading = replace(self.reading, once=once)
+        orders = ORDERS.stream(self.spark, self.orders, reading)
+        return orders, LINES.stream(self.spark, self.lines, reading)
+
+    def _watermarked(self, messages: DataFrame, side: str) -> DataFrame:
+        return messages.withWatermark(f"{side}_arrived_at", f"{self.disorder_seconds} seconds")
+
+    def _paired(self, orders: DataFrame, lines: DataFrame, table: RevisedTable) -> dict:
+        """Streams of new sales, of the lines that repairs added to the table, and of all arrivals.
+
+        A line's very first pair comes twice, once without its rank.
+        """
+        pairs = join_on_arrival(
+            self._watermarked(order_side(orders), "order"),
+            self._watermarked(line_side(lines), "line"),
+            self.max_wait_seconds,
+            self.salts,
         )
+        ranks = F.explode(F.array("pair_rank", F.lit(None)))
+        twice = as_sales(pairs).withColumn("pair_rank", ranks)
+        repaired = handed_over(sale_handover(table))
+        known = twice.unionByName(repaired, allowMissingColumns=True)
+        return {
+            "sale": known.dropDuplicates(["order_detail_id", "pair_rank"]),
+            "repaired": repaired,
+            "arrival": _arrivals(orders, lines),
+        }
+
+    def _list_too_late(self, batch: Batch, news: DataFrame) -> None:
+        if watermark := self.watermark_ms(batch.id):
+            dropped = F.col("arrived_at") <= F.timestamp_millis(F.lit(watermark))
+            self.too_late.put(rows_of(news, "arrival").where(dropped), batch.id)
 
 
-def _best_pairs(sales: DataFrame) -> DataFrame:
-    """Per line, the pair with its latest message, then with the latest message of the order."""
-    return first_per_key(sales, ["order_detail_id"], F.desc("pair_rank"))
+def _arrivals(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    named = ["msg_id", "row_no", "id", "arrived_at"]
+    of_orders = orders.select(F.lit("order").alias("side"), *named)
+    return of_orders.union(lines.select(F.lit("line"), *named))
 
 
-def _side_by_side(**streams: DataFrame) -> DataFrame:
-    """Two streams as one, each row in a struct named for its stream, to share one checkpoint."""
-    first, second = (rows.select(F.struct("*").alias(name)) for name, rows in streams.items())
-    return first.unionByName(second, allowMissingColumns=True)
+def _new_pairs(news: DataFrame) -> DataFrame:
+    return rows_of(news, "sale").where(F.isnotnull("pair_rank"))
 
 
-def _rows_of(both: DataFrame, name: str) -> DataFrame:
-    return both.where(F.isnotnull(name)).select(f"{name}.*")
+def _stored_rivals(table: RevisedTable, news: DataFrame) -> DataFrame:
+    """The stored sales of a batch's lines that an earlier batch or a repair has paired too.
+
+    They are looked for on the new pairs' dates, and on all only if a resend changed the date.
+    """
+    sales, repaired = rows_of(news, "sale"), rows_of(news, "repaired")
+    first_time = sales.where(F.isnull("pair_rank")).join(repaired, "order_detail_id", "left_anti")
+    resent = sales.select(table.identity).dropna().join(first_time, "order_detail_id", "left_anti")
+    if not table.partitions() or resent.isEmpty():
+        return table.read([])
+    found = table.lookup(resent)
+    moved = resent.join(found, "order_detail_id", "left_anti").select("order_detail_id")
+    return found if moved.isEmpty() else found.union(table.lookup(moved))
 
 
 @dataclass
 class SaleDetailJob(ArrivalJoinJob):
-    """Keeps the sale table: one row per line that met its order within the wait."""
+    """Keeps the sale table: one row per line that met its order within the wait.
+
+    The state store knows which lines have been paired before, so new lines read no stored sale.
+    """
 
     name = "sale_details"
     single_pass = True
 
     def __post_init__(self) -> None:
+        super().__post_init__()
         self.table = matched_sale_table(self.spark, self.output)
         self.quarantine = Quarantine(self.spark, self.output, "sale_orders", REJECTED_ORDERS)
 
     def stream(self) -> DataFrame:
-        """New pairs, and the order messages that cannot be used."""
-        messages = ORDERS.stream(self.spark, self.orders)
-        pairs = self._pairs(messages).select(self.table.columns)
-        return _side_by_side(sale=pairs, rejected=rejected_orders(messages))
+        """New pairs, the order messages that cannot be used, and the times of all messages."""
+        orders, lines = self._messages()
+        paired = self._paired(orders, lines, self.table)
+        return side_by_side(**paired, rejected=rejected_orders(orders))
 
     def shown(self, rows: DataFrame) -> DataFrame:
         """A preview shows the batch's sales."""
-        return _rows_of(rows, "sale")
+        return _new_pairs(rows)
 
     def process(self, batch: Batch) -> None:
         """Upsert the pairs that beat the stored one; a resend may move a sale to another date."""
-        table, both = self.table.for_batch(batch.id), batch.keep(batch.rows)
-        if both.isEmpty():
+        table, news = self.table.for_batch(batch.id), batch.keep(batch.rows)
+        if news.isEmpty():
             return
-        pairs = _rows_of(both, "sale")
-        stored = table.lookup(pairs.select("order_detail_id"))
+
+        def upsert() -> None:
+            stored = _stored_rivals(table, news)
+            table.put(best_pairs(stored.unionByName(_new_pairs(news))), deleted=stored)
+
         together(
             self.spark,
-            lambda: self.quarantine.put(_rows_of(both, "rejected"), batch.id),
-            lambda: table.revise(stored, _best_pairs(stored.unionByName(pairs))),
+            upsert,
+            lambda: self.quarantine.put(rows_of(news, "rejected"), batch.id),
+            lambda: self._list_too_late(batch, news),
         )
 
 
 @dataclass
 class EnrichedSalesJob(ArrivalJoinJob):
-    """Keeps sales with the buyer's profile as it was known when order and line met."""
+    """Keeps sales with the buyer's profile as it was known when order and line met.
+
+    The state store holds all profiles and hands a user's out once for each date on which they
+    order. They are filed under that date, so a batch reads only the dates of its own sales.
+    """
 
     users: Source
 
@@ -131,45 +170,46 @@ class EnrichedSalesJob(ArrivalJoinJob):
     single_pass = True
 
     def __post_init__(self) -> None:
+        super().__post_init__()
         self.table = enriched_sale_table(self.spark, self.output)
         self.profiles = RankedTable(
             self.spark,
             f"{self.output}/sale_profiles",
-            """user_id string, msg_id bigint, row_no int, arrived_at timestamp,
+            """dt date, user_id string, msg_id bigint, row_no int, arrived_at timestamp,
                user_level string, birthday date, gender string""",
             keys=["user_id", "msg_id", "row_no"],
+            partition_by="dt",
             precedence=["arrived_at"],
         )
 
     def stream(self) -> DataFrame:
-        """New pairs and new profiles."""
-        pairs = self._pairs(ORDERS.stream(self.spark, self.orders))
-        sales = pairs.select([name for name in self.table.columns if name in pairs.columns])
-        return _side_by_side(sale=sales, user=typed_users(USERS.stream(self.spark, self.users)))
+        """New pairs, the profiles that the sales of a date may need, and all messages' times."""
+        orders, lines = self._messages()
+        last_match = date_of_ms(F.unix_millis("arrived_at") + self.max_wait_seconds * SECOND_MS)
+        buyers = typed_orders(orders).select("user_id", "create_date", last_match)
+        buyers = buyers.toDF("user_id", "dt", "last_match").dropna().dropDuplicates()
+        users = typed_users(USERS.stream(self.spark, self.users, self.reading))
+        profiles = buyers.join(users, "user_id").where(date_of("arrived_at") <= F.col("last_match"))
+        return side_by_side(**self._paired(orders, lines, self.table), profile=profiles)
 
     def process(self, batch: Batch) -> None:
         """Keep the new profiles, then describe the new sales and any that were waiting for them."""
-        table, both = self.table.for_batch(batch.id), batch.keep(batch.rows)
-        if both.isEmpty():
+        table, news = self.table.for_batch(batch.id), batch.keep(batch.rows)
+        if news.isEmpty():
             return
-        pairs, new_profiles = _rows_of(both, "sale"), _rows_of(both, "user")
-        self.profiles.put(new_profiles)
-        ids = pairs.select("order_detail_id").union(_outdated(table, new_profiles))
-        stored = batch.keep(table.lookup(ids))
-        sales = batch.keep(_best_pairs(stored.select(pairs.columns).union(pairs)))
-        profiles = self.profiles.lookup(sales.select("user_id"))
+        pairs, new_profiles = _new_pairs(news), rows_of(news, "profile")
+        together(
+            self.spark,
+            lambda: self.profiles.put(new_profiles),
+            lambda: self._list_too_late(batch, news),
+        )
+        outdated = table.search(new_profiles.select("dt", "user_id"))
+        stored = batch.keep(_stored_rivals(table, news).unionByName(outdated).distinct())
+        sales = batch.keep(best_pairs(stored.select(pairs.columns).union(pairs)))
+        profiles = self.profiles.lookup(sales.select("dt", "user_id")).drop("dt").distinct()
         table.revise(stored, describe_buyers(with_profile_at(sales, profiles, "matched_at")))
 
 
-def _outdated(sales: RevisedTable, new_profiles: DataFrame) -> DataFrame:
-    """Ids of stored sales that missed a profile because the user feed lagged behind the others."""
-    earliest = new_profiles.agg(F.min(F.unix_micros("arrived_at"))).first()[0]
-    since = F.timestamp_micros(F.lit(earliest).cast("bigint"))
-    recent = sales.versions.read().where(F.col("matched_at") >= since)
-    buyers = new_profiles.select("user_id").distinct()
-    return skew_join(recent, buyers, "user_id", "left_semi").select("order_detail_id")
-
-
 @dataclass
 class JoinTimeoutJob(ArrivalJoinJob):
     """Lists for repair the order and line messages whose wait ran out without a partner.
@@ -181,6 +221,7 @@ class JoinTimeoutJob(ArrivalJoinJob):
     name = "join_timeouts"
 
     def __post_init__(self) -> None:
+        super().__post_init__()
         self.table = Table(
             self.spark,
             f"{self.output}/join_timeouts",
@@ -207,20 +248,20 @@ class JoinTimeoutJob(ArrivalJoinJob):
             position = F.when(F.isnotnull("msg_id"), F.array("msg_id", "row_no"))
             tagged = messages.withColumn(side, position)
             paced = tagged.unionByName(heartbeats, allowMissingColumns=True)
-            return self._watermarked(paced, side, [side, *ids])
+            arrival = F.col("arrived_at").alias(f"{side}_arrived_at")
+            return self._watermarked(paced.select(side, *ids, arrival), side)
 
-        orders = typed_orders(ORDERS.stream(self.spark, self.orders))
-        lines = typed_lines(LINES.stream(self.spark, self.lines))
+        orders, lines = self._messages(once=True)
         joined = join_on_arrival(
-            waiting(orders, "order", "id"),
-            waiting(lines, "line", "order_id", "order_detail_id"),
+            waiting(typed_orders(orders), "order", "id"),
+            waiting(typed_lines(lines), "line", "order_id", "order_detail_id"),
             self.max_wait_seconds,
             self.salts,
             "full_outer",
         )
         alone = joined.where(F.isnull("order") != F.isnull("line"))
         position = F.coalesce("order", "line")
-        return alone.select(
+        lone = alone.select(
             F.when(F.isnull("line"), "order").otherwise("line").alias("side"),
             position[0].alias("msg_id"),
             F.coalesce("id", "order_id").alias("order_id"),
@@ -228,10 +269,12 @@ class JoinTimeoutJob(ArrivalJoinJob):
             F.coalesce("order_arrived_at", "line_arrived_at").alias("arrived_at"),
             position[1].alias("row_no"),
         )
+        return side_by_side(lone=lone, arrival=_arrivals(*self._messages()))
 
     def process(self, batch: Batch) -> None:
         """Report lone lines, and the orders of which no copy in the join found a line."""
-        messages = batch.rows.groupBy(batch.rows.columns).count()
+        copies = rows_of(batch.rows, "lone")
         all_copies = F.col("count") >= SLOTS_PER_ORDER * self.salts
-        lone = messages.where((F.col("side") == "line") | all_copies)
-        self.table.insert_missing(lone, ["msg_id", "row_no"])
+        lone = copies.groupBy(copies.columns).count().where((F.col("side") == "line") | all_copies)
+        self._list_too_late(batch, batch.rows)
+        batch.append(self.table, lone, ["msg_id", "row_no"])

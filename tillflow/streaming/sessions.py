@@ -14,7 +14,6 @@ from tillflow.operators.logs import CART, CLICK, COUPON
 from tillflow.relational.joins import skew_join
 from tillflow.sources.feeds import EVENTS, Source
 from tillflow.sources.keyed_tables import RevisedTable
-from tillflow.streaming.events import seen_logs_table, unseen_logs
 from tillflow.streaming.job import Batch, StreamJob
 
 _COUNTED_EVENTS = {"clicks": CLICK, "carts": CART, "coupons": COUPON}
@@ -34,9 +33,9 @@ class SessionJob(StreamJob):
     gap_minutes: int = 30
 
     name = "sessions"
+    single_pass = True
 
     def __post_init__(self) -> None:
-        self.seen = seen_logs_table(self)
         self.table = RevisedTable(
             self.spark,
             f"{self.output}/sessions",
@@ -54,24 +53,22 @@ class SessionJob(StreamJob):
         )
 
     def stream(self) -> DataFrame:
-        """The events of known devices."""
-        events = EVENTS.stream(self.spark, self.source).dropna(subset=["mid", "ts"])
-        return events.select("log_id", "mid", "uid", "evid", "ts")
+        """Each event of a known device once."""
+        events = EVENTS.stream(self.spark, self.source, self.reading).dropna(subset=["mid", "ts"])
+        return events.select("log_id", "mid", "uid", "evid", "ts").dropDuplicates(["log_id"])
 
     def process(self, batch: Batch) -> None:
         """Open, extend and join sessions with the batch's new events."""
-        seen, sessions = self.seen.for_batch(batch.id), self.table.for_batch(batch.id)
-        members = self.members.for_batch(batch.id)
+        sessions, members = self.table.for_batch(batch.id), self.members.for_batch(batch.id)
         gap_ms = self.gap_minutes * MINUTE_MS
         slot = floor_div("ts", gap_ms)
-        fresh = batch.keep(unseen_logs(batch.rows, seen)).withColumn("slot", slot)
+        fresh = batch.keep(batch.rows).withColumn("slot", slot)
         parts = batch.keep(_linked(_nearby(sessions, fresh, gap_ms), _pieces(fresh), gap_ms))
         joining = _joining_accounts(batch, members, parts, fresh)
         together(
             self.spark,
             lambda: sessions.revise(parts.where(F.isnull("slot")), _merged(parts, joining)),
             lambda: members.put(joining),
-            lambda: seen.put(fresh),
         )
 
 

@@ -3,34 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.times import date_of
-from tillflow.sources.folders import Folder
 from tillflow.sources.keyed_tables import RevisedTable
 from tillflow.sources.topics import Topics
-from tillflow.streaming.job import BATCH_INTERVAL, Batch, StreamJob
-
-_SUBSCRIBED = "_SUBSCRIBED"
-
-
-def skip_backlog(records: DataFrame, checkpoint: str) -> None:
-    """On a subscriber's first start, store the end of the topic as its position.
-
-    The backlog is passed over without being read. Later calls do nothing, even if the topic was
-    empty the first time.
-    """
-    folder = Folder(records.sparkSession, checkpoint)
-    if (folder / _SUBSCRIBED).exists():
-        return
-    writer = records.writeStream.foreachBatch(lambda batch, batch_id: None)
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    folder.mark(_SUBSCRIBED)
+from tillflow.streaming.job import Batch, StreamJob
 
 
 @dataclass
@@ -42,6 +23,7 @@ class TopicMonitor(StreamJob):
 
     topics: Topics
     topic: str
+    from_newest: bool = field(default=True, kw_only=True)
 
     name = "topic_monitor"
     single_pass = True
@@ -55,15 +37,10 @@ class TopicMonitor(StreamJob):
             keys=["topic", "arrival_date"],
         )
 
-    def start(self, interval: str | None = BATCH_INTERVAL) -> StreamingQuery:
-        """Resume from the stored position, or begin after the newest message if there is none."""
-        self._claim_output()
-        skip_backlog(self.stream(), self.checkpoint)
-        return super().start(interval)
-
     def stream(self) -> DataFrame:
         """The arrival time of every message."""
-        return self.topics.stream(self.spark, self.topic).select("arrived_at")
+        reading = replace(self.reading, once=True)
+        return self.topics.stream(self.spark, self.topic, reading).select("arrived_at")
 
     def process(self, batch: Batch) -> None:
         """Add the batch to the counts of its days."""
