@@ -106,25 +106,28 @@ def _parts(texts: pa.ChunkedArray) -> list[_Part]:
     return parts
 
 
-def _texts_per_cue(part: _Part, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct cues of the chosen texts, and in how many of these each occurs."""
+def _sightings(part: _Part, chosen: np.ndarray) -> np.ndarray:
+    """For each spelling, the number of the chosen texts that have it."""
     owners = np.repeat(part.text_of, part.codes.lengths)
-    cues, numbers = np.unique(part.cues, return_inverse=True)
-    wanted = chosen[owners]
-    pairs = np.sort(numbers[part.codes.values[wanted]] * len(chosen) + owners[wanted, None], None)
-    counts = np.bincount(pairs[run_bounds(pairs)[:-1]] // len(chosen), minlength=len(cues))
-    return cues[counts > 0], counts[counts > 0]
+    pairs = np.sort((owners * len(part.cues) + part.codes.values)[chosen[owners]])
+    return np.bincount(pairs[run_bounds(pairs)[:-1]] % len(part.cues), minlength=len(part.cues))
 
 
 def _promising_cues(parts: list[_Part], toxic: np.ndarray) -> np.ndarray:
-    """The cues that lean towards toxic texts clearly enough to be worth fitting."""
-    listed, counts = map(np.concatenate, zip(*(_texts_per_cue(part, toxic) for part in parts)))
-    cues, numbers = np.unique(listed, return_inverse=True)
-    in_toxic, in_clean = np.bincount(numbers, counts), np.zeros(len(cues) + 1)
+    """The cues that lean towards toxic texts clearly enough to be worth fitting.
+
+    A text counts once for each of its spellings with the cue, so a stem is noticed sooner than a
+    word, and repeating a word proves nothing.
+    """
+    cues = np.unique(np.concatenate([part.cues[_sightings(part, toxic) > 0] for part in parts]))
+    counts, totals = np.zeros((2, len(cues) + 1)), np.ones(2)
     for part in parts:
-        listed, counts = _texts_per_cue(part, ~toxic)
-        in_clean[find_sorted(cues, listed)] += counts
-    in_clean, chance = in_clean[:-1], toxic.mean()
+        numbers = find_sorted(cues, part.cues)
+        for label, chosen in enumerate([~toxic, toxic]):
+            sightings = _sightings(part, chosen)
+            np.add.at(counts[label], numbers.ravel(), np.repeat(1.0 * sightings, numbers.shape[1]))
+            totals[label] += sightings.sum()
+    (in_clean, in_toxic), chance = counts[:, :-1], totals[1] / totals.sum()
     share = in_toxic / (in_toxic + in_clean)
     evidence = in_toxic * np.log(share / chance)
     evidence += in_clean * np.log(np.maximum(1 - share, 1e-12) / (1 - chance))
