@@ -14,7 +14,10 @@ from tillflow.relational.ranking import top_per_key
 from tillflow.sources.folders import materialize
 
 # Most buyers own a handful of skus, so the factors are few and held back firmly.
-FACTORS, PENALTY, CONFIDENCE, PASSES = 8, 3.0, 20.0, 6
+FACTORS, PENALTY, CONFIDENCE, PASSES = 16, 3.0, 20.0, 6
+
+# The factors propose so many skus for each place, and popularity helps to rank them.
+PROPOSALS_PER_PLACE = 5
 
 # Factors have single precision, and their last bits can differ from run to run.
 _SCORE_DIGITS = 4
@@ -46,7 +49,8 @@ def recommend_skus(sales: DataFrame, places: int = 10, seed: int = 7) -> DataFra
     """For each buyer, the best `places` skus that they have not bought, or all if fewer are left.
 
     The model factorizes the matrix of all purchases by alternating least squares for implicit
-    feedback (Hu, Koren and Volinsky, 2008). No pairs of skus are ever listed.
+    feedback (Hu, Koren and Volinsky, 2008), so no pairs of skus are ever listed. A score is the
+    fitted preference times the root of the share of buyers who own the sku.
     """
     purchases = materialize(sales.select("user_id", "sku_id").dropna().distinct())
     if purchases.isEmpty():
@@ -64,8 +68,9 @@ def recommend_skus(sales: DataFrame, places: int = 10, seed: int = 7) -> DataFra
     )
     model = als.setNumBlocks(sales.sparkSession.sparkContext.defaultParallelism).fit(owned)
 
-    candidates = _candidates(model, buyers, skus.count(), places)
-    new = candidates.join(owned, ["user", "item"], "left_anti")
-    scored = new.withColumn("score", F.round(F.col("rating").cast("double"), _SCORE_DIGITS))
-    best = top_per_key(scored, ["user"], places, F.desc("score"), "item").join(buyers, "user")
-    return skew_join(best, skus, "item").select("user_id", "place", "sku_id", "score")
+    candidates = _candidates(model, buyers, skus.count(), PROPOSALS_PER_PLACE * places)
+    new = skew_join(candidates.join(owned, ["user", "item"], "left_anti"), skus, "item")
+    score = F.greatest("rating", F.lit(0.0)) * F.sqrt(F.col("count") / buyers.count())
+    scored = new.withColumn("score", F.round(score, _SCORE_DIGITS))
+    best = top_per_key(scored, ["user"], places, F.desc("score"), "sku_id").join(buyers, "user")
+    return best.select("user_id", "place", "sku_id", "score")
