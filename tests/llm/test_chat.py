@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import json
+from hashlib import sha256
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows
+from tillflow.llm.chat_checksums import chat_checksums
 from tillflow.llm.chat_layouts import TURNS, Layout, Turn, canonical_turns, field_paths, fingerprint
 from tillflow.llm.chat_template import CONTROL_STRINGS, escape, format_chats, parse_chats, unescape
 
@@ -112,3 +114,12 @@ def test_odd_conversations_are_read_back_exactly(spark):
             (None, turns(("", "")), ""),
         ],
     )
+
+
+def test_a_conversation_in_parts_has_the_checksums_of_the_whole(spark):
+    chat = turns(("user", "é"), ("assistant", "<|im_end|>"), ("assistant", "😀"))
+    parts = [(1, 0, chat), (None, None, chat[2:]), (None, 7, chat[1:2]), (None, 0, chat[:1])]
+    table = frame(spark, f"conv_id bigint, part int, turns {TURNS}", [*parts, (2, 0, None)])
+    lines, masked = "user\né\nassistant\n<|im_end|>\nassistant\n😀\n", "<|im_end|>😀"
+    sums = (3, sha256(lines.encode()).hexdigest(), 11, sha256(masked.encode()).hexdigest(), 107)
+    assert rows(chat_checksums(format_chats(table))) == [(None, *sums), (1, *sums)]

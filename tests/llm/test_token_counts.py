@@ -67,6 +67,12 @@ def test_a_word_of_any_length_is_counted_whole_or_is_one_unknown_token(spark):
     assert rows(count_tokens(docs.limit(0), ["a"])) == []
 
 
+def test_bytes_that_are_not_utf8_become_a_replacement_character(spark):
+    # A text corrupted on purpose.
+    docs = spark.sql("SELECT 1 AS doc_id, CAST(X'61FF' AS STRING) AS text")
+    assert rows(count_tokens(docs, ["a", "##\ufffd"])) == [(1, 1, 2, 0)]
+
+
 def test_pieces_are_read_from_lists_and_from_tokenizer_files(tmp_path):
     (tmp_path / "vocab.txt").write_text("play\n##ing\n")
     library_tokenizer(["play", "##ing"]).save(str(tmp_path / "vocab.json"))

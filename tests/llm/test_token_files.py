@@ -37,7 +37,7 @@ def test_every_document_is_read_back_at_its_place(spark, sample_shop):
 def test_odd_rows_make_flat_files_that_numpy_can_map(spark, tmp_path, end_id, dtype):
     folder = tmp_path / "with space"
     encoder = Encoder(tokenizer_file(VOCABULARY), end_id)
-    write_token_files(documents(spark, ODD_ROWS), str(folder), encoder, shards=4)
+    write_token_files(documents(spark, ODD_ROWS), str(folder), encoder, shard_bytes=40_000)
     (folder / "shard-000001-of-a-lost-executor.ids").write_bytes(b"half written")
     stored = rows(read_token_files(spark, str(folder)), "start", "doc_id", "ids")
 

@@ -141,6 +141,11 @@ LAYOUTS = (
 )
 
 
+def chat_keys(rows: DataFrame) -> list[str]:
+    """`conv_id`, and `part` where long conversations come as several numbered rows."""
+    return [name for name in ("conv_id", "part") if name in rows.columns]
+
+
 def _parsed(record: str | None) -> tuple[Any, set[str]]:
     """A record and its paths, of which an unreadable one has none. Numbers keep their spelling."""
     try:
@@ -155,7 +160,7 @@ def canonical_turns(
     layouts: Sequence[Layout] = LAYOUTS,
     pinned: Mapping[str, Layout] | None = None,
 ) -> DataFrame:
-    """Per row of `conv_id` and the JSON text `record`: `conv_id`, `fingerprint`, `layout`, `turns`.
+    """For each JSON text in `record`: its `chat_keys`, `fingerprint`, `layout` and `turns`.
 
     A fingerprint gets its `pinned` layout, or else the first of `layouts` that fits its paths. If
     there is none, `layout` and `turns` are null: count these rows by fingerprint to see which
@@ -178,12 +183,11 @@ def canonical_turns(
     def convert(batch: pa.RecordBatch) -> dict:
         marks, names, turns = zip(*map(convert_record, batch["record"].to_pylist()))
         return {
-            "conv_id": batch["conv_id"],
             "fingerprint": pa.array(marks, pa.string()),
             "layout": pa.array(names, pa.string()),
             "turns": pa.array(turns, ARROW_TURNS),
         }
 
-    given = records.select(F.col("conv_id").cast("bigint"), F.col("record").cast("string"))
-    schema = f"conv_id bigint, fingerprint string, layout string, turns {TURNS}"
-    return map_slices(given, convert, schema, sized_by="record")
+    keys, schema = chat_keys(records), f"fingerprint string, layout string, turns {TURNS}"
+    given = records.select(*keys, F.col("record").cast("string"))
+    return map_slices(given, convert, schema, sized_by="record", carried=keys)

@@ -3,6 +3,9 @@
 A turn is `<|im_start|>role`, a line break, the text, `<|im_end|>` and a line break. A control
 string inside a text gets a backslash after its `<`, and one that has some already gets one more.
 So no text can forge a turn, every text can be restored, and all other texts stay as they are.
+
+Turns are written one by one, so a conversation of any length can be formatted in parts, by many
+tasks: the texts of its parts, end to end, are the text of the whole.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.chat_layouts import ARROW_TURNS, TURNS
+from tillflow.llm.chat_layouts import ARROW_TURNS, TURNS, chat_keys
 from tillflow.llm.cluster import map_slices
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
@@ -60,7 +63,7 @@ def _restored(formatted: str | None, spans: list[dict] | None) -> tuple:
 
 
 def format_chats(chats: DataFrame, trained_roles: Collection[str] = ("assistant",)) -> DataFrame:
-    """Per row of `conv_id` and `turns`: `conv_id`, the text `formatted`, and its `loss_spans`.
+    """For each list of `turns`: its `chat_keys`, the text `formatted`, and its `loss_spans`.
 
     A span covers the text of one turn of the `trained_roles`, from `start` to the exclusive `end`
     in code points. Null roles and texts are empty and null turns are skipped. No turns give an
@@ -70,30 +73,27 @@ def format_chats(chats: DataFrame, trained_roles: Collection[str] = ("assistant"
     def render(batch: pa.RecordBatch) -> dict:
         texts, spans = zip(*(_rendered(row, trained_roles) for row in batch["turns"].to_pylist()))
         return {
-            "conv_id": batch["conv_id"],
             "formatted": pa.array(texts, pa.string()),
             "loss_spans": pa.array(spans, _ARROW_SPANS),
         }
 
     size = F.octet_length(F.array_join("turns.text", "")).alias("size")
-    sized = chats.select(F.col("conv_id").cast("bigint"), "turns", size)
-    schema = f"conv_id bigint, formatted string, loss_spans {_SPANS}"
-    return map_slices(sized, render, schema, sized_by="size")
+    keys, schema = chat_keys(chats), f"formatted string, loss_spans {_SPANS}"
+    sized = chats.select(*keys, "turns", size)
+    return map_slices(sized, render, schema, sized_by="size", carried=keys)
 
 
 def parse_chats(formatted: DataFrame) -> DataFrame:
-    """Undo `format_chats`: `conv_id`, `formatted`, its `turns`, and `loss_text` under the mask."""
+    """Undo `format_chats`: the keys, `formatted`, its `turns`, and `loss_text` under the mask."""
 
     def restore(batch: pa.RecordBatch) -> dict:
         rows = map(_restored, batch["formatted"].to_pylist(), batch["loss_spans"].to_pylist())
         turns, masked = zip(*rows)
         return {
-            "conv_id": batch["conv_id"],
-            "formatted": batch["formatted"],
             "turns": pa.array(turns, ARROW_TURNS),
             "loss_text": pa.array(masked, pa.string()),
         }
 
-    given = formatted.select("conv_id", "formatted", "loss_spans")
-    schema = f"conv_id bigint, formatted string, turns {TURNS}, loss_text string"
-    return map_slices(given, restore, schema, sized_by="formatted")
+    kept, schema = [*chat_keys(formatted), "formatted"], f"turns {TURNS}, loss_text string"
+    given = formatted.select(*kept, "loss_spans")
+    return map_slices(given, restore, schema, sized_by="formatted", carried=kept)

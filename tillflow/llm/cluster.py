@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import io
 import zipfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import AbstractContextManager
 from importlib.resources import files
 from importlib.resources.abc import Traversable
@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillflow.llm.arrays import sliced
 from tillflow.session import changed_settings
@@ -61,15 +62,20 @@ def map_slices(
     convert: Callable[[pa.RecordBatch], dict],
     schema: str,
     sized_by: str = "text",
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Turn slices of a few megabytes of the column `sized_by` into the columns of `schema`."""
+    """Turn slices of a few megabytes of the column `sized_by` into the columns of `schema`.
+
+    Where each row gives one row, the columns `carried` can be put before those unchanged.
+    """
     ship_library(rows.sparkSession)
 
     def convert_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced(batches, sized_by):
-            yield pa.record_batch(convert(batch))
+            yield pa.record_batch({name: batch[name] for name in carried} | convert(batch))
 
-    return rows.mapInArrow(convert_all, schema)
+    fields = [*(rows.schema[name] for name in carried), *StructType.fromDDL(schema)]
+    return rows.mapInArrow(convert_all, StructType(fields))
 
 
 def workspace(spark: SparkSession) -> AbstractContextManager[Folder]:

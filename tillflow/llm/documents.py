@@ -14,8 +14,8 @@ def doc_id() -> Column:
 
 
 def text() -> Column:
-    """The text, empty where it is null."""
-    return F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")
+    """The text, empty where it is null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit("")).alias("text")
 
 
 def row_key() -> Column:

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm import documents
 from tillflow.llm.arrays import SLICE_BYTES, Ragged, run_bounds, sliced
-from tillflow.llm.cluster import ship_library, store, workspace
+from tillflow.llm.cluster import ship_library, store, task_count, workspace
 from tillflow.llm.tokenizer import Encoder
 from tillflow.relational.ordered import NUMBER_CHUNK, running
 from tillflow.sources.folders import Folder
@@ -74,13 +74,13 @@ def _write_shard(batches: Iterator[pa.RecordBatch], uri: str, encoder: Encoder)
 
 
 def write_token_files(
-    docs: DataFrame, path: str, encoder: Encoder, shards: int | None = None
+    docs: DataFrame, path: str, encoder: Encoder, shard_bytes: int = 32 << 20
 ) -> None:
     """Encode all documents into a new or empty folder, in ascending order of `doc_id`.
 
-    There are at most `shards` shards, by default as many as Spark gives a sort. A null or empty
-    text is the end id alone. Rows that share an id are all written, ordered by a hash of their
-    text, and rows without an id come last. No rows give an empty manifest.
+    A shard gets about `shard_bytes` of text, or less if that would leave cores idle. A null or
+    empty text is the end id alone. Rows that share an id are all written, ordered by a hash of
+    their text, and rows without an id come last. No rows give an empty manifest.
     """
     spark = docs.sparkSession
     folder = Folder(spark, path)
@@ -99,7 +99,8 @@ def write_token_files(
 
     order = [F.asc_nulls_last("doc_id"), F.xxhash64("text")]
     texts = docs.select(documents.doc_id(), documents.text())
-    dealt = texts.repartitionByRange(shards, *order) if shards else texts.repartitionByRange(*order)
+    total_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    dealt = texts.repartitionByRange(task_count(spark, total_bytes, shard_bytes), *order)
     with workspace(spark) as scratch:
         written = store(dealt.sortWithinPartitions(*order).mapInArrow(write, _SHARD), scratch)
         size = F.col("n_tokens")
