@@ -6,6 +6,7 @@ Every pass is written to shared scratch space, which keeps plans short and survi
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.relational.joins import skew_join
-from tillflow.sources.folders import materialize
+from tillflow.sources.folders import Folder, materialize, workspace
 
 
 def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
@@ -23,6 +24,22 @@ def _relabel(rows: DataFrame, column: str, leaders: DataFrame) -> DataFrame:
     return joined.withColumn(column, F.coalesce("_leader", column)).select(rows.columns)
 
 
+def _contractions(edges: DataFrame, scratch: Folder) -> Iterator[DataFrame]:
+    """The `leader` that each `node` picks, pass by pass, until no edge is left."""
+    for seed in count():
+        edges = materialize(edges.distinct(), scratch)
+        if seed and edges.isEmpty():
+            return
+        choices = [("a", "b"), ("b", "a")] + ([("a", "a"), ("b", "b")] if seed % 2 else [])
+        offers = [F.struct(F.col(n).alias("node"), F.col(to).alias("leader")) for n, to in choices]
+        lowest = F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader")
+        picks = edges.select(F.inline(F.array(offers))).groupBy("node").agg(lowest)
+        leaders = materialize(picks, scratch)
+        yield leaders
+        merged = _relabel(_relabel(edges, "a", leaders), "b", leaders).where("a <> b")
+        edges = merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node of the undirected edges (`a`, `b`) with some node of its component.
 
@@ -32,23 +49,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     2020). Only in every second pass may a node pick itself; in the others all leaves of a hub
     merge at once.
     """
-    merges = []
-    edges = materialize(edges.select("a", "b").distinct())
-    for seed in count():
-        choices = [("a", "b"), ("b", "a")] + ([("a", "a"), ("b", "b")] if seed % 2 else [])
-        offers = [F.struct(F.col(n).alias("node"), F.col(to).alias("leader")) for n, to in choices]
-        lowest = F.min_by("leader", F.xxhash64("leader", F.lit(seed))).alias("leader")
-        leaders = materialize(edges.select(F.inline(F.array(offers))).groupBy("node").agg(lowest))
-        merges.append(leaders)
-        merged = _relabel(_relabel(edges, "a", leaders), "b", leaders).where("a <> b")
-        edges = materialize(
-            merged.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        )
-        if edges.isEmpty():
-            break
-    # Going backwards touches each pass's nodes once, and the late passes are the small ones.
-    labels = reduce(lambda later, earlier: _relabel(earlier, "leader", later), reversed(merges))
-    return materialize(labels.withColumnRenamed("leader", "component"))
+    with workspace(edges.sparkSession) as scratch:
+        merges = list(_contractions(edges.select("a", "b"), scratch))
+        # Going backwards touches each pass's nodes once, and the late passes are the small ones.
+        labels = reduce(lambda later, earlier: _relabel(earlier, "leader", later), reversed(merges))
+        return materialize(labels.withColumnRenamed("leader", "component"))
 
 
 def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -145,6 +145,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return Folder(spark, shared_root(spark)).temporary(f"tillflow-{purpose}").path
 
 
+def workspace(spark: SparkSession) -> AbstractContextManager[Folder]:
+    """A new folder under the shared root, which is removed after the block."""
+    return Folder(spark, shared_root(spark)).staging()
+
+
 def materialize(
     rows: DataFrame, scratch: Folder | None = None, options: Mapping[str, str] | None = None
 ) -> DataFrame:

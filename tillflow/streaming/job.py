@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.session import changed_settings
-from tillflow.sources.folders import Folder, Reading, materialize, shared_root
+from tillflow.sources.folders import Folder, Reading, materialize, workspace
 from tillflow.sources.keyed_tables import KeyedTable
 from tillflow.sources.tables import Table
 
@@ -130,7 +130,7 @@ class StreamJob(ABC):
                 return
             if self.preview:
                 self.shown(rows).show(PREVIEW_ROWS)
-            with Folder(self.spark, shared_root(self.spark)).staging() as scratch:
+            with workspace(self.spark) as scratch:
                 self.process(Batch(rows, batch_id, scratch, self._begin(batch_id)))
             logger.info("%s wrote batch %d", self.name, batch_id)
         finally:
