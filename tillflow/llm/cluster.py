@@ -5,7 +5,6 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import AbstractContextManager
 from importlib.resources import files
 from importlib.resources.abc import Traversable
 from weakref import WeakSet
@@ -18,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillflow.llm.arrays import sliced
 from tillflow.session import changed_settings
-from tillflow.sources.folders import Folder, materialize, scratch_folder, shared_root
+from tillflow.sources.folders import Folder, materialize, scratch_folder
 
 # The most rows of a few numbers each that are broadcast: some tens of megabytes.
 BROADCAST_ROWS = 500_000
@@ -78,11 +77,6 @@ def map_slices(
     return rows.mapInArrow(convert_all, StructType(fields))
 
 
-def workspace(spark: SparkSession) -> AbstractContextManager[Folder]:
-    """A new folder in shared scratch space, which is removed after the block."""
-    return Folder(spark, shared_root(spark)).staging()
-
-
 def store(rows: DataFrame, scratch: Folder | None = None) -> DataFrame:
     """Write rows to shared scratch space, and free the shuffle files that led to them."""
     with changed_settings(rows.sparkSession, _FREE_SHUFFLES):

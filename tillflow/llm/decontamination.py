@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 
 from tillflow.llm import documents
 from tillflow.llm.arrays import Ragged, ranges
-from tillflow.llm.cluster import broadcast_if_few, map_slices, store, workspace
+from tillflow.llm.cluster import broadcast_if_few, map_slices, store
 from tillflow.llm.edit_matching import PieceIndex
 from tillflow.llm.words import folded_words
 from tillflow.relational.joins import skew_join
 from tillflow.relational.ordered import running
+from tillflow.sources.folders import workspace
 
 _LEAK_COLUMNS = ["matched_words", "distance", "end_word", "item_words"]
 _LEAK = ", ".join([documents.ROW_KEY, *(f"{name} bigint" for name in ["item_id", *_LEAK_COLUMNS])])

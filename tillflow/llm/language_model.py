@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from tillflow.llm import documents
 from tillflow.llm.arrays import Ragged
-from tillflow.llm.cluster import store, workspace
+from tillflow.llm.cluster import store
 from tillflow.llm.ngram_counts import Block, CorpusCounts, Counted
+from tillflow.sources.folders import workspace
 
 # The constant that the unigram baseline adds to every count.
 BASE_SMOOTHING = 0.1

@@ -18,12 +18,12 @@ from xxhash import xxh3_128_digest
 
 from tillflow.llm import documents
 from tillflow.llm.arrays import Ragged, find_sorted, ranges, run_bounds
-from tillflow.llm.cluster import broadcast_if_few, map_slices, store, workspace
+from tillflow.llm.cluster import broadcast_if_few, map_slices, store
 from tillflow.llm.hamming_join import bucket_members, leader_candidates, remaining_candidates
 from tillflow.llm.signatures import HammingIndex, shingle_sets
 from tillflow.operators.graphs import connected_components
 from tillflow.relational.joins import skew_join
-from tillflow.sources.folders import Folder
+from tillflow.sources.folders import Folder, workspace
 
 
 @dataclass(frozen=True)

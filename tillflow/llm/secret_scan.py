@@ -10,9 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillflow.llm import documents
-from tillflow.llm.cluster import store, workspace
+from tillflow.llm.cluster import store
 from tillflow.llm.randomness import randomness_tests, with_q_values
 from tillflow.relational.joins import skew_join
+from tillflow.sources.folders import workspace
 
 # What each kind of span matches. Spans with the same start are listed in this order.
 PATTERNS = {

@@ -27,10 +27,10 @@ from pyspark.sql import functions as F
 
 from tillflow.llm import documents
 from tillflow.llm.arrays import SLICE_BYTES, Ragged, run_bounds, sliced
-from tillflow.llm.cluster import ship_library, store, task_count, workspace
+from tillflow.llm.cluster import ship_library, store, task_count
 from tillflow.llm.tokenizer import Encoder
 from tillflow.relational.ordered import NUMBER_CHUNK, running
-from tillflow.sources.folders import Folder
+from tillflow.sources.folders import Folder, workspace
 
 _SHARD = "shard bigint, name string, dtype string, n_docs bigint, n_tokens bigint"
 

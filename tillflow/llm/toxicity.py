@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from tillflow.llm import documents
 from tillflow.llm.arrays import bounds_of, sliced
-from tillflow.llm.cluster import map_slices, ship_library, store, workspace
+from tillflow.llm.cluster import map_slices, ship_library, store
 from tillflow.llm.noisy_or import NoisyOr, fit_noisy_or, split_sentences
 from tillflow.relational.joins import skew_join
+from tillflow.sources.folders import workspace
 
 _SCORED = (
     "doc_id bigint, score double, n_sentences bigint,"
