@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from datetime import date
 from decimal import Decimal
 
@@ -144,6 +145,34 @@ def test_the_keyword_trend_needs_all_words_whole(result):
     assert trend == [(YESTERDAY, 1), (TODAY, 1)]
 
 
+def test_logged_searches_find_whole_dictionary_words_among_their_dates_sales(result):
+    found = result(
+        "logged_search_results",
+        search_words=[("手机",), ("手机壳",), ("黑色",)],
+        sku_info=[{"sku_id": "phone", "sku_name": "X1"}],
+        sku_titles=[("phone", "黑色手机"), ("case", "黑色软手机壳"), ("unsold", "红手机, 新")],
+        order_info=[order(1, "o")],
+        order_detail=[
+            message(n, str(n), order_id="o", sku_id=sku)
+            for n, sku in enumerate(["phone", "case", "case"])
+        ],
+        sale_searches=[
+            (1, "2019-03-04", "手机"),
+            (2, "2019-03-04", "黑色x1 黑色"),
+            (3, "2019-03-05", "手机"),
+            (4, "4 March", "手机"),
+            (5, "2019-03-04", None),
+        ],
+    )
+    # All three texts have three words, so a word scores just its rarity.
+    in_two, in_one = math.log(1 + 1.5 / 2.5), math.log(1 + 2.5 / 1.5)
+    assert found == [
+        (1, 1, "phone", 1, ["手机"], round(in_two, 6)),
+        (2, 1, "phone", 1, ["x1", "黑色"], round(in_one + in_two, 6)),
+        (2, 2, "case", 2, ["黑色"], round(in_two, 6)),
+    ]
+
+
 def test_a_lost_update_breaks_continuity_but_a_new_column_does_not(result):
     first, second, third = ({"id": "a", "status": status, "gift": None} for status in "123")
     entries = [change(1, 0, "INSERT", id="a", status="1"), update(2, first, second)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillflow.functions.times import parse_day
 from tillflow.plans.shop import REPORT_DAY, Shop
@@ -83,3 +84,12 @@ def sale_search_by_relevance(
 ) -> DataFrame:
     """The sales that best match free text, by BM25, with Chinese and half-typed words."""
     return search.search_by_relevance(Shop(spark, data_dir).sales(), keyword, size)
+
+
+def logged_search_results(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+    """For every logged search, the skus sold on its date whose name and title match it best."""
+    shop = Shop(spark, data_dir)
+    described = shop.skus().join(shop.sku_titles(), "sku_id", "full_outer")
+    texts = described.select("sku_id", F.concat_ws(" ", "sku_name", "title").alias("text"))
+    searches, dictionary = shop.sale_searches(), shop.search_words()
+    return search.best_skus_of_searches(searches, shop.sales(), texts, dictionary, places)

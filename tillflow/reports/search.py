@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 from tillflow.functions.people import AGE_GROUPS, GENDER_GROUPS, age_group, gender_group
 from tillflow.functions.text import has_all_tokens, search_terms, tokens
 from tillflow.functions.times import parse_day
+from tillflow.functions.values import read_date
+from tillflow.operators.word_splitting import split_words
 from tillflow.relational.joins import skew_join
+from tillflow.relational.ranking import top_per_key
 from tillflow.sources.folders import materialize
 from tillflow.sources.keyed_tables import KeyedTable
 from tillflow.sources.tables import Table
@@ -116,6 +119,13 @@ def indexed_matches(index: DataFrame, sales: DataFrame, keyword: str) -> DataFra
     return found.where(F.col("count") == len(wanted)).drop("count")
 
 
+def _bm25(frequency: Column, relative_length: Column, matching: Column, total: Column) -> Column:
+    """A term's score in one text, if `matching` of `total` texts have it."""
+    rarity = F.log1p((total - matching + 0.5) / (matching + 0.5))
+    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
+    return rarity * frequency * (SATURATION + 1) / (frequency + damping)
+
+
 def relevant_sales(sales: DataFrame, keyword: str) -> DataFrame:
     """The sales whose name matches any term of the keyword, with a BM25 `score`.
 
@@ -140,17 +150,15 @@ def relevant_sales(sales: DataFrame, keyword: str) -> DataFrame:
         .withColumn("frequency", whole + partial * partial_credit.otherwise(0.0))
         .where(F.col("frequency") > 0)
     )
-    rarity = F.log1p((F.lit(total) - F.sum("sales") + 0.5) / (F.sum("sales") + 0.5))
     relative_length = length * F.try_divide(F.lit(total), F.lit(all_terms))
-    damping = SATURATION * (1 - LENGTH_WEIGHT + LENGTH_WEIGHT * relative_length)
-    gain = F.col("frequency") * (SATURATION + 1) / (F.col("frequency") + damping)
+    gain = _bm25(F.col("frequency"), relative_length, F.col("matching"), F.lit(total))
     weight = F.when(term.rlike(r"\p{IsHan}"), HAN_CHARACTER_WEIGHT * F.length(term)).otherwise(1.0)
     scores = (
-        skew_join(hits, hits.groupBy("term").agg(rarity.alias("rarity")), "term")
+        skew_join(hits, hits.groupBy("term").agg(F.sum("sales").alias("matching")), "term")
         .groupBy("sku_name")
         .agg(
             F.sort_array(F.collect_list("term")).alias("matched_terms"),
-            F.round(F.sum(weight * F.col("rarity") * gain), 6).alias("score"),
+            F.round(F.sum(weight * gain), 6).alias("score"),
         )
     )
     return skew_join(sales, scores, "sku_name")
@@ -170,3 +178,38 @@ def search_by_relevance(sales: DataFrame, keyword: str, size: int = 100) -> Data
         "matched_terms",
         "score",
     )
+
+
+def best_skus_of_searches(
+    searches: DataFrame, sales: DataFrame, texts: DataFrame, dictionary: DataFrame, places: int = 10
+) -> DataFrame:
+    """Answer a whole log of searches: each one's best skus among those sold on its date.
+
+    `texts` has each `sku_id`'s searchable `text`. Returns `search_id`, `place`, `sku_id`, that
+    day's `sales`, the `matched_words` and their BM25 `score` over the catalogue. A keyword is
+    scored once per date, however often it was typed. A search without a match gives no row.
+    """
+    words = split_words(texts, F.col("text"), dictionary)
+    index = materialize(words.groupBy("sku_id", "word").agg(F.count("*").alias("frequency")))
+    total, all_words = index.agg(F.count_distinct("sku_id"), F.sum("frequency")).first()
+    length = F.sum("frequency").over(Window.partitionBy("sku_id"))
+    relative_length = length * F.try_divide(F.lit(total), F.lit(all_words))
+    gains = skew_join(index, index.groupBy("word").count(), "word").withColumn(
+        "gain", _bm25(F.col("frequency"), relative_length, F.col("count"), F.lit(total))
+    )
+    sold = sales.groupBy("dt", "sku_id").agg(F.count("*").alias("sales")).join(gains, "sku_id")
+
+    question = ["dt", "keyword"]
+    dated = searches.withColumn("dt", read_date("search_date"))
+    asked = split_words(dated.select(question).distinct(), F.col("keyword"), dictionary).distinct()
+    scored = (
+        skew_join(asked, sold, ["dt", "word"])
+        .groupBy(*question, "sku_id", "sales")
+        .agg(
+            F.sort_array(F.collect_list("word")).alias("matched_words"),
+            F.round(F.sum("gain"), 6).alias("score"),
+        )
+    )
+    best = top_per_key(scored, question, places, F.desc("score"), F.desc("sales"), "sku_id")
+    answers = skew_join(dated, best, question)
+    return answers.select("search_id", "place", "sku_id", "sales", "matched_words", "score")
