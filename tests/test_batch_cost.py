@@ -103,11 +103,11 @@ def test_a_late_event_fetches_its_own_minutes_and_not_the_hours_in_between(spark
     # The day in between is made unreadable, on purpose.
     for path in (tmp_path / "out" / "alert_events" / "log_date=2019-03-03").glob("*.parquet"):
         path.write_bytes(b"not Parquet")
-    alerts.feed([coupon(3, -40 * 3600), *[coupon(n, 0) for n in (4, 5, 6)]])
-    assert alerts.stored("ts") == [(ms(30 - 40 * 3600),), (ms(30),)]
+    alerts.feed([coupon(3, -40 * 3600), *[coupon(n, 600) for n in (4, 5, 6)]])
+    assert alerts.stored("ts") == [(ms(30 - 40 * 3600),), (ms(630),)]
 
-    minutes = [(at(second).date(), ms(second)) for second in (-40 * 3600, 0)]
+    minutes = [(at(second).date(), ms(second)) for second in (-40 * 3600, 600)]
     with changed_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         fetched = alerts.job.events.lookup(frame(spark, "log_date date, minute bigint", minutes))
         assert "In(minute, [" in plan_text(fetched)
-    assert len(rows(fetched)) == 7
+    assert len(rows(fetched)) == 6

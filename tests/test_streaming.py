@@ -136,7 +136,8 @@ def test_orders_and_lines_meet_across_batches_and_are_then_forgotten(run, capsys
     sales.feed([], early)
     sales.feed([order(1, "o", arrival=300), order(2, "bad", arrival=300, create_time="")], [])
     late_lines = [message(3, "late", 600, order_id="o"), message(4, "too late", 601, order_id="o")]
-    sales.land([order(3, "p", arrival=9000)], [*late_lines, message(5, "q", 9000, order_id="q")])
+    sales.feed([order(3, "p", arrival=9000)], [*late_lines, message(5, "q", 9000, order_id="q")])
+    sales.land([], [])
     query = sales.job.start(interval=None)
     query.awaitTermination()
 
@@ -255,6 +256,7 @@ def test_a_message_behind_the_watermark_is_listed_and_a_repair_adds_its_sale(spa
     sales = run(SaleDetailJob, ORDERS.schema, LINES.schema)
     orders = [order(1, "o"), order(2, "p", -1, arrival=9000)]
     sales.feed(orders, [message(1, "timely", 9000, order_id="p")])
+    sales.feed([], [])
     sales.feed([], [message(2, "straggler", 10, order_id="o"), message(3, "stray", 8990)])
     assert sales.stored("order_detail_id") == [("timely",)]
     assert rows(sales.job.too_late.read(), "side", "id") == [("line", "straggler")]

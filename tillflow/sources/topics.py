@@ -170,7 +170,8 @@ def to_messages(records: DataFrame, delivery: str) -> DataFrame:
     micros, sender = F.unix_micros("arrived_at").alias("micros"), F.lit(delivery).alias("delivery")
     envelope = F.to_json(F.struct("msg_id", "row_no", micros, sender, "copy")).cast("binary")
     headers = F.array(F.struct(F.lit(_HEADER).alias("key"), envelope.alias("value")))
-    return copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "count"))).select(
+    numbered = copies.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+    return numbered.sortWithinPartitions("arrived_at").select(
         "topic", F.col("value").cast("binary"), headers.alias("headers")
     )
 

@@ -83,6 +83,8 @@ class StreamJob(ABC):
     output_mode: ClassVar[str] = "append"
     # Whether `process` reads a batch's rows only once, so that caching them would be wasted.
     single_pass: ClassVar[bool] = False
+    # Whether the watermark alone can release rows, so that batches without input are worth running.
+    emits_on_time: ClassVar[bool] = False
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -159,8 +161,10 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
         )
-        partitions = {"spark.sql.shuffle.partitions": str(self.state_partitions)}
-        with changed_settings(self.spark, partitions if self.state_partitions else {}):
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.emits_on_time)}
+        if self.state_partitions:
+            settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+        with changed_settings(self.spark, settings):
             return writer.start()
 
     def _skip_backlog(self) -> None:

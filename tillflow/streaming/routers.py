@@ -74,5 +74,6 @@ class ChangeRouter(StreamJob):
         return route_changes(entries, self.database)
 
     def process(self, batch: Batch) -> None:
-        """Publish the batch as one delivery."""
-        self.topics.publish(batch.rows, f"{self.identity()}-{batch.id}")
+        """Publish the batch as one delivery: in order of time, if batches are limited."""
+        records = batch.keep(batch.rows).orderBy("arrived_at") if self.batch_limit else batch.rows
+        self.topics.publish(records, f"{self.identity()}-{batch.id}")

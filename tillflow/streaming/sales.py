@@ -219,6 +219,7 @@ class JoinTimeoutJob(ArrivalJoinJob):
     """
 
     name = "join_timeouts"
+    emits_on_time = True
 
     def __post_init__(self) -> None:
         super().__post_init__()
