@@ -24,9 +24,10 @@ from tillflow.streaming.database import MirrorJob, UnpaidOrdersJob
 from tillflow.streaming.devices import DailyActiveJob
 from tillflow.streaming.order_status import OrderStatusJob
 from tillflow.streaming.orders import HourlyRevenueJob, OrderJob
-from tillflow.streaming.sales import EnrichedSalesJob, JoinTimeoutJob, SaleDetailJob
+from tillflow.streaming.sales import EnrichedSalesJob, SaleDetailJob
 from tillflow.streaming.sessions import SessionJob
 from tillflow.streaming.subscriptions import monitors
+from tillflow.streaming.timeouts import JoinTimeoutJob
 
 
 @pytest.fixture

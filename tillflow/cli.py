@@ -40,9 +40,10 @@ from tillflow.streaming.job import BATCH_INTERVAL, StreamJob
 from tillflow.streaming.order_status import OrderStatusJob
 from tillflow.streaming.orders import HourlyRevenueJob, OrderJob
 from tillflow.streaming.routers import ChangeRouter, LogRouter
-from tillflow.streaming.sales import EnrichedSalesJob, JoinTimeoutJob, SaleDetailJob
+from tillflow.streaming.sales import EnrichedSalesJob, SaleDetailJob
 from tillflow.streaming.sessions import SessionJob
 from tillflow.streaming.subscriptions import TopicMonitor
+from tillflow.streaming.timeouts import JoinTimeoutJob
 
 JOBS: Sequence[type[StreamJob]] = (
     LogRouter,

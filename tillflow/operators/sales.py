@@ -8,10 +8,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.people import age_on
-from tillflow.functions.times import SECOND_MS, floor_div
+from tillflow.functions.times import SECOND_MICROS, SECOND_MS, floor_div
 from tillflow.functions.values import MONEY, read_money, read_quantity
 from tillflow.operators.orders import typed_orders
 from tillflow.relational.joins import skew_join
+from tillflow.relational.ordered import running
 from tillflow.relational.ranking import first_per_key, latest_messages
 
 # How long an order and its lines wait for each other on the stream.
@@ -102,7 +103,7 @@ def sale_details(orders: DataFrame, lines: DataFrame, users: DataFrame) -> DataF
 
 
 def join_on_arrival(
-    orders: DataFrame, lines: DataFrame, max_wait_seconds: int, salts: int = 1, how: str = "inner"
+    orders: DataFrame, lines: DataFrame, max_wait_seconds: int, salts: int = 1
 ) -> DataFrame:
     """Pair order and line messages that arrive at most `max_wait_seconds` apart, either first.
 
@@ -127,14 +128,13 @@ def join_on_arrival(
     reached = F.sequence(lowest, lowest + (SLOTS_PER_ORDER * salts - 1))
     own = first_cell(F.unix_millis(line_time)) + F.pmod(F.hash("order_detail_id"), F.lit(salts))
     paired = (
-        F.col("id").isNotNull()
-        & (F.col("id") == F.col("order_id"))
+        (F.col("id") == F.col("order_id"))
         & (F.col("order_cell") == F.col("line_cell"))
         & line_time.between(order_time - wait, order_time + wait)
     )
     return (
         orders.withColumn("order_cell", F.explode(reached))
-        .join(lines.withColumn("line_cell", own), paired, how)
+        .join(lines.withColumn("line_cell", own), paired)
         .drop("order_cell", "line_cell")
     )
 
@@ -179,3 +179,58 @@ def as_sales(pairs: DataFrame) -> DataFrame:
 def best_pairs(sales: DataFrame) -> DataFrame:
     """Per line, the pair with its latest message, then with the latest message of the order."""
     return first_per_key(sales, ["order_detail_id"], F.desc("pair_rank"))
+
+
+def timely_sales(
+    orders: DataFrame, lines: DataFrame, max_wait_seconds: int = MAX_WAIT_SECONDS
+) -> DataFrame:
+    """What the stream join leaves of a whole history, without pairing every resend with every line.
+
+    Time is cut into slots of twice the wait, so a line reaches the end of one slot and the start of
+    the next. Running maxima backwards and forwards give it the latest order message in each.
+    """
+    wait = max_wait_seconds * SECOND_MICROS
+    direction, moment = F.col("direction"), F.col("moment")
+    offer = F.struct("order_position", F.struct(orders.columns).alias("order")).alias("offer")
+    offers = orders.select(F.col("id").alias("order_id"), "order_arrived_at", offer)
+    reach = F.unix_micros("line_arrived_at") + direction * wait
+    timeline = (
+        lines.unionByName(offers, allowMissingColumns=True)
+        .withColumn("direction", F.explode(F.lit([-1, 1]).cast("array<bigint>")))
+        .withColumn("moment", F.coalesce(reach, F.unix_micros("order_arrived_at")))
+        .withColumns({"slot": floor_div(moment, 2 * wait), "step": direction * moment})
+    )
+    swept = running(
+        timeline,
+        F.max,
+        F.col("offer"),
+        "latest",
+        keys=["order_id", "slot", "direction"],
+        order=["step", "line_arrived_at"],
+        chunk=SECOND_MICROS,
+    )
+    matched = swept.dropna(subset=["line_arrived_at", "latest"])
+    return best_pairs(as_sales(matched.select(*lines.columns, "latest.order.*")))
+
+
+def unpaired(messages: DataFrame, max_wait_seconds: int) -> DataFrame:
+    """The messages for which none of the other `side` has their `order_id` and is near in time.
+
+    In slots as long as the wait, only the first and last arrival of a side can matter, and only to
+    that slot and the two next to it.
+    """
+    wait, moment = max_wait_seconds * SECOND_MICROS, F.unix_micros("arrived_at")
+    slot, place = F.col("slot"), ["order_id", "is_order", "slot"]
+    placed = messages.withColumns(
+        {"is_order": F.col("side") == "order", "slot": floor_div(moment, wait)}
+    )
+    partners = (
+        placed.groupBy(place)
+        .agg(F.array(F.min(moment), F.max(moment)).alias("ends"))
+        .withColumn("is_order", ~F.col("is_order"))
+        .withColumn("slot", F.explode(F.sequence(slot - 1, slot + 1)))
+        .groupBy(place)
+        .agg(F.flatten(F.collect_list("ends")).alias("ends"))
+    )
+    near = F.coalesce(F.exists("ends", lambda end: F.abs(end - moment) <= wait), F.lit(False))
+    return skew_join(placed, partners, place, "left").where(~near).select(messages.columns)

@@ -29,14 +29,7 @@ from tillflow.operators.alerts import alert_id
 from tillflow.operators.devices import device_days, device_startups
 from tillflow.operators.logs import COUPON, REJECTED, stamp_logs
 from tillflow.operators.orders import typed_orders
-from tillflow.operators.sales import (
-    MAX_WAIT_SECONDS,
-    as_sales,
-    best_pairs,
-    join_on_arrival,
-    line_side,
-    order_side,
-)
+from tillflow.operators.sales import line_side, order_side, timely_sales
 from tillflow.plans.shop import REPORT_DAY, Shop
 from tillflow.sources.archive import archive_logs
 from tillflow.sources.folders import materialize, scratch_folder, spread
@@ -107,8 +100,7 @@ def sale_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the messages that missed the five-minute join change in the sale table."""
     shop, table = Shop(spark, data_dir), matched_sale_table(spark, scratch_folder(spark, "repair"))
     orders, lines = shop.order_messages(), shop.line_messages()
-    timely = join_on_arrival(order_side(orders), line_side(lines), MAX_WAIT_SECONDS)
-    table.load(best_pairs(as_sales(timely)))
+    table.load(timely_sales(order_side(orders), line_side(lines)))
     return repair_sales(orders, lines, table)
 
 

@@ -20,8 +20,9 @@ from tillflow.streaming.events import EventTableJob, TrendingItemsJob
 from tillflow.streaming.job import catch_up
 from tillflow.streaming.order_status import STATUS_COLUMNS, OrderStatusJob
 from tillflow.streaming.orders import HourlyRevenueJob, OrderJob
-from tillflow.streaming.sales import EnrichedSalesJob, JoinTimeoutJob, SaleDetailJob
+from tillflow.streaming.sales import EnrichedSalesJob, SaleDetailJob
 from tillflow.streaming.sessions import SessionJob
+from tillflow.streaming.timeouts import JoinTimeoutJob
 
 
 def _replayed(job_type: type[Job], *tables: DataFrame) -> Job:

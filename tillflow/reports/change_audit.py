@@ -6,15 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.functions.images import tidy_image
-from tillflow.functions.times import date_of
+from tillflow.functions.times import SECOND_MICROS, date_of
 from tillflow.functions.values import is_blank
 from tillflow.operators.changes import DATABASE, flatten_changes, order_images, row_writes
 from tillflow.relational.ordered import NUMBER_CHUNK, with_previous
 from tillflow.relational.percentiles import exact_percentiles
 from tillflow.sources.folders import materialize
 
-_SECOND_MICROS = 1_000_000
-
 
 def column_changes(entries: DataFrame, database: str = DATABASE) -> DataFrame:
     """Per date, table and column: how many updates changed it, filled it or cleared it."""
@@ -112,8 +110,8 @@ def status_durations(entries: DataFrame, database: str = DATABASE) -> DataFrame:
     transitions = materialize(status_transitions(entries, database))
     means = transitions.groupBy(kind).agg(F.avg("micros").alias("mean"))
     percents = {"median": 50, "max": 100}
-    ranked = exact_percentiles(transitions, kind, "micros", percents, chunk=10 * _SECOND_MICROS)
+    ranked = exact_percentiles(transitions, kind, "micros", percents, chunk=10 * SECOND_MICROS)
     seconds = [
-        (F.col(name) / _SECOND_MICROS).alias(f"{name}_seconds") for name in ("mean", *percents)
+        (F.col(name) / SECOND_MICROS).alias(f"{name}_seconds") for name in ("mean", *percents)
     ]
     return ranked.join(means, kind).select(*kind, F.col("n").alias("transitions"), *seconds)

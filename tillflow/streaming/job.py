@@ -83,8 +83,6 @@ class StreamJob(ABC):
     output_mode: ClassVar[str] = "append"
     # Whether `process` reads a batch's rows only once, so that caching them would be wasted.
     single_pass: ClassVar[bool] = False
-    # Whether the watermark alone can release rows, so that batches without input are worth running.
-    emits_on_time: ClassVar[bool] = False
 
     @abstractmethod
     def stream(self) -> DataFrame:
@@ -161,7 +159,8 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.checkpoint)
             .trigger(**trigger)
         )
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": str(self.emits_on_time)}
+        # No job emits rows by the passing of time alone, and old state can wait for the next batch.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
         if self.state_partitions:
             settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
         with changed_settings(self.spark, settings):

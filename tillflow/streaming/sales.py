@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,21 +12,18 @@ from tillflow.functions.times import SECOND_MS, date_of, date_of_ms
 from tillflow.operators.orders import REJECTED_ORDERS, rejected_orders, typed_orders
 from tillflow.operators.sales import (
     MAX_WAIT_SECONDS,
-    SLOTS_PER_ORDER,
     as_sales,
     best_pairs,
     describe_buyers,
     join_on_arrival,
     line_side,
     order_side,
-    typed_lines,
 )
 from tillflow.operators.users import typed_users, with_profile_at
 from tillflow.sources.feeds import LINES, ORDERS, USERS, Source
-from tillflow.sources.folders import Folder, follow_folder
 from tillflow.sources.keyed_tables import RankedTable, RevisedTable
 from tillflow.sources.serving import enriched_sale_table, matched_sale_table, sale_handover
-from tillflow.sources.tables import Quarantine, Table
+from tillflow.sources.tables import Quarantine
 from tillflow.streaming.job import Batch, StreamJob
 from tillflow.streaming.state import handed_over, rows_of, side_by_side
 
@@ -34,29 +31,37 @@ _ARRIVALS = "side string, msg_id bigint, row_no int, id string, arrived_at times
 
 
 @dataclass
-class ArrivalJoinJob(StreamJob):
-    """A job over the stream-stream join of orders and lines on their time of arrival.
+class ArrivalJob(StreamJob):
+    """A job for which orders and lines belong together if they arrive within a wait of each other.
 
     Each feed should come in order of `arrived_at`, give or take `disorder_seconds`; one feed may
-    lag behind the other by any amount. A message that comes later than that is listed in the
-    quarantine `too_late`, and a repair adds its sales. `salts` is the number of tasks that share
-    one order's lines when they all arrive at once; the orders kept in the state multiply by it.
-    Neither it nor the wait may change once the job has a checkpoint.
+    lag behind the other by any amount. A message that comes too late to be used is listed in the
+    quarantine `too_late`, and a repair adds its sales.
     """
 
     orders: Source
     lines: Source
     max_wait_seconds: int = field(default=MAX_WAIT_SECONDS, kw_only=True)
     disorder_seconds: int = field(default=60, kw_only=True)
-    salts: int = field(default=4, kw_only=True)
 
     def __post_init__(self) -> None:
         self.too_late = Quarantine(self.spark, self.output, f"{self.name}_too_late", _ARRIVALS)
 
-    def _messages(self, once: bool = False) -> tuple[DataFrame, DataFrame]:
-        reading = replace(self.reading, once=once)
-        orders = ORDERS.stream(self.spark, self.orders, reading)
-        return orders, LINES.stream(self.spark, self.lines, reading)
+    def _messages(self) -> tuple[DataFrame, DataFrame]:
+        orders = ORDERS.stream(self.spark, self.orders, self.reading)
+        return orders, LINES.stream(self.spark, self.lines, self.reading)
+
+
+@dataclass
+class ArrivalJoinJob(ArrivalJob):
+    """A job over the stream-stream join of orders and lines.
+
+    `salts` is the number of tasks that share one order's lines when they all arrive at once; the
+    orders kept in the state multiply by it. Neither it nor the wait may change once the job has a
+    checkpoint.
+    """
+
+    salts: int = field(default=4, kw_only=True)
 
     def _watermarked(self, messages: DataFrame, side: str) -> DataFrame:
         return messages.withWatermark(f"{side}_arrived_at", f"{self.disorder_seconds} seconds")
@@ -208,74 +213,3 @@ class EnrichedSalesJob(ArrivalJoinJob):
         sales = batch.keep(best_pairs(stored.select(pairs.columns).union(pairs)))
         profiles = self.profiles.lookup(sales.select("dt", "user_id")).drop("dt").distinct()
         table.revise(stored, describe_buyers(with_profile_at(sales, profiles, "matched_at")))
-
-
-@dataclass
-class JoinTimeoutJob(ArrivalJoinJob):
-    """Lists for repair the order and line messages whose wait ran out without a partner.
-
-    Time moves on with the messages of both feeds. When the feeds fall silent, `advance_to`
-    moves it instead.
-    """
-
-    name = "join_timeouts"
-    emits_on_time = True
-
-    def __post_init__(self) -> None:
-        super().__post_init__()
-        self.table = Table(
-            self.spark,
-            f"{self.output}/join_timeouts",
-            """side string, msg_id bigint, order_id string, order_detail_id string,
-               arrived_at timestamp, row_no int""",
-            partition_by="side",
-            sort_by="msg_id",
-        )
-        self._heartbeats = Folder(self.spark, f"{self.output}/join_heartbeats")
-
-    def advance_to(self, now_ms: int) -> None:
-        """Declare that both feeds are complete up to a moment, in epoch milliseconds."""
-        beat = F.timestamp_millis(F.lit(now_ms + self.disorder_seconds * SECOND_MS))
-        row = self.spark.range(1, numPartitions=1).select(beat.alias("arrived_at"))
-        row.write.mode("append").parquet(self._heartbeats.path)
-
-    def stream(self) -> DataFrame:
-        """What a full outer join emits for a message once nothing can pair with it any more."""
-        inbox = self._heartbeats.create().path
-        heartbeats = follow_folder(self.spark, inbox, "arrived_at timestamp")
-
-        def waiting(messages: DataFrame, side: str, *ids: str) -> DataFrame:
-            # Saved state must keep its schema: this is nullable with or without heartbeats.
-            position = F.when(F.isnotnull("msg_id"), F.array("msg_id", "row_no"))
-            tagged = messages.withColumn(side, position)
-            paced = tagged.unionByName(heartbeats, allowMissingColumns=True)
-            arrival = F.col("arrived_at").alias(f"{side}_arrived_at")
-            return self._watermarked(paced.select(side, *ids, arrival), side)
-
-        orders, lines = self._messages(once=True)
-        joined = join_on_arrival(
-            waiting(typed_orders(orders), "order", "id"),
-            waiting(typed_lines(lines), "line", "order_id", "order_detail_id"),
-            self.max_wait_seconds,
-            self.salts,
-            "full_outer",
-        )
-        alone = joined.where(F.isnull("order") != F.isnull("line"))
-        position = F.coalesce("order", "line")
-        lone = alone.select(
-            F.when(F.isnull("line"), "order").otherwise("line").alias("side"),
-            position[0].alias("msg_id"),
-            F.coalesce("id", "order_id").alias("order_id"),
-            "order_detail_id",
-            F.coalesce("order_arrived_at", "line_arrived_at").alias("arrived_at"),
-            position[1].alias("row_no"),
-        )
-        return side_by_side(lone=lone, arrival=_arrivals(*self._messages()))
-
-    def process(self, batch: Batch) -> None:
-        """Report lone lines, and the orders of which no copy in the join found a line."""
-        copies = rows_of(batch.rows, "lone")
-        all_copies = F.col("count") >= SLOTS_PER_ORDER * self.salts
-        lone = copies.groupBy(copies.columns).count().where((F.col("side") == "line") | all_copies)
-        self._list_too_late(batch, batch.rows)
-        batch.append(self.table, lone, ["msg_id", "row_no"])
