@@ -30,6 +30,7 @@ PENALTY = 0.3
 DROPOUT = 0.6
 BIAS = -9.0
 STEPS = 400
+UNTRAINED_LEAK = 0.1
 
 _STOP = byte_class(".!?")
 _WIDE_STOPS = [np.frombuffer(stop.encode(), np.uint8) for stop in "。！？"]
@@ -161,7 +162,7 @@ def fit_noisy_or(texts: pa.ChunkedArray, toxic: np.ndarray, importance: np.ndarr
     Without examples of both labels there is nothing to tell apart, and only the leak is fitted.
     """
     if toxic.all() or not toxic.any():
-        rate = (toxic.sum() + 0.1) / (len(toxic) + 1)
+        rate = (toxic.sum() + UNTRAINED_LEAK) / (len(toxic) + 1)
         return NoisyOr(np.empty(0, np.uint64), np.empty(0), -np.log1p(-rate))
     parts = _parts(texts)
     promising = _promising_cues(parts, toxic)

@@ -72,6 +72,12 @@ def _allows_cuts(settings: dict) -> bool:
     )
 
 
+def _highest_id(settings: dict) -> int:
+    vocabulary = settings["model"]["vocab"]
+    own = max(vocabulary.values()) if isinstance(vocabulary, dict) else len(vocabulary) - 1
+    return max([own, *(token["id"] for token in settings["added_tokens"])])
+
+
 def _safe_cuts(texts: Ragged) -> np.ndarray:
     """The texts' bounds, the places after words, and those after lone line breaks."""
     data = np.append(texts.values, np.zeros(2, np.uint8))
@@ -95,11 +101,11 @@ class Encoder:
 
     def __init__(self, path: str, end_id: int):
         self._definition = Path(path).read_text(encoding="utf-8")
-        self._cuts = _allows_cuts(json.loads(self._definition))
+        settings = json.loads(self._definition)
+        self._cuts = _allows_cuts(settings)
         self._segments = pa.array([], pa.binary())
         self.end_id = end_id
-        highest = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values())
-        self.dtype = np.dtype("<u2" if highest < 1 << 16 else "<u4")
+        self.dtype = np.dtype("<u2" if max(end_id, _highest_id(settings)) < 1 << 16 else "<u4")
         self._ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.dtype)))
 
     @cached_property

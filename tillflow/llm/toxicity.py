@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,16 +13,36 @@ from pyspark.sql import functions as F
 from tillflow.llm import documents
 from tillflow.llm.arrays import bounds_of, sliced
 from tillflow.llm.cluster import map_slices, ship_library, store
-from tillflow.llm.noisy_or import NoisyOr, fit_noisy_or, split_sentences
+from tillflow.llm.noisy_or import UNTRAINED_LEAK, NoisyOr, fit_noisy_or, split_sentences
 from tillflow.relational.joins import skew_join
 from tillflow.sources.folders import workspace
 
+_EXAMPLES = pa.schema({"text": pa.string(), "doc_id": pa.int64(), "toxic": pa.bool_()})
 _SCORED = (
     "doc_id bigint, score double, n_sentences bigint,"
     " offending array<struct<start: bigint, end: bigint, score: double>>"
 )
 
 
+def _fitted(examples: DataFrame, totals: dict[bool, int]) -> NoisyOr:
+    """Fit a bounded sample on an executor, so that only the model comes back and no text."""
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches((batch.cast(_EXAMPLES) for batch in batches), _EXAMPLES)
+        sample = sample.sort_by([(name, "ascending") for name in _EXAMPLES.names])
+        toxic, stands_for = sample["toxic"].to_numpy().astype(bool), np.ones(len(sample))
+        for label, total in totals.items():
+            stands_for[toxic == label] = total / max((toxic == label).sum(), 1)
+        model = fit_noisy_or(sample["text"], toxic, stands_for / stands_for.min(initial=np.inf))
+        columns = [[model.cues.tobytes()], [model.weights.tobytes()], [model.leak]]
+        yield pa.record_batch(dict(zip(NoisyOr._fields, columns)))
+
+    ship_library(examples.sparkSession)
+    fitted = examples.repartition(1).mapInArrow(fit, "cues binary, weights binary, leak double")
+    [(cues, weights, leak)] = fitted.collect() or [(b"", b"", UNTRAINED_LEAK)]
+    return NoisyOr(np.frombuffer(cues, np.uint64), np.frombuffer(weights), leak)
+
+
 def train_toxicity(
     docs: DataFrame, labels: DataFrame, sample_docs: int = 10_000, sample_bytes: int = 12 << 20
 ) -> NoisyOr:
@@ -48,13 +70,7 @@ def train_toxicity(
         drawn = clean.union(toxic).withColumn("fits", so_far <= sample_bytes).where("fits")
         texts = docs.select(documents.row_key(), documents.text())
         examples = texts.join(F.broadcast(drawn), "row_key").select("text", "doc_id", "toxic")
-        sample = examples.distinct().toArrow()
-    sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
-    is_toxic = sample["toxic"].to_numpy().astype(bool)
-    stands_for = np.ones(len(is_toxic))
-    for label, total in totals.items():
-        stands_for[is_toxic == label] = total / max((is_toxic == label).sum(), 1)
-    return fit_noisy_or(sample["text"], is_toxic, stands_for / stands_for.min(initial=np.inf))
+        return _fitted(examples.distinct(), totals)
 
 
 def score_toxicity(docs: DataFrame, model: NoisyOr, threshold: float = 0.5) -> DataFrame:
