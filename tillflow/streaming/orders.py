@@ -15,7 +15,6 @@ from tillflow.functions.values import money_sum
 from tillflow.operators.orders import (
     REJECTED_ORDERS,
     current_orders,
-    first_orders,
     flag_orders,
     rejected_orders,
     typed_orders,
@@ -119,40 +118,44 @@ class OrderJob(StreamJob):
         standing = F.when(F.col("is_corrected"), F.col("corrected.id")).otherwise(F.col("first.id"))
         firsts = buyers.join(corrected, "user_id", "left").select("user_id", standing.alias("id"))
 
-        old_dates = accepted.where("moved").select("id", F.explode("dates").alias("create_date"))
-        replaced = orders.lookup(old_dates)
-        reasons_for_doubt = [
-            buyers.where("overtaken"),
-            skew_join(messages, known.where("moved"), "id", "left_semi"),
-            replaced.where("order_flag = 1"),
-            skew_join(typed_orders(messages), corrected, "user_id").where(
-                F.isnull("corrected") | (F.struct(*_PLACING) < F.col("corrected"))
-            ),
-        ]
-        named = reduce(DataFrame.union, [rows.select("user_id") for rows in reasons_for_doubt])
-        doubtful = batch.keep(named.dropna().distinct().join(buyers, "user_id", "left"))
+        undercutting = skew_join(typed_orders(messages), corrected, "user_id").where(
+            F.isnull("corrected") | (F.struct(*_PLACING) < F.col("corrected"))
+        )
+        moved = skew_join(messages, known.where("moved"), "id", "left_semi")
+        doubts = [buyers.where("overtaken"), moved, undercutting]
+        doubtful = batch.keep(reduce(DataFrame.union, [rows.select("user_id") for rows in doubts]))
         if doubtful.isEmpty():
-            return OrderChanges(flag_orders(accepted, firsts), replaced)
+            return OrderChanges(flag_orders(accepted, firsts))
 
-        dates = F.coalesce("dates", F.lit(orders.partitions()).cast("array<date>"))
-        history = orders.search(doubtful.select("user_id", F.explode(dates).alias("create_date")))
-        history = batch.keep(history.join(accepted, "id", "left_anti"))
-        rivals = history.unionByName(
-            skew_join(accepted, doubtful, "user_id", "left_semi"), allowMissingColumns=True
-        )
-        settled = first_orders(rivals).select("user_id", F.struct(*_PLACING).alias("corrected"))
-        settled = batch.keep(doubtful.join(settled, "user_id", "left"))
+        accepted = batch.keep(accepted)
+        old_dates = accepted.where("moved").select("id", F.explode("dates").alias("create_date"))
+        replaced = orders.lookup(old_dates)
+        doubtful = doubtful.union(replaced.where("order_flag = 1").select("user_id"))
+        doubtful = batch.keep(doubtful.dropna().distinct().join(buyers, "user_id", "left"))
+        history = batch.keep(_orders_of(doubtful, orders).join(accepted, "id", "left_anti"))
+        stored = history.withColumn("stored_flag", F.col("order_flag"))
+        rivals = accepted.unionByName(stored, allowMissingColumns=True)
+        settled = batch.keep(_with_true_firsts(doubtful, rivals))
         agrees = F.isnotnull("first") & F.equal_null("first", "corrected")
         corrections.put(settled.where(~agrees), corrected.join(settled, "user_id", "left_semi"))
 
-        firsts = firsts.join(settled, "user_id", "left_anti").union(
-            settled.select("user_id", "corrected.id")
-        )
-        stored = history.withColumn("stored_flag", F.col("order_flag"))
-        flagged = flag_orders(accepted.unionByName(stored, allowMissingColumns=True), firsts)
+        undoubted = firsts.join(settled, "user_id", "left_anti")
+        flagged = flag_orders(rivals, undoubted.union(settled.select("user_id", "corrected.id")))
         return OrderChanges(flagged.where("NOT order_flag <=> stored_flag"), replaced)
 
 
+def _orders_of(buyers: DataFrame, orders: RevisedTable) -> DataFrame:
+    """The buyers' stored orders, from their `dates`, or from all where these are not known."""
+    dates = F.coalesce("dates", F.lit(orders.partitions()).cast("array<date>"))
+    return orders.search(buyers.select("user_id", F.explode(dates).alias("create_date")))
+
+
+def _with_true_firsts(buyers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add `corrected`, each buyer's earliest of the orders; null if they have none."""
+    earliest = orders.groupBy("user_id").agg(F.min(F.struct(*_PLACING)).alias("corrected"))
+    return buyers.join(earliest, "user_id", "left")
+
+
 @dataclass
 class HourlyRevenueJob(StreamJob):
     """Keeps each hour's order count and revenue.
