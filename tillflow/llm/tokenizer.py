@@ -93,8 +93,9 @@ def _safe_cuts(texts: Ragged) -> np.ndarray:
 
 
 class Encoder:
-    """Encodes texts without special tokens and ends each with `end_id`.
+    """Encodes texts and ends each with `end_id`; the tokenizer itself adds no token.
 
+    As in the library, a text that spells out a special token gets that token's id.
     The file is read where the encoder is made. Broadcast the encoder, and each Python worker
     keeps its copy, with up to `CACHE_BYTES` of known segments, from task to task.
     """
