@@ -82,8 +82,11 @@ class KeyedTable(ABC):
 
     def search(self, wanted: DataFrame) -> DataFrame:
         """Like `lookup`, for any columns: finds the keys that ever matched, then checks them."""
-        ever_matched = self.versions.read_matching(wanted).select(self.identity)
-        return skew_join(self.lookup(ever_matched), wanted, wanted.columns, "left_semi")
+        self.versions.finish_rewrites()
+        nearby, wanted = self.versions.read_around(wanted), wanted.distinct()
+        ever_matched = skew_join(nearby, wanted, wanted.columns, "left_semi")
+        current = self._current(nearby.join(ever_matched, self.identity, "left_semi"))
+        return skew_join(current, wanted, wanted.columns, "left_semi").select(self.columns)
 
     def compact(self, partitions: Iterable[object] | None = None) -> None:
         """Rewrite partitions with only their current rows, in few files."""

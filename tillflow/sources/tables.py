@@ -73,7 +73,12 @@ class Table:
         return reduce(DataFrame.union, parts, self._load(stored))
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows that equal some row of `wanted` in all its columns.
+        """The rows that equal some row of `wanted` in all its columns."""
+        rows = skew_join(self.read_around(wanted), wanted.distinct(), wanted.columns, "left_semi")
+        return rows.to(self.empty.schema)
+
+    def read_around(self, wanted: DataFrame) -> DataFrame:
+        """The part of the table that can hold rows like those of `wanted`.
 
         If `wanted` has the partition column, only its partitions are read. If it has the
         sort column, only the row groups within its range are, or those with its time steps.
@@ -93,8 +98,7 @@ class Table:
             rows = rows.where(f"{self.sort_by} IN ({bounds['steps']})")
         if "low" in bounds:
             rows = rows.where(F.col(self.sort_by).between(bounds["low"], bounds["high"]))
-        matching = skew_join(rows, wanted.distinct(), wanted.columns, "left_semi")
-        return matching.to(self.empty.schema)
+        return rows
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. No rows leave no file behind."""

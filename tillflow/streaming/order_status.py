@@ -67,7 +67,7 @@ class OrderStatusJob(OrderJob):
     def _changes(self, batch: Batch, news: DataFrame) -> OrderChanges:
         """The rows that inserts change and those that get a new status, from their own dates."""
         table = self.table.for_batch(batch.id)
-        flagged, replaced = super()._changes(batch, news)
+        flagged, replaced, settled = super()._changes(batch, news)
         statuses = rows_of(news, "status").where(F.isnotnull("create_date"))
         others = table.lookup(statuses.select(table.identity)).join(flagged, "id", "left_anti")
         rows = others.unionByName(flagged, allowMissingColumns=True)
@@ -75,4 +75,4 @@ class OrderStatusJob(OrderJob):
         updated = rows.join(statuses.drop("create_date"), "id", "left").withColumns(
             {name: current[name] for name in STATUS_COLUMNS}
         )
-        return OrderChanges(updated, replaced)
+        return OrderChanges(updated, replaced, settled)

@@ -3,23 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillflow.concurrency import together
 from tillflow.functions.times import date_of
 from tillflow.functions.values import money_sum
-from tillflow.operators.orders import (
-    REJECTED_ORDERS,
-    current_orders,
-    flag_orders,
-    rejected_orders,
-    typed_orders,
-)
+from tillflow.operators.orders import REJECTED_ORDERS, clean_orders, rejected_orders, typed_orders
 from tillflow.relational.joins import skew_join
+from tillflow.relational.ranking import latest_messages
 from tillflow.sources.feeds import ORDERS, Source
 from tillflow.sources.keyed_tables import RevisedTable
 from tillflow.sources.serving import order_handover, order_table
@@ -32,10 +27,11 @@ _PLACING = ["create_time", "id"]
 
 
 class OrderChanges(NamedTuple):
-    """The `rows` that a batch writes, and the stored rows that resends have `replaced`, if any."""
+    """The `rows` that a batch writes, the stored ones it `replaced`, the buyers it `settled`."""
 
     rows: DataFrame
     replaced: DataFrame | None = None
+    settled: DataFrame | None = None
 
 
 @dataclass
@@ -80,18 +76,26 @@ class OrderJob(StreamJob):
         together(
             self.spark,
             lambda: self.quarantine.put(rejected_orders(rows_of(news, "message")), batch.id),
-            lambda: self.table.for_batch(batch.id).put(*self._changes(batch, news)),
+            lambda: self._write(batch, self._changes(batch, news)),
         )
 
+    def _write(self, batch: Batch, changes: OrderChanges) -> None:
+        writes = [partial(self.table.for_batch(batch.id).put, changes.rows, changes.replaced)]
+        if changes.settled is not None:
+            misled = changes.settled.where("first IS NULL OR NOT first <=> corrected")
+            outdated = changes.settled.where("is_corrected")
+            writes.append(partial(self.corrections.for_batch(batch.id).put, misled, outdated))
+        together(self.spark, *writes)
+
     def _remembered(self, messages: DataFrame) -> dict[str, DataFrame]:
         placed = typed_orders(messages).select("user_id", *_PLACING, "msg_id", "row_no")
         placed = stamped(placed, order_handover(self.spark, self.output, self.name))
         place = F.struct("user_id", "create_time")
-        dates = F.collect_set(date_of("create_time")).alias("dates")
+        dates = F.collect_set(date_of("create_time"))
         orders = placed.groupBy("id").agg(
             F.max(F.struct("msg_id", "row_no")).alias("latest"),
             (F.min(place) != F.max(place)).alias("moved"),
-            dates,
+            dates.alias("order_dates"),
         )
         buyers = (
             placed.where(F.isnotnull("user_id"))
@@ -99,49 +103,60 @@ class OrderJob(StreamJob):
             .agg(
                 F.min(F.struct(F.struct(*_PLACING).alias("first"), "seen_at")).alias("earliest"),
                 F.min("seen_at").alias("known_since"),
-                dates,
+                dates.alias("dates"),
             )
         )
         overtaken = in_this_batch("earliest.seen_at") & ~in_this_batch("known_since")
-        return {
-            "message": messages,
-            "order": orders.select("id", "latest.*", "moved", "dates"),
-            "buyer": buyers.select("*", "earliest.first", overtaken.alias("overtaken")),
-        }
+        buyers = buyers.select("user_id", "earliest.first", "dates", overtaken.alias("overtaken"))
+        return {"message": messages, "order": orders, "buyer": buyers}
+
+    def _judged(self, batch: Batch, news: DataFrame) -> DataFrame:
+        """The batch's usable messages, flagged by the state, and whether that is `in_doubt`."""
+        corrections = self.corrections.for_batch(batch.id).read()
+        buyers = rows_of(news, "buyer").join(
+            corrections.withColumn("is_corrected", F.lit(True)), "user_id", "left"
+        )
+        orders = skew_join(clean_orders(rows_of(news, "message")), rows_of(news, "order"), "id")
+        first = F.when(F.col("is_corrected"), F.col("corrected")).otherwise(F.col("first"))
+        undercuts = F.col("is_corrected") & (first.isNull() | (F.struct(*_PLACING) < first))
+        return skew_join(orders, buyers, "user_id", "left").withColumns(
+            {
+                "order_flag": first["id"].eqNullSafe(F.col("id")).cast("int"),
+                "in_doubt": F.col("moved") | F.col("overtaken") | undercuts,
+            }
+        )
 
     def _changes(self, batch: Batch, news: DataFrame) -> OrderChanges:
         """The batch's orders, and the stored ones that gain or lose the flag by them."""
-        orders, corrections = self.table.for_batch(batch.id), self.corrections.for_batch(batch.id)
-        messages, known, buyers = (rows_of(news, name) for name in ("message", "order", "buyer"))
-        accepted = current_orders(messages).join(known, ["id", "msg_id", "row_no"])
-        corrected = corrections.read().withColumn("is_corrected", F.lit(True))
-        standing = F.when(F.col("is_corrected"), F.col("corrected.id")).otherwise(F.col("first.id"))
-        firsts = buyers.join(corrected, "user_id", "left").select("user_id", standing.alias("id"))
-
-        undercutting = skew_join(typed_orders(messages), corrected, "user_id").where(
-            F.isnull("corrected") | (F.struct(*_PLACING) < F.col("corrected"))
-        )
-        moved = skew_join(messages, known.where("moved"), "id", "left_semi")
-        doubts = [buyers.where("overtaken"), moved, undercutting]
-        doubtful = batch.keep(reduce(DataFrame.union, [rows.select("user_id") for rows in doubts]))
-        if doubtful.isEmpty():
-            return OrderChanges(flag_orders(accepted, firsts))
-
-        accepted = batch.keep(accepted)
-        old_dates = accepted.where("moved").select("id", F.explode("dates").alias("create_date"))
-        replaced = orders.lookup(old_dates)
-        doubtful = doubtful.union(replaced.where("order_flag = 1").select("user_id"))
-        doubtful = batch.keep(doubtful.dropna().distinct().join(buyers, "user_id", "left"))
+        orders, judged = self.table.for_batch(batch.id), batch.keep(self._judged(batch, news))
+        accepted = judged.where(F.struct("msg_id", "row_no") == F.col("latest"))
+        if judged.where("in_doubt").isEmpty():
+            return OrderChanges(latest_messages(accepted))
+
+        old_dates = F.explode("order_dates").alias("create_date")
+        replaced = orders.lookup(accepted.where("moved").select("id", old_dates))
+        remembered = [F.max(name).alias(name) for name in ("first", "dates", "is_corrected")]
+        doubts = _per_buyer(judged.where("in_doubt"), replaced.where("order_flag = 1"))
+        doubtful = batch.keep(doubts.agg(*remembered, F.lit(True).alias("unsettled")))
         history = batch.keep(_orders_of(doubtful, orders).join(accepted, "id", "left_anti"))
         stored = history.withColumn("stored_flag", F.col("order_flag"))
-        rivals = accepted.unionByName(stored, allowMissingColumns=True)
-        settled = batch.keep(_with_true_firsts(doubtful, rivals))
-        agrees = F.isnotnull("first") & F.equal_null("first", "corrected")
-        corrections.put(settled.where(~agrees), corrected.join(settled, "user_id", "left_semi"))
+        earliest = F.min(F.when(F.isnotnull("id"), F.struct(*_PLACING))).alias("corrected")
+        firsts = _per_buyer(doubtful, accepted, stored).agg(
+            *remembered, earliest, F.max("unsettled").alias("unsettled")
+        )
+        settled = batch.keep(firsts.where("unsettled"))
 
-        undoubted = firsts.join(settled, "user_id", "left_anti")
-        flagged = flag_orders(rivals, undoubted.union(settled.select("user_id", "corrected.id")))
-        return OrderChanges(flagged.where("NOT order_flag <=> stored_flag"), replaced)
+        rivals = latest_messages(accepted).unionByName(stored, allowMissingColumns=True)
+        holders = settled.select("user_id", F.col("corrected.id").alias("holder"))
+        flag = F.coalesce((F.col("holder") == F.col("id")).cast("int"), "order_flag")
+        flagged = skew_join(rivals, holders, "user_id", "left").withColumn("order_flag", flag)
+        return OrderChanges(flagged.where("NOT order_flag <=> stored_flag"), replaced, settled)
+
+
+def _per_buyer(rows: DataFrame, *more: DataFrame) -> GroupedData:
+    for others in more:
+        rows = rows.unionByName(others, allowMissingColumns=True)
+    return rows.where(F.isnotnull("user_id")).groupBy("user_id")
 
 
 def _orders_of(buyers: DataFrame, orders: RevisedTable) -> DataFrame:
@@ -150,12 +165,6 @@ def _orders_of(buyers: DataFrame, orders: RevisedTable) -> DataFrame:
     return orders.search(buyers.select("user_id", F.explode(dates).alias("create_date")))
 
 
-def _with_true_firsts(buyers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add `corrected`, each buyer's earliest of the orders; null if they have none."""
-    earliest = orders.groupBy("user_id").agg(F.min(F.struct(*_PLACING)).alias("corrected"))
-    return buyers.join(earliest, "user_id", "left")
-
-
 @dataclass
 class HourlyRevenueJob(StreamJob):
     """Keeps each hour's order count and revenue.
