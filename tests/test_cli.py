@@ -42,6 +42,15 @@ def test_job_options_become_sources_and_rules():
     assert (options.rule, options.interval) == (CouponRule(300, 5, 4), "5 seconds")
 
 
+def test_the_application_takes_a_brokers_address_topic_names_and_options():
+    broker = "kafka://broker:9092?topic.startup=app.starts&kafka.security.protocol=SSL"
+    command = f"stream application --requests a --changes b --root c --topics {broker}"
+    options = build_parser().parse_args(f"{command} --from-newest --batch-limit 9".split())
+    names, connection = {"startup": "app.starts"}, {"kafka.security.protocol": "SSL"}
+    assert options.topics == KafkaTopics("broker:9092", names, connection)
+    assert (options.from_newest, options.batch_limit) == (True, 9)
+
+
 def test_a_plan_takes_its_parameters_as_options(spark, rough_shop, tmp_path):
     saved = str(tmp_path / "best")
     options = ["--data-dir", rough_shop.folder, "--places", "1", "--save", saved]
