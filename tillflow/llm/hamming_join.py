@@ -19,11 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import Ragged, bounds_of, mix, ranges, run_bounds
-from tillflow.llm.cluster import map_slices, store, task_count
+from tillflow.llm.arrays import Ragged, bounds_of, mix, ranges, run_bounds, sliced
+from tillflow.llm.cluster import map_slices, task_count
 from tillflow.llm.signatures import HammingIndex
 from tillflow.relational.joins import skew_join
-from tillflow.sources.folders import Folder
 
 # A tile compares two slabs of about so many members of a bucket.
 SLAB_MEMBERS = 1000
@@ -32,12 +31,12 @@ SLAB_MEMBERS = 1000
 BLOCK_SHINGLES, _NODE_WEIGHT = 1_000_000, 1000
 
 _KEYS_PER_TASK = 1_000_000
-_SIGNATURES_PER_TASK = 20_000
-_PAIRS_AT_ONCE, _PAIRS_PER_BATCH = 20_000, 1_000_000
+_PAIRS_AT_ONCE, _PAIRS_PER_BATCH = 20_000, 250_000
 _CANDIDATES = "cell bigint, pairs binary, nodes array<bigint>"
 
 
-def _block_count(nodes: DataFrame, members: DataFrame) -> int:
+def block_count(nodes: DataFrame, members: DataFrame) -> int:
+    """How many blocks it takes to hold the sets of all nodes that share a bucket."""
     involved = nodes.join(members.select("node").distinct(), "node")
     weight = involved.agg(F.sum(F.col("n_shingles") + _NODE_WEIGHT)).first()[0]
     return (weight or 0) // BLOCK_SHINGLES + 1
@@ -74,9 +73,10 @@ def bucket_members(nodes: DataFrame, index: HammingIndex) -> DataFrame:
     return skew_join(entries, buckets.where("size > 1"), "key").where("node <> leader")
 
 
-def leader_candidates(members: DataFrame, nodes: DataFrame, index: HammingIndex) -> DataFrame:
+def leader_candidates(
+    members: DataFrame, nodes: DataFrame, index: HammingIndex, blocks: int
+) -> DataFrame:
     """The pairs of a bucket's leader and another member that are within the radius."""
-    blocks = _block_count(nodes, members)
 
     def keep_close(batch: pa.RecordBatch) -> dict:
         close = index.close(index.unpack(batch["leading"]), index.unpack(batch["signature"]))
@@ -88,53 +88,51 @@ def leader_candidates(members: DataFrame, nodes: DataFrame, index: HammingIndex)
     return map_slices(pairs, keep_close, _CANDIDATES, sized_by="signature")
 
 
-def _tiled(members: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of buckets that span components, once for each tile (`low`, `high`) they are in.
+def open_slabs(members: DataFrame, nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """The buckets that span components, each cut into `slabs` numbered arrays of its `members`.
 
-    Those of a bucket's largest component get the last slabs, which never meet each other.
+    The slabs from `outer` on hold the bucket's largest component, and need not meet each other.
     """
-    labelled = skew_join(members.where("size > 2"), components, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component")
+    described = nodes.join(components, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), "signature"
     )
+    labelled = skew_join(members.where("size > 2"), described, "node")
     split = (
         labelled.groupBy("key", "component")
         .count()
         .groupBy("key")
         .agg(
-            F.max(F.struct("count", "component")).alias("largest"),
-            (F.sum("count") - F.max("count")).alias("others"),
+            F.max(F.struct("count", "component"))["component"].alias("largest"),
+            F.ceil((F.sum("count") - F.max("count")) / SLAB_MEMBERS).alias("outer"),
         )
-        .where("others > 0")
+        .where("outer > 0")
     )
-    inner = F.col("component") == F.col("largest.component")
-    outer_slabs = F.ceil(F.col("others") / SLAB_MEMBERS)
-    inner_slabs = F.ceil(F.col("largest.count") / SLAB_MEMBERS)
-    draw = F.xxhash64("node")
-    slab = F.when(inner, outer_slabs + F.pmod(draw, inner_slabs)).otherwise(
-        F.pmod(draw, outer_slabs)
+    packs = (
+        labelled.withColumn("parts", F.ceil(F.col("size") / SLAB_MEMBERS))
+        .groupBy("key", "component", "parts", F.pmod(F.xxhash64("node"), "parts").alias("part"))
+        .agg(F.collect_list(F.struct(described.columns)).alias("members"))
     )
-    met = F.sequence(F.lit(0), outer_slabs + F.when(inner, 0).otherwise(inner_slabs) - 1)
+    outer, scattered = F.col("outer"), F.pmod(F.xxhash64("component", "part"), "outer")
+    slab = F.when(F.col("component") == F.col("largest"), outer + F.col("part"))
     return (
-        skew_join(labelled, split, "key")
-        .select(*labelled.columns, slab.alias("slab"), F.explode(met))
-        .withColumns({"low": F.least("slab", "col"), "high": F.greatest("slab", "col")})
-        .drop("col")
+        skew_join(packs, split, "key")
+        .withColumns({"slab": slab.otherwise(scattered), "slabs": outer + F.col("parts")})
+        .groupBy("key", "slab", "slabs", "outer")
+        .agg(F.flatten(F.collect_list("members")).alias("members"))
     )
 
 
-def _close_in_tiles(rows: pa.Table, index: HammingIndex) -> Iterator[np.ndarray]:
+def _close_in_tiles(tiles: pa.RecordBatch, index: HammingIndex) -> Iterator[np.ndarray]:
     """The close pairs of different components in some tiles, each from the first table it is in."""
-    rows = rows.sort_by([(name, "ascending") for name in ("key", "low", "high", "slab")])
-    key, low, high, slab, node, component = (
-        rows[name].to_numpy() for name in ("key", "low", "high", "slab", "node", "component")
-    )
-    signatures = index.unpack(rows["signature"])
-    tile_end, slab_end = (
-        np.repeat(bounds[1:], np.diff(bounds))
-        for bounds in (run_bounds(key, low, high), run_bounds(key, low, high, slab))
-    )
-    first_partner = np.where(low == high, np.arange(len(rows)) + 1, slab_end)
-    partners = tile_end - first_partner
+    slabs = pa.concat_arrays([tiles["members"], tiles["partners"]])
+    node, component, signature = slabs.flatten().flatten()
+    node, component, signatures = node.to_numpy(), component.to_numpy(), index.unpack(signature)
+    bounds = slabs.offsets.to_numpy().astype(np.int64)
+    places = ranges(np.zeros(len(tiles), np.int64), np.diff(bounds)[: len(tiles)])
+    tile = places.owners
+    key, with_itself = tiles["key"].to_numpy()[tile], np.asarray(tiles["with_itself"])[tile]
+    first_partner = bounds[len(tiles) + tile] + with_itself * (places.values + 1)
+    partners = bounds[len(tiles) + tile + 1] - first_partner
     for first, stop in pairwise(run_bounds(bounds_of(partners)[:-1] // _PAIRS_AT_ONCE)):
         listed = ranges(first_partner[first:stop], partners[first:stop])
         pairs = np.column_stack([first + listed.owners, listed.values])
@@ -143,27 +141,28 @@ def _close_in_tiles(rows: pa.Table, index: HammingIndex) -> Iterator[np.ndarray]
         yield node[pairs[index.first_meeting(*signatures.take(pairs.T, axis=0), key[pairs[:, 0]])]]
 
 
-def remaining_candidates(
-    members: DataFrame,
-    nodes: DataFrame,
-    components: DataFrame,
-    index: HammingIndex,
-    scratch: Folder,
-) -> DataFrame:
-    """All other pairs within the radius that `components` do not connect yet."""
-    tiled = store(_tiled(members, components), scratch)
-    blocks = _block_count(nodes, tiled)
+def remaining_candidates(slabs: DataFrame, index: HammingIndex, blocks: int) -> DataFrame:
+    """All pairs of stored `open_slabs` that are within the radius and not connected yet."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = np.empty((0, 2), np.int64)
-        for pairs in _close_in_tiles(pa.Table.from_batches(batches), index):
-            found = np.concatenate([found, pairs])
-            if len(found) > _PAIRS_PER_BATCH:
-                yield pa.record_batch(_by_cell(found, blocks))
-                found = found[:0]
-        yield pa.record_batch(_by_cell(found, blocks))
-
-    bundles = task_count(tiled.sparkSession, tiled.count(), _SIGNATURES_PER_TASK)
-    signed = skew_join(tiled, nodes.select("node", "signature"), "node")
-    bundled = signed.withColumn("bundle", F.pmod(F.xxhash64("key", "low", "high"), F.lit(bundles)))
-    return bundled.groupBy("bundle").applyInArrow(compare, _CANDIDATES)
+        found, waiting = [], 0
+        for tiles in sliced(batches, "bytes"):
+            for pairs in _close_in_tiles(tiles, index):
+                found.append(pairs)
+                waiting += len(pairs) + 1
+                if waiting > _PAIRS_PER_BATCH:
+                    yield pa.record_batch(_by_cell(np.concatenate(found), blocks))
+                    found, waiting = [], 0
+        if found:
+            yield pa.record_batch(_by_cell(np.concatenate(found), blocks))
+
+    later = F.explode(F.sequence("slab", F.col("slabs") - 1)).alias("other")
+    meetings = slabs.where("slab < outer").select("key", "slab", later, "members")
+    met = slabs.select("key", "slab", "members").toDF("key", "other", "partners")
+    tiles = meetings.join(met, ["key", "other"]).withColumns(
+        {
+            "with_itself": F.col("slab") == F.col("other"),
+            "bytes": (F.size("members") + F.size("partners")) * 2 * index.length,
+        }
+    )
+    return tiles.mapInArrow(compare, _CANDIDATES)

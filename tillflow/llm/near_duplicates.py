@@ -19,7 +19,13 @@ from xxhash import xxh3_128_digest
 from tillflow.llm import documents
 from tillflow.llm.arrays import Ragged, find_sorted, ranges, run_bounds
 from tillflow.llm.cluster import broadcast_if_few, map_slices, store
-from tillflow.llm.hamming_join import bucket_members, leader_candidates, remaining_candidates
+from tillflow.llm.hamming_join import (
+    block_count,
+    bucket_members,
+    leader_candidates,
+    open_slabs,
+    remaining_candidates,
+)
 from tillflow.llm.signatures import HammingIndex, shingle_sets
 from tillflow.operators.graphs import connected_components
 from tillflow.relational.joins import skew_join
@@ -119,9 +125,11 @@ def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
         nodes = store(distinct.select("digest", "example.*"), scratch)
 
         members = store(bucket_members(nodes, index), scratch)
-        with_leaders = leader_candidates(members, nodes, index)
+        blocks = block_count(nodes, members)
+        with_leaders = leader_candidates(members, nodes, index, blocks)
         early = connected_components(_confirmed(with_leaders, nodes, texts, similarity, scratch))
-        remaining = remaining_candidates(members, nodes, early, index, scratch)
+        slabs = store(open_slabs(members, nodes, early), scratch)
+        remaining = remaining_candidates(slabs, index, blocks)
         late_links = _confirmed(remaining, nodes, texts, similarity, scratch)
         components = connected_components(late_links.union(early))
 

@@ -67,6 +67,9 @@ class HammingIndex:
             for chunk in chunks
             for positions in combinations(chunk.tolist(), len(chunk) - chunk_errors)
         ]
+        self._used = np.zeros((length, len(self.tables)), np.float32)
+        for number, table in enumerate(self.tables):
+            self._used[table, number] = 1
 
     def signatures(self, sets: Ragged) -> np.ndarray:
         """One signature per set; that of an empty set is all zeros and means nothing."""
@@ -102,8 +105,5 @@ class HammingIndex:
 
     def first_meeting(self, left: np.ndarray, right: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Whether the key that each pair shares is in the first table in which it shares one."""
-        used = np.zeros((self.length, len(self.tables)), np.float32)
-        for number, table in enumerate(self.tables):
-            used[table, number] = 1
-        errors = (left != right).astype(np.float32) @ used
+        errors = (left != right).astype(np.float32) @ self._used
         return errors.argmin(axis=1) == keys % len(self.tables)
