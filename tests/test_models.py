@@ -8,9 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import SALE_DAY, assert_same_rows, at, ms, rows
+from tests.support import SALE_DAY, assert_same_rows, at, frame, ms, rows
 from tillflow.models.abuse import device_behaviour, score_abuse
 from tillflow.models.forecast import forecast_week, hourly_history
+from tillflow.models.recommendations import best_new_skus, fit_preferences
 from tillflow.models.retention import predict_churn, predict_repeat_orders
 from tillflow.plans import learning
 from tillflow.plans.shop import Shop
@@ -169,6 +170,25 @@ def test_recommendations_keep_up_with_best_sellers_and_are_varied(spark, large_s
     assert len(set().union(*recommended.values())) >= 100
 
 
+def test_no_sku_of_the_catalogue_outscores_a_recommended_one(spark):
+    draw = np.random.default_rng(0)
+    bought = {(f"u{n % 200}", f"s{sku % 400}") for n, sku in enumerate(draw.zipf(1.2, 3000))}
+    bought |= {("reseller", f"s{sku}") for sku in range(300)}
+    fitted = fit_preferences(frame(spark, "user_id string, sku_id string", sorted(bought)))
+    pairs = fitted.buyers.drop("count").crossJoin(fitted.skus)
+    predicted = rows(fitted.model.transform(pairs), "user_id", "sku_id", "prediction")
+    new, listed = defaultdict(list), defaultdict(list)
+    for user, sku, score in predicted:
+        if (user, sku) not in bought:
+            new[user].append(max(score, 0))
+    for user, _, _, score in rows(best_new_skus(fitted, 3)):
+        listed[user].append(score)
+
+    assert len(new) == 201
+    for user, scores in new.items():
+        assert listed[user] == pytest.approx(sorted(scores, reverse=True)[:3], abs=1e-4)
+
+
 def test_buyers_who_own_almost_everything_get_what_is_left(spark, rough_shop):
     assert min(map(len, checked_recommendations(spark, rough_shop).values())) < 10
 

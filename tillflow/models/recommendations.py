@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame
@@ -11,50 +12,53 @@ from pyspark.sql import functions as F
 from tillflow.relational.joins import skew_join
 from tillflow.relational.ordered import numbered
 from tillflow.relational.ranking import top_per_key
-from tillflow.sources.folders import materialize
+from tillflow.sources.folders import materialize, scratch_folder
 
 # Most buyers own a handful of skus, so the factors are few and held back firmly.
 FACTORS, PENALTY, CONFIDENCE, PASSES = 16, 3.0, 20.0, 6
 
-# The factors propose so many skus for each place, and popularity helps to rank them.
-PROPOSALS_PER_PLACE = 5
-
 # Factors have single precision, and their last bits can differ from run to run.
 _SCORE_DIGITS = 4
 _BAND_RATIO = 16
 
 
+class Preferences(NamedTuple):
+    """A `model` whose prediction for a `user` and an `item` is that sku's score for that buyer.
+
+    `buyers` and `skus` give those numbers with each one's `count` of purchases, and `owned` lists
+    the pairs that were bought.
+    """
+
+    model: ALSModel
+    buyers: DataFrame
+    skus: DataFrame
+    owned: DataFrame
+
+
 def _numbers(purchases: DataFrame, key: str, name: str) -> DataFrame:
     """Each distinct `key` with a number of its own in `name`, and its `count` of purchases."""
     scattered = F.pmod(F.xxhash64(key), F.lit(997))
     return materialize(numbered(purchases.groupBy(key).count(), scattered, key, name))
 
 
-def _candidates(model: ALSModel, buyers: DataFrame, skus: int, places: int) -> DataFrame:
-    """Enough of each buyer's best skus that `places` remain without those that they own.
+def _weighted(model: ALSModel, weights: DataFrame) -> ALSModel:
+    """A saved copy of the model whose predictions for each item `id` are scaled by its `weight`."""
+    scaled = F.transform("features", lambda factor: (factor * F.col("weight")).cast("float"))
+    factors = model.itemFactors.join(weights, "id").select("id", scaled.alias("features"))
+    path = f"{scratch_folder(weights.sparkSession, 'preferences')}/model"
+    model.save(path)
+    factors.write.mode("overwrite").parquet(f"{path}/itemFactors")
+    return ALSModel.load(path)
 
-    Buyers are asked for in bands by how much they own, so one reseller lengthens no other list.
-    """
-    banded = buyers.withColumn("band", F.ceil(F.log(float(_BAND_RATIO), F.col("count") + 0.5)))
-    lists = [
-        model.recommendForUserSubset(
-            banded.where(F.col("band") == band), min(_BAND_RATIO**band + places, skus)
-        )
-        for band in banded.agg(F.collect_set("band")).first()[0]
-    ]
-    return reduce(DataFrame.union, lists).select("user", F.inline("recommendations"))
 
+def fit_preferences(purchases: DataFrame, seed: int = 7) -> Preferences:
+    """Learn from distinct pairs of `user_id` and `sku_id`, of which there is at least one.
 
-def recommend_skus(sales: DataFrame, places: int = 10, seed: int = 7) -> DataFrame:
-    """For each buyer, the best `places` skus that they have not bought, or all if fewer are left.
-
-    The model factorizes the matrix of all purchases by alternating least squares for implicit
-    feedback (Hu, Koren and Volinsky, 2008), so no pairs of skus are ever listed. A score is the
-    fitted preference times the root of the share of buyers who own the sku.
+    The matrix of all purchases is factorized by alternating least squares for implicit feedback
+    (Hu, Koren and Volinsky, 2008), so no pairs of skus are ever listed. A score is the fitted
+    preference times the root of the share of buyers who own the sku. That root is folded into the
+    sku's factors, so the model's own search ranks the whole catalogue by the final score.
     """
-    purchases = materialize(sales.select("user_id", "sku_id").dropna().distinct())
-    if purchases.isEmpty():
-        return purchases.selectExpr("user_id", "1 AS place", "sku_id", "0D AS score")
     buyers, skus = _numbers(purchases, "user_id", "user"), _numbers(purchases, "sku_id", "item")
     known = skew_join(skew_join(purchases, buyers, "user_id"), skus, "sku_id")
     owned = materialize(known.select("user", "item", F.lit(1.0).alias("rating")))
@@ -66,11 +70,36 @@ def recommend_skus(sales: DataFrame, places: int = 10, seed: int = 7) -> DataFra
         maxIter=PASSES,
         seed=seed,
     )
-    model = als.setNumBlocks(sales.sparkSession.sparkContext.defaultParallelism).fit(owned)
+    model = als.setNumBlocks(purchases.sparkSession.sparkContext.defaultParallelism).fit(owned)
+    popularity = skus.select("item", F.sqrt(F.col("count") / buyers.count())).toDF("id", "weight")
+    return Preferences(_weighted(model, popularity), buyers, skus, owned)
+
 
-    candidates = _candidates(model, buyers, skus.count(), PROPOSALS_PER_PLACE * places)
-    new = skew_join(candidates.join(owned, ["user", "item"], "left_anti"), skus, "item")
-    score = F.greatest("rating", F.lit(0.0)) * F.sqrt(F.col("count") / buyers.count())
-    scored = new.withColumn("score", F.round(score, _SCORE_DIGITS))
+def best_new_skus(preferences: Preferences, places: int) -> DataFrame:
+    """Per `user_id`, the `places` of all skus not yet owned that have the highest `score`.
+
+    A list is longer than that by all that its buyer can own. Buyers are asked for in bands by how
+    much that is, so one reseller lengthens no other list.
+    """
+    model, buyers, skus, owned = preferences
+    catalogue = skus.count()
+    banded = buyers.withColumn("band", F.ceil(F.log(float(_BAND_RATIO), F.col("count") + 0.5)))
+    lists = [
+        model.recommendForUserSubset(
+            banded.where(F.col("band") == band), min(_BAND_RATIO**band + places, catalogue)
+        )
+        for band in banded.agg(F.collect_set("band")).first()[0]
+    ]
+    listed = reduce(DataFrame.union, lists).select("user", F.inline("recommendations"))
+    new = skew_join(listed.join(owned, ["user", "item"], "left_anti"), skus, "item")
+    scored = new.withColumn("score", F.round(F.greatest("rating", F.lit(0.0)), _SCORE_DIGITS))
     best = top_per_key(scored, ["user"], places, F.desc("score"), "sku_id").join(buyers, "user")
     return best.select("user_id", "place", "sku_id", "score")
+
+
+def recommend_skus(sales: DataFrame, places: int = 10, seed: int = 7) -> DataFrame:
+    """For each buyer, the best `places` skus that they have not bought, or all that are left."""
+    purchases = materialize(sales.select("user_id", "sku_id").dropna().distinct())
+    if purchases.isEmpty():
+        return purchases.selectExpr("user_id", "1 AS place", "sku_id", "0D AS score")
+    return best_new_skus(fit_preferences(purchases, seed), places)
