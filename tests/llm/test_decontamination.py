@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_ROWS, documents, prose
 from tests.support import frame, rows
+from tillflow.llm import edit_matching
 from tillflow.llm.arrays import Ragged, bounds_of, mix
 from tillflow.llm.decontamination import LeakRule, drop_contaminated, find_contamination
 from tillflow.llm.edit_matching import PieceIndex, closest_occurrence
@@ -63,6 +64,21 @@ def test_pieces_lose_no_occurrence_within_the_budget(patterns, texts):
     assert sorted(found) == [match for match in expected if match[2] <= budgets[match[1]]]
 
 
+def test_a_phrase_that_all_patterns_share_sends_only_the_true_leak_to_verification(monkeypatch):
+    def recording(pattern: list[int], text: list[int]) -> tuple[int, int]:
+        verified.append(pattern)
+        return closest_occurrence(pattern, text)
+
+    verified, template = [], [1, 2, 3, 4]
+    monkeypatch.setattr(edit_matching, "closest_occurrence", recording)
+    patterns = [[*template, *range(100 * n, 100 * n + 16)] for n in range(1, 3001)]
+    texts = [[*range(10, 30), *template, *range(30 + n, 50 + n)] for n in range(50)]
+    index = PieceIndex(hashed(patterns), np.full(len(patterns), 4))
+
+    assert list(index.matches(hashed([*texts, [], patterns[7][:-4]]))) == [(51, 7, 4, 16)]
+    assert len(verified) < 10
+
+
 def test_edited_items_and_passages_are_found_block_by_block(spark):
     planted = {
         21: "!! ".join(SHORT).upper(),

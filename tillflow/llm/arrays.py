@@ -85,6 +85,11 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Slices that cover all items, each with sizes that add up to at most `limit` and one more."""
+    return (slice(*ends) for ends in pairwise(run_bounds(bounds_of(sizes)[:-1] // limit)))
+
+
 def find_sorted(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The place of each wanted value in an ascending array, or -1 where it is absent."""
     if not len(known):
@@ -134,6 +139,4 @@ def sliced(
     for batch in batches:
         sizes = batch[column]
         sizes = sizes if pa.types.is_integer(sizes.type) else pc.binary_length(sizes)
-        starts = bounds_of(sizes.fill_null(0).to_numpy())[:-1]
-        for first, stop in pairwise(run_bounds(starts // limit)):
-            yield batch.slice(first, stop - first)
+        yield from (batch[some] for some in portions(sizes.fill_null(0).to_numpy(), limit))

@@ -4,20 +4,26 @@ A pattern that occurs with at most k words inserted, deleted or replaced keeps a
 disjoint pieces intact. Exact hits of pieces therefore show every place worth a look, and only
 those are verified, by the bit-parallel edit distance of Myers ("A fast bit-vector algorithm for
 approximate string matching based on dynamic programming", 1999).
+
+Patterns made from one template share pieces, so an ordinary phrase can hit thousands of them. Such
+hits are weeded out in bulk: an occurrence leaves all but k of the pattern's words around the hit.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
 
-from tillflow.llm.arrays import Ragged, find_sorted, ranges, run_bounds
+from tillflow.llm.arrays import Ragged, find_sorted, portions, ranges, run_bounds
 from tillflow.llm.words import extend_hashes
 
 _SIEVE_BITS = 22
+_WINDOWS_AT_ONCE = _WORDS_AT_ONCE = 1 << 16
 
 
 def closest_occurrence(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
@@ -48,6 +54,36 @@ class Match(NamedTuple):
     end: int
 
 
+class _Vocabularies:
+    """The words of each pattern as a Bloom filter with one byte per word, so none is overlooked."""
+
+    def __init__(self, patterns: Ragged):
+        self._starts, self._lengths = patterns.bounds, patterns.lengths
+        self._marks = np.zeros(len(patterns.values), np.uint8)
+        np.bitwise_or.at(self._marks, *self._byte_and_bit(patterns.owners, patterns.values))
+
+    def _byte_and_bit(self, pattern: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
+        place = (words >> 33).view(np.int64) * self._lengths[pattern] >> 31
+        return self._starts[pattern] + place, np.uint8(1) << (words.astype(np.uint8) & 7)
+
+    def least_edits(self, pattern: np.ndarray, passages: Ragged) -> np.ndarray:
+        """A lower bound on the edits with which each pattern occurs in the passage beside it."""
+        byte, bit = self._byte_and_bit(np.repeat(pattern, passages.lengths), passages.values)
+        return self._lengths[pattern] - Ragged(self._marks[byte] & bit > 0, passages.bounds).sums()
+
+
+def _merged(windows: Iterable[list[int]]) -> dict[int, list[tuple[int, int]]]:
+    """By pattern, the stretches that one text's windows cover, given in the order of their hits."""
+    stretches: dict[int, list[tuple[int, int]]] = defaultdict(list)
+    for _, pattern, start, stop in windows:
+        earlier = stretches[pattern]
+        while earlier and earlier[-1][1] >= start:
+            overlapping = earlier.pop()
+            start, stop = min(start, overlapping[0]), max(stop, overlapping[1])
+        earlier.append((start, stop))
+    return stretches
+
+
 class PieceIndex:
     """Patterns of word hashes, each with a budget of edits that is below its length."""
 
@@ -74,6 +110,7 @@ class PieceIndex:
         self._pieces = Ragged(reach[order], bounds)
         self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
         self._sieve[self._hashes >> (64 - _SIEVE_BITS)] = True
+        self._vocabularies = _Vocabularies(patterns)
 
     def _hits(self, words: np.ndarray) -> np.ndarray:
         """Rows of a position and the number of the distinct piece found there, by position."""
@@ -88,27 +125,37 @@ class PieceIndex:
         found = np.concatenate(hits)
         return found[np.argsort(found[:, 0])]
 
-    def _verified(self, number: int, words: np.ndarray, hits: np.ndarray) -> Iterator[Match]:
-        windows: dict[int, list[tuple[int, int]]] = defaultdict(list)
-        for position, piece in hits.tolist():
-            for pattern, before, after in self._pieces.row(piece).tolist():
-                start, stop, earlier = max(position - before, 0), position + after, windows[pattern]
-                while earlier and earlier[-1][1] >= start:
-                    overlapping = earlier.pop()
-                    start, stop = min(start, overlapping[0]), max(stop, overlapping[1])
-                earlier.append((start, stop))
-        for pattern, stretches in windows.items():
-            wanted, found = self._patterns.row(pattern).tolist(), []
-            for start, stop in stretches:
-                distance, end = closest_occurrence(wanted, words[start:stop].tolist())
-                found.append((distance, start + end))
-            if min(found)[0] <= self._budgets[pattern]:
-                yield Match(number, pattern, *min(found))
+    def _windows(self, texts: Ragged) -> Iterator[np.ndarray]:
+        """Rows of a text, a pattern, and the start and stop of what it can cover around a hit."""
+        positions, pieces = self._hits(texts.values).T
+        owners = np.searchsorted(texts.bounds, positions, side="right") - 1
+        firsts = self._pieces.bounds[pieces]
+        sharers = self._pieces.bounds[pieces + 1] - firsts
+        for hits in portions(sharers, _WINDOWS_AT_ONCE):
+            sharing = ranges(firsts[hits], sharers[hits])
+            pattern, before, after = self._pieces.values[sharing.values].T
+            text, position = owners[hits][sharing.owners], positions[hits][sharing.owners]
+            start = np.maximum(position - before, texts.bounds[text])
+            stop = np.minimum(position + after, texts.bounds[text + 1])
+            yield np.column_stack([text, pattern, start, stop])
+
+    def _promising_windows(self, texts: Ragged) -> Iterator[list[int]]:
+        for windows in self._windows(texts):
+            for some in portions(windows[:, 3] - windows[:, 2], _WORDS_AT_ONCE):
+                _, pattern, start, stop = windows[some].T
+                places = ranges(start, stop - start)
+                passages = Ragged(texts.values[places.values], places.bounds)
+                edits = self._vocabularies.least_edits(pattern, passages)
+                yield from windows[some][edits <= self._budgets[pattern]].tolist()
 
     def matches(self, texts: Ragged) -> Iterator[Match]:
         """Every pair of a text and a pattern that occurs in it within its budget."""
-        hits = self._hits(texts.values)
-        by_text = Ragged(hits, np.searchsorted(hits[:, 0], texts.bounds))
-        for number in np.flatnonzero(by_text.lengths).tolist():
-            local = by_text.row(number) - [texts.bounds[number], 0]
-            yield from self._verified(number, texts.row(number), local)
+        for text, windows in groupby(self._promising_windows(texts), itemgetter(0)):
+            origin = int(texts.bounds[text])
+            for pattern, stretches in _merged(windows).items():
+                wanted, found = self._patterns.row(pattern).tolist(), []
+                for start, stop in stretches:
+                    distance, end = closest_occurrence(wanted, texts.values[start:stop].tolist())
+                    found.append((distance, start - origin + end))
+                if min(found)[0] <= self._budgets[pattern]:
+                    yield Match(text, pattern, *min(found))

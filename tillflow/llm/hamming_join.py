@@ -12,14 +12,13 @@ memory, and a cell is two blocks, so a set goes to a cell once, however many par
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import Ragged, bounds_of, mix, ranges, run_bounds, sliced
+from tillflow.llm.arrays import Ragged, mix, portions, ranges, run_bounds, sliced
 from tillflow.llm.cluster import map_slices, task_count
 from tillflow.llm.signatures import HammingIndex
 from tillflow.relational.joins import skew_join
@@ -133,9 +132,9 @@ def _close_in_tiles(tiles: pa.RecordBatch, index: HammingIndex) -> Iterator[np.n
     key, with_itself = tiles["key"].to_numpy()[tile], np.asarray(tiles["with_itself"])[tile]
     first_partner = bounds[len(tiles) + tile] + with_itself * (places.values + 1)
     partners = bounds[len(tiles) + tile + 1] - first_partner
-    for first, stop in pairwise(run_bounds(bounds_of(partners)[:-1] // _PAIRS_AT_ONCE)):
-        listed = ranges(first_partner[first:stop], partners[first:stop])
-        pairs = np.column_stack([first + listed.owners, listed.values])
+    for some in portions(partners, _PAIRS_AT_ONCE):
+        listed = ranges(first_partner[some], partners[some])
+        pairs = np.column_stack([some.start + listed.owners, listed.values])
         pairs = pairs[component[pairs[:, 0]] != component[pairs[:, 1]]]
         pairs = pairs[index.close(*signatures.take(pairs.T, axis=0))]
         yield node[pairs[index.first_meeting(*signatures.take(pairs.T, axis=0), key[pairs[:, 0]])]]
