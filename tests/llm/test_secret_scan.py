@@ -129,3 +129,15 @@ def test_redaction_replaces_values_and_leaves_everything_else(spark):
     redacted = redact_secrets(table(before), length_column="n_chars")
     assert redacted.dtypes == table(after).dtypes
     assert rows(redacted) == rows(table(after))
+
+
+def test_redaction_is_exact_after_broken_bytes_and_in_a_long_text_full_of_secrets(spark):
+    # The first text is corrupted on purpose.
+    line = "é😀 " * 10 + "passwd={} "
+    texts = [b"\xf0 a \xf0 b password=hunter22 end", (line.format("abcdef") * 20_000).encode()]
+    stored = frame(spark, "doc_id bigint, text binary", enumerate(texts))
+    docs = stored.withColumn("text", stored["text"].cast("string"))
+    assert rows(redact_secrets(docs)) == [
+        (0, "\ufffd a \ufffd b password=[SECRET] end"),
+        (1, line.format("[SECRET]") * 20_000),
+    ]

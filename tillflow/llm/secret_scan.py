@@ -28,9 +28,14 @@ PATTERNS = {
 SHORTEST_ASSIGNED = 6
 REDACTED = "[SECRET]"
 
+_SPAN = ["kind", "start", "value_start", "end", "encoding", "q_value"]
+
 
 def _matches(docs: DataFrame) -> DataFrame:
-    """Each pattern's leftmost matches with their positions, summed from the gaps between them."""
+    """Each pattern's leftmost matches with their positions, summed from the gaps between them.
+
+    Matches are ASCII, so adding `extra_bytes` to any of a match's positions gives it in bytes.
+    """
     text = F.col("text")
     searches = [
         F.struct(
@@ -41,21 +46,24 @@ def _matches(docs: DataFrame) -> DataFrame:
         for rank, (kind, pattern) in enumerate(PATTERNS.items())
     ]
     splits = [F.when(F.col("kind") == kind, F.split(text, PATTERNS[kind])) for kind in PATTERNS]
-    gaps, gap = F.coalesce(*splits), F.length("step.gap").alias("gap")
-    steps = F.posexplode(F.arrays_zip(gaps.alias("gap"), "match")).alias("number", "step")
+    gaps = F.coalesce(*splits).alias("gap")
+    gap_sizes = [F.length("step.gap").alias("gap"), F.octet_length("step.gap").alias("gap_bytes")]
+    steps = F.posexplode(F.arrays_zip(gaps, "match")).alias("number", "step")
     listed = (
         docs.select(documents.row_key(), documents.text())
         .select("*", F.inline(F.array(searches)))
         .where(F.size("match") > 0)
         .select("row_key", "rank", "kind", steps)
-        .select("row_key", "rank", "kind", "number", "step.match", gap)
+        .select("row_key", "rank", "kind", "number", "step.match", *gap_sizes)
         .where("match IS NOT NULL")
         .distinct()
     )
     so_far = Window.partitionBy("row_key", "rank").orderBy("number")
+    end = F.sum(F.col("gap") + F.length("match")).over(so_far)
+    extra_bytes = F.sum(F.col("gap_bytes") - F.col("gap")).over(so_far)
     assigned = F.regexp_extract("match", PATTERNS["assign"], 2)
     return (
-        listed.withColumn("end", F.sum(F.col("gap") + F.length("match")).over(so_far))
+        listed.withColumns({"end": end, "extra_bytes": extra_bytes})
         .withColumn("value", F.when(F.col("kind") == "assign", assigned).otherwise(F.col("match")))
         .where(F.length("value") >= SHORTEST_ASSIGNED)
         .select(
@@ -65,6 +73,7 @@ def _matches(docs: DataFrame) -> DataFrame:
             "kind",
             (F.col("end") - F.length("value")).alias("value_start"),
             "end",
+            "extra_bytes",
             F.when(F.col("kind") == "random", F.rtrim("value", F.lit("="))).alias("token"),
         )
     )
@@ -87,7 +96,7 @@ def _spans(docs: DataFrame, false_discovery_rate: float) -> DataFrame:
         return store(
             spans.withColumn("reached", _reached("start", "rank"))
             .where("kind <> 'random' OR end > reached")
-            .select("row_key", "start", "rank", "kind", "value_start", "end", "encoding", "q_value")
+            .select("row_key", "rank", "extra_bytes", *_SPAN)
         )
 
 
@@ -99,31 +108,46 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFra
     is left out where another covers it. Random spans also have their `encoding` and `q_value`.
     A null or empty text has no spans. Repeated rows get the same ones and are tested once.
     """
-    span = F.struct("kind", "start", "value_start", "end", "encoding", "q_value").alias("span")
+    span = F.struct(_SPAN).alias("span")
     ordered = F.sort_array(F.collect_list(F.struct("start", "rank", span)))
     by_row = _spans(docs, false_discovery_rate).groupBy("row_key").agg(ordered.alias("spans"))
     rows = skew_join(docs.select(documents.row_key()), by_row, "row_key", "left")
     return rows.select("row_key.doc_id", F.coalesce("spans.span", F.array()).alias("spans"))
 
 
+def _spliced(text: Column, kept: Column, tail: Column) -> Column:
+    """The `kept` ranges of a text's bytes and those from `tail` on, with `REDACTED` between them.
+
+    Cutting by code points would walk the text from its start again for every range.
+    """
+
+    def splice(utf8: Column) -> Column:
+        parts = F.transform(kept, lambda at: utf8.substr(at.start + 1, at.value_start - at.start))
+        parts = F.array_append(parts, F.substr(utf8, tail + 1))
+        return F.array_join(parts.cast("array<string>"), REDACTED)
+
+    # As the argument of a lambda, the bytes are copied out of the row only once.
+    return F.transform(F.array(text.cast("binary")), splice)[0]
+
+
 def redact_secrets(
     docs: DataFrame, false_discovery_rate: float = 0.01, length_column: str | None = None
 ) -> DataFrame:
     """All rows, with `REDACTED` in `text` for each secret value or group of overlapping ones.
 
-    `length_column`, if named, gets the new length of the texts that change. All other texts stay
-    as they are, null ones too.
+    In the texts that change, bytes that are not UTF-8 become U+FFFD, and `length_column`, if named,
+    gets the new length. All other texts stay as they are, null ones too.
     """
-    reached = _reached("value_start", "rank")
-    spans = _spans(docs, false_discovery_rate).withColumn("reached", reached)
+    in_bytes = {name: F.col(name) + F.col("extra_bytes") for name in ("value_start", "end")}
+    spans = _spans(docs, false_discovery_rate).withColumns(in_bytes)
+    spans = spans.withColumn("reached", _reached("value_start", "rank"))
     kept = F.struct(F.greatest("reached", F.lit(0)).alias("start"), "value_start")
     cuts = spans.groupBy("row_key").agg(
         F.sort_array(F.collect_list(F.when(F.expr("value_start > reached"), kept))).alias("kept"),
         F.max("end").alias("tail"),
     )
-    text, document = F.col("document.text"), F.col("document")
-    parts = F.transform("kept", lambda gap: text.substr(gap.start + 1, gap.value_start - gap.start))
-    redacted = F.array_join(F.array_append(parts, F.substr(text, F.col("tail") + 1)), REDACTED)
+    document = F.col("document")
+    redacted = _spliced(F.make_valid_utf8(document["text"]), F.col("kept"), F.col("tail"))
     changed = document.withField("text", redacted)
     if length_column:
         length = F.length(redacted).cast(docs.schema[length_column].dataType)
