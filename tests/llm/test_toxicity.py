@@ -41,7 +41,7 @@ def test_held_out_documents_are_told_apart(spark, large_shop):
     assert [row[:1] for row in scored] == large_shop.rows("SELECT doc_id FROM documents")
     # About one in twenty of the toxic labels is on a text that nothing sets apart.
     assert predicted[truth == 1].mean() >= 0.9
-    assert predicted[truth == 0].mean() <= 0.01
+    assert predicted[truth == 0].mean() <= 0.005
 
 
 def test_the_offending_sentence_is_located_even_in_a_new_inflection(spark, model):

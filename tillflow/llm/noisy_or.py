@@ -32,6 +32,8 @@ BIAS = -9.0
 STEPS = 400
 UNTRAINED_LEAK = 0.1
 
+_SCALES = np.linspace(1 - DROPOUT, 1, 13)
+
 _STOP = byte_class(".!?")
 _WIDE_STOPS = [np.frombuffer(stop.encode(), np.uint8) for stop in "。！？"]
 
@@ -69,19 +71,22 @@ def _cues(words: Words) -> np.ndarray:
 class NoisyOr(NamedTuple):
     """The ascending hashes of `cues`, their `weights`, and the `leak` as a hazard.
 
-    A hazard is minus the logarithm of the probability of staying off, so hazards add up.
+    A hazard is minus the logarithm of the probability of staying off, so hazards add up. Those of
+    sentences are multiplied by `scale`.
     """
 
     cues: np.ndarray
     weights: np.ndarray
     leak: float
+    scale: float = 1.0
 
     def hazards(self, sentences: Sentences) -> Ragged:
         """One row per text, with the hazard of each of its sentences."""
         words = folded_words(sentences.texts)
         by_spelling = np.append(self.weights, 0)[find_sorted(self.cues, _cues(words))].sum(axis=1)
         evidence = Ragged(by_spelling[words.codes.values], words.codes.bounds).sums()
-        return Ragged(np.logaddexp(0, BIAS + evidence) * (evidence > 0), sentences.bounds)
+        hazards = self.scale * np.logaddexp(0, BIAS + evidence)
+        return Ragged(hazards * (evidence > 0), sentences.bounds)
 
     def scores(self, hazards: Ragged) -> np.ndarray:
         """The probability that each text is toxic."""
@@ -156,6 +161,18 @@ def _occurrences(parts: list[_Part], cues: np.ndarray) -> tuple[np.ndarray, ...]
     return cue, sentence, text[first]
 
 
+def _likeliest_scale(
+    hazards: np.ndarray, leak: float, toxic: np.ndarray, importance: np.ndarray
+) -> float:
+    """The factor on the hazards of whole texts that best explains their labels.
+
+    A sentence learns to make up for the hidden ones. Unscaled, one doubtful word condemns a text.
+    """
+    totals = leak + np.outer(_SCALES, hazards)
+    likelihoods = np.where(toxic, np.log(-np.expm1(-totals)), -totals) @ importance
+    return float(_SCALES[likelihoods.argmax()])
+
+
 def fit_noisy_or(texts: pa.ChunkedArray, toxic: np.ndarray, importance: np.ndarray) -> NoisyOr:
     """Maximize the weighted likelihood of the texts' labels, less the penalty, by projected Adam.
 
@@ -192,4 +209,7 @@ def fit_noisy_or(texts: pa.ChunkedArray, toxic: np.ndarray, importance: np.ndarr
         spread += 0.05 * (slope**2 - spread)
         pace = 0.4 * (1 - step / STEPS) / (np.sqrt(spread / (1 - 0.95**step)) + 1e-3)
         weights = sign * np.maximum(sign * (weights + pace * momentum), 0)
-    return NoisyOr(cues[weights != 0], weights[weights != 0], float(leak))
+    evidence = np.bincount(sentence, weights[cue], len(text))
+    by_text = np.bincount(text, np.logaddexp(0, BIAS + evidence) * (evidence > 0), len(toxic))
+    scale = _likeliest_scale(by_text, leak, toxic, importance)
+    return NoisyOr(cues[weights != 0], weights[weights != 0], float(leak), scale)

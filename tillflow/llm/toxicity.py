@@ -18,6 +18,7 @@ from tillflow.relational.joins import skew_join
 from tillflow.sources.folders import workspace
 
 _EXAMPLES = pa.schema({"text": pa.string(), "doc_id": pa.int64(), "toxic": pa.bool_()})
+_MODEL = "cues binary, weights binary, leak double, scale double"
 _SCORED = (
     "doc_id bigint, score double, n_sentences bigint,"
     " offending array<struct<start: bigint, end: bigint, score: double>>"
@@ -34,13 +35,13 @@ def _fitted(examples: DataFrame, totals: dict[bool, int]) -> NoisyOr:
         for label, total in totals.items():
             stands_for[toxic == label] = total / max((toxic == label).sum(), 1)
         model = fit_noisy_or(sample["text"], toxic, stands_for / stands_for.min(initial=np.inf))
-        columns = [[model.cues.tobytes()], [model.weights.tobytes()], [model.leak]]
+        columns = [[model.cues.tobytes()], [model.weights.tobytes()], [model.leak], [model.scale]]
         yield pa.record_batch(dict(zip(NoisyOr._fields, columns)))
 
     ship_library(examples.sparkSession)
-    fitted = examples.repartition(1).mapInArrow(fit, "cues binary, weights binary, leak double")
-    [(cues, weights, leak)] = fitted.collect() or [(b"", b"", UNTRAINED_LEAK)]
-    return NoisyOr(np.frombuffer(cues, np.uint64), np.frombuffer(weights), leak)
+    fitted = examples.repartition(1).mapInArrow(fit, _MODEL)
+    [(cues, weights, leak, scale)] = fitted.collect() or [(b"", b"", UNTRAINED_LEAK, 1.0)]
+    return NoisyOr(np.frombuffer(cues, np.uint64), np.frombuffer(weights), leak, scale)
 
 
 def train_toxicity(
