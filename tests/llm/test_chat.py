@@ -42,6 +42,12 @@ def test_every_layout_gives_the_same_canonical_turns(spark):
         "prompt_completion": {"prompt": asked, "completion": "4"},
         "prompt_response": {"prompt": asked, "response": "4", "history": []},
         "question_answer": {"question": asked, "context": None, "answer": 4},
+        "query_response": {"query": asked, "response": "4", "history": None},
+        "input_output": {"input": asked, "output": "4"},
+        "prompt_completion_messages": {
+            "prompt": [{"role": "user", "content": parts}],
+            "completion": [answer],
+        },
     }
     converted = canonical_turns(frame(spark, RECORDS, enumerate(map(json.dumps, records.values()))))
     expected = turns(("user", asked), ("assistant", "4"))
@@ -50,6 +56,14 @@ def test_every_layout_gives_the_same_canonical_turns(spark):
     ]
 
 
+def test_a_history_of_pairs_is_read_and_one_of_unknown_shape_fits_no_layout(spark):
+    histories = [[["a", "b"], ["c"]], [{"said": "a", "heard": "b"}], ["a", "b"]]
+    records = [json.dumps({"instruction": "d", "output": "e", "history": h}) for h in histories]
+    converted = canonical_turns(frame(spark, RECORDS, enumerate(records)))
+    whole = turns(*zip(["user", "assistant"] * 3, ["a", "b", "c", "", "d", "e"]))
+    assert rows(converted, "conv_id", "turns") == [(0, whole), (1, None), (2, None)]
+
+
 def test_a_fingerprint_depends_on_paths_alone():
     one, same = {"a": [{"b": 1}], "c": "x"}, {"c": None, "a": [{"b": 2}, {"b": "y"}]}
     assert field_paths(one) == {"a[].b", "c"}

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
@@ -41,10 +42,17 @@ def fingerprint(paths: set[str]) -> str:
     return hashlib.sha256(json.dumps(sorted(paths)).encode()).hexdigest()[:16]
 
 
+def _member(value: Any, name: str) -> Any:
+    """A field of an object, or the element of a list at the position that `name` spells."""
+    if isinstance(value, list) and name.isdecimal():
+        return value[int(name)] if int(name) < len(value) else None
+    return value.get(name) if isinstance(value, dict) else None
+
+
 def _at(value: Any, path: str) -> list[Any]:
     found = [value]
     for step in path.split("."):
-        found = [item.get(step.removesuffix("[]")) for item in found if isinstance(item, dict)]
+        found = [_member(item, step.removesuffix("[]")) for item in found]
         if step.endswith("[]"):
             found = [element for item in found if isinstance(item, list) for element in item]
     return found
@@ -58,7 +66,7 @@ def _strings(value: Any, paths: Sequence[str]) -> list[str]:
 
 @dataclass(frozen=True)
 class Turn:
-    """A turn whose text joins the strings at the paths `text`.
+    """A turn whose text joins the strings at the paths `text`, where a number indexes a list.
 
     Its role is fixed, or read from the path `role_from`. An `optional` turn needs some text.
     """
@@ -89,6 +97,12 @@ class ForEach:
             for turn in self.turns:
                 yield from turn.read(element)
 
+    def can_read(self, paths: set[str]) -> bool:
+        """Whether a record with these paths has no elements here, or some whose text is found."""
+        texts = (f"{self.path}.{path}" for turn in self.turns for path in turn.text)
+        known = {re.sub(r"\.\d+\b", "[]", path) for path in texts}
+        return bool(known & paths) or not any(path.startswith(self.path) for path in paths)
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -99,6 +113,11 @@ class Layout:
     rules: tuple[Turn | ForEach, ...]
     roles: Mapping[str, str] = field(default_factory=dict)
 
+    def fits(self, paths: set[str]) -> bool:
+        """Whether the required paths are there, and no list of turns has an unknown shape."""
+        lists = (rule for rule in self.rules if isinstance(rule, ForEach))
+        return paths.issuperset(self.requires) and all(rule.can_read(paths) for rule in lists)
+
     def turns(self, record: Any) -> list[dict[str, str]]:
         """The record's canonical turns."""
         found = (turn for rule in self.rules for turn in rule.read(record))
@@ -106,10 +125,11 @@ class Layout:
 
 
 _SYSTEM = Turn(("system", "system_prompt"), "system", optional=True)
-_HISTORY = ForEach("history[]", (Turn(("prompt",), "user"), Turn(("response",), "assistant")))
-_MESSAGES = ForEach(
-    "messages[]", (Turn(("content", "content[].text"), role_from="role", separator=""),)
+_HISTORY = ForEach(
+    "history[]", (Turn(("prompt", "0"), "user"), Turn(("response", "1"), "assistant"))
 )
+_MESSAGE = Turn(("content", "content[].text"), role_from="role", separator="")
+_MESSAGES = ForEach("messages[]", (_MESSAGE,))
 
 
 def _exchange(name: str, asked: tuple[str, ...], answered: str) -> Layout:
@@ -133,11 +153,18 @@ LAYOUTS = (
         (ForEach("contents[]", (Turn(("parts[].text",), role_from="role", separator=""),)),),
         {"model": "assistant"},
     ),
+    Layout(
+        "prompt_completion_messages",
+        ("prompt[].role", "completion[].role"),
+        (_SYSTEM, ForEach("prompt[]", (_MESSAGE,)), ForEach("completion[]", (_MESSAGE,))),
+    ),
     _exchange("instruction_output", ("instruction", "input"), "output"),
     _exchange("instruction_response", ("instruction", "context"), "response"),
     _exchange("prompt_completion", ("prompt",), "completion"),
     _exchange("prompt_response", ("prompt",), "response"),
     _exchange("question_answer", ("question", "context"), "answer"),
+    _exchange("query_response", ("query",), "response"),
+    _exchange("input_output", ("input",), "output"),
 )
 
 
@@ -175,7 +202,7 @@ def canonical_turns(
         if mark in chosen:
             layout = chosen[mark]
         else:
-            layout = next((each for each in layouts if paths.issuperset(each.requires)), None)
+            layout = next((each for each in layouts if each.fits(paths)), None)
             if len(chosen) < _REMEMBERED_FINGERPRINTS:
                 chosen[mark] = layout
         return (mark, layout.name, layout.turns(value)) if layout else (mark, None, None)
