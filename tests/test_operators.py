@@ -109,6 +109,7 @@ def test_frequent_sets_of_every_size_are_found(spark):
     subsets = Counter(s for b in baskets for n in range(2, 12) for s in combinations(b, n))
     expected = [(list(items), count) for items, count in subsets.items() if count >= 4]
     assert_same_rows(rows(frequent_sets(contents(spark, baskets), 4)), expected)
+    assert_same_rows(rows(frequent_sets(contents(spark, baskets), 4, slab_items=2)), expected)
 
 
 def test_bundle_candidates_match_a_depth_first_search(spark, large_shop):

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.relational.joins import skew_join
 from tillflow.relational.ranking import top_per_key
-from tillflow.sources.folders import materialize
+from tillflow.sources.folders import Folder, materialize, workspace
 
 # A basket is paired with itself in slabs of about so many items.
 SLAB_ITEMS = 32
@@ -26,52 +27,8 @@ def _common_contents(contents: DataFrame, min_baskets: int) -> DataFrame:
     return skew_join(contents, common, "item", "left_semi")
 
 
-def _sorted_list(column: str) -> Column:
-    return F.sort_array(F.collect_list(column))
-
-
-def frequent_sets(contents: DataFrame, min_baskets: int) -> DataFrame:
-    """Every set of two or more `items` that at least `min_baskets` `baskets` contain.
-
-    Sets grow by one item per pass. A row of `branches` stands for `weight` baskets that hold
-    `items` and can extend them by the later items in `options`. Options that turn out rare are
-    struck after each pass and equal rows merge, so the work follows the number of frequent sets
-    and not the number of subsets of a basket. Arrays hold frequent items only.
-    """
-    branches = (
-        _common_contents(contents, min_baskets)
-        .groupBy("basket")
-        .agg(_sorted_list("item").alias("options"))
-        .select(F.slice("options", 1, 0).alias("items"), "options", F.lit(1).alias("weight"))
-    )
-    found = []
-    while True:
-        growing = branches.where(F.size("options") >= 2).groupBy("items", "options")
-        branches = materialize(growing.agg(F.sum("weight").alias("weight")))
-        chosen = branches.select("*", F.posexplode("options").alias("index", "item")).select(
-            F.array_append("items", F.col("item")).alias("items"),
-            F.slice("options", F.col("index") + 2, F.size("options")).alias("options"),
-            "weight",
-        )
-        extensions = materialize(
-            chosen.select("items", F.explode("options").alias("item"), "weight")
-            .groupBy("items", "item")
-            .agg(F.sum("weight").alias("baskets"))
-            .where(F.col("baskets") >= min_baskets)
-        )
-        found.append(extensions)
-        if extensions.isEmpty():
-            break
-        viable = extensions.groupBy("items").agg(_sorted_list("item").alias("viable"))
-        branches = skew_join(chosen, viable, "items").withColumn(
-            "options", F.array_intersect("options", "viable")
-        )
-    sets = reduce(DataFrame.unionByName, found)
-    return sets.select(F.array_append("items", F.col("item")).alias("items"), "baskets")
-
-
 def slab_pairs(contents: DataFrame, slab_items: int = SLAB_ITEMS) -> DataFrame:
-    """Rows of `items` and `partners` whose products are all ordered pairs within a basket.
+    """Rows of `items` and `partners` whose products are all ordered pairs within a `basket`.
 
     Every basket is cut into slabs and each slab meets each, so no row or task holds a whole one.
     """
@@ -79,11 +36,54 @@ def slab_pairs(contents: DataFrame, slab_items: int = SLAB_ITEMS) -> DataFrame:
     cut = (
         skew_join(contents, slabs, "basket")
         .groupBy("basket", "slabs", F.pmod(F.xxhash64("item"), "slabs").alias("slab"))
-        .agg(_sorted_list("item").alias("items"))
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
     meetings = cut.withColumn("slab", F.explode(F.sequence(F.lit(0), F.col("slabs") - 1)))
     met = cut.select("basket", "slab", F.col("items").alias("partners"))
-    return meetings.join(met, ["basket", "slab"]).select("items", "partners")
+    return meetings.join(met, ["basket", "slab"]).select("basket", "items", "partners")
+
+
+def _extensions(
+    options: DataFrame, min_baskets: int, slab_items: int, scratch: Folder
+) -> Iterator[DataFrame]:
+    """Pass by pass, the frequent sets as a `prefix` and a last `item`, with their `baskets`.
+
+    In `options`, `basket` is an `id` with a `prefix` that it holds, and `item` a later one of its
+    items that makes a frequent set with that prefix.
+    """
+    while True:
+        meetings = slab_pairs(options, slab_items).where("array_min(items) < array_max(partners)")
+        candidates = (
+            materialize(meetings, scratch)
+            .withColumn("earlier", F.explode("items"))
+            .withColumn("item", F.explode("partners"))
+            .where("earlier < item")
+            .withColumn("prefix", F.array_append("basket.prefix", F.col("earlier")))
+            .select("basket.id", "prefix", "item")
+        )
+        counted = candidates.groupBy("prefix", "item").agg(F.count("*").alias("baskets"))
+        frequent = materialize(counted.where(F.col("baskets") >= min_baskets), scratch)
+        yield frequent
+        if frequent.isEmpty():
+            return
+        held = skew_join(candidates, frequent, ["prefix", "item"], "left_semi")
+        options = held.select(F.struct("id", "prefix").alias("basket"), "item")
+
+
+def frequent_sets(contents: DataFrame, min_baskets: int, slab_items: int = SLAB_ITEMS) -> DataFrame:
+    """Every set of two or more `items` that at least `min_baskets` `baskets` contain.
+
+    Sets grow by one item per pass, from two frequent ones that differ only in their last item. So
+    the work follows the frequent sets and not the subsets of a basket, and since every pass pairs
+    in slabs, no row or task holds a whole basket.
+    """
+    nothing = F.slice(F.array("item"), 1, 0).alias("prefix")
+    start = F.struct(F.col("basket").alias("id"), nothing).alias("basket")
+    options = _common_contents(contents, min_baskets).select(start, "item")
+    with workspace(contents.sparkSession) as scratch:
+        sets = reduce(DataFrame.union, _extensions(options, min_baskets, slab_items, scratch))
+        items = F.array_append("prefix", F.col("item")).alias("items")
+        return materialize(sets.select(items, "baskets"))
 
 
 def top_partners(contents: DataFrame, places: int, slab_items: int = SLAB_ITEMS) -> DataFrame:
