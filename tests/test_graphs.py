@@ -7,10 +7,12 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.support import assert_same_rows, frame, rows
+from tillflow.operators.baskets import frequent_sets
 from tillflow.operators.graphs import connected_components, find_roots, nearest_sources
 from tillflow.operators.page_rank import page_rank
 from tillflow.plans.abuse import abuse_link_distance, device_account_rings
 from tillflow.plans.audience import page_importance
+from tillflow.sources import folders
 
 
 def neighbours_of(links: list[tuple[str, str]]) -> dict[tuple, set[tuple]]:
@@ -110,3 +112,23 @@ def test_loops_dead_ends_and_unreachable_nodes_get_their_share_of_the_walk(spark
     edges = [("a", "b", 3), ("a", "a", 2), ("b", "a", 1), ("b", "end", 1), ("start", "a", 5)]
     graph = frame(spark, "source string, target string, weight bigint", edges)
     assert_same_rows(rows(page_rank(graph)), walk_shares(edges))
+
+
+ITERATIONS = {
+    "components": connected_components,
+    "roots": lambda pairs: find_roots(pairs.selectExpr("a AS node", "nullif(b, '4') AS parent")),
+    "search": lambda pairs: nearest_sources(
+        pairs.toDF("node", "via"), pairs.selectExpr("min(a) AS node")
+    ),
+    "walk": lambda pairs: page_rank(pairs.selectExpr("a AS source", "b AS target", "1 AS weight")),
+    "sets": lambda pairs: frequent_sets(pairs.selectExpr("1 AS basket", "a AS item"), 1),
+}
+
+
+@pytest.mark.parametrize("name", ITERATIONS)
+def test_an_iteration_leaves_only_its_result_behind(spark, monkeypatch, tmp_path, name):
+    monkeypatch.setattr(folders, "shared_root", lambda _: str(tmp_path))
+    pairs = frame(spark, "a string, b string", [(str(n), str(n + 1)) for n in range(4)])
+    result = ITERATIONS[name](pairs)
+    assert len(list(tmp_path.iterdir())) == 1
+    assert rows(result)

@@ -2,6 +2,7 @@
 
 Neighbours are only ever aggregated or joined, never gathered, so a node may have any degree.
 Every pass is written to shared scratch space, which keeps plans short and survives lost executors.
+Only the result outlives the call.
 """
 
 from __future__ import annotations
@@ -62,18 +63,19 @@ def nearest_sources(links: DataFrame, sources: DataFrame) -> DataFrame:
     `links` has `node` and `via`, and `sources` has `node`. Returns `node`, `hops` and `source`,
     the lowest of the nearest sources. Steps go through the `via`, so its nodes are never paired.
     """
-    links = materialize(links.select("node", "via").distinct())
     start = sources.select("node", F.col("node").alias("source"), F.lit(0).alias("hops"))
-    levels = [materialize(start.distinct())]
     lowest_source = F.min("source").alias("source")
-    while not levels[-1].isEmpty():
-        crossed = skew_join(links, levels[-1], "node").groupBy("via").agg(lowest_source)
-        reached = skew_join(links, crossed, "via").groupBy("node").agg(lowest_source)
-        # A neighbour of the last level is in that level, in the one before it, or new.
-        visited = reduce(DataFrame.unionByName, levels[-2:])
-        fresh = reached.join(visited, "node", "left_anti")
-        levels.append(materialize(fresh.withColumn("hops", F.lit(len(levels)))))
-    return reduce(DataFrame.unionByName, levels).select("node", "hops", "source")
+    with workspace(links.sparkSession) as scratch:
+        links = materialize(links.select("node", "via").distinct(), scratch)
+        levels = [materialize(start.distinct(), scratch)]
+        while not levels[-1].isEmpty():
+            crossed = skew_join(links, levels[-1], "node").groupBy("via").agg(lowest_source)
+            reached = skew_join(links, crossed, "via").groupBy("node").agg(lowest_source)
+            # A neighbour of the last level is in that level, in the one before it, or new.
+            visited = reduce(DataFrame.unionByName, levels[-2:])
+            fresh = reached.join(visited, "node", "left_anti")
+            levels.append(materialize(fresh.withColumn("hops", F.lit(len(levels))), scratch))
+        return materialize(reduce(DataFrame.unionByName, levels).select("node", "hops", "source"))
 
 
 def find_roots(nodes: DataFrame) -> DataFrame:
@@ -83,31 +85,29 @@ def find_roots(nodes: DataFrame) -> DataFrame:
     jumps to the ancestor's ancestor, so a chain of any length takes logarithmically many.
     """
     is_root = F.col("parent").isNull()
-    jumps = materialize(
-        nodes.select(
-            "node",
-            F.coalesce("parent", "node").alias("ancestor"),
-            (~is_root).cast("bigint").alias("depth"),
-            is_root.alias("rooted"),
-        )
+    first_jumps = nodes.select(
+        "node",
+        F.coalesce("parent", "node").alias("ancestor"),
+        (~is_root).cast("bigint").alias("depth"),
+        is_root.alias("rooted"),
     )
+    root = F.when(F.col("rooted"), F.col("ancestor")).alias("root")
+    depth = F.when(F.col("rooted"), F.col("depth")).cast("int").alias("depth")
+    with workspace(nodes.sparkSession) as scratch:
+        return materialize(_last_jumps(first_jumps, scratch).select("node", root, depth))
+
+
+def _last_jumps(jumps: DataFrame, scratch: Folder) -> DataFrame:
+    """Double the length of all jumps until no more of them can become `rooted`."""
+    jumps = materialize(jumps, scratch)
     settled, pending = jumps.where("rooted"), jumps.where("NOT rooted")
+    depth = (F.col("depth") + F.col("next.depth")).alias("depth")
     # While some pending node has a root, the one nearest to it settles in the next pass.
     while not (pending.isEmpty() or jumps.where("rooted").isEmpty()):
         onward = settled.union(pending).select(
             F.col("node").alias("ancestor"), F.struct("ancestor", "depth", "rooted").alias("next")
         )
-        jumps = materialize(
-            skew_join(pending, onward, "ancestor").select(
-                "node",
-                "next.ancestor",
-                (F.col("depth") + F.col("next.depth")).alias("depth"),
-                "next.rooted",
-            )
-        )
+        doubled = skew_join(pending, onward, "ancestor")
+        jumps = materialize(doubled.select("node", "next.ancestor", depth, "next.rooted"), scratch)
         settled, pending = settled.union(jumps.where("rooted")), jumps.where("NOT rooted")
-    return settled.union(pending).select(
-        "node",
-        F.when(F.col("rooted"), F.col("ancestor")).alias("root"),
-        F.when(F.col("rooted"), F.col("depth")).cast("int").alias("depth"),
-    )
+    return settled.union(pending)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.relational.joins import skew_join
-from tillflow.sources.folders import materialize
+from tillflow.sources.folders import Folder, materialize, workspace
 
 DAMPING = 0.85
 TOLERANCE = 1e-10
@@ -19,17 +19,16 @@ def page_rank(edges: DataFrame) -> DataFrame:
     The walker follows an edge with probability `DAMPING` and otherwise, or at a dead end, jumps
     to any node. Returns the text `node` and its `score`.
     """
-    edges = materialize(edges)
-    ends = edges.select(F.col("source").alias("node"), "weight").union(
-        edges.select("target", F.lit(0))
-    )
-    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outflow")))
     chance = (DAMPING * F.col("weight") / F.col("outflow")).alias("chance")
-    leaving = skew_join(edges.withColumnRenamed("source", "node"), nodes, "node")
-    return _iterate(materialize(leaving.select("node", "target", chance)), nodes)
+    with workspace(edges.sparkSession) as scratch:
+        edges = materialize(edges.withColumnRenamed("source", "node"), scratch)
+        ends = edges.select("node", "weight").union(edges.select("target", F.lit(0)))
+        nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("outflow")), scratch)
+        moves = skew_join(edges, nodes, "node").select("node", "target", chance)
+        return materialize(_iterate(materialize(moves, scratch), nodes, scratch))
 
 
-def _iterate(moves: DataFrame, nodes: DataFrame) -> DataFrame:
+def _iterate(moves: DataFrame, nodes: DataFrame, scratch: Folder) -> DataFrame:
     """Power iteration by joins, until a pass moves the scores by less than `TOLERANCE` in all."""
     scores = nodes.withColumns({"score": F.lit(1.0), "before": F.lit(0.0)})
     if not (size := nodes.count()):
@@ -47,4 +46,4 @@ def _iterate(moves: DataFrame, nodes: DataFrame) -> DataFrame:
             flows = skew_join(moves, walked, "node").select("target", flow)
             walked = landings.union(flows).groupBy("node").agg(F.sum("score").alias("score"))
         previous = shares.select("node", "outflow", F.col("score").alias("before"))
-        scores = materialize(walked.join(previous, "node"))
+        scores = materialize(walked.join(previous, "node"), scratch)
