@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from functools import partial, reduce
+from math import isqrt
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from tillflow.sources.folders import Folder, spread
 
 SLICES = 3
 ROWS_PER_STATE_PARTITION = 20_000
+ROWS_PER_PAIR_OF_PARTITIONS = 100_000
 
 
 def slice_numbers(*tables: DataFrame, slices: int = SLICES) -> list[Column]:
@@ -28,12 +30,16 @@ def slice_numbers(*tables: DataFrame, slices: int = SLICES) -> list[Column]:
 
 
 def state_partitions(*tables: DataFrame) -> int:
-    """The session's shuffle partitions, or fewer if a replay of the tables could not fill them.
+    """How many partitions the state of a replay gets, at most the session's shuffle partitions.
 
-    Every state partition writes files in every batch, however few rows it has.
+    Every state partition writes files in every batch, however few rows it has, and its task sends
+    the driver a metric for each of the other partitions. So beyond one per core, their number
+    follows the square root of the rows, which keeps that traffic in proportion to the input.
     """
-    needed = _moments(tables).count() // ROWS_PER_STATE_PARTITION + 1
-    return min(needed, int(tables[0].sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    spark, rows = tables[0].sparkSession, _moments(tables).count()
+    filled = rows // ROWS_PER_STATE_PARTITION + 1
+    useful = max(spark.sparkContext.defaultParallelism, isqrt(rows // ROWS_PER_PAIR_OF_PARTITIONS))
+    return min(filled, useful, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 class Replay:
