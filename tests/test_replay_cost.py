@@ -4,8 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from tests.feeds import Running, log
 from tillflow.session import changed_settings
+from tillflow.sources import feeds
 from tillflow.sources.replay import state_partitions
+from tillflow.streaming.devices import DailyActiveJob
 
 
 def test_pairs_of_state_partitions_grow_no_faster_than_the_rows(spark):
@@ -13,3 +16,17 @@ def test_pairs_of_state_partitions_grow_no_faster_than_the_rows(spark):
     with changed_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
         few, many = map(state_partitions, tables)
     assert few**2 <= many**2 <= 4 * few**2
+
+
+def test_the_steps_of_a_batch_do_not_carry_the_state_operators_along(spark, tmp_path):
+    lineages = []
+
+    class Watched(DailyActiveJob):
+        def process(self, batch) -> None:
+            lineages.append(batch.rows.rdd.toDebugString().decode())
+            super().process(batch)
+
+    daily = Running(spark, tmp_path, Watched, feeds.STARTUPS.schema)
+    daily.feed([log(1, 0), log(2, 5)])
+    assert daily.stored("log_id") == [(1,)]
+    assert ["StateStoreRDD" in lineage for lineage in lineages] == [False]

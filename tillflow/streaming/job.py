@@ -81,7 +81,7 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     output_mode: ClassVar[str] = "append"
-    # Whether `process` reads a batch's rows only once, so that caching them would be wasted.
+    # Whether `process` reads a batch's rows only once, so that keeping them would be wasted.
     single_pass: ClassVar[bool] = False
 
     @abstractmethod
@@ -124,17 +124,17 @@ class StreamJob(ABC):
         if batch_id and batch_id % self.compact_every == 0:
             for table in self.tables():
                 self._compact(table, batch_id)
-        try:
-            # Counting fills the cache before several writes use it, and commits all of the state.
-            if (self.preview or not self.single_pass) and rows.persist().count() == 0:
-                return
+        with workspace(self.spark) as scratch:
+            if self.preview or not self.single_pass:
+                # Cached rows would keep their lineage, and every task that read them would report
+                # on all state partitions again. Writing them also commits all of the state.
+                rows = materialize(rows, scratch)
+                if rows.isEmpty():
+                    return
             if self.preview:
                 self.shown(rows).show(PREVIEW_ROWS)
-            with workspace(self.spark) as scratch:
-                self.process(Batch(rows, batch_id, scratch, self._begin(batch_id)))
-            logger.info("%s wrote batch %d", self.name, batch_id)
-        finally:
-            rows.unpersist()
+            self.process(Batch(rows, batch_id, scratch, self._begin(batch_id)))
+        logger.info("%s wrote batch %d", self.name, batch_id)
 
     def identity(self) -> str:
         """A name for this job that is the same after a restart and new with a new checkpoint."""
