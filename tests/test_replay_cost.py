@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.feeds import Running, log
+from tillflow.plans.catalog import PLANS
 from tillflow.session import changed_settings
 from tillflow.sources import feeds
 from tillflow.sources.replay import state_partitions
+from tillflow.streaming.application import Application
 from tillflow.streaming.devices import DailyActiveJob
+from tillflow.streaming.job import StreamJob
 
 
 def test_pairs_of_state_partitions_grow_no_faster_than_the_rows(spark):
@@ -30,3 +34,34 @@ def test_the_steps_of_a_batch_do_not_carry_the_state_operators_along(spark, tmp_
     daily.feed([log(1, 0), log(2, 5)])
     assert daily.stored("log_id") == [(1,)]
     assert ["StateStoreRDD" in lineage for lineage in lineages] == [False]
+
+
+def planned_jobs(spark, shop, monkeypatch, plan: str) -> list[StreamJob]:
+    """The jobs that a plan has set up when it is about to start the first."""
+    add, jobs = Application.add, []
+
+    def recording(*arguments, **options) -> StreamJob:
+        jobs.append(add(*arguments, **options))
+        return jobs[-1]
+
+    def interrupt(job: StreamJob, interval: str | None) -> None:
+        raise InterruptedError
+
+    monkeypatch.setattr(Application, "add", recording)
+    monkeypatch.setattr(StreamJob, "start", interrupt)
+    with pytest.raises(InterruptedError):
+        PLANS[plan](spark, shop.folder)
+    return jobs
+
+
+STATEFUL_PLANS = [
+    "stream_sales_with_users",
+]
+
+
+@pytest.mark.parametrize("plan", STATEFUL_PLANS)
+def test_a_short_history_gets_one_state_partition_per_core(spark, rough_shop, monkeypatch, plan):
+    monkeypatch.setattr("tillflow.sources.replay.ROWS_PER_STATE_PARTITION", 1)
+    with changed_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
+        jobs = planned_jobs(spark, rough_shop, monkeypatch, plan)
+    assert {job.state_partitions for job in jobs} == {spark.sparkContext.defaultParallelism}
