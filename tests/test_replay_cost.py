@@ -56,6 +56,7 @@ def planned_jobs(spark, shop, monkeypatch, plan: str) -> list[StreamJob]:
 
 STATEFUL_PLANS = [
     "stream_sales_with_users",
+    "raw_logs_to_hourly_dau",
 ]
 
 
