@@ -58,6 +58,7 @@ STATEFUL_PLANS = [
     "stream_sales_with_users",
     "raw_logs_to_hourly_dau",
     "sale_detail_stream_job",
+    "dau_stream_job",
 ]
 
 
