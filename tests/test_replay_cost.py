@@ -59,6 +59,7 @@ STATEFUL_PLANS = [
     "raw_logs_to_hourly_dau",
     "sale_detail_stream_job",
     "dau_stream_job",
+    "raw_feeds_to_dashboard",
 ]
 
 
