@@ -60,6 +60,7 @@ STATEFUL_PLANS = [
     "sale_detail_stream_job",
     "dau_stream_job",
     "raw_feeds_to_dashboard",
+    "raw_logs_to_alerts",
 ]
 
 
