@@ -10,6 +10,8 @@ from tillflow.plans.catalog import PLANS
 from tillflow.session import changed_settings
 from tillflow.sources import feeds
 from tillflow.sources.replay import state_partitions
+from tillflow.sources.tables import Table
+from tillflow.streaming.alerts import CouponAlertJob
 from tillflow.streaming.application import Application
 from tillflow.streaming.devices import DailyActiveJob
 from tillflow.streaming.job import StreamJob
@@ -70,3 +72,22 @@ def test_a_short_history_gets_one_state_partition_per_core(spark, rough_shop, mo
     with changed_settings(spark, {"spark.sql.shuffle.partitions": "1000"}):
         jobs = planned_jobs(spark, rough_shop, monkeypatch, plan)
     assert {job.state_partitions for job in jobs} == {spark.sparkContext.defaultParallelism}
+
+
+def test_alerts_never_read_back_the_events_that_their_batch_stores(spark, tmp_path, monkeypatch):
+    load, listed = Table._load, []
+
+    def recording(table: Table, partitions: set[str]):
+        listed.extend(partitions)
+        return load(table, partitions)
+
+    def in_turn(spark, *actions) -> None:
+        for action in actions:
+            action()
+
+    monkeypatch.setattr(Table, "_load", recording)
+    monkeypatch.setattr("tillflow.streaming.alerts.together", in_turn)
+    alerts = Running(spark, tmp_path, CouponAlertJob, feeds.EVENTS.schema)
+    alerts.feed([log(n, 0, evid="coupon", uid=f"u{n}") for n in range(3)])
+    assert listed == []
+    assert alerts.stored("uids") == [(["u0", "u1", "u2"],)]

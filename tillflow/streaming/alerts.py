@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,18 +79,16 @@ class CouponAlertJob(StreamJob):
             "delivered_in": F.lit(batch.id),
         }
         deliveries = count_copies(rows_of(batch.rows, "event")).withColumns(placement)
-        together(
-            self.spark,
-            lambda: self.events.for_batch(batch.id).put(deliveries),
-            lambda: self._revise_alerts(batch),
-        )
-
-    def _revise_alerts(self, batch: Batch) -> None:
-        """Write the alerts that the batch raises, changes or clears, and nothing else."""
-        events, alerts = self.events.for_batch(batch.id), self.table.for_batch(batch.id)
+        writes = [partial(self.events.for_batch(batch.id).put, deliveries)]
+        if not rows_of(batch.rows, "claimed").isEmpty():
+            # The stored files are listed here, before the batch adds its own to them.
+            writes.append(partial(self._revise_alerts, batch, self._context(batch)))
+        together(self.spark, *writes)
+
+    def _context(self, batch: Batch) -> DataFrame:
+        """The stored and the new events around the device minutes that may alert."""
+        events = self.events.for_batch(batch.id)
         claimed, minute = rows_of(batch.rows, "claimed"), F.col("minute")
-        if claimed.isEmpty():
-            return
         reach = _minutes(minute - self.rule.window_ms, minute)
         needed = claimed.where("unclicked").select("mid", reach.alias("minute"))
         earlier = events.lookup(needed.withColumn("log_date", date_of_ms(minute)))
@@ -97,7 +96,12 @@ class CouponAlertJob(StreamJob):
             {"minute": floor_to("ts", MINUTE_MS), "copies": F.lit(1)}
         )
         arrived = skew_join(arrived, needed, ["mid", "minute"], "left_semi")
-        context = batch.keep(earlier.select(arrived.columns).union(arrived))
+        return earlier.select(arrived.columns).union(arrived)
+
+    def _revise_alerts(self, batch: Batch, context: DataFrame) -> None:
+        """Write the alerts that the batch raises, changes or clears, and nothing else."""
+        alerts, context = self.table.for_batch(batch.id), batch.keep(context)
+        claimed, minute = rows_of(batch.rows, "claimed"), F.col("minute")
         ids = claimed.select(date_of_ms(minute).alias("log_date"), alert_id(minute), "unclicked")
         ids = ids.toDF(*alerts.identity, "unclicked")
         raised = coupon_alerts(context, self.rule).join(ids.where("unclicked"), "alert_id")
