@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.feeds import Running, log
 from tillflow.plans.catalog import PLANS
 from tillflow.session import changed_settings
 from tillflow.sources import feeds
-from tillflow.sources.replay import state_partitions
+from tillflow.sources.replay import SLICES, state_partitions
 from tillflow.sources.tables import Table
 from tillflow.streaming.alerts import CouponAlertJob
 from tillflow.streaming.application import Application
@@ -91,3 +92,17 @@ def test_alerts_never_read_back_the_events_that_their_batch_stores(spark, tmp_pa
     alerts.feed([log(n, 0, evid="coupon", uid=f"u{n}") for n in range(3)])
     assert listed == []
     assert alerts.stored("uids") == [(["u0", "u1", "u2"],)]
+
+
+def test_history_is_cut_with_enough_open_files_to_need_no_sort(spark, rough_shop, monkeypatch):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    write, open_files = DataFrameWriter.parquet, []
+
+    def recording(writer: DataFrameWriter, path: str) -> None:
+        open_files.append(int(spark.conf.get(setting)))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    planned_jobs(spark, rough_shop, monkeypatch, "approx_hourly_active_devices")
+    assert min(open_files) > SLICES
+    assert spark.conf.get(setting) == "0"

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.concurrency import together
+from tillflow.session import changed_settings
 from tillflow.sources.folders import Folder, spread
 
 SLICES = 3
@@ -59,7 +60,10 @@ class Replay:
         """Cut the tables in one pass, then land the slices in turn and `consume` each."""
         numbers = slice_numbers(*self.tables, slices=slices)
         cuttings = zip(self.tables, numbers, self._homes, strict=True)
-        together(self.spark, *[partial(_cut, *cutting) for cutting in cuttings])
+        # With a file open for every slice, no task has to hold its rows to sort them by slice.
+        open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(slices + 1)}
+        with changed_settings(self.spark, open_files):
+            together(self.spark, *[partial(_cut, *cutting) for cutting in cuttings])
         for number in range(slices):
             for home in self._homes:
                 if (part := home / "waiting" / f"slice={number}").exists():
