@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.feeds import Running, log
+from tests.support import assert_same_rows, rows
 from tillflow.plans.catalog import PLANS
+from tillflow.plans.expected import expected_sql
 from tillflow.session import changed_settings
 from tillflow.sources import feeds
 from tillflow.sources.replay import SLICES, state_partitions
@@ -96,13 +100,13 @@ def test_alerts_never_read_back_the_events_that_their_batch_stores(spark, tmp_pa
 
 def test_history_is_cut_with_enough_open_files_to_need_no_sort(spark, rough_shop, monkeypatch):
     setting = "spark.sql.maxConcurrentOutputFileWriters"
-    write, open_files = DataFrameWriter.parquet, []
+    write, written = DataFrameWriter.parquet, []
 
     def recording(writer: DataFrameWriter, path: str) -> None:
-        open_files.append(int(spark.conf.get(setting)))
+        written.append((Path(path).name, spark.conf.get(setting)))
         write(writer, path)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", recording)
     planned_jobs(spark, rough_shop, monkeypatch, "approx_hourly_active_devices")
-    assert min(open_files) > SLICES
+    assert sorted(written) == [(f"slice={n}", "0") for n in range(SLICES)]
     assert spark.conf.get(setting) == "0"

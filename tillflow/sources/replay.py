@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.concurrency import together
-from tillflow.session import changed_settings
 from tillflow.sources.folders import Folder, spread
 
 SLICES = 3
@@ -57,13 +56,10 @@ class Replay:
         self.inboxes = [(home / "inbox").create().path for home in self._homes]
 
     def run(self, consume: Callable[[], None], slices: int = SLICES) -> None:
-        """Cut the tables in one pass, then land the slices in turn and `consume` each."""
+        """Cut the tables, then land the slices in turn and `consume` each."""
         numbers = slice_numbers(*self.tables, slices=slices)
         cuttings = zip(self.tables, numbers, self._homes, strict=True)
-        # With a file open for every slice, no task has to hold its rows to sort them by slice.
-        open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(slices + 1)}
-        with changed_settings(self.spark, open_files):
-            together(self.spark, *[partial(_cut, *cutting) for cutting in cuttings])
+        together(self.spark, *[partial(_cut, *c, n) for c in cuttings for n in range(slices)])
         for number in range(slices):
             for home in self._homes:
                 if (part := home / "waiting" / f"slice={number}").exists():
@@ -80,6 +76,6 @@ def _moments(tables: Sequence[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, [t.select(_micros(t).alias("micros")) for t in tables])
 
 
-def _cut(table: DataFrame, number: Column, home: Folder) -> None:
-    sliced = spread(table).withColumn("slice", number)
-    sliced.write.partitionBy("slice").parquet((home / "waiting").path)
+def _cut(table: DataFrame, number: Column, home: Folder, wanted: int) -> None:
+    # One write partitioned by slice would make every task hold all its rows to sort them.
+    spread(table).where(number == wanted).write.parquet((home / "waiting" / f"slice={wanted}").path)
