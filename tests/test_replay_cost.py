@@ -110,3 +110,12 @@ def test_history_is_cut_with_enough_open_files_to_need_no_sort(spark, rough_shop
     planned_jobs(spark, rough_shop, monkeypatch, "approx_hourly_active_devices")
     assert sorted(written) == [(f"slice={n}", "0") for n in range(SLICES)]
     assert spark.conf.get(setting) == "0"
+
+
+def test_the_log_ids_of_a_long_history_are_remembered_on_disk(spark, rough_shop, monkeypatch):
+    monkeypatch.setattr("tillflow.sources.replay.HEAP_ROWS_PER_CORE", 1)
+    events = PLANS["stream_event_table"](spark, rough_shop.folder)
+    root = Path(events.inputFiles()[0].removeprefix("file:")).parents[2]
+    assert "RocksDB" in (root / "checkpoints" / "event_table" / "offsets" / "0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    assert_same_rows(rows(events), rough_shop.rows(expected_sql("stream_event_table")))

@@ -11,7 +11,7 @@ from tillflow.functions.times import SECOND_MS
 from tillflow.plans.shop import Shop
 from tillflow.reports.activity import active_and_new_by_hour
 from tillflow.sources.folders import scratch_folder
-from tillflow.sources.replay import Replay, state_partitions
+from tillflow.sources.replay import Replay, state_options
 from tillflow.streaming.alerts import CouponAlertJob
 from tillflow.streaming.application import Application, Job
 from tillflow.streaming.database import MirrorJob, UnpaidOrdersJob, UserTableJob
@@ -31,7 +31,7 @@ def _replayed(job_type: type[Job], *tables: DataFrame) -> Job:
     root = scratch_folder(spark, job_type.name)
     replay = Replay(root, *tables)
     application = Application(spark, root)
-    job = application.add(job_type, *replay.inboxes, state_partitions=state_partitions(*tables))
+    job = application.add(job_type, *replay.inboxes, **state_options(*tables))
     replay.run(job.catch_up)
     return job
 
@@ -48,9 +48,9 @@ def dau_in_local_time(
     """Active and new devices by local date and hour, in each of the comma-separated time zones."""
     root = scratch_folder(spark, "local-time")
     replay = Replay(root, Shop(spark, data_dir).startups())
-    partitions = state_partitions(*replay.tables)
+    state = state_options(*replay.tables)
     jobs = [
-        Application(spark, f"{root}/zone-{number}", state_partitions=partitions).add(
+        Application(spark, f"{root}/zone-{number}", **state).add(
             DailyActiveJob, *replay.inboxes, time_zone=time_zone
         )
         for number, time_zone in enumerate(time_zones.split(","))
