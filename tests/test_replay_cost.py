@@ -12,6 +12,7 @@ from tests.feeds import Running, log
 from tests.support import assert_same_rows, rows
 from tillflow.plans.catalog import PLANS
 from tillflow.plans.expected import expected_sql
+from tillflow.plans.shop import Shop
 from tillflow.session import changed_settings
 from tillflow.sources import feeds
 from tillflow.sources.replay import SLICES, state_partitions
@@ -79,6 +80,13 @@ def test_a_short_history_gets_one_state_partition_per_core(spark, rough_shop, mo
     assert {job.state_partitions for job in jobs} == {spark.sparkContext.defaultParallelism}
 
 
+def test_a_job_gets_state_partitions_for_its_own_feed_only(spark, rough_shop, monkeypatch):
+    orders = Shop(spark, rough_shop.folder).order_messages().count()
+    monkeypatch.setattr("tillflow.sources.replay.ROWS_PER_STATE_PARTITION", orders + 1)
+    jobs = planned_jobs(spark, rough_shop, monkeypatch, "jobs_start_from_newest")
+    assert [job.state_partitions for job in jobs if job.name == "orders"] == [1]
+
+
 def test_alerts_never_read_back_the_events_that_their_batch_stores(spark, tmp_path, monkeypatch):
     load, listed = Table._load, []
 
