@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.feeds import Running, log
-from tests.support import assert_same_rows, rows
+from tests.feeds import Running, log, message, order
+from tests.support import assert_same_rows, plan_text, rows
 from tillflow.plans.catalog import PLANS
 from tillflow.plans.expected import expected_sql
 from tillflow.plans.shop import Shop
@@ -21,6 +22,7 @@ from tillflow.streaming.alerts import CouponAlertJob
 from tillflow.streaming.application import Application
 from tillflow.streaming.devices import DailyActiveJob
 from tillflow.streaming.job import StreamJob
+from tillflow.streaming.sales import SaleDetailJob
 
 
 def test_pairs_of_state_partitions_grow_no_faster_than_the_rows(spark):
@@ -127,3 +129,36 @@ def test_the_log_ids_of_a_long_history_are_remembered_on_disk(spark, rough_shop,
     assert "RocksDB" in (root / "checkpoints" / "event_table" / "offsets" / "0").read_text()
     assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
     assert_same_rows(rows(events), rough_shop.rows(expected_sql("stream_event_table")))
+
+
+@pytest.mark.parametrize("plan", ["stream_sales_with_users", "sale_detail_stream_job"])
+def test_a_join_goes_to_disk_when_its_copies_outgrow_the_heap(spark, rough_shop, monkeypatch, plan):
+    shop = Shop(spark, rough_shop.folder)
+    tables = shop.order_messages(), shop.line_messages(), shop.user_messages()
+    messages = sum(table.count() for table in tables) / spark.sparkContext.defaultParallelism
+    chosen = []
+    for room in (2 * messages, 10 * messages):
+        monkeypatch.setattr("tillflow.sources.replay.HEAP_ROWS_PER_CORE", room)
+        chosen += [job.state_on_disk for job in planned_jobs(spark, rough_shop, monkeypatch, plan)]
+    assert chosen == [True, False]
+
+
+def test_resends_are_found_without_broadcasting_the_new_lines(spark, tmp_path, monkeypatch):
+    frames = type(spark.range(0))
+    join, broadcast = frames.join, []
+
+    def recording(left, right, *arguments):
+        joined = join(left, right, *arguments)
+        joins = [] if joined.isStreaming else re.findall(r"\w+Join", plan_text(joined))
+        if joins[:1] == ["BroadcastHashJoin"]:
+            broadcast.extend(rows(right, "order_detail_id"))
+        return joined
+
+    lines = [message(n, f"l{n}", order_id="o", sku_id="first") for n in range(6)]
+    sales = Running(spark, tmp_path, SaleDetailJob, feeds.ORDERS.schema, feeds.LINES.schema)
+    sales.feed([order(1, "o")], lines[:1])
+    monkeypatch.setattr(frames, "join", recording)
+    sales.feed([], [*lines[1:], message(9, "l0", order_id="o", sku_id="resent")])
+    assert set(broadcast) == {("l0",)}
+    unchanged = [(f"l{n}", "first") for n in range(1, 6)]
+    assert sales.stored("order_detail_id", "sku_id") == [("l0", "resent"), *unchanged]

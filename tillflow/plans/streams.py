@@ -30,8 +30,8 @@ def _replayed(job_type: type[Job], *tables: DataFrame) -> Job:
     spark = tables[0].sparkSession
     root = scratch_folder(spark, job_type.name)
     replay = Replay(root, *tables)
-    application = Application(spark, root)
-    job = application.add(job_type, *replay.inboxes, **state_options(*tables))
+    state = state_options(*tables, copies=job_type.state_copies)
+    job = Application(spark, root).add(job_type, *replay.inboxes, **state)
     replay.run(job.catch_up)
     return job
 
